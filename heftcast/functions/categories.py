@@ -58,12 +58,17 @@ def spelled_features(generation: Generation = CURRENT) -> dict[str, Column]:
 
 
 def spelled_number(feature: str, text: Column) -> Column:
-    """The number behind a feature that is spelled in the training vocabulary."""
+    """The whole number behind a feature that is spelled in the training vocabulary."""
     if feature in FLAGS:
-        return label_codes(text, {label: code for code, label in FLAG_LABELS.items()})
-    if feature == "plurality":
-        return F.regexp_extract(text, r"\d+", 0).try_cast("long")
-    return text.try_cast("double")
+        return label_codes(text, {label: code for code, label in FLAG_LABELS.items()}).cast("long")
+    return F.regexp_substr(text.cast("string"), F.lit(r"\d+")).try_cast("long")
+
+
+def plain_features() -> dict[str, Column]:
+    """The six plain columns from the training table's, with null for an unknown flag."""
+    return {
+        feature: spelled_number(feature, F.col(CURRENT.column(feature))) for feature in FEATURES
+    }
 
 
 def counted_features() -> dict[str, Column]:

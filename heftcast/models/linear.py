@@ -36,7 +36,8 @@ def fit_least_squares(births: DataFrame) -> LinearFit:
     profiles = (
         births.withColumns(counted_features())
         .groupBy(*FEATURES)
-        .agg(F.count("*").alias("births"), F.sum(LABEL).alias("pounds"), F.lit(1).alias("intercept"))
+        .agg(F.count("*").alias("births"), F.sum(LABEL).alias("pounds"))
+        .withColumn("intercept", F.lit(1))
     )
     pairs = combinations_with_replacement(TERMS, 2)
     count, products, targets = profiles.selectExpr(

@@ -11,6 +11,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heftcast.features import CURRENT, LEGACY
+from heftcast.models.served import TrainedModel
 from heftcast.operators import releases, routing
 from heftcast.session import empty_table, small_table
 from heftcast.sources.tables import SCHEMAS, scan_table
@@ -80,7 +82,7 @@ class Registry:
         metadata: Mapping[str, str],
         released_to: str | None = None,
     ) -> str:
-        """Register one saved model and return its version. The same save is registered only once."""
+        """Register one saved model, unless it already is, and return its version."""
         run_id = int(hashlib.sha256(saved.location.encode()).hexdigest()[:15], 16)
         details = (framework, list(aliases), dict(metrics), dict(metadata))
         row = (run_id, name, datetime.now(UTC), *details, saved.location, released_to)
@@ -134,23 +136,28 @@ class Registry:
         """The splits that were stored last."""
         return self._workspace.read_table(TRAFFIC_SPLITS)
 
-    def load_model(self, name: str, version: str | None = None) -> PipelineModel:
-        """The newest trained model of that name, or the one with the given version or alias."""
-        wanted = F.col("name") == name
+    def load_model(self, name: str | None = None, version: str | None = None) -> TrainedModel:
+        """The newest saved model, of that name and with that version or alias if they are given."""
+        wanted = F.lit(True) if name is None else F.col("name") == name
         if version is not None:
             wanted &= (F.col("version") == version) | F.array_contains("aliases", version)
-        return self._load_newest(wanted, f"{name} {version or ''}".strip())
+        return self._load_newest(wanted, f"with name {name!r} and version {version!r}")
 
-    def load_model_by_id(self, model_id: str) -> PipelineModel:
-        """The trained model that a deployment names."""
-        return self._load_newest(F.col("model_id") == model_id, model_id)
+    def load_live_model(self, keywords: Sequence[str]) -> tuple[int, TrainedModel]:
+        """The id of the newest endpoint with a keyword in its name, and its newest model."""
+        endpoint_id, model_id = routing.find_live_model(
+            self.endpoints(), self.deployments(), keywords
+        )
+        wanted = F.col("model_id") == F.lit(model_id)
+        return endpoint_id, self._load_newest(wanted, f"on an endpoint named like {keywords}")
 
-    def _load_newest(self, wanted: Column, what: str) -> PipelineModel:
+    def _load_newest(self, wanted: Column, description: str) -> TrainedModel:
         saved = self.versions().where(wanted & F.isnotnull("artifact_path"))
-        found = saved.orderBy(F.desc("created_at"), "model_id").select("artifact_path").first()
+        found = saved.orderBy(F.desc("created_at"), "model_id").first()
         if found is None:
-            raise LookupError(f"the registry holds no saved model {what}")
-        return PipelineModel.load(found.artifact_path)
+            raise LookupError(f"the registry holds no saved model {description}")
+        generation = LEGACY if found.metadata.get("generation") == LEGACY.name else CURRENT
+        return TrainedModel(found.model_id, PipelineModel.load(found.artifact_path), generation)
 
     def _read(self, table: str) -> DataFrame:
         spark, name = self._workspace.spark, f"{NAMESPACE}.{table}"
@@ -159,7 +166,8 @@ class Registry:
         empty = empty_table(spark, _SCHEMAS[table])
         if self._start_from is None:
             return empty
-        return empty.unionByName(scan_table(spark, self._start_from, table), allowMissingColumns=True)
+        taken_over = scan_table(spark, self._start_from, table)
+        return empty.unionByName(taken_over, allowMissingColumns=True)
 
     def _merge(self, table: str, present: DataFrame, added: DataFrame) -> None:
         merged = present.unionByName(added, allowMissingColumns=True).select(*present.columns)

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heftcast.features import FEATURES, FLAGS, LABEL
+from heftcast.features import FEATURES, LABEL
 from heftcast.functions.categories import counted_features
 from heftcast.functions.numbers import is_finite
+from heftcast.models.served import ServedModel, has_all_numbers
 from heftcast.operators.joins import broadcastable_parts, fits_broadcast, lookup
 from heftcast.session import materialize, ship_with_tasks
 
@@ -41,10 +42,9 @@ _INPUTS = tuple(f"_input_{feature}" for feature in FEATURES)
 
 
 @dataclass(frozen=True, eq=False)
-class StoredModel:
+class StoredModel(ServedModel):
     """One model, loaded: a matrix with a row per unit, or none at all if it is unusable."""
 
-    model_id: str | None
     units: np.ndarray | None
 
     @classmethod
@@ -64,10 +64,6 @@ class StoredModel:
         """Whether the model gives predictions."""
         return self.units is not None
 
-    def id_column(self) -> Column:
-        """The constant column `model_id`."""
-        return F.lit(self.model_id).cast("string").alias("model_id")
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to rows that have the six plain feature columns."""
         if not self.usable:
@@ -112,7 +108,8 @@ def errors_of_all(births: DataFrame, weights: DataFrame) -> DataFrame:
     Births are never paired with models. Each task scores its batches with all models and emits
     only their error sums. Weights beyond the size of a broadcast take several such passes.
     """
-    examples = births.select(*(value.cast("double") for value in counted_features().values()), LABEL)
+    inputs = [value.cast("double") for value in counted_features().values()]
+    examples = births.select(*inputs, LABEL)
     passes = [
         materialize(_error_sums(examples, _load_usable(part)))
         for part in broadcastable_parts(weights, "model_id")
@@ -146,7 +143,8 @@ def _error_sums(examples: DataFrame, models: Mapping[str, np.ndarray]) -> DataFr
             columns = [list(shared.value), [count] * len(shared.value), *sums]
             yield pa.record_batch(columns, ["model_id", "births", "absolute", "squared"])
 
-    return examples.mapInArrow(add_up, "model_id string, births long, absolute double, squared double")
+    schema = "model_id string, births long, absolute double, squared double"
+    return examples.mapInArrow(add_up, schema)
 
 
 def _units(weights: DataFrame) -> DataFrame:
@@ -176,9 +174,8 @@ def _with_prediction(rows: DataFrame, prediction: Column) -> DataFrame:
         name: F.coalesce(value.cast("double"), F.lit(0.0))
         for name, value in zip(_INPUTS, counted_features().values(), strict=True)
     }
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES if name not in FLAGS)
-    scored = rows.withColumns(inputs).withColumn("prediction", F.when(F.expr(complete), prediction))
-    return scored.drop(*_INPUTS)
+    guarded = F.when(has_all_numbers(), prediction)
+    return rows.withColumns(inputs).withColumn("prediction", guarded).drop(*_INPUTS)
 
 
 def _in_batches(rows: DataFrame, models: Mapping[str, np.ndarray], model_id: Column) -> Column:

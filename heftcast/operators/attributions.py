@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heftcast.features import FEATURES
+from heftcast.functions.categories import fill_unknown, label_codes
 from heftcast.functions.numbers import comparable, finite
 from heftcast.operators.instances import read_instances
 
@@ -33,6 +34,30 @@ FEATURE_SECTION, SUMMARY_SECTION = "feature", "summary"
 ADDITIVITY_TOLERANCE = 0.005
 
 
+def per_feature(columns: Mapping[str, Column]) -> Column:
+    """A struct with one field for each feature."""
+    return F.struct(*(column.alias(name) for name, column in columns.items()))
+
+
+def baseline_value(baseline: Mapping[str, int]) -> Column:
+    """The column `baseline_value` for rows that name a `feature`."""
+    return label_codes(F.col("feature"), baseline).cast("long").alias("baseline_value")
+
+
+def as_displayed(explained_forms: DataFrame) -> DataFrame:
+    """Add the answers as `inputs`, and round the numbers so that equal contributions tie."""
+    answers = {name: fill_unknown(F.col(name).cast("string")) for name in FEATURES}
+    rounded = dict(zip(FEATURES, map(comparable, _contributions()), strict=True))
+    return explained_forms.withColumns(
+        {
+            "inputs": per_feature(answers),
+            "baseline_output": comparable(F.col("baseline_output")),
+            "prediction": comparable(F.col("prediction")),
+            "attributions": per_feature(rounded),
+        }
+    )
+
+
 def as_explained(explanations: DataFrame) -> DataFrame:
     """Logged explanations as an explained table. Numbers that are not finite become null."""
     logged = F.col("feature_attributions")
@@ -41,7 +66,7 @@ def as_explained(explanations: DataFrame) -> DataFrame:
         "ts",
         finite(F.col("baseline_output_value")).alias("baseline_output"),
         finite(F.col("instance_output_value")).alias("prediction"),
-        F.struct(*(finite(logged[name]).alias(name) for name in FEATURES)).alias("attributions"),
+        per_feature({name: finite(logged[name]) for name in FEATURES}).alias("attributions"),
     )
 
 
@@ -67,7 +92,8 @@ def with_inputs(calls: DataFrame) -> DataFrame:
 
 def attach_call(explained: DataFrame, calls: DataFrame, column: str, how: str) -> DataFrame:
     """Add one column of the call that each explanation belongs to."""
-    return explained.join(calls.select("call_id", column).dropDuplicates(["call_id"]), "call_id", how)
+    distinct_calls = calls.select("call_id", column).dropDuplicates(["call_id"])
+    return explained.join(distinct_calls, "call_id", how)
 
 
 def attributed_total() -> Column:
@@ -82,7 +108,7 @@ def attribution_values(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def attribution_report(explained: DataFrame, key: str) -> DataFrame:
-    """Eight rows per instance: the baseline, the features from most raising down, the prediction."""
+    """Eight rows per instance: the baseline, the ranked features and the prediction."""
 
     def summary(label: str, amount: str) -> Column:
         return _entry(label, F.lit(NO_VALUE), F.col(amount))

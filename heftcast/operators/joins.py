@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from heftcast.session import materialize
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 SALTS = 32
 
@@ -68,3 +70,15 @@ def lookup(
     matches.append(F.col("_salt") == F.col("_table_salt"))
     joined = rows.join(table.hint("merge"), matches, how)
     return joined.drop("_salt", "_table_salt", *table_keys.values())
+
+
+def once_per_combination(
+    rows: DataFrame, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the columns that `compute` derives from `columns`, running it on distinct values only.
+
+    This pays when `compute` is costly and the combinations are few, as a form's answers are: its
+    work then stops growing with the rows.
+    """
+    computed = materialize(compute(rows.select(*columns).distinct()))
+    return lookup(rows, computed, columns, "inner")

@@ -183,7 +183,8 @@ def firing_windows(windows: DataFrame, policy: AlertPolicy) -> DataFrame:
 
 def incidents(firing: DataFrame, period: int) -> DataFrame:
     """Merge adjacent firing windows of a service and policy into one row."""
-    place = F.row_number().over(Window.partitionBy("service_name", "policy").orderBy("window_start"))
+    in_time = Window.partitionBy("service_name", "policy").orderBy("window_start")
+    place = F.row_number().over(in_time)
     return (
         firing.withColumn("_run", window_number("window_start", period) - place)
         .groupBy("service_name", "policy", "_run")

@@ -67,7 +67,8 @@ def new_endpoints(runs: DataFrame, endpoints: DataFrame, last_id: int) -> DataFr
     """One endpoint, with an id above `last_id`, for each name that runs ask for in vain."""
     missing = (
         first_runs(runs)
-        .select(F.col("endpoint_name").alias("display_name"), F.col("started_at").alias("created_at"))
+        .withColumnsRenamed({"endpoint_name": "display_name", "started_at": "created_at"})
+        .drop("run_id")
         .join(endpoints.select("display_name").distinct(), "display_name", "left_anti")
     )
     return _numbered(missing, "display_name", "endpoint_id", last_id)

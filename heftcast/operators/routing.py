@@ -157,10 +157,11 @@ def route_traffic(requests: DataFrame, endpoints: DataFrame, deployments: DataFr
     its id, so it goes the same way on every run, whatever other requests there are.
     """
     in_turn = Window.partitionBy("endpoint_id").orderBy(F.desc("is_target"), "deployed_model_id")
+    tickets_so_far = F.round(F.sum("traffic_percent").over(in_turn) * _TICKETS_PER_PERCENT)
     ranges = (
         traffic_splits(deployments)
         .where(F.col("traffic_percent") > 0)
-        .withColumn("_until", F.round(F.sum("traffic_percent").over(in_turn) * _TICKETS_PER_PERCENT))
+        .withColumn("_until", tickets_so_far)
         .withColumn("_from", F.lag("_until").over(in_turn))
         .select("endpoint_id", "deployed_model_id", "model_id", "_from", "_until")
     )
@@ -176,7 +177,7 @@ def _by_name(endpoints: DataFrame, per_endpoint: DataFrame, how: str = "left") -
 
 
 def _look_up_range(requests: DataFrame, ranges: DataFrame, point: Column) -> DataFrame:
-    """Join each request with its endpoint's one range that holds the point. Null bounds are open."""
+    """Join each request with its endpoint's range that holds the point. Null bounds are open."""
     start, end = F.col("_from"), F.col("_until")
     inside = (start.isNull() | (start <= point)) & (end.isNull() | (point < end))
     return lookup(requests, ranges, ["endpoint_name"], where=inside).drop("_from", "_until")

@@ -14,9 +14,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heftcast.operators.joins import lookup
-from heftcast.session import materialize
-
 # Adds `prediction` to rows that have the feature columns, and keeps all other columns.
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -69,24 +66,6 @@ def exact_shapley(instances: DataFrame, score: Scorer, baseline: Mapping[str, in
     return _restore_answers(explained, baseline)
 
 
-def explain_rows(
-    rows: DataFrame,
-    score: Scorer,
-    baseline: Mapping[str, int],
-    derived: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Exact values for each row, computed once per combination of feature values.
-
-    The answers that a form allows are few, so the model's work stops growing with the rows.
-
-    Args:
-        derived: Columns to add or replace that also depend only on the features and their values.
-    """
-    explained = exact_shapley(rows.select(*baseline).distinct(), score, baseline)
-    per_combination = materialize(explained.withColumns(dict(derived or {})))
-    return lookup(rows, per_combination, list(baseline), "inner")
-
-
 def sampled_shapley(
     instances: DataFrame,
     score: Scorer,

@@ -14,9 +14,8 @@ _ERRORS = """(
 BANDED_PREDICTIONS = f"""
 SELECT run_id, model, row_id, {BAND} AS band,
     CASE WHEN band = 'Normal' THEN 'success' WHEN band IS NOT NULL THEN 'warning' END AS status,
-    'This weight is '
-        || CASE band WHEN 'Low' THEN 'below' WHEN 'High' THEN 'above' WHEN 'Normal' THEN 'within' END
-        || ' the normal range (5.5-8.5 lbs).' AS message,
+    'This weight is ' || CASE band WHEN 'Low' THEN 'below' WHEN 'High' THEN 'above'
+        WHEN 'Normal' THEN 'within' END || ' the normal range (5.5-8.5 lbs).' AS message,
     prediction * 0.453592 AS weight_kg, prediction * 16 AS weight_oz,
     {RANGE_POSITION} AS range_position
 FROM (SELECT * REPLACE (if(isfinite(prediction), prediction, NULL) AS prediction)

@@ -1,16 +1,19 @@
-"""Jobs that show what each feature does to a prediction, from logs or from a stored model."""
+"""Jobs that show what each feature does to a prediction, from logs or from a model.
+
+`registry` has the same meaning as in `heftcast.plans.scoring`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heftcast.features import FEATURES, LEGACY, TRAIN
-from heftcast.functions.categories import counted_features, fill_unknown, label_codes
-from heftcast.functions.numbers import comparable
+from heftcast.functions.categories import counted_features
 from heftcast.operators import attributions, births, forms, shapley
+from heftcast.operators.joins import once_per_combination
 from heftcast.operators.quantiles import lower_medians
 from heftcast.plans.preparation import read_births
 from heftcast.plans.requests import accept_forms
@@ -68,8 +71,8 @@ def attribution_additivity_check(
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features for each deployed model by their logged contributions."""
     calls = scan_table(spark, data_dir, "predict_calls")
-    explained = attributions.attach_call(_logged(spark, data_dir), calls, "deployed_model_id", "left")
-    return attributions.feature_importance(explained, "deployed_model_id")
+    placed = attributions.attach_call(_logged(spark, data_dir), calls, "deployed_model_id", "left")
+    return attributions.feature_importance(placed, "deployed_model_id")
 
 
 def attribution_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,23 +88,19 @@ def explain_form_requests(
     output: Output = None,
     *,
     baseline: Mapping[str, int] = FORM_BASELINE,
+    registry: str | None = None,
 ) -> DataFrame:
     """Report for every form how its answers lead from the baseline to its prediction."""
     workspace = Workspace.open(spark, output)
-    model = newest_model(spark, data_dir)
+    model = newest_model(spark, data_dir, registry)
     submitted = scan_table(spark, data_dir, "form_requests")
     accepted = accept_forms(workspace, submitted, "explained_forms", LEGACY)
-    requests = accepted.select("request_id", *FEATURES).where(F.lit(model.usable))
-
-    shown = {
-        "inputs": per_feature({name: fill_unknown(F.col(name).cast("string")) for name in FEATURES}),
-        "baseline_output": comparable(F.col("baseline_output")),
-        "prediction": comparable(F.col("prediction")),
-        "attributions": per_feature(
-            {name: comparable(F.col("attributions")[name]) for name in FEATURES}
-        ),
-    }
-    explained = shapley.explain_rows(requests.distinct(), model.transform, baseline, shown)
+    requests = accepted.select("request_id", *FEATURES).where(F.lit(model.usable)).distinct()
+
+    def explain(answers: DataFrame) -> DataFrame:
+        return attributions.as_displayed(shapley.exact_shapley(answers, model.transform, baseline))
+
+    explained = once_per_combination(requests, FEATURES, explain)
     report = attributions.attribution_report(explained, "request_id")
     return workspace.replace_table("explanation.form_reports", report)
 
@@ -113,9 +112,10 @@ def sampled_shapley(
     paths: int = 10,
     seed: int = 0,
     baseline: Mapping[str, int] = FORM_BASELINE,
+    registry: str | None = None,
 ) -> DataFrame:
     """Estimate every valid form's contributions from a few sampled orders of the features."""
-    model = newest_model(spark, data_dir)
+    model = newest_model(spark, data_dir, registry)
     accepted, _ = forms.sort_out(scan_table(spark, data_dir, "form_requests"))
     requests = accepted.select("request_id", *FEATURES).where(F.lit(model.usable)).distinct()
     explained = shapley.sampled_shapley(
@@ -127,9 +127,9 @@ def sampled_shapley(
     )
 
 
-def explain_births(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_births(spark: SparkSession, data_dir: str, *, registry: str | None = None) -> DataFrame:
     """Weigh each feature in the newest model over all births, against a typical training birth."""
-    model = newest_model(spark, data_dir)
+    model = newest_model(spark, data_dir, registry)
     profiles = materialize(
         read_births(spark, data_dir)
         .withColumns(counted_features())
@@ -145,20 +145,13 @@ def explain_births(spark: SparkSession, data_dir: str) -> DataFrame:
 
     explained = shapley.exact_shapley(profiles.drop("train_births"), model.transform, baseline)
     return attributions.mean_contributions(explained, "births").select(
-        "feature", baseline_value(baseline), "mean_contribution", "mean_abs_contribution"
+        "feature",
+        attributions.baseline_value(baseline),
+        "mean_contribution",
+        "mean_abs_contribution",
     )
 
 
-def baseline_value(baseline: Mapping[str, int]) -> Column:
-    """The column `baseline_value` for rows that name a `feature`."""
-    return label_codes(F.col("feature"), baseline).cast("long").alias("baseline_value")
-
-
-def per_feature(columns: Mapping[str, Column]) -> Column:
-    """A struct with one field for each feature."""
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
-
-
 def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = scan_table(spark, data_dir, "explanations")
     return attributions.once_per_call(attributions.as_explained(logged))

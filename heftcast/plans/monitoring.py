@@ -31,15 +31,24 @@ def monitoring_dashboard(
 
 
 def error_alerts(
-    spark: SparkSession, data_dir: str, output: Output = None, *, policy: AlertPolicy = AlertPolicy()
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    policy: AlertPolicy = AlertPolicy(),
 ) -> DataFrame:
     """Judge every window by its rate of 4xx responses, and store those that fire as alerts."""
     counts = monitoring.count_windows(scan_table(spark, data_dir, "request_log"), policy.period)
-    return _store_alerts(Workspace.open(spark, output), "error", monitoring.error_alerts(counts, policy))
+    judged = monitoring.error_alerts(counts, policy)
+    return _store_alerts(Workspace.open(spark, output), "error", judged)
 
 
 def latency_alerts(
-    spark: SparkSession, data_dir: str, output: Output = None, *, policy: AlertPolicy = AlertPolicy()
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    policy: AlertPolicy = AlertPolicy(),
 ) -> DataFrame:
     """Judge every window by sustained tail latency, and store those that fire as alerts."""
     judged = monitoring.latency_alerts(_windows(spark, data_dir, policy), policy).select(

@@ -121,8 +121,8 @@ def audit_staging_tables(
 
 def cap_births(spark: SparkSession, data_dir: str, *, cap: int = 100_000) -> DataFrame:
     """Choose at most `cap` births without bias, the same ones on every run and engine."""
-    kept = cap_rows(read_births(spark, data_dir).select("row_id", LABEL, *births.SPLIT_KEY_COLUMNS), cap)
-    return births.with_split(kept).select("row_id", "year", LABEL, "data_split")
+    usable = read_births(spark, data_dir).select("row_id", LABEL, *births.SPLIT_KEY_COLUMNS)
+    return births.with_split(cap_rows(usable, cap)).select("row_id", "year", LABEL, "data_split")
 
 
 def split_births_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

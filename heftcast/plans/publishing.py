@@ -11,13 +11,13 @@ from heftcast.features import AUTOMATIC, CANDIDATES, COMBINED, FEATURES, LEGACY,
 from heftcast.models.encoding import CATEGORICAL, NUMERIC
 from heftcast.models.regressors import AUTOMATIC_SEARCH, COMBINED_GRID, Combined, Linear
 from heftcast.models.training_set import SPLIT
-from heftcast.models.trials import Budget, in_parallel
+from heftcast.models.trials import in_parallel
+from heftcast.operators.joins import once_per_combination
 from heftcast.operators.metrics import MAE, R2, RMSE
 from heftcast.operators.releases import FIRST_VERSION
 from heftcast.operators.selection import LEGACY_THRESHOLDS, decide_on_holdout
 from heftcast.plans.preparation import EXTRACTED_LEGACY, PREPARED_LEGACY
 from heftcast.plans.requests import accept_forms
-from heftcast.plans.training import predict_answers
 from heftcast.plans.training_run import RunSettings, TrainingRun
 from heftcast.session import small_table
 from heftcast.sources.tables import scan_table
@@ -48,9 +48,10 @@ def train_select_publish(
     """Prepare births, train two candidates, and release the better one if it passes the gate."""
     attempt = TrainingRun(Workspace.open(spark, output), data_dir, run)
     records, decision = _compete(attempt)
-    version = attempt.publish(decision.best_model, records, deploy=True) if decision.deploy else None
+    winner = decision.best_model
+    version = attempt.publish(winner, records, deploy=True) if decision.deploy else None
     published = F.col("selected") & F.lit(decision.deploy)
-    return _scoreboard(attempt, records, decision.best_model).withColumns(
+    return _scoreboard(attempt, records, winner).withColumns(
         {"published": published, "version": F.when(published, version).cast("string")}
     )
 
@@ -90,7 +91,7 @@ def resume_training_run(spark: SparkSession, data_dir: str, output: Output = Non
             count = workspace.read_table(stored.name).count()
             report.append((number, step, attempt.reused[step], count))
         if trains:
-            saved = attempt.train(Linear.kind, [Linear()], Budget(), "validate_mae")
+            saved = attempt.fit(Linear.kind, Linear())
             reused = attempt.reused[f"train {Linear.kind}"]
             report.append((number, "train", reused, saved.notes["train_births"]))
     return small_table(spark, report, "attempt int, step string, reused boolean, row_count bigint")
@@ -111,11 +112,13 @@ def publish_and_score(
     accepted = accept_forms(workspace, submitted, "published_model_forms")
     requests = accepted.select("request_id", *FEATURES).distinct()
 
-    if attempt.train(COMBINED, [recipe], run.tuning_budget, "validate_mae").notes["train_births"]:
+    if attempt.fit(COMBINED, recipe).notes["train_births"]:
         version = attempt.publish(COMBINED, attempt.evaluate(), deploy=False)
-        scored = predict_answers(attempt.registry.load_model(run.model_name, version), requests)
+        model = attempt.registry.load_model(run.model_name, version)
+        scored = once_per_combination(requests, FEATURES, model.transform)
     else:
-        version, scored = FIRST_VERSION, requests.withColumn("prediction", F.lit(None).cast("double"))
+        version = FIRST_VERSION
+        scored = requests.withColumn("prediction", F.lit(None).cast("double"))
     return workspace.replace_table(
         "serving.published_model_forms",
         scored.select("request_id", F.lit(version).alias("version"), "prediction"),
@@ -130,10 +133,11 @@ def _compete(attempt: TrainingRun) -> tuple[DataFrame, Row]:
         (AUTOMATIC, AUTOMATIC_SEARCH, settings.search_budget, "validate_rmse"),
     ]
     spark = attempt.data.births.sparkSession
-    in_parallel(spark, lambda arguments: attempt.train(*arguments), searches, len(searches))
+    in_parallel(spark, lambda arguments: attempt.tune(*arguments), searches, len(searches))
     records = attempt.evaluate()
     threshold = settings.thresholds.get(settings.metric)
-    return records, decide_on_holdout(records, [], settings.metric, threshold, fallback=COMBINED).first()
+    decision = decide_on_holdout(records, [], settings.metric, threshold, fallback=COMBINED)
+    return records, decision.first()
 
 
 def _scoreboard(attempt: TrainingRun, records: DataFrame, winner: str) -> DataFrame:
@@ -148,4 +152,5 @@ def _scoreboard(attempt: TrainingRun, records: DataFrame, winner: str) -> DataFr
             for column, (split, metric) in _REPORTED_METRICS.items()
         )
     )
-    return candidates.join(measured, "model", "left").withColumn("selected", F.col("model") == winner)
+    scoreboard = candidates.join(measured, "model", "left")
+    return scoreboard.withColumn("selected", F.col("model") == winner)

@@ -1,4 +1,8 @@
-"""Jobs that route requests and score them, or births, with the stored models."""
+"""Jobs that route requests and score them, or births, with the published models.
+
+By default the models are those of the data location's `model_weights`. Where a job takes
+`registry`, naming the output folder of a training run makes it use that run's model instead.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heftcast.features import CURRENT, FEATURES, LABEL
-from heftcast.functions.categories import spelled_number
+from heftcast.features import FEATURES, LABEL
+from heftcast.functions.categories import plain_features
 from heftcast.functions.weights import prediction_band
+from heftcast.models.registry import Registry
+from heftcast.models.served import ServedModel
 from heftcast.models.stored import StoredModel, predict_each
 from heftcast.operators import births, forms, instances, routing
 from heftcast.plans.preparation import read_births
@@ -18,21 +24,35 @@ from heftcast.sources.tables import scan_table
 from heftcast.sources.workspace import Output, Workspace
 
 
-def newest_model(spark: SparkSession, data_dir: str) -> StoredModel:
-    """The stored model that was registered last."""
+def newest_model(spark: SparkSession, data_dir: str, registry: str | None = None) -> ServedModel:
+    """The model that was registered last."""
+    if registry:
+        return Registry(Workspace(spark, registry)).load_model()
     return StoredModel.newest(
         scan_table(spark, data_dir, "model_versions"), scan_table(spark, data_dir, "model_weights")
     )
 
 
+def live_model(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str], registry: str | None = None
+) -> tuple[int | None, ServedModel]:
+    """The id of the newest endpoint with a keyword in its name, and that one's newest model."""
+    if registry:
+        return Registry(Workspace(spark, registry)).load_live_model(keywords)
+    endpoint_id, model_id = routing.find_live_model(*serving_tables(spark, data_dir), keywords)
+    return endpoint_id, StoredModel.load(scan_table(spark, data_dir, "model_weights"), model_id)
+
+
 def serving_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The endpoints and the deployments."""
     return scan_table(spark, data_dir, "endpoints"), scan_table(spark, data_dir, "deployments")
 
 
-def predict_births(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def predict_births(
+    spark: SparkSession, data_dir: str, output: Output = None, *, registry: str | None = None
+) -> DataFrame:
     """Score every birth with the newest stored model."""
-    model = newest_model(spark, data_dir)
+    model = newest_model(spark, data_dir, registry)
     scored = model.transform(read_births(spark, data_dir))
     return Workspace.open(spark, output).replace_table(
         "serving.scored_births", scored.select("row_id", model.id_column(), LABEL, "prediction")
@@ -46,6 +66,7 @@ def score_form_requests(
     *,
     requests: str = "form_requests",
     keywords: Sequence[str] = ("weight", "natality"),
+    registry: str | None = None,
 ) -> DataFrame:
     """Answer all valid forms as the app does: weight, units, band, range position and risks.
 
@@ -54,8 +75,7 @@ def score_form_requests(
         keywords: The newest endpoint with one of these in its name answers, with its newest model.
     """
     workspace = Workspace.open(spark, output)
-    endpoint_id, model_id = routing.find_live_model(*serving_tables(spark, data_dir), keywords)
-    model = StoredModel.load(scan_table(spark, data_dir, "model_weights"), model_id)
+    endpoint_id, model = live_model(spark, data_dir, keywords, registry)
     submitted = scan_table(spark, data_dir, "form_requests", stored_as=requests)
     scored = model.transform(accept_forms(workspace, submitted, "scored_forms")).select(
         "request_id",
@@ -66,23 +86,25 @@ def score_form_requests(
     return workspace.replace_table("serving.scored_forms", scored)
 
 
-def score_holdout_batch(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def score_holdout_batch(
+    spark: SparkSession, data_dir: str, output: Output = None, *, registry: str | None = None
+) -> DataFrame:
     """Export the TEST births as unlabelled JSON lines, then score those files."""
     workspace = Workspace.open(spark, output)
     holdout = births.holdout_requests(births.prepare(read_births(spark, data_dir)))
     exported = workspace.replace_table("serving.holdout_instances", holdout, file_format="json")
-    numbers = exported.select(
-        F.struct("*").alias("instance"),
-        *(spelled_number(name, F.col(CURRENT.column(name))).alias(name) for name in FEATURES),
-    )
-    scored = newest_model(spark, data_dir).transform(numbers).select("instance.*", "prediction")
+    numbers = exported.withColumn("instance", F.struct("*")).withColumns(plain_features())
+    model = newest_model(spark, data_dir, registry)
+    scored = model.transform(numbers).select("instance.*", "prediction")
     return workspace.replace_table("serving.holdout_predictions", scored)
 
 
-def validate_serving(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def validate_serving(
+    spark: SparkSession, data_dir: str, output: Output = None, *, registry: str | None = None
+) -> DataFrame:
     """Probe the newest model with every instance that clients have sent, and say why any fails."""
     distinct = instances.count_instances(scan_table(spark, data_dir, "predict_calls"))
-    model = newest_model(spark, data_dir)
+    model = newest_model(spark, data_dir, registry)
     report = model.transform(instances.check_instances(distinct)).select(
         "instance",
         "calls",

@@ -82,7 +82,9 @@ def routed(requests: str) -> str:
 )"""
 
 
-SCORED_BIRTHS = f"SELECT row_id, model_id, weight_pounds, prediction FROM {scored_by_newest(BIRTHS)}"
+SCORED_BIRTHS = f"""
+SELECT row_id, model_id, weight_pounds, prediction FROM {scored_by_newest(BIRTHS)}
+"""
 
 SCORED_FORMS = f"""
 WITH live AS (
@@ -144,7 +146,9 @@ LEFT JOIN {NEWEST_ENDPOINTS} USING (endpoint_name)
 LEFT JOIN (FROM {RANKED_DEPLOYMENTS} WHERE recency = 1) USING (endpoint_id)
 """
 
-ROUTED_REQUESTS = f"SELECT request_id, endpoint_id, deployed_model_id FROM {routed('form_requests')}"
+ROUTED_REQUESTS = f"""
+SELECT request_id, endpoint_id, deployed_model_id FROM {routed('form_requests')}
+"""
 
 SCORED_ROUTED_REQUESTS = f"""
 SELECT request_id, endpoint_id, deployed_model_id, model_id, prediction, {BAND} AS band

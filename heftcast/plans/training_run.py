@@ -64,8 +64,8 @@ class RunSettings:
     reuse: bool = False
 
     def __post_init__(self) -> None:
-        missing = [name for name, value in vars(self).items() if value in (None, "") and name != "cap"]
-        if missing:
+        required = {name: value for name, value in vars(self).items() if name != "cap"}
+        if missing := [name for name, value in required.items() if value in (None, "")]:
             raise ValueError(f"missing settings: {', '.join(missing)}")
         if unknown := sorted({self.metric, *self.thresholds} - set(STANDARD_METRICS)):
             raise ValueError(f"unknown metrics {unknown}; choose from {list(STANDARD_METRICS)}")
@@ -101,13 +101,15 @@ class TrainingRun:
     @cached_property
     def extracted(self) -> Stored:
         """The step `extract`: the table of usable births."""
-        settings, table = self.settings, self.settings.extracted_table
-        source = scan_table(self.workspace.spark, self._data_dir, "natality", stored_as=settings.source)
+        table, year = self.settings.extracted_table, self.settings.after_year
+        source = scan_table(
+            self.workspace.spark, self._data_dir, "natality", stored_as=self.settings.source
+        )
 
         def extract(**notes: Any) -> None:
-            self.workspace.replace_table(table, births.extract(source, settings.after_year), **notes)
+            self.workspace.replace_table(table, births.extract(source, year), **notes)
 
-        return self._step("extract", table, extract, files_signature(source), after_year=settings.after_year)
+        return self._step("extract", table, extract, files_signature(source), after_year=year)
 
     @cached_property
     def prepared(self) -> Stored:
@@ -117,7 +119,8 @@ class TrainingRun:
         def prepare(**notes: Any) -> None:
             extracted = self.workspace.read_table(settings.extracted_table)
             rows = training_rows(extracted, generation, settings.cap, settings.split_hash)
-            self.workspace.replace_table(table, rows, partition_by=[generation.split_column], **notes)
+            splits = [generation.split_column]
+            self.workspace.replace_table(table, rows, partition_by=splits, **notes)
 
         return self._step(
             "prepare",
@@ -135,32 +138,23 @@ class TrainingRun:
         prepared = self.workspace.read_table(self.prepared.name)
         return TrainingSet(prepared, self._generation, self.settings.feature_kinds)
 
-    def train(self, candidate: str, recipes: Sequence[Recipe], budget: Budget, by: str) -> Stored:
-        """The step `train <candidate>`: search the recipes, keep the trials and save the best."""
-        name = f"models.{self._generation.name}_{candidate}"
+    def fit(self, candidate: str, recipe: Recipe) -> Stored:
+        """The step `train <candidate>`, by fitting one recipe."""
+        return self._train(candidate, recipe.fit, recipe=_described(recipe))
 
-        def fit(**notes: Any) -> None:
-            found = search(self.data, recipes, budget, by=by)
+    def tune(self, candidate: str, recipes: Sequence[Recipe], budget: Budget, by: str) -> Stored:
+        """The step `train <candidate>`, by searching the recipes. All trials are stored."""
+
+        def best_of(data: TrainingSet) -> PipelineModel:
+            found = search(data, recipes, budget, by=by)
             self.workspace.replace_table(self._table(f"{candidate}_trials"), found.report())
-            if found.best.model:
-                self._fitted[candidate] = found.best.model
-            save = found.best.model.save if found.best.model else None
-            self.workspace.store(name, save, train_births=self.data.train_births, **notes)
+            return found.best.model
 
-        self._saved[candidate] = self._step(
-            f"train {candidate}",
-            name,
-            fit,
-            self.prepared.location,
-            recipes=[{"kind": recipe.kind, **asdict(recipe)} for recipe in recipes],
-            feature_kinds=dict(self.settings.feature_kinds),
-            budget=asdict(budget),
-            by=by,
-        )
-        return self._saved[candidate]
+        described = [_described(recipe) for recipe in recipes]
+        return self._train(candidate, best_of, recipes=described, budget=asdict(budget), by=by)
 
     def evaluate(self) -> DataFrame:
-        """Store the standard and the relative metrics of each trained candidate and held-out split."""
+        """Store each trained candidate's standard and relative metrics on VALIDATE and TEST."""
         models = {
             candidate: self._fitted.get(candidate) or self.workspace.load_model(saved.name)
             for candidate, saved in self._saved.items()
@@ -177,7 +171,7 @@ class TrainingRun:
         return self.workspace.replace_table(self._table("metrics"), records)
 
     def publish(self, candidate: str, records: DataFrame, *, deploy: bool) -> str:
-        """Register a trained candidate with its TEST metrics, deploy it if asked, give its version."""
+        """Register a trained candidate, deploy it if asked, and return its version."""
         settings = self.settings
         tested = records.where((F.col("model") == candidate) & (F.col(SPLIT) == TEST))
         record = tested.select(*STANDARD_METRICS).first()
@@ -203,8 +197,31 @@ class TrainingRun:
     def _table(self, name: str) -> str:
         return f"training.{self._generation.name}_{name}"
 
+    def _train(
+        self, candidate: str, fit: Callable[[TrainingSet], PipelineModel], **settings: Any
+    ) -> Stored:
+        """Save what `fit` gives. Without TRAIN births, only a note of that is stored."""
+        name = f"models.{self._generation.name}_{candidate}"
+
+        def train(**notes: Any) -> None:
+            save = None
+            if self.data.train_births:
+                self._fitted[candidate] = fit(self.data)
+                save = self._fitted[candidate].save
+            self.workspace.store(name, save, train_births=self.data.train_births, **notes)
+
+        settings["feature_kinds"] = dict(self.settings.feature_kinds)
+        saved = self._step(f"train {candidate}", name, train, self.prepared.location, **settings)
+        self._saved[candidate] = saved
+        return saved
+
     def _step(
-        self, step: str, name: str, produce: Callable[..., None], inputs: str | None, **settings: Any
+        self,
+        step: str,
+        name: str,
+        produce: Callable[..., None],
+        inputs: str | None,
+        **settings: Any,
     ) -> Stored:
         """Call `produce`, unless what is stored under the name came from the same known inputs."""
         origin = json.loads(json.dumps({"inputs": inputs, "settings": settings}))
@@ -215,3 +232,7 @@ class TrainingRun:
         logger.info("step %s %s", step, "was reused" if reused else "is done")
         self.reused[step] = reused
         return self.workspace.get(name)
+
+
+def _described(recipe: Recipe) -> dict[str, Any]:
+    return {"kind": recipe.kind, **asdict(recipe)}

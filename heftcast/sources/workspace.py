@@ -128,6 +128,14 @@ class Workspace:
         """The model that was last saved under the name."""
         return PipelineModel.load(self.get(name).location)
 
+    def superseded(self, table: str) -> list[str]:
+        """The folders of a table that its current content no longer needs, for a retention job."""
+        current = self.get(table)
+        still_named = json.dumps(current.notes, ensure_ascii=False)
+        folders = [self._version_folder(table, n) for n in sorted(self._version_numbers(table))]
+        older = folders[: folders.index(current.location)]
+        return [folder for folder in older if folder not in still_named]
+
     def _version_numbers(self, name: str) -> list[int]:
         matches = map(_VERSION_FOLDER.fullmatch, self.files.children(self.folder(name)))
         return [int(match[1]) for match in matches if match]

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heftcast.functions.times import DAY, HOUR, MINUTE, window_number, window_start
+from heftcast.functions.times import HOUR, MINUTE
 from heftcast.functions.weights import band_counts
 from heftcast.operators import monitoring, responses
-from heftcast.operators.joins import lookup
 from heftcast.operators.monitoring import SERIES, SERVICE_WINDOW, TAIL, AlertPolicy
 from heftcast.operators.quantiles import estimated_quantile
 from heftcast.sources.workspace import Output
 from heftcast.streaming.runtime import StreamJob, StreamSettings
-from heftcast.streaming.sinks import AppendedTable, DailyTable, held
+from heftcast.streaming.sinks import AppendedTable, DailyTable
 
-_WINDOW_SCHEMA = "service_name string, window_start timestamp"
+_DASHBOARD_SCHEMA = """
+    service_name string, window_start timestamp, request_rate double, error_rate double,
+    mean_p99_ms double"""
 
 
 def per_window(rows: DataFrame, keys: Sequence[str], period: int, *aggregates: Column) -> DataFrame:
-    """Aggregate a stream by keys and `window_start`. Tasks combine their rows before the shuffle."""
-    grouped = rows.groupBy(*keys, F.window("ts", f"{period} seconds")).agg(*aggregates)
-    return grouped.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    """Aggregate a stream by keys and `window_start`. Tasks combine rows before the shuffle."""
+    return (
+        rows.groupBy(*keys, F.window("ts", f"{period} seconds"))
+        .agg(*aggregates)
+        .withColumn("window", F.col("window.start"))
+        .withColumnRenamed("window", "window_start")
+    )
 
 
 def stream_response_bands(
@@ -48,7 +52,8 @@ def stream_response_bands(
         *band_counts(F.col("prediction"), "calls"),
         F.avg("prediction").alias("mean_prediction"),
     )
-    table = DailyTable.fed_by(job, "live.response_bands", hours, ["deployed_model_id", "window_start"])
+    keys = ["deployed_model_id", "window_start"]
+    table = DailyTable.fed_by(job, "live.response_bands", hours, keys)
     job.run()
     return table.read()
 
@@ -70,8 +75,7 @@ def stream_monitoring_dashboard(
         F.count("*").alias("requests"),
         estimated_quantile("latency_ms", TAIL).alias("p99_ms"),
     )
-    schema = f"{_WINDOW_SCHEMA}, request_rate double, error_rate double, mean_p99_ms double"
-    board = DailyTable(job.workspace, "live.dashboard", schema, SERVICE_WINDOW)
+    board = DailyTable(job.workspace, "live.dashboard", _DASHBOARD_SCHEMA, SERVICE_WINDOW)
 
     def roll_up(stored: DailyTable, days: set[int], _batch_id: int) -> None:
         windows = monitoring.combine_series(stored.read(days))
@@ -134,58 +138,7 @@ def stream_late_requests(
     return table.read()
 
 
-def stream_latency_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output: Output = None,
-    *,
-    policy: AlertPolicy = AlertPolicy(),
-    stream: StreamSettings = StreamSettings(),
-) -> DataFrame:
-    """Keep one alert per service and window whose exact p99 latency has stayed too high.
-
-    An exact percentile needs all of a series' latencies, which are too many for a row of streaming
-    state. The job therefore keeps no state. It files requests by hour and measures anew only the
-    windows that a batch touches, so a late row can raise an alert or take one back.
-    """
-    job = StreamJob(spark, data_dir, output, stream)
-    filed = f"{job.workspace.folder('live.latency_requests')}/rows"
-    schema = f"{_WINDOW_SCHEMA}, mean_p99_ms double"
-    windows = DailyTable(job.workspace, "live.latency_windows", schema, SERVICE_WINDOW)
-    schema += ", previous_mean_p99_ms double"
-    alerts = DailyTable(job.workspace, "live.latency_alerts", schema, SERVICE_WINDOW)
-    reach = range(math.ceil(max(policy.earlier_breaches, 1) * policy.period / DAY) + 1)
-
-    def absorb(batch: DataFrame, _batch_id: int) -> None:
-        requests = batch.withColumn("window_start", window_start("ts", policy.period))
-        touched = requests.select(*SERVICE_WINDOW).distinct()
-        with held(touched):
-            hours = [hour for (hour,) in touched.select(_hour()).distinct().collect()]
-            if not hours:
-                return
-            # A batch that is filed twice after a failure only adds repeats, and those count once.
-            by_hour = requests.withColumn("hour", _hour()).hint("rebalance", "hour")
-            by_hour.write.mode("append").partitionBy("hour").parquet(filed)
-            known = spark.read.schema(requests.schema).parquet(*(f"{filed}/hour={hour}" for hour in hours))
-            series = monitoring.exact_series(lookup(known, touched, SERVICE_WINDOW, "left_semi"), policy.period)
-            latency = monitoring.settled_latency().alias("mean_p99_ms")
-            changed = windows.upsert(monitoring.combine_series(series).select(*SERVICE_WINDOW, latency))
-
-        affected = {day + offset for day in changed for offset in reach}
-        history = windows.read({day - offset for day in affected for offset in reach})
-        firing = monitoring.latency_alerts(history, policy).where("firing")
-        alerts.replace_days(firing.drop("breaching", "firing"), affected)
-
-    job.add(alerts.name, job.read("request_log").drop("received_at").writeStream.foreachBatch(absorb))
-    job.run()
-    return alerts.read()
-
-
 def distinct_requests(job: StreamJob, *columns: Column | str) -> DataFrame:
     """The request log as a stream without repeats, with id, time, service and the given columns."""
     log = job.read("request_log").select("request_id", "ts", "service_name", *columns)
     return job.without_repeats(log, "request_id")
-
-
-def _hour() -> Column:
-    return window_number("window_start", HOUR)

@@ -1,11 +1,6 @@
 """What the continuous monitoring jobs have stored once all rows have arrived, as DuckDB SQL."""
 
-from heftcast.plans.monitoring_sql import (
-    ERROR_WINDOWS,
-    LATENCY_WINDOWS,
-    requests_in_windows,
-    window_start,
-)
+from heftcast.plans.monitoring_sql import ERROR_WINDOWS, requests_in_windows, window_start
 from heftcast.plans.requests_sql import DECODED_CALLS
 
 RESPONSE_BANDS = f"""
@@ -20,14 +15,6 @@ GROUP BY ALL
 
 ERROR_ALERTS = f"SELECT * EXCLUDE (firing) FROM ({ERROR_WINDOWS}) WHERE firing"
 
-LATENCY_ALERTS = f"""
-SELECT service_name, window_start, round(w.mean_p99_ms, 6) AS mean_p99_ms,
-    round(lag(w.mean_p99_ms) OVER (PARTITION BY service_name ORDER BY window_start), 6)
-        AS previous_mean_p99_ms
-FROM ({LATENCY_WINDOWS}) w
-QUALIFY firing
-"""
-
 LATENESS_BY_WINDOW = f"""
 SELECT *, on_time_4xx <= 15 AND on_time_4xx + late_4xx >= 16 AS missed_alert
 FROM (

@@ -12,7 +12,7 @@ from heftcast.operators import monitoring
 from heftcast.operators.monitoring import SERIES, SERVICE_WINDOW, TAIL, AlertPolicy
 from heftcast.operators.quantiles import rounded_quantile
 from heftcast.session import empty_table
-from heftcast.sources.workspace import Output, Workspace
+from heftcast.sources.workspace import Output, Stored, Workspace
 from heftcast.streaming.monitoring import distinct_requests, per_window
 from heftcast.streaming.runtime import StreamJob, StreamSettings
 from heftcast.streaming.sinks import DailyTable
@@ -21,6 +21,7 @@ _ALERTS = "live.current_alerts"
 _OPEN_ALERT_SCHEMA = """
     service_name string, policy string, opened_at timestamp, closed_at timestamp,
     peak_value double"""
+_NOTICE_KEY = ("service_name", "policy", "notice", "event_time")
 _NOTICE_SCHEMA = """
     service_name string, policy string, notice string, event_time timestamp, opened_at timestamp,
     peak_value double"""
@@ -67,34 +68,37 @@ class _Notifier:
         self._workspace = workspace
         self._policy = policy
         self._lateness_seconds = lateness_seconds
-        keys = ["service_name", "policy", "notice", "event_time"]
-        self.notices = DailyTable(workspace, "live.alert_notices", _NOTICE_SCHEMA, keys, "event_time")
+        self.notices = DailyTable(
+            workspace, "live.alert_notices", _NOTICE_SCHEMA, _NOTICE_KEY, "event_time"
+        )
 
     def review(self, series: DailyTable, _days: set[int], batch_id: int) -> None:
         """Store a batch's verdict, then its notices. A repeated batch keeps its first verdict."""
-        stored = self._workspace.find(_ALERTS)
-        if stored is None:
-            self._advance(series.read(), empty_table(self._workspace.spark, _OPEN_ALERT_SCHEMA), None, batch_id)
-        elif stored.notes["batch_id"] != batch_id:
-            since = stored.notes["settled_until"]
-            first_day = (since - self._policy.earlier_breaches * self._policy.period) // DAY
-            still_open = self._workspace.read_table(_ALERTS).where(~F.col("over"))
-            recent = series.read(range(first_day, sys.maxsize))
-            self._advance(recent, still_open.drop("announced", "over"), since, batch_id)
+        verdict = self._workspace.find(_ALERTS)
+        if verdict is None or verdict.notes["batch_id"] != batch_id:
+            alerts, settled_until = self._advance(series, verdict)
+            notes = {"batch_id": batch_id, "settled_until": settled_until}
+            self._workspace.replace_table(_ALERTS, alerts, **notes)
         self.notices.upsert(monitoring.alert_notices(self._workspace.read_table(_ALERTS)))
 
-    def _advance(
-        self, series: DataFrame, open_alerts: DataFrame, since: int | None, batch_id: int
-    ) -> None:
-        period = self._policy.period
-        clock = series.agg(F.max("last_second")).first()[0]
-        settled_until = (clock - self._lateness_seconds) // period * period
+    def _advance(self, series: DailyTable, verdict: Stored | None) -> tuple[DataFrame, int]:
+        """The alerts after the windows that the last verdict left unsettled, and the new limit."""
+        period, start = self._policy.period, F.unix_seconds("window_start")
+        if verdict is None:
+            recent, unsettled = series.read(), F.lit(True)
+            still_open = empty_table(self._workspace.spark, _OPEN_ALERT_SCHEMA)
+        else:
+            since = verdict.notes["settled_until"]
+            look_back = since - self._policy.earlier_breaches * period
+            recent = series.read(range(look_back // DAY, sys.maxsize)).where(start >= look_back)
+            unsettled = start >= since
+            earlier = self._workspace.read_table(_ALERTS)
+            still_open = earlier.where(~F.col("over")).drop("announced", "over")
 
-        start = F.unix_seconds("window_start")
-        counts_yet = (F.col("policy") == "error") | (start + period <= clock)
-        if since is not None:
-            counts_yet &= start >= since
-        firing = monitoring.firing_windows(monitoring.combine_series(series), self._policy)
-        recent = monitoring.incidents(firing.where(counts_yet), period)
-        alerts = monitoring.advance_alerts(open_alerts, recent, settled_until, period)
-        self._workspace.replace_table(_ALERTS, alerts, batch_id=batch_id, settled_until=settled_until)
+        clock = recent.agg(F.max("last_second")).first()[0]
+        settled_until = (clock - self._lateness_seconds) // period * period
+        ripe = (F.col("policy") == "error") | (start + period <= clock)
+        firing = monitoring.firing_windows(monitoring.combine_series(recent), self._policy)
+        incidents = monitoring.incidents(firing.where(unsettled & ripe), period)
+        alerts = monitoring.advance_alerts(still_open, incidents, settled_until, period)
+        return alerts, settled_until

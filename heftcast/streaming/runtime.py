@@ -56,9 +56,12 @@ class StreamJob:
 
     def read(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema."""
-        return stream_table(self.workspace.spark, self._data_dir, table, self._settings.files_per_batch)
+        files_per_batch = self._settings.files_per_batch
+        return stream_table(self.workspace.spark, self._data_dir, table, files_per_batch)
 
-    def without_repeats(self, rows: DataFrame, id_column: str, time_column: str = "ts") -> DataFrame:
+    def without_repeats(
+        self, rows: DataFrame, id_column: str, time_column: str = "ts"
+    ) -> DataFrame:
         """Each id once, across batches and restarts. Rows with the same id must be copies."""
 
         # Spark sends all copies of a row to one task without combining them first. Thinning out
@@ -76,8 +79,10 @@ class StreamJob:
         """Have `run` start the writer, with a checkpoint that belongs to the table of that name."""
         writer = writer.option("checkpointLocation", f"{self.workspace.folder(name)}/_checkpoint")
         seconds = self._settings.trigger_seconds
-        timing = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
-        self._writers.append(writer.trigger(**timing))
+        if seconds is None:
+            self._writers.append(writer.trigger(availableNow=True))
+        else:
+            self._writers.append(writer.trigger(processingTime=f"{seconds} seconds"))
 
     def run(self) -> None:
         """Run all outputs until they have caught up. If one fails, stop the others and raise."""

@@ -36,11 +36,16 @@ def stream_score_requests(
     data_dir: str,
     output: Output = None,
     *,
+    registry: str | None = None,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Score each arriving form with the newest stored model. This job keeps no state."""
+    """Score each arriving form with the model that is newest at the start. Keeps no state.
+
+    Args:
+        registry: The output folder of a training run, to use its model instead of a stored one.
+    """
     job = StreamJob(spark, data_dir, output, stream)
-    model = newest_model(spark, data_dir)
+    model = newest_model(spark, data_dir, registry)
     scored = model.transform(_accepted_forms(job, "live_scored_forms"))
     results = scored.select("request_id", "ts", model.id_column(), *forms.result_columns())
     table = AppendedTable(job, "live.scored_forms", results)
@@ -92,7 +97,8 @@ def stream_attribution_values(
         # Spark lets go of a waiting row only if the join says how far its partner can be.
         reach = F.expr(f"INTERVAL {stream.max_lateness_seconds:d} SECONDS")
         belong_together &= F.col("ts").between(F.col("call_ts") - reach, F.col("call_ts") + reach)
-    pairs = attributions.attribution_values(calls.join(explained, belong_together), ["call_id", "call_ts"])
+    matched = calls.join(explained, belong_together)
+    pairs = attributions.attribution_values(matched, ["call_id", "call_ts"])
     table = AppendedTable(
         job,
         "live.attribution_values",

@@ -110,8 +110,9 @@ class DailyTable:
         def write(location: str) -> None:
             dated = rows.withColumn("day", self._day).where(F.col("day").isin(*days))
             dated.hint("rebalance", "day").write.partitionBy("day").parquet(location)
-            written = self._workspace.files.children(location)
-            folders.update({day: f"{location}/day={day}" for day in days if f"day={day}" in written})
+            for child in self._workspace.files.children(location):
+                if child.startswith("day="):
+                    folders[int(child.removeprefix("day="))] = f"{location}/{child}"
 
         self._workspace.store(self.name, write, days=folders)
 

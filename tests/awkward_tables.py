@@ -25,13 +25,14 @@ RESPONSES = [
     '{"low": 5, "value": 7.25}', '{"value": null, "result": 7}', '{"output": 1, "weight": 2}',
     '{"Value": "x", "a": 3}', '{"value": 1, "a": 2, "value": 3}', '{"z": "6.5", "a": 7}',
     '{"z": "-6.5", "a": 7}', '{"z": "1.2.3", "y": ".", "x": "5.", "a": 7}', '{"z": true, "a": 7}',
-    '{"z": 1e999, "a": 7}', '{"z": "٧", "a": 6}', '{"z": 1, "a": 2, "z": "no"}', '{"z": " 6", "a": 7}',
-    '{"meta": {"k": 1, "k": 2}, "value": 6}', '{"va\\u006cue": 6, "a": 1}', '{" value": 6, "result": 1}',
+    '{"z": 1e999, "a": 7}', '{"z": "٧", "a": 6}', '{"z": 1, "a": 2, "z": "no"}',
+    '{"meta": {"k": 1, "k": 2}, "value": 6}', '{"va\\u006cue": 6, "a": 1}',
+    '{"z": " 6", "a": 7}', '{" value": 6, "result": 1}',
     '{"q\\"": "a\\\\", "result": "6.0"}', '{"a": "x\ny", "value": 6}', '{"value": 6},"end":null}}',
 ]
 
 INSTANCE_VALUES = {
-    "is_male": ["true", "false", "true", "false", "1", "0", " Boy ", "GIRL", "Male", "True", "ıs", ""],
+    "is_male": ["true", "false", "true", "1", "0", " Boy ", "GIRL", "Male", "True", "ıs", ""],
     "mother_age": ["28", "39.0", "39", "007", "1000", " 30 ", "30\n", "3.5", "-4", "٣٠", "30.00"],
     "plurality": [
         "Single(1)", "Twins(2)", "Quintuplets(5)", "single(1)", "Multiple(7)", "TWINS", "3", "12",
@@ -154,7 +155,7 @@ def _weights(rng):
             if unit == 0:
                 numbers |= {"rectified": False, "out_weight": 1.0, "bias": -0.5, "w_weeks": 0.2}
             else:
-                numbers |= {"rectified": True, "out_weight": rng.gauss(0, 0.5), "bias": rng.gauss(0, 1)}
+                numbers |= {"rectified": True, "out_weight": rng.gauss(0, 0.5), "bias": rng.gauss()}
             if unit == 1 and model in (3, 4):
                 numbers["w_alcohol"] = math.nan if model == 3 else -math.inf
             units.append(numbers | {"unit_id": len(units), "model_id": f"m{model}"})
@@ -200,7 +201,8 @@ def _instance(rng):
     for feature, spellings in INSTANCE_VALUES.items():
         keys = [feature, feature, OTHER_KEYS.get(feature, feature)]
         for _ in range(_mostly(rng, 1, [0, 2, 2, 3], 0.2)):
-            value = _mostly(rng, rng.choice(spellings[:3]), [*spellings, None, 39, True, ["1"]], 0.2)
+            others = [*spellings, None, 39, True, ["1"]]
+            value = _mostly(rng, rng.choice(spellings[:3]), others, 0.2)
             pairs.append(f"{json.dumps(rng.choice(keys))}: {json.dumps(value, ensure_ascii=False)}")
     text = "{" + ",\n".join(pairs) + "}"
     broken = [None, "", "{}", "null", f"[{text}]", text[:-3], text + "}", text.replace('"', "'")]
@@ -218,7 +220,8 @@ def _call(rng, number):
 
 
 def _explanation(rng, number):
-    parts = {name: rng.choice([0.0, -0.0, 0.25, -0.25, round(rng.gauss(0, 1), 4)]) for name in FEATURES}
+    tied = [0.0, -0.0, 0.25, -0.25]
+    parts = {name: rng.choice([*tied, round(rng.gauss(), 4)]) for name in FEATURES}
     output = 7.4 + sum(parts.values()) + rng.choice([0, 0, 0.005, -0.005, 0.0051])
     parts = {name: _mostly(rng, part, NOT_FINITE, 0.04) for name, part in parts.items()}
     return {
@@ -231,6 +234,7 @@ def _explanation(rng, number):
 
 
 def _predictions(rng):
+    """Runs of very different sizes. In run 5 all labels are equal, in run 6 the candidates tie."""
     rows = []
     for run_id, size in enumerate([1, 1, 2, 3, 8, 40, 40, 300]):
         for row_id in rng.sample(range(-10, 620), size):
@@ -239,8 +243,10 @@ def _predictions(rng):
             shared["data_split"] = _mostly(rng, rng.choice(["VALIDATE", "TEST"]), ["test"], 0.03)
             for model in ("combined", "automatic"):
                 guess = _mostly(rng, rng.gauss(7, 1), [*NOT_FINITE, -0.5, -2.0, 5.5, 8.5])
-                if run_id == 6 or rng.random() < 0.9:
-                    rows.append(shared | {"model": model, "prediction": 7.0 if run_id == 6 else guess})
+                if run_id == 6:
+                    rows.append(shared | {"model": model, "prediction": 7.0})
+                elif rng.random() < 0.9:
+                    rows.append(shared | {"model": model, "prediction": guess})
     return rows
 
 
