@@ -37,7 +37,7 @@ def error_alerts(
     *,
     policy: AlertPolicy = AlertPolicy(),
 ) -> DataFrame:
-    """Judge every window by its rate of 4xx responses, and store those that fire as alerts."""
+    """Check every window by its rate of 4xx responses, and store those that fire as alerts."""
     counts = monitoring.count_windows(scan_table(spark, data_dir, "request_log"), policy.period)
     judged = monitoring.error_alerts(counts, policy)
     return _store_alerts(Workspace.open(spark, output), "error", judged)
@@ -50,7 +50,7 @@ def latency_alerts(
     *,
     policy: AlertPolicy = AlertPolicy(),
 ) -> DataFrame:
-    """Judge every window by sustained tail latency, and store those that fire as alerts."""
+    """Check every window by sustained tail latency, and store those that fire as alerts."""
     judged = monitoring.latency_alerts(_windows(spark, data_dir, policy), policy).select(
         *SERVICE_WINDOW, "series_count", "mean_p99_ms", "breaching", "firing"
     )

@@ -155,7 +155,9 @@ def _weights(rng):
             if unit == 0:
                 numbers |= {"rectified": False, "out_weight": 1.0, "bias": -0.5, "w_weeks": 0.2}
             else:
-                numbers |= {"rectified": True, "out_weight": rng.gauss(0, 0.5), "bias": rng.gauss()}
+                # Units bend near a typical birth, so that the features interact.
+                bias = rng.gauss(0, 0.05) - 28 * numbers["w_age"] - 39 * numbers["w_weeks"]
+                numbers |= {"rectified": True, "out_weight": rng.gauss(0, 0.5), "bias": bias}
             if unit == 1 and model in (3, 4):
                 numbers["w_alcohol"] = math.nan if model == 3 else -math.inf
             units.append(numbers | {"unit_id": len(units), "model_id": f"m{model}"})
@@ -234,7 +236,7 @@ def _explanation(rng, number):
 
 
 def _predictions(rng):
-    """Runs of very different sizes. In run 5 all labels are equal, in run 6 the candidates tie."""
+    """Runs of many sizes. In run 5 all labels are equal, and in run 6 the candidates tie."""
     rows = []
     for run_id, size in enumerate([1, 1, 2, 3, 8, 40, 40, 300]):
         for row_id in rng.sample(range(-10, 620), size):

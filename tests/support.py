@@ -1,5 +1,6 @@
 """Writing input tables and comparing results."""
 
+import itertools
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -10,17 +11,45 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from heftcast.session import small_table
 from heftcast.sources.tables import SCHEMAS
 
 # Ten minutes before a midnight, so that windows, alerts and daily tables span two days.
 START = datetime(2026, 3, 7, 23, 50, tzinfo=UTC)
 
+_request_ids = itertools.count()
+
 
 def at(seconds):
     """The instant that many seconds after `START`."""
     return START + timedelta(seconds=seconds)
 
 
+def web_requests(second, count=1, **columns):
+    """Rows of the request log with fresh ids, quick and successful unless told otherwise."""
+    usual = {"service_name": "predictor", "response_code_class": "2xx", "latency_ms": 50.0}
+    row = usual | {"ts": at(second), "received_at": at(second)} | columns
+    return [row | {"request_id": next(_request_ids)} for _ in range(count)]
+
+
+def errors(second, count):
+    """Requests that were answered with a 4xx response."""
+    return web_requests(second, count, response_code_class="4xx")
+
+
+def slow_request(second):
+    """A request that took long enough to breach the latency threshold."""
+    return web_requests(second, latency_ms=3_000.0)
+
+
+def undo_last_commit(output):
+    """Leave every stream as if it had died after writing its last batch, before committing it."""
+    for commits in Path(output).glob("**/_checkpoint/commits"):
+        last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def write_table(folder, table, rows):
     """Add one file with the rows, given as dicts, to an input table. Omitted columns are null."""
     target = Path(folder) / f"{table}.parquet"
@@ -38,6 +67,18 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def apply_to(spark, function, values, value_type):
+    """A column function's result for each of the values, in their order."""
+    table = small_table(spark, list(enumerate(values)), f"place int, value {value_type}")
+    results = table.repartition(2).select("place", function(table["value"]).alias("result"))
+    return [row["result"] for row in sorted(rows_of(results), key=lambda row: row["place"])]
+
+
+def physical_plan(frame):
+    """The plan that Spark would start with, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def query_sql(data_dir, sql):
     """The rows, as dicts, that DuckDB computes from the input tables in a folder."""
     with duckdb.connect() as connection:
@@ -61,6 +102,14 @@ def assert_same_rows(actual, expected, tolerance=2e-9):
         assert not differing, f"{differing} differ: {got} instead of {wanted}"
 
 
+def rank_bounds(values, fraction):
+    """The values whose ranks lie a thousandth of their number below and above a quantile's."""
+    ordered, size = sorted(values), len(values)
+    low = max(1, math.floor((fraction - 0.001) * size))
+    high = min(size, math.ceil((fraction + 0.001) * size) + 1)
+    return ordered[low - 1], ordered[high - 1]
+
+
 def _arrow(table, rows):
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
 
@@ -74,9 +123,7 @@ def _same(got, wanted, tolerance):
 
 def _order(row):
     """Sort by the exact columns first, so that noise in the doubles cannot mispair rows."""
-    exact = [
-        "" if isinstance(value, float) else repr(_instant(value)) for value in row.values()
-    ]
+    exact = ["" if isinstance(value, float) else repr(_instant(value)) for value in row.values()]
     return exact, [f"{value + 0.0:.6e}" for value in row.values() if isinstance(value, float)]
 
 
