@@ -75,6 +75,7 @@ STAGES: dict[str, tuple[Job, ...]] = {
         release.update_traffic_splits,
         release.traffic_split_audit,
         release.model_version_usage,
+        release.list_serving_endpoints,
         scoring.compare_rollout_models,
         scoring.validate_serving,
     ),
@@ -100,6 +101,7 @@ STAGES: dict[str, tuple[Job, ...]] = {
     ),
     "Explain": (
         explanation.explain_form_requests,
+        explanation.explain_call_instances,
         explanation.explain_births,
         explanation.sampled_shapley,
         training.explain_trained_model,

@@ -5,7 +5,7 @@ the six features, counting a flag as 1 if it is set and as 0 otherwise. The pred
 the units' outputs, each cut off at zero if the unit is rectified, times their `out_weight`. A model
 without units, or with a number that is not finite, is *unusable* and predicts null.
 
-Scoring never shuffles the rows, and works on streams too.
+Scoring works on streams too. It shuffles no rows as long as the weights fit a broadcast.
 """
 
 from __future__ import annotations
@@ -43,15 +43,28 @@ _INPUTS = tuple(f"_input_{feature}" for feature in FEATURES)
 
 @dataclass(frozen=True, eq=False)
 class StoredModel(ServedModel):
-    """One model, loaded: a matrix with a row per unit, or none at all if it is unusable."""
+    """One model of the weights table.
 
-    units: np.ndarray | None
+    Attributes:
+        weights: Its rows of that table; none if it is unusable.
+        formula: Its prediction as a SQL expression, if it is small enough for that.
+    """
+
+    weights: DataFrame | None = None
+    formula: str | None = None
 
     @classmethod
     def load(cls, weights: DataFrame, model_id: str | None) -> StoredModel:
         """The model of that id. An unknown or null id gives an unusable model."""
-        own_weights = weights.where(F.col("model_id") == F.lit(model_id))
-        return cls(model_id, _load_usable(own_weights).get(model_id))
+        own = weights.where(F.col("model_id") == F.lit(model_id))
+        # Units that are not finite come first, so the first few tell all there is to know.
+        units = _units(own).orderBy("is_finite", "unit_id").take(MAX_INLINED_UNITS + 1)
+        if not units or not units[0].is_finite:
+            return cls(model_id)
+        if len(units) > MAX_INLINED_UNITS:
+            return cls(model_id, own)
+        literals = ([f"double('{unit[field]}')" for field in _UNIT_FIELDS] for unit in units)
+        return cls(model_id, own, " + ".join(_unit_sql(*unit) for unit in literals))
 
     @classmethod
     def newest(cls, versions: DataFrame, weights: DataFrame) -> StoredModel:
@@ -62,18 +75,16 @@ class StoredModel(ServedModel):
     @property
     def usable(self) -> bool:
         """Whether the model gives predictions."""
-        return self.units is not None
+        return self.weights is not None
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to rows that have the six plain feature columns."""
         if not self.usable:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
-        if len(self.units) > MAX_INLINED_UNITS:
-            prediction = _in_batches(rows, {self.model_id: self.units}, F.lit(self.model_id))
-        else:
-            literals = ([f"double('{number}')" for number in unit] for unit in self.units)
-            prediction = F.expr(" + ".join(_unit_sql(*unit) for unit in literals))
-        return _with_prediction(rows, prediction)
+        if self.formula:
+            return _with_prediction(rows, F.expr(self.formula))
+        assigned = rows.withColumn("_model_id", F.lit(self.model_id))
+        return predict_each(assigned, self.weights, "_model_id").drop("_model_id")
 
 
 def predict_each(rows: DataFrame, weights: DataFrame, model_column: str = "model_id") -> DataFrame:

@@ -101,6 +101,15 @@ def attributed_total() -> Column:
     return reduce(operator.add, _contributions(), F.col("baseline_output"))
 
 
+def sort_out(explained: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The complete explanations, and the others with their missing numbers as `reasons`."""
+    needed = dict(zip(FEATURES, _contributions(), strict=True))
+    needed = {"baseline_output": F.col("baseline_output")} | needed
+    reasons = F.concat_ws(",", *(F.when(value.isNull(), name) for name, value in needed.items()))
+    incomplete = attributed_total().isNull()
+    return explained.where(~incomplete), explained.where(incomplete).withColumn("reasons", reasons)
+
+
 def attribution_values(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per instance and `feature`, with its `contribution` and, given inputs, `value`."""
     has_inputs = "inputs" in explained.columns

@@ -11,7 +11,8 @@ from pyspark.sql.types import AtomicType
 from heftcast.session import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-SALTS = 32
+SALTS = 64
+HOT_KEYS = 1_000
 
 _BYTES_PER_FIELD = 8
 
@@ -44,8 +45,8 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, a batch or a stream, with a static table. A null key matches a null key.
 
-    A small table is broadcast, so `rows` are not shuffled at all. A larger one is repeated under
-    `SALTS` salts, which spreads the rows of a hot key over as many tasks.
+    A small table is broadcast, so `rows` are not shuffled at all. With a larger one, the rows of
+    each hot key are spread over `SALTS` tasks, and the table's rows for that key go to them all.
 
     Args:
         on: Key columns that both sides have. Their other columns must differ in name.
@@ -59,16 +60,12 @@ def lookup(
         matches.append(where)
     if small is None:
         small = fits_broadcast(table)
-
-    table = table.withColumnsRenamed(table_keys)
     if small:
-        return rows.join(F.broadcast(table), matches, how).drop(*table_keys.values())
-
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    rows = rows.withColumn("_salt", F.pmod(F.hash(*plain), F.lit(SALTS)))
-    table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    matches.append(F.col("_salt") == F.col("_table_salt"))
-    joined = rows.join(table.hint("merge"), matches, how)
+        table = F.broadcast(table)
+    else:
+        rows, table = _salted(rows, table, on)
+        matches.append(F.col("_salt") == F.col("_table_salt"))
+    joined = rows.join(table.withColumnsRenamed(table_keys), matches, how)
     return joined.drop("_salt", "_table_salt", *table_keys.values())
 
 
@@ -82,3 +79,18 @@ def once_per_combination(
     """
     computed = materialize(compute(rows.select(*columns).distinct()))
     return lookup(rows, computed, columns, "inner")
+
+
+def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Salt the most frequent keys. A stream's keys cannot be counted, so all of them are."""
+    content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    if rows.isStreaming:
+        salts = F.lit(SALTS)
+    else:
+        counts = rows.groupBy(*on).agg(F.count("*").alias("_hot"))
+        hot = materialize(counts.orderBy(F.desc("_hot")).limit(HOT_KEYS))
+        rows, table = (lookup(side, hot, on, small=True) for side in (rows, table))
+        salts = F.when(F.isnull("_hot"), 1).otherwise(SALTS)
+    repeated = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*content), salts))
+    return spread.drop("_hot"), repeated.drop("_hot").hint("merge")

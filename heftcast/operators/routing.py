@@ -18,6 +18,9 @@ from heftcast.functions.hashing import draw_for
 from heftcast.functions.numbers import clamp
 from heftcast.operators.joins import lookup
 
+# The app recognizes its endpoints by these words in their names.
+ENDPOINT_KEYWORDS = ("weight", "natality")
+
 ALL_TRAFFIC = 100
 _TICKETS_PER_PERCENT = 10_000
 
@@ -43,28 +46,32 @@ def newest_endpoints(endpoints: DataFrame) -> DataFrame:
 
 def newest_deployments(deployments: DataFrame, count: int = 1) -> DataFrame:
     """Each endpoint's newest deployments with their `model_id`; `recency` numbers them from 1."""
-    neighbours = Window.partitionBy("endpoint_id").orderBy(_newest_deployment_first())
+    newest_first = [F.desc_nulls_last("deployed_at"), F.asc("deployed_model_id")]
+    neighbours = Window.partitionBy("endpoint_id").orderBy(newest_first)
     ranked = deployments.select(
         "*", deployed_model(), F.row_number().over(neighbours).alias("recency")
     )
     return ranked.where(F.col("recency") <= count)
 
 
-def find_live_model(
+def matching_endpoints(
     endpoints: DataFrame, deployments: DataFrame, keywords: Sequence[str]
-) -> tuple[int | None, str | None]:
-    """Ids of the newest endpoint with one of the keywords in its name, and of its newest model."""
+) -> DataFrame:
+    """The endpoints with a keyword in their name, newest first, each with its newest `model_id`."""
     if isinstance(keywords, str) or not keywords:
         raise ValueError("keywords must be a list with at least one word")
     name = F.lower("display_name")
     matches = reduce(operator.or_, (name.contains(keyword.lower()) for keyword in keywords))
-    found = (
-        endpoints.where(matches)
-        .join(deployments, "endpoint_id", "left")
-        .orderBy(*_newest_endpoint_first(), *_newest_deployment_first())
-        .select("endpoint_id", deployed_model())
-        .first()
-    )
+    live = newest_deployments(deployments).select("endpoint_id", "model_id")
+    with_model = endpoints.where(matches).join(live, "endpoint_id", "left")
+    return with_model.orderBy(_newest_endpoint_first())
+
+
+def find_live_model(
+    endpoints: DataFrame, deployments: DataFrame, keywords: Sequence[str]
+) -> tuple[int | None, str | None]:
+    """Ids of the newest endpoint with one of the keywords in its name, and of its newest model."""
+    found = matching_endpoints(endpoints, deployments, keywords).first()
     return (found.endpoint_id, found.model_id) if found else (None, None)
 
 
@@ -185,7 +192,3 @@ def _look_up_range(requests: DataFrame, ranges: DataFrame, point: Column) -> Dat
 
 def _newest_endpoint_first() -> list[Column]:
     return [F.desc_nulls_last("created_at"), F.asc("endpoint_id")]
-
-
-def _newest_deployment_first() -> list[Column]:
-    return [F.desc_nulls_last("deployed_at"), F.asc("deployed_model_id")]

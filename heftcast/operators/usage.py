@@ -1,8 +1,8 @@
-"""Which deployments and model versions really answered the logged calls."""
+"""Which endpoints, deployments and model versions really answered the logged calls."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heftcast.operators.joins import lookup
@@ -34,20 +34,13 @@ def observed_traffic(deployments: DataFrame, calls: DataFrame) -> DataFrame:
 
 def version_usage(versions: DataFrame, deployments: DataFrame, calls: DataFrame) -> DataFrame:
     """Each registered version with its predecessor, its deployments and the calls they answered."""
-    per_deployment = calls.groupBy("deployed_model_id").agg(
-        F.count_distinct("call_id").alias("calls"),
-        F.min("ts").alias("first_call"),
-        F.max("ts").alias("last_call"),
-    )
     per_model = (
-        deployments.join(per_deployment, "deployed_model_id", "left")
+        _with_calls(deployments, calls)
         .groupBy(deployed_model())
         .agg(
             F.count("*").alias("deployment_count"),
             F.count_distinct("endpoint_id").alias("endpoint_count"),
-            F.sum("calls").alias("calls"),
-            F.min("first_call").alias("first_call"),
-            F.max("last_call").alias("last_call"),
+            *_call_totals(),
         )
     )
     history = Window.partitionBy("name").orderBy("created_at", "model_id")
@@ -57,3 +50,31 @@ def version_usage(versions: DataFrame, deployments: DataFrame, calls: DataFrame)
     return lineage.join(per_model, "model_id", "left").fillna(
         0, ["deployment_count", "endpoint_count", "calls"]
     )
+
+
+def endpoint_usage(endpoints: DataFrame, deployments: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each endpoint with its number of deployments and the calls that they answered."""
+    per_endpoint = (
+        _with_calls(deployments, calls)
+        .groupBy("endpoint_id")
+        .agg(F.count("*").alias("deployment_count"), *_call_totals())
+    )
+    used = endpoints.join(per_endpoint, "endpoint_id", "left")
+    return used.fillna(0, ["deployment_count", "calls"])
+
+
+def _with_calls(deployments: DataFrame, calls: DataFrame) -> DataFrame:
+    per_deployment = calls.groupBy("deployed_model_id").agg(
+        F.count_distinct("call_id").alias("calls"),
+        F.min("ts").alias("first_call"),
+        F.max("ts").alias("last_call"),
+    )
+    return deployments.join(per_deployment, "deployed_model_id", "left")
+
+
+def _call_totals() -> list[Column]:
+    return [
+        F.sum("calls").alias("calls"),
+        F.min("first_call").alias("first_call"),
+        F.max("last_call").alias("last_call"),
+    ]

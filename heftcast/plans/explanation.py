@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heftcast.features import FEATURES, LEGACY, TRAIN
-from heftcast.functions.categories import counted_features
-from heftcast.operators import attributions, births, forms, shapley
+from heftcast.functions.categories import counted_features, plain_features
+from heftcast.models.served import ServedModel, has_all_numbers
+from heftcast.operators import attributions, births, forms, instances, shapley
 from heftcast.operators.joins import once_per_combination
 from heftcast.operators.quantiles import lower_medians
 from heftcast.plans.preparation import read_births
@@ -36,10 +37,11 @@ def attribution_report(
         section: Return only the `feature` or only the `summary` rows. Both are always stored.
     """
     workspace = Workspace.open(spark, output)
-    explained, total = _logged(spark, data_dir), attributions.attributed_total()
-    workspace.replace_table("quarantine.explanations", explained.where(total.isNull()))
+    complete, incomplete = attributions.sort_out(_logged(spark, data_dir))
+    workspace.replace_table("quarantine.explanations", incomplete)
 
-    complete = explained.where(total.isNotNull()).withColumn("prediction", total)
+    # The last row shows what the rows above it add up to, whatever output was logged.
+    complete = complete.withColumn("prediction", attributions.attributed_total())
     calls = scan_table(spark, data_dir, "predict_calls")
     paired = attributions.with_inputs(attributions.attach_call(complete, calls, "instance", "left"))
     report = workspace.replace_table(
@@ -57,7 +59,7 @@ def rank_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each explained call's running total, from the baseline to the prediction."""
-    complete = _logged(spark, data_dir).where(attributions.attributed_total().isNotNull())
+    complete, _ = attributions.sort_out(_logged(spark, data_dir))
     return attributions.attribution_waterfall(complete, "call_id")
 
 
@@ -95,14 +97,28 @@ def explain_form_requests(
     model = newest_model(spark, data_dir, registry)
     submitted = scan_table(spark, data_dir, "form_requests")
     accepted = accept_forms(workspace, submitted, "explained_forms", LEGACY)
-    requests = accepted.select("request_id", *FEATURES).where(F.lit(model.usable)).distinct()
+    report = _report(accepted, "request_id", model, baseline)
+    return workspace.replace_table("explanation.form_reports", report)
 
-    def explain(answers: DataFrame) -> DataFrame:
-        return attributions.as_displayed(shapley.exact_shapley(answers, model.transform, baseline))
 
-    explained = once_per_combination(requests, FEATURES, explain)
-    report = attributions.attribution_report(explained, "request_id")
-    return workspace.replace_table("explanation.form_reports", report)
+def explain_call_instances(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    baseline: Mapping[str, int] = FORM_BASELINE,
+    registry: str | None = None,
+) -> DataFrame:
+    """Explain every client's JSON instance with the newest model, logged explanation or not."""
+    workspace = Workspace.open(spark, output)
+    calls = scan_table(spark, data_dir, "predict_calls")
+    normalized = materialize(instances.normalize_instances(calls))
+    readable = F.isnotnull("is_male") & has_all_numbers()
+    workspace.replace_table("quarantine.instances", normalized.where(~readable))
+
+    answers = normalized.where(readable).withColumns(plain_features())
+    report = _report(answers, "call_id", newest_model(spark, data_dir, registry), baseline)
+    return workspace.replace_table("explanation.instance_reports", report)
 
 
 def sampled_shapley(
@@ -152,6 +168,18 @@ def explain_births(spark: SparkSession, data_dir: str, *, registry: str | None =
     )
 
 
+def _report(
+    rows: DataFrame, key: str, model: ServedModel, baseline: Mapping[str, int]
+) -> DataFrame:
+    """The report on exact Shapley values for each distinct key; none from an unusable model."""
+
+    def explain(answers: DataFrame) -> DataFrame:
+        return attributions.as_displayed(shapley.exact_shapley(answers, model.transform, baseline))
+
+    distinct = rows.select(key, *FEATURES).where(F.lit(model.usable)).distinct()
+    return attributions.attribution_report(once_per_combination(distinct, FEATURES, explain), key)
+
+
 def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = scan_table(spark, data_dir, "explanations")
     return attributions.once_per_call(attributions.as_explained(logged))

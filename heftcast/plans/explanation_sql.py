@@ -2,7 +2,7 @@
 
 from heftcast.features import FEATURES
 from heftcast.plans.preparation_sql import BIRTHS
-from heftcast.plans.requests_sql import PARSED_CALLS, member, string_of
+from heftcast.plans.requests_sql import NORMALIZED_INSTANCES, PARSED_CALLS, member, string_of
 from heftcast.plans.scoring_sql import scored_by_newest
 
 _NAMES = str(list(FEATURES))
@@ -52,6 +52,26 @@ def shapley_values(profiles: str) -> str:
 )"""
 
 
+def shapley_reports(key: str, instances: str) -> str:
+    """The eight report rows for each distinct key of a query that gives the list `answers`."""
+    return f"""
+WITH requests AS (
+    SELECT DISTINCT *, [0, 28, 1, 39, 0, 0] AS baseline FROM ({instances})
+), {shapley_values('requests')}, lines AS (
+    SELECT answers, row_number() OVER (PARTITION BY answers
+            ORDER BY round(contribution, 9) DESC, place)::INT AS position,
+        feature, coalesce(answers[place]::VARCHAR, 'Unknown') AS value, contribution
+    FROM shapley
+    UNION ALL
+    SELECT answers, 0, 'Baseline_Score', '--', baseline_output FROM shapley WHERE place = 1
+    UNION ALL
+    SELECT answers, 7, 'Final_Prediction', '--', output FROM shapley WHERE place = 1
+)
+SELECT {key}, position, feature, value, round(contribution, 9) AS contribution
+FROM requests JOIN lines USING (answers)
+"""
+
+
 CALL_REPORTS = f"""
 WITH complete AS (
     FROM {CONTRIBUTIONS_WITH_CALLS}
@@ -115,27 +135,23 @@ FROM {CONTRIBUTIONS_WITH_CALLS} WHERE contribution IS NOT NULL AND call_ts IS NO
 GROUP BY ALL
 """
 
-FORM_REPORTS = f"""
-WITH requests AS (
-    SELECT DISTINCT request_id, [{', '.join(FEATURES)}] AS answers,
-        [0, 28, 1, 39, 0, 0] AS baseline
+FORM_REPORTS = shapley_reports(
+    "request_id",
+    f"""SELECT request_id, [{', '.join(FEATURES)}] AS answers
     FROM form_requests
     WHERE is_male IN (0, 1) AND mother_age BETWEEN 10 AND 100 AND plurality BETWEEN 1 AND 4
         AND gestation_weeks BETWEEN 10 AND 50
-        AND coalesce(cigarette_use, 0) IN (0, 1) AND coalesce(alcohol_use, 0) IN (0, 1)
-), {shapley_values('requests')}, lines AS (
-    SELECT answers, row_number() OVER (PARTITION BY answers
-            ORDER BY round(contribution, 9) DESC, place)::INT AS position,
-        feature, coalesce(answers[place]::VARCHAR, 'Unknown') AS value, contribution
-    FROM shapley
-    UNION ALL
-    SELECT answers, 0, 'Baseline_Score', '--', baseline_output FROM shapley WHERE place = 1
-    UNION ALL
-    SELECT answers, 7, 'Final_Prediction', '--', output FROM shapley WHERE place = 1
+        AND coalesce(cigarette_use, 0) IN (0, 1) AND coalesce(alcohol_use, 0) IN (0, 1)""",
+)
+
+INSTANCE_REPORTS = shapley_reports(
+    "call_id",
+    f"""SELECT call_id, [is_male::BOOLEAN::INT, mother_age, plurality, gestation_weeks,
+        TRY_CAST(cigarette_use_str AS BOOLEAN)::INT,
+        TRY_CAST(alcohol_use_str AS BOOLEAN)::INT] AS answers
+    FROM ({NORMALIZED_INSTANCES})
+    WHERE is_male IS NOT NULL AND mother_age + plurality + gestation_weeks IS NOT NULL""",
 )
-SELECT request_id, position, feature, value, round(contribution, 9) AS contribution
-FROM requests JOIN lines USING (answers)
-"""
 
 MEAN_BIRTH_CONTRIBUTIONS = f"""
 WITH counted AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +94,16 @@ def model_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def list_serving_endpoints(
+    spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = routing.ENDPOINT_KEYWORDS
+) -> DataFrame:
+    """List the endpoints that the app can use, newest first, with their live model and calls."""
+    deployments = scan_table(spark, data_dir, "deployments")
+    calls = scan_table(spark, data_dir, "predict_calls")
+    used = usage.endpoint_usage(scan_table(spark, data_dir, "endpoints"), deployments, calls)
+    return routing.matching_endpoints(used, deployments, keywords)
+
+
 def _mark_existing(per_endpoint: DataFrame, earlier_endpoints: DataFrame) -> DataFrame:
     """Add `existing_endpoint_id`: the `endpoint_id`, or null if the endpoint had to be created."""
     known = earlier_endpoints.select(F.col("endpoint_id").alias("existing_endpoint_id"))

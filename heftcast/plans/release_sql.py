@@ -66,3 +66,14 @@ LEFT JOIN {RANKED_DEPLOYMENTS} USING (model_id)
 LEFT JOIN predict_calls USING (deployed_model_id)
 GROUP BY model_id, name, version, created_at
 """
+
+SERVING_ENDPOINTS = f"""
+SELECT endpoint_id, display_name, created_at, count(DISTINCT deployed_model_id) AS deployment_count,
+    count(DISTINCT call_id) AS calls, min(ts) AS first_call, max(ts) AS last_call,
+    max(model_id) FILTER (recency = 1) AS model_id
+FROM endpoints
+LEFT JOIN {RANKED_DEPLOYMENTS} USING (endpoint_id)
+LEFT JOIN predict_calls USING (deployed_model_id)
+WHERE lower(display_name) LIKE '%weight%' OR lower(display_name) LIKE '%natality%'
+GROUP BY endpoint_id, display_name, created_at
+"""

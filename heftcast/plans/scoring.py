@@ -65,7 +65,7 @@ def score_form_requests(
     output: Output = None,
     *,
     requests: str = "form_requests",
-    keywords: Sequence[str] = ("weight", "natality"),
+    keywords: Sequence[str] = routing.ENDPOINT_KEYWORDS,
     registry: str | None = None,
 ) -> DataFrame:
     """Answer all valid forms as the app does: weight, units, band, range position and risks.

@@ -18,14 +18,14 @@ from heftcast.models.registry import Registry
 from heftcast.models.regressors import Recipe
 from heftcast.models.training_set import SPLIT, TrainingSet
 from heftcast.models.trials import Budget, search
-from heftcast.operators import births, metrics
+from heftcast.operators import metrics
 from heftcast.operators.metrics import MAE, STANDARD_METRICS
 from heftcast.operators.routing import ALL_TRAFFIC
 from heftcast.operators.selection import DEFAULT_THRESHOLDS
-from heftcast.plans.preparation import EXTRACTED, PREPARED, training_rows
+from heftcast.plans.preparation import EXTRACTED, PREPARED, read_births, training_rows
 from heftcast.plans.training import DEFAULT_SEARCH_BUDGET
 from heftcast.session import empty_table
-from heftcast.sources.tables import files_signature, scan_table
+from heftcast.sources.tables import table_signature
 from heftcast.sources.workspace import Stored, Workspace
 
 logger = logging.getLogger(__name__)
@@ -101,15 +101,14 @@ class TrainingRun:
     @cached_property
     def extracted(self) -> Stored:
         """The step `extract`: the table of usable births."""
-        table, year = self.settings.extracted_table, self.settings.after_year
-        source = scan_table(
-            self.workspace.spark, self._data_dir, "natality", stored_as=self.settings.source
-        )
+        spark, settings, table = self.workspace.spark, self.settings, self.settings.extracted_table
 
         def extract(**notes: Any) -> None:
-            self.workspace.replace_table(table, births.extract(source, year), **notes)
+            usable = read_births(spark, self._data_dir, settings.after_year, settings.source)
+            self.workspace.replace_table(table, usable, **notes)
 
-        return self._step("extract", table, extract, files_signature(source), after_year=year)
+        signature = table_signature(spark, self._data_dir, settings.source)
+        return self._step("extract", table, extract, signature, after_year=settings.after_year)
 
     @cached_property
     def prepared(self) -> Stored:

@@ -100,14 +100,18 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
-def files_signature(rows: DataFrame) -> str | None:
-    """A text that changes whenever a file behind `rows` does; null if they come from no files."""
-    paths = rows.inputFiles()
-    if not paths:
-        return None
-    files = rows.sparkSession.read.format("binaryFile").load([unquote(path) for path in paths])
+def table_signature(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """A text that changes whenever one of the table's files does; none if it has no files.
+
+    Only the files' paths, sizes and times are read.
+    """
+    if data_dir.startswith(CATALOG_PREFIX):
+        paths = [unquote(path) for path in spark.table(_catalog_name(data_dir, name)).inputFiles()]
+    else:
+        paths = [f"{data_dir}/{name}.parquet"]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return f"{len(paths)}:{files.agg(combined).first()[0]}"
+    return files.agg(F.hex(combined)).first()[0]
 
 
 def _catalog_name(data_dir: str, name: str) -> str:

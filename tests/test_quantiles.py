@@ -56,8 +56,10 @@ def test_exact_quantile(spark, monkeypatch, groups, fraction, group_limit, broad
     for key, size, quantile in result:
         known = [value for value in groups[key] if value is not None]
         assert size == len(groups[key])
-        expected = np.quantile(known, fraction) if known else None
-        assert quantile == pytest.approx(expected, rel=1e-15, abs=0)
+        if known:
+            assert quantile == pytest.approx(np.quantile(known, fraction), rel=1e-15, abs=0)
+        else:
+            assert quantile is None
 
 
 def test_rounded_quantile_is_within_its_relative_error(spark, groups):

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from heftcast.session import shared_folder
-from heftcast.sources.tables import files_signature, scan_table
+from heftcast.sources.tables import scan_table, table_signature
 from heftcast.sources.workspace import Workspace
 from tests.support import table_of, write_table
 
@@ -84,7 +84,7 @@ def test_the_signature_changes_only_with_the_files(spark, tmp_path):
     folder = tmp_path / "with space"
 
     def signature():
-        return files_signature(scan_table(spark, str(folder), "natality"))
+        return table_signature(spark, str(folder), "natality")
 
     write_table(folder, "natality", [{"row_id": 1}])
     before = signature()
