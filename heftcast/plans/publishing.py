@@ -11,7 +11,6 @@ from heftcast.features import AUTOMATIC, CANDIDATES, COMBINED, FEATURES, LEGACY,
 from heftcast.models.encoding import CATEGORICAL, NUMERIC
 from heftcast.models.regressors import AUTOMATIC_SEARCH, COMBINED_GRID, Combined, Linear
 from heftcast.models.training_set import SPLIT
-from heftcast.models.trials import in_parallel
 from heftcast.operators.joins import once_per_combination
 from heftcast.operators.metrics import MAE, R2, RMSE
 from heftcast.operators.releases import FIRST_VERSION
@@ -19,7 +18,7 @@ from heftcast.operators.selection import LEGACY_THRESHOLDS, decide_on_holdout
 from heftcast.plans.preparation import EXTRACTED_LEGACY, PREPARED_LEGACY
 from heftcast.plans.requests import accept_forms
 from heftcast.plans.training_run import RunSettings, TrainingRun
-from heftcast.session import small_table
+from heftcast.session import in_parallel, small_table
 from heftcast.sources.tables import scan_table
 from heftcast.sources.workspace import Output, Workspace
 
@@ -132,6 +131,7 @@ def _compete(attempt: TrainingRun) -> tuple[DataFrame, Row]:
         (COMBINED, COMBINED_GRID, settings.tuning_budget, "validate_mae"),
         (AUTOMATIC, AUTOMATIC_SEARCH, settings.search_budget, "validate_rmse"),
     ]
+    # Asking for the data runs the shared steps once, before both threads need them.
     spark = attempt.data.births.sparkSession
     in_parallel(spark, lambda arguments: attempt.tune(*arguments), searches, len(searches))
     records = attempt.evaluate()

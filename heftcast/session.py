@@ -1,25 +1,30 @@
-"""Session settings and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, its shared folder, and small helpers that every kind of job needs."""
 
 from __future__ import annotations
 
 import functools
 import sys
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # No result depends on these settings, so the jobs also run in a session that is built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column costs several JVM round trips per operator.
+    # Recording the Python call site of every column costs several JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -74,6 +79,16 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).limit(0).select(F.lit(None).cast(struct).alias("row")).select("row.*")
 
 
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int
+) -> list[Result]:
+    """Submit Spark work from several threads, which keep the caller's job group and pool."""
+    with ThreadPoolExecutor(threads) as pool:
+        # Wrapping copies the caller's properties, and no two threads may share one copy.
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with tasks, so that executors need no installed package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

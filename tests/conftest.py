@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Realistic tables, with enough births to judge a model."""
+    """Realistic tables, with enough births to measure a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
