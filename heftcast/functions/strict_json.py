@@ -39,7 +39,7 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def opening(text: Column) -> Column:
     """The first character that is not white space, which tells what kind of value follows."""
-    return F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 1, 1)
+    return F.substring(F.btrim(text, F.lit(_WHITE_SPACE)), 1, 1)
 
 
 def scalar(text: Column) -> Column:

@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from heftcast.features import FEATURES, LABEL
@@ -33,11 +33,12 @@ ship_with_tasks(__name__)
 WEIGHT_COLUMNS = ("w_male", "w_age", "w_plurality", "w_weeks", "w_cigarette", "w_alcohol")
 
 # A model of up to this many units becomes one Spark expression. The code generated for a larger
-# one would exceed the method size that the JVM compiles to machine code.
-MAX_INLINED_UNITS = 32
+# one could exceed the method size that the JVM compiles to machine code.
+MAX_INLINED_UNITS = 24
 
+_NUMBER_COLUMNS = ("out_weight", "bias", *WEIGHT_COLUMNS)
 # A unit as a vector. `floor` is 0 for a rectified unit and minus infinity for any other.
-_UNIT_FIELDS = ("floor", "out_weight", "bias", *WEIGHT_COLUMNS)
+_UNIT_FIELDS = ("floor", *_NUMBER_COLUMNS)
 _INPUTS = tuple(f"_input_{feature}" for feature in FEATURES)
 
 
@@ -63,8 +64,7 @@ class StoredModel(ServedModel):
             return cls(model_id)
         if len(units) > MAX_INLINED_UNITS:
             return cls(model_id, own)
-        literals = ([f"double('{unit[field]}')" for field in _UNIT_FIELDS] for unit in units)
-        return cls(model_id, own, " + ".join(_unit_sql(*unit) for unit in literals))
+        return cls(model_id, own, " + ".join(map(_inlined_unit, units)))
 
     @classmethod
     def newest(cls, versions: DataFrame, weights: DataFrame) -> StoredModel:
@@ -107,7 +107,8 @@ def predict_each(rows: DataFrame, weights: DataFrame, model_column: str = "model
         .where("usable")
         .drop("usable")
     )
-    output = _unit_sql(*(f"unit.{field}" for field in _UNIT_FIELDS))
+    level = _level_sql(*(f"unit.{field}" for field in ("bias", *WEIGHT_COLUMNS)))
+    output = f"unit.out_weight * greatest(unit.floor, {level})"
     prediction = F.expr(f"aggregate(_units, 0D, (total, unit) -> total + {output})")
     joined = lookup(rows, models, [model_column], small=False)
     return _with_prediction(joined, prediction).drop("_units")
@@ -159,7 +160,7 @@ def _error_sums(examples: DataFrame, models: Mapping[str, np.ndarray]) -> DataFr
 
 
 def _units(weights: DataFrame) -> DataFrame:
-    largest = F.greatest(*map(F.abs, _UNIT_FIELDS[1:]))
+    largest = F.greatest(*map(F.abs, _NUMBER_COLUMNS))
     floor = F.when(F.col("rectified"), 0.0).otherwise(-math.inf)
     return weights.withColumns({"floor": floor, "is_finite": is_finite(largest)})
 
@@ -173,9 +174,18 @@ def _load_usable(weights: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
-def _unit_sql(floor: str, out_weight: str, bias: str, *weights: str) -> str:
+def _level_sql(bias: str, *weights: str) -> str:
     terms = [f"{weight} * {value}" for weight, value in zip(weights, _INPUTS, strict=True)]
-    return f"{out_weight} * greatest({floor}, {' + '.join([bias, *terms])})"
+    return f"({' + '.join([bias, *terms])})"
+
+
+def _inlined_unit(unit: Row) -> str:
+    out_weight, *numbers = (f"double('{unit[field]}')" for field in _NUMBER_COLUMNS)
+    level = _level_sql(*numbers)
+    # This equals greatest(level, 0). As the level occurs twice, Spark generates a method of its own
+    # for it, which keeps the stage's main method small.
+    output = f"(({level} + abs({level})) * 0.5D)" if unit.rectified else level
+    return f"{out_weight} * {output}"
 
 
 def _with_prediction(rows: DataFrame, prediction: Column) -> DataFrame:
@@ -185,7 +195,8 @@ def _with_prediction(rows: DataFrame, prediction: Column) -> DataFrame:
         name: F.coalesce(value.cast("double"), F.lit(0.0))
         for name, value in zip(_INPUTS, counted_features().values(), strict=True)
     }
-    guarded = F.when(has_all_numbers(), prediction)
+    # Spark shares no subexpressions inside a branch, so the null comes in by a factor instead.
+    guarded = prediction * F.when(has_all_numbers(), 1.0)
     return rows.withColumns(inputs).withColumn("prediction", guarded).drop(*_INPUTS)
 
 
@@ -214,7 +225,7 @@ def _predict_batch(
 
 
 def _predict(units: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """Add the terms in the order that `_unit_sql` does, so that both give the very same double."""
+    """Add the terms in the order of the SQL forms, so that all give the very same double."""
     floor, out_weight, level, *weights = units.T[:, :, None]
     for weight, values in zip(weights, inputs, strict=True):
         level = level + weight * values

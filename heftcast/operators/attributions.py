@@ -127,7 +127,8 @@ def attribution_report(explained: DataFrame, key: str) -> DataFrame:
         _ranked(_feature_entries(with_values=True)),
         F.array(summary(FINAL_ROW, "prediction")),
     )
-    return _numbered_rows(explained, key, lines)
+    numbered = explained.select(key, F.posexplode(lines).alias("position", "line"))
+    return numbered.select(key, "position", "line.*")
 
 
 def tag_contributions(report: DataFrame) -> DataFrame:
@@ -150,26 +151,27 @@ def contribution_view(report: DataFrame, section: str) -> DataFrame:
 
 def attribution_waterfall(explained: DataFrame, key: str) -> DataFrame:
     """Bars that lead from 0 over the baseline and the ranked features, and one for their total."""
-
-    def bar(feature: Column, measure: str, amount: Column, start: Column, end: Column) -> Column:
-        return F.struct(
-            feature.alias("feature"),
-            F.lit(measure).alias("measure"),
-            amount.alias("contribution"),
-            start.alias("start_value"),
-            end.alias("end_value"),
-        )
-
     baseline = _entry(BASELINE_ROW, None, F.col("baseline_output"))
-    ordered = F.array_prepend(_ranked(_feature_entries(with_values=False)), baseline)
-    steps = [F.col("steps")[index] for index in range(1 + len(FEATURES))]
-    levels = list(accumulate((step["contribution"] for step in steps), initial=F.lit(0.0)))
-    bars = [
-        bar(step["feature"], "relative", step["contribution"], start, end)
-        for step, start, end in zip(steps, levels, levels[1:])
-    ]
-    total = bar(F.lit(FINAL_ROW), "total", levels[-1], levels[0], levels[-1])
-    return _numbered_rows(explained.withColumn("steps", ordered), key, F.array(*bars, total))
+    steps = F.array_prepend(_ranked(_feature_entries(with_values=False)), baseline)
+    count = 1 + len(FEATURES)
+    amounts, levels, position = F.col("steps.contribution"), F.col("levels"), F.col("position")
+    running = accumulate((amounts[index] for index in range(count)), initial=F.lit(0.0))
+    labels = F.array_append("steps.feature", F.lit(FINAL_ROW))
+    is_step, total = position < count, levels[count]
+    return (
+        explained.select(key, steps.alias("steps"))
+        .withColumn("levels", F.array(*running))
+        .select("*", F.posexplode(labels).alias("position", "feature"))
+        .select(
+            key,
+            position,
+            "feature",
+            F.when(is_step, "relative").otherwise("total").alias("measure"),
+            F.when(is_step, amounts[position]).otherwise(total).alias("contribution"),
+            F.when(is_step, levels[position]).otherwise(0.0).alias("start_value"),
+            F.when(is_step, levels[position + 1]).otherwise(total).alias("end_value"),
+        )
+    )
 
 
 def rank_attributions(explained: DataFrame, key: str) -> DataFrame:
@@ -276,8 +278,3 @@ def _ranked(items: Sequence[Column], *, ascending: bool = False) -> Column:
         for index, (item, contribution) in enumerate(zip(items, _contributions(), strict=True))
     ]
     return F.sort_array(F.array(*keyed))["item"]
-
-
-def _numbered_rows(explained: DataFrame, key: str, lines: Column) -> DataFrame:
-    exploded = explained.select(key, F.posexplode(lines).alias("position", "line"))
-    return exploded.select(key, "position", "line.*")

@@ -92,5 +92,6 @@ def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataF
         rows, table = (lookup(side, hot, on, small=True) for side in (rows, table))
         salts = F.when(F.isnull("_hot"), 1).otherwise(SALTS)
     repeated = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*content), salts))
+    # The partition number tells exact copies apart, and is the same when a task is retried.
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *content), salts))
     return spread.drop("_hot"), repeated.drop("_hot").hint("merge")

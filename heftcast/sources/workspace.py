@@ -22,7 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from heftcast.session import shared_folder
+from heftcast.session import empty_table, shared_folder
 from heftcast.sources.files import FileSystem
 
 logger = logging.getLogger(__name__)
@@ -40,6 +40,16 @@ class Stored:
     location: str
     notes: Mapping[str, Any]
 
+    @property
+    def folders(self) -> Mapping[str, str]:
+        """Where a table's rows lie, by part. Only the tables of streams name other folders."""
+        return self.notes.get("folders", {"all": self.location})
+
+
+def table_notes(schema: StructType, file_format: str = "parquet") -> dict[str, Any]:
+    """The notes that make a write readable as a table."""
+    return {"schema": schema.jsonValue(), "file_format": file_format}
+
 
 class Workspace:
     """Where jobs keep their results.
@@ -58,6 +68,7 @@ class Workspace:
         self.root = self.files.qualified(root)
         self.catalog = catalog
         self.written: dict[str, Stored] = {}
+        self._numbers_used: dict[str, int] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, output: Output) -> Workspace:
@@ -74,7 +85,7 @@ class Workspace:
 
     def find(self, name: str) -> Stored | None:
         """The newest finished write under the name, if there is one."""
-        for number in sorted(self._version_numbers(name), reverse=True):
+        for number in range(self._last_number(name), 0, -1):
             location = self._version_folder(name, number)
             marker = f"{location}/{_MARKER}"
             if self.files.exists(marker):
@@ -88,13 +99,21 @@ class Workspace:
             raise LookupError(f"nothing is stored as {name} in {self.root}")
         return stored
 
-    def store(self, name: str, write: Callable[[str], None] | None, **notes: Any) -> Stored:
-        """Let `write`, if given, fill a new folder, then make the name stand for that folder."""
-        location = self._version_folder(name, max(self._version_numbers(name), default=0) + 1)
+    def store(
+        self, name: str, write: Callable[[str], dict[str, Any] | None] | None, **notes: Any
+    ) -> Stored:
+        """Make the name stand for a new folder.
+
+        Args:
+            write: Fills the folder, and may return further notes. Without it only notes are kept.
+        """
+        number = self._last_number(name) + 1
+        location = self._version_folder(name, number)
         if write:
-            write(location)
+            notes |= write(location) or {}
         self.files.write_text(f"{location}/{_MARKER}", json.dumps(notes))
         logger.info("stored %s at %s", name, location)
+        self._numbers_used[name] = number
         self.written[name] = Stored(name, location, notes)
         return self.written[name]
 
@@ -109,9 +128,7 @@ class Workspace:
     ) -> DataFrame:
         """Make `rows` the whole content of the table and return them as read back."""
         writer = rows.write.format(file_format).partitionBy(*partition_by)
-        stored = self.store(
-            name, writer.save, schema=rows.schema.jsonValue(), file_format=file_format, **notes
-        )
+        stored = self.store(name, writer.save, **table_notes(rows.schema, file_format), **notes)
         if self.catalog:
             self._register(stored, partition_by)
         return self._load(stored)
@@ -131,10 +148,17 @@ class Workspace:
     def superseded(self, table: str) -> list[str]:
         """The folders of a table that its current content no longer needs, for a retention job."""
         current = self.get(table)
-        still_named = json.dumps(current.notes, ensure_ascii=False)
+        needed = "\n".join(current.folders.values())
         folders = [self._version_folder(table, n) for n in sorted(self._version_numbers(table))]
         older = folders[: folders.index(current.location)]
-        return [folder for folder in older if folder not in still_named]
+        return [folder for folder in older if folder not in needed]
+
+    def _last_number(self, name: str) -> int:
+        """The highest folder number. A writer counts on from its own rather than list them all."""
+        number = self._numbers_used.get(name) or max(self._version_numbers(name), default=0)
+        while self.files.exists(self._version_folder(name, number + 1)):
+            number += 1
+        return number
 
     def _version_numbers(self, name: str) -> list[int]:
         matches = map(_VERSION_FOLDER.fullmatch, self.files.children(self.folder(name)))
@@ -145,7 +169,9 @@ class Workspace:
 
     def _load(self, stored: Stored) -> DataFrame:
         schema = StructType.fromJson(stored.notes["schema"])
-        rows = self.spark.read.load(stored.location, stored.notes["file_format"], schema)
+        if not stored.folders:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.load([*stored.folders.values()], stored.notes["file_format"], schema)
         return rows.select(*schema.names)
 
     def _register(self, stored: Stored, partition_by: Sequence[str]) -> None:

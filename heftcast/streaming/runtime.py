@@ -88,9 +88,9 @@ class StreamJob:
 
     def run(self) -> None:
         """Run all outputs until they have caught up. If one fails, stop the others and raise."""
-        queries = []
+        spark, queries = self.workspace.spark, []
         try:
-            with _defaults(self.workspace.spark, _STATE_SETTINGS):
+            with _defaults(spark, _STATE_SETTINGS | _local_settings(spark)):
                 queries.extend(writer.start() for writer in self._writers)
             running = queries
             while running:
@@ -100,6 +100,14 @@ class StreamJob:
                 query.stop()
 
 
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition has its own state stores, and one machine needs only one per core."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply settings that the session leaves open. A query copies them as it starts."""

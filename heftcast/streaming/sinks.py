@@ -1,9 +1,13 @@
-"""The tables that streams write to. A batch that is repeated after a failure changes none twice."""
+"""The tables that streams write to. A batch that is repeated after a failure changes none twice.
+
+Other applications read either kind by its name, with `Workspace.read_table`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Container, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from heftcast.functions.times import DAY, window_number
 from heftcast.session import empty_table
-from heftcast.sources.workspace import Workspace
+from heftcast.sources.workspace import Workspace, table_notes
 from heftcast.streaming.runtime import StreamJob
 
 
@@ -22,15 +26,15 @@ class AppendedTable:
         self, job: StreamJob, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
         self._workspace = job.workspace
-        self._schema = rows.schema
-        self.location = f"{job.workspace.folder(name)}/rows"
+        self._name = name
+        location = f"{job.workspace.folder(name)}/rows"
+        job.workspace.store(name, None, **table_notes(rows.schema), folders={"all": location})
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        job.add(name, writer.option("path", self.location))
+        job.add(name, writer.option("path", location))
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        rows = self._workspace.spark.read.schema(self._schema).parquet(self.location)
-        return rows.select(*self._schema.names)
+        return self._workspace.read_table(self._name)
 
 
 class DailyTable:
@@ -52,7 +56,7 @@ class DailyTable:
     ) -> None:
         self.name = name
         self._workspace = workspace
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = keys
         self._day = window_number(time_column, DAY)
 
@@ -103,22 +107,24 @@ class DailyTable:
 
     def replace_days(self, rows: DataFrame, days: Collection[int]) -> None:
         """Make those of the rows that fall on the days the whole content of these days."""
-        if not days:
-            return
-        folders = {day: path for day, path in self._folders().items() if day not in days}
+        kept = {str(day): path for day, path in self._folders().items() if day not in days}
 
-        def write(location: str) -> None:
+        def write(location: str) -> dict[str, Any]:
             dated = rows.withColumn("day", self._day).where(F.col("day").isin(*days))
-            dated.hint("rebalance", "day").write.partitionBy("day").parquet(location)
-            for child in self._workspace.files.children(location):
-                if child.startswith("day="):
-                    folders[int(child.removeprefix("day="))] = f"{location}/{child}"
+            dated.write.partitionBy("day").parquet(location)
+            written = {
+                child.removeprefix("day="): f"{location}/{child}"
+                for child in self._workspace.files.children(location)
+                if child.startswith("day=")
+            }
+            return {"folders": kept | written}
 
-        self._workspace.store(self.name, write, days=folders)
+        if days:
+            self._workspace.store(self.name, write, **table_notes(self._schema))
 
     def _folders(self) -> dict[int, str]:
         stored = self._workspace.find(self.name)
-        return {int(day): path for day, path in stored.notes["days"].items()} if stored else {}
+        return {int(day): path for day, path in stored.folders.items()} if stored else {}
 
 
 @contextmanager

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from heftcast.features import FEATURES
-from heftcast.operators import forms, joins, quantiles
+from heftcast.models.stored import MAX_INLINED_UNITS, StoredModel
+from heftcast.operators import forms, instances, joins, quantiles
+from heftcast.operators.shapley import sampled_shapley
 from heftcast.plans import (
     evaluation,
     explanation,
@@ -16,6 +18,7 @@ from heftcast.plans import (
     requests,
     scoring,
 )
+from heftcast.plans.explanation import FORM_BASELINE
 from heftcast.sources.tables import scan_table
 from heftcast.streaming.scoring import stream_score_across_releases
 from tests.support import assert_same_rows, physical_plan, query_sql, rows_of
@@ -66,6 +69,26 @@ def test_scoring_forms_stays_in_the_jvm_without_a_shuffle(spark, sample_dir):
     assert not re.search("Exchange|Python|Join", physical_plan(scored))
 
 
+def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, sample_dir):
+    units = scan_table(spark, sample_dir, "model_weights").limit(MAX_INLINED_UNITS)
+    largest = StoredModel.load(units.withColumn("model_id", F.lit("largest")), "largest")
+    assert largest.formula
+    accepted, _ = forms.sort_out(scan_table(spark, sample_dir, "form_requests"))
+    probes = instances.check_instances(scan_table(spark, sample_dir, "predict_calls"))
+    distinct = accepted.select("request_id", *FEATURES).distinct()
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package")
+    for frame in (
+        largest.transform(accepted).select(*forms.result_columns()),
+        largest.transform(probes),
+        sampled_shapley(distinct, largest.transform, FORM_BASELINE, key="request_id", paths=1),
+        explanation.attribution_waterfall(spark, sample_dir),
+    ):
+        frame.collect()
+        stages = debug.codegenStringSeq(frame._jdf.queryExecution().executedPlan())
+        sizes = [stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())]
+        assert max(sizes) <= 8_000
+
+
 def test_a_hot_key_is_spread_over_tasks_when_the_table_is_too_large_to_broadcast(spark):
     rows = spark.range(3_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 2))
     table = spark.range(1).selectExpr("CAST(NULL AS LONG) AS key", "'unknown' AS label")

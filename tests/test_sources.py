@@ -21,6 +21,14 @@ def test_replacing_a_table_leaves_none_of_its_old_rows(spark, workspace):
     assert ids(Workspace(spark, workspace.root).read_table("staging.numbers")) == [10, 11]
 
 
+def test_two_handles_take_turns_at_writing(spark, workspace):
+    other = Workspace(spark, workspace.root)
+    for size, writer in enumerate([workspace, other, other, workspace]):
+        writer.replace_table("numbers", spark.range(size))
+        assert workspace.get("numbers") == other.get("numbers")
+    assert ids(other.read_table("numbers")) == [0, 1, 2]
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, workspace):
     first = workspace.replace_table("numbers", spark.range(3))
     assert ids(workspace.replace_table("numbers", first.union(spark.range(1)))) == [0, 0, 1, 2]

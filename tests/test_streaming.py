@@ -8,6 +8,7 @@ import pytest
 
 from heftcast.plans.monitoring_sql import DASHBOARD_SERIES, requests_in_windows
 from heftcast.plans.requests_sql import VALID_FORMS
+from heftcast.sources.workspace import Workspace
 from heftcast.streaming import latency, monitoring, scoring
 from heftcast.streaming.runtime import StreamSettings
 from tests import awkward_tables
@@ -76,7 +77,7 @@ def test_the_live_dashboard_has_exact_rates_and_bounded_estimates(spark, tmp_pat
 
 def test_invalid_forms_are_quarantined_once_with_their_reasons(spark, tmp_path):
     _, data_dir = run_with_a_crash(spark, scoring.stream_score_requests, tmp_path)
-    quarantined = spark.read.parquet(f"{tmp_path}/output/quarantine/live_scored_forms/rows")
+    quarantined = Workspace(spark, f"{tmp_path}/output").read_table("quarantine.live_scored_forms")
     assert quarantined.where("reasons = ''").isEmpty()
     invalid = query_sql(data_dir, f"FROM form_requests EXCEPT ALL FROM {VALID_FORMS}")
     assert_same_rows(rows_of(quarantined.drop("reasons")), invalid)
@@ -85,7 +86,7 @@ def test_invalid_forms_are_quarantined_once_with_their_reasons(spark, tmp_path):
 def test_late_requests_go_to_a_side_table(spark, awkward_dir, tmp_path):
     monitoring.stream_late_requests(spark, awkward_dir, str(tmp_path))
     late = "SELECT DISTINCT * FROM request_log WHERE received_at > ts + INTERVAL 10 MINUTES"
-    stored = spark.read.parquet(f"{tmp_path}/live/late_requests/rows")
+    stored = Workspace(spark, str(tmp_path)).read_table("live.late_requests")
     assert_same_rows(rows_of(stored), query_sql(awkward_dir, late))
 
 
@@ -105,6 +106,8 @@ def test_only_the_days_that_change_are_rewritten(spark, tmp_path, workspace):
         write_table(tmp_path, "request_log", errors(second, 16))
     alerts = monitoring.stream_error_alerts(spark, str(tmp_path), workspace, stream=FILE_BY_FILE)
     assert sorted(row.errors_4xx for row in alerts.collect()) == [16, 32]
+    read_elsewhere = Workspace(spark, workspace.root).read_table("live.error_alerts")
+    assert_same_rows(rows_of(read_elsewhere), rows_of(alerts))
     assert len(list(tmp_path.glob("workspace/live/error_alerts/v*/day=*"))) == 3
     assert [Path(path).name for path in workspace.superseded("live.error_alerts")] == ["v000001"]
 
