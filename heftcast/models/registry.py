@@ -84,7 +84,8 @@ class Registry:
     ) -> str:
         """Register one saved model, unless it already is, and return its version."""
         run_id = int(hashlib.sha256(saved.location.encode()).hexdigest()[:15], 16)
-        details = (framework, list(aliases), dict(metrics), dict(metadata))
+        origin = {"application_id": self._workspace.spark.sparkContext.applicationId}
+        details = (framework, list(aliases), dict(metrics), {**origin, **metadata})
         row = (run_id, name, datetime.now(UTC), *details, saved.location, released_to)
         schema = """
             run_id bigint, name string, created_at timestamp, framework string,

@@ -39,8 +39,8 @@ def error_alerts(
 ) -> DataFrame:
     """Check every window by its rate of 4xx responses, and store those that fire as alerts."""
     counts = monitoring.count_windows(scan_table(spark, data_dir, "request_log"), policy.period)
-    judged = monitoring.error_alerts(counts, policy)
-    return _store_alerts(Workspace.open(spark, output), "error", judged)
+    checked = monitoring.error_alerts(counts, policy)
+    return _store_alerts(Workspace.open(spark, output), "error", checked)
 
 
 def latency_alerts(
@@ -51,10 +51,10 @@ def latency_alerts(
     policy: AlertPolicy = AlertPolicy(),
 ) -> DataFrame:
     """Check every window by sustained tail latency, and store those that fire as alerts."""
-    judged = monitoring.latency_alerts(_windows(spark, data_dir, policy), policy).select(
+    checked = monitoring.latency_alerts(_windows(spark, data_dir, policy), policy).select(
         *SERVICE_WINDOW, "series_count", "mean_p99_ms", "breaching", "firing"
     )
-    return _store_alerts(Workspace.open(spark, output), "latency", judged)
+    return _store_alerts(Workspace.open(spark, output), "latency", checked)
 
 
 def alert_incidents(
@@ -82,7 +82,7 @@ def _windows(spark: SparkSession, data_dir: str, policy: AlertPolicy) -> DataFra
     return monitoring.combine_series(series)
 
 
-def _store_alerts(workspace: Workspace, kind: str, judged: DataFrame) -> DataFrame:
-    windows = workspace.replace_table(f"monitoring.{kind}_windows", judged)
+def _store_alerts(workspace: Workspace, kind: str, checked: DataFrame) -> DataFrame:
+    windows = workspace.replace_table(f"monitoring.{kind}_windows", checked)
     workspace.replace_table(f"monitoring.{kind}_alerts", windows.where("firing"))
     return windows

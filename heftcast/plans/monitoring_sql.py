@@ -44,13 +44,13 @@ FROM {service_windows(300)}
 """
 
 LATENCY_WINDOWS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT service_name, window_start, series_count, mean_p99_ms,
         coalesce(round(mean_p99_ms, 6) > 2000, false) AS breaching
     FROM {service_windows(300)}
 )
 SELECT w.*, w.breaching AND coalesce(earlier.breaching, false) AS firing
-FROM judged w LEFT JOIN judged earlier ON earlier.service_name = w.service_name
+FROM checked w LEFT JOIN checked earlier ON earlier.service_name = w.service_name
     AND epoch(earlier.window_start) = epoch(w.window_start) - 300
 """
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from heftcast.features import AUTOMATIC, CANDIDATES, COMBINED, FEATURES, LEGACY, TEST, VALIDATE
 from heftcast.models.encoding import CATEGORICAL, NUMERIC
+from heftcast.models.registry import Registry
 from heftcast.models.regressors import AUTOMATIC_SEARCH, COMBINED_GRID, Combined, Linear
-from heftcast.models.training_set import SPLIT
+from heftcast.models.training_set import SPLIT, TrainingSet
+from heftcast.models.trials import Budget, search
+from heftcast.operators import births
 from heftcast.operators.joins import once_per_combination
 from heftcast.operators.metrics import MAE, R2, RMSE
 from heftcast.operators.releases import FIRST_VERSION
 from heftcast.operators.selection import LEGACY_THRESHOLDS, decide_on_holdout
-from heftcast.plans.preparation import EXTRACTED_LEGACY, PREPARED_LEGACY
+from heftcast.plans.preparation import EXTRACTED_LEGACY, PREPARED_LEGACY, read_births
 from heftcast.plans.requests import accept_forms
 from heftcast.plans.training_run import RunSettings, TrainingRun
 from heftcast.session import in_parallel, small_table
@@ -101,19 +106,33 @@ def publish_and_score(
     data_dir: str,
     output: Output = None,
     *,
-    run: RunSettings = RunSettings(),
+    name: str = RunSettings.model_name,
+    aliases: Sequence[str] = RunSettings.aliases,
     recipe: Combined = Combined(),
 ) -> DataFrame:
     """Train and publish one model, load it back from the registry and score the forms with it."""
     workspace = Workspace.open(spark, output)
-    attempt = TrainingRun(workspace, data_dir, run)
     submitted = scan_table(spark, data_dir, "form_requests")
     accepted = accept_forms(workspace, submitted, "published_model_forms")
     requests = accepted.select("request_id", *FEATURES).distinct()
 
-    if attempt.fit(COMBINED, recipe).notes["train_births"]:
-        version = attempt.publish(COMBINED, attempt.evaluate(), deploy=False)
-        model = attempt.registry.load_model(run.model_name, version)
+    data = TrainingSet(births.prepare(read_births(spark, data_dir)))
+    trial = search(data, [recipe], Budget(), by="validate_mae").best
+    if trial.model:
+        registry = Registry(workspace)
+        version = registry.publish(
+            workspace.save_model("models.published", trial.model),
+            name,
+            framework=recipe.kind,
+            aliases=aliases,
+            metrics={MAE: trial.validate_mae, RMSE: trial.validate_rmse},
+            metadata={
+                "metrics_split": VALIDATE,
+                "train_births": str(data.train_births),
+                "settings": json.dumps(asdict(recipe)),
+            },
+        )
+        model = registry.load_model(name, version)
         scored = once_per_combination(requests, FEATURES, model.transform)
     else:
         version = FIRST_VERSION

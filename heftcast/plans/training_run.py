@@ -181,7 +181,7 @@ class TrainingRun:
             aliases=settings.aliases,
             metrics=record.asDict() if record else {},
             metadata={
-                "application_id": self.workspace.spark.sparkContext.applicationId,
+                "metrics_split": TEST,
                 "generation": self._generation.name,
                 "prepared_table": self.prepared.location,
                 "comparison_metric": settings.metric,

@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heftcast.functions.times import DAY, HOUR, window_number, window_start
 from heftcast.operators import monitoring
-from heftcast.operators.joins import lookup
 from heftcast.operators.monitoring import SERVICE_WINDOW, AlertPolicy
 from heftcast.sources.workspace import Output, Workspace
 from heftcast.streaming.runtime import StreamJob, StreamSettings
-from heftcast.streaming.sinks import DailyTable, held
+from heftcast.streaming.sinks import DailyTable
 
 _WINDOW_SCHEMA = "service_name string, window_start timestamp, mean_p99_ms double"
 _ALERT_SCHEMA = f"{_WINDOW_SCHEMA}, previous_mean_p99_ms double"
@@ -30,7 +30,7 @@ def stream_latency_alerts(
 
     An exact percentile needs all of a series' latencies, which are too many for a row of streaming
     state. The job therefore keeps no state. It files requests by hour and measures anew only the
-    windows that a batch touches, so a late row can raise an alert or take one back.
+    times that a batch touches, so a late row can raise an alert or take one back.
     """
     job = StreamJob(spark, data_dir, output, stream)
     watch = _LatencyWatch(job.workspace, policy)
@@ -53,24 +53,22 @@ class _LatencyWatch:
 
     def absorb(self, requests: DataFrame, _batch_id: int) -> None:
         """Take in a batch. One that is filed twice after a failure only adds harmless repeats."""
-        hour = window_number("window_start", HOUR)
-        by_hour = requests.withColumn("hour", hour).hint("rebalance", "hour")
+        start = F.unix_seconds("window_start")
+        by_hour = requests.withColumn("hour", window_number("window_start", HOUR))
+        hours, first, last = by_hour.agg(F.collect_set("hour"), F.min(start), F.max(start)).first()
+        if not hours:
+            return
         by_hour.write.mode("append").partitionBy("hour").parquet(self._filed)
-
-        touched = requests.select(*SERVICE_WINDOW).distinct()
-        with held(touched):
-            hours = touched.select(hour).distinct().collect()
-            if hours:
-                folders = [f"{self._filed}/hour={number}" for (number,) in hours]
-                known = self._spark.read.schema(requests.schema).parquet(*folders)
-                self._judge(self._measure(lookup(known, touched, SERVICE_WINDOW, "left_semi")))
+        folders = [f"{self._filed}/hour={hour}" for hour in hours]
+        known = self._spark.read.schema(requests.schema).parquet(*folders)
+        self._review(self._measure(known.where(start.between(first, last))))
 
     def _measure(self, requests: DataFrame) -> set[int]:
         windows = monitoring.combine_series(monitoring.exact_series(requests, self._policy.period))
         latency = monitoring.settled_latency().alias("mean_p99_ms")
         return self._windows.upsert(windows.select(*SERVICE_WINDOW, latency))
 
-    def _judge(self, changed_days: set[int]) -> None:
+    def _review(self, changed_days: set[int]) -> None:
         """Redo the alerts of those days, and of the later days whose alerts look back at them."""
         look_back = max(self._policy.earlier_breaches, 1) * self._policy.period
         reach = range(math.ceil(look_back / DAY) + 1)

@@ -94,7 +94,7 @@ class DailyTable:
 
     def upsert(self, rows: DataFrame) -> set[int]:
         """Add the rows in place of those with the same keys. Returns the days that changed."""
-        with held(rows):
+        with _held(rows):
             days = {day for (day,) in rows.select(self._day).distinct().collect()}
             if days & self._folders().keys():
                 key = F.struct(*self._keys)
@@ -128,7 +128,7 @@ class DailyTable:
 
 
 @contextmanager
-def held(batch: DataFrame) -> Iterator[None]:
+def _held(batch: DataFrame) -> Iterator[None]:
     """Keep a micro-batch while it is used twice, so that its stateful part runs only once."""
     batch.persist()
     try:

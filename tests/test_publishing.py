@@ -13,8 +13,10 @@ from heftcast.models.regressors import BoostedTrees, Combined, Linear
 from heftcast.models.served import TrainedModel
 from heftcast.models.training_set import TrainingSet
 from heftcast.models.trials import Budget
+from heftcast.operators import births
 from heftcast.operators.metrics import MAE, R2, STANDARD_METRICS
 from heftcast.plans import explanation, publishing, scoring
+from heftcast.plans.preparation import read_births
 from heftcast.plans.requests_sql import VALID_FORMS
 from heftcast.plans.training_run import RunSettings, TrainingRun
 from heftcast.sources.tables import scan_table
@@ -147,7 +149,11 @@ def test_a_reloaded_model_predicts_as_it_did_before_saving(spark, awkward_dir, w
     valid = query_sql(awkward_dir, f"SELECT DISTINCT request_id FROM {VALID_FORMS}")
     assert sorted(row.request_id for row in scored) == sorted(row["request_id"] for row in valid)
 
-    unsaved = Combined().fit(TrainingSet(workspace.read_table("staging.prepared")))
+    (registered,) = Registry(workspace).versions().collect()
+    assert (registered.aliases, registered.metadata["metrics_split"]) == (["v1"], "VALIDATE")
+    assert registered.metrics[MAE] > 0
+
+    unsaved = Combined().fit(TrainingSet(births.prepare(read_births(spark, awkward_dir))))
     forms = scan_table(spark, awkward_dir, "form_requests").select("request_id", *FEATURES)
     expected = dict(TrainedModel(None, unsaved).transform(forms).drop(*FEATURES).collect())
     for request_id, version, prediction in scored:
@@ -155,6 +161,13 @@ def test_a_reloaded_model_predicts_as_it_did_before_saving(spark, awkward_dir, w
         assert prediction == pytest.approx(expected[request_id], abs=1e-9)
 
 
+def test_forms_stay_unanswered_when_there_is_nothing_to_learn_from(spark, awkward_dir, tmp_path):
+    write_table(tmp_path, "natality", [])
+    write_table(tmp_path, "form_requests", query_sql(awkward_dir, "FROM form_requests"))
+    scored = publishing.publish_and_score(spark, str(tmp_path)).collect()
+    assert scored and all(row.prediction is None for row in scored)
+
+
 def test_steps_are_redone_when_input_or_settings_change(spark, awkward_dir, tmp_path):
     source = query_sql(awkward_dir, "FROM natality")
     write_table(tmp_path, "natality", source[:300])
