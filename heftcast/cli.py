@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from pathlib import Path
@@ -26,6 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("heftcast").setLevel(logging.INFO)
     spark = build_session(options.master)
     workspace = Workspace(spark, options.output, catalog=options.catalog)
     if "output" in inspect.signature(job).parameters:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heftcast.features import AUTOMATIC, CANDIDATES, COMBINED, FEATURES, LEGACY, TEST, VALIDATE
 from heftcast.models.encoding import CATEGORICAL, NUMERIC
 from heftcast.models.registry import Registry
-from heftcast.models.regressors import AUTOMATIC_SEARCH, COMBINED_GRID, Combined, Linear
+from heftcast.models.regressors import AUTOMATIC_SEARCH, Combined, Linear
 from heftcast.models.training_set import SPLIT, TrainingSet
 from heftcast.models.trials import Budget, search
 from heftcast.operators import births
@@ -22,7 +22,7 @@ from heftcast.operators.releases import FIRST_VERSION
 from heftcast.operators.selection import LEGACY_THRESHOLDS, decide_on_holdout
 from heftcast.plans.preparation import EXTRACTED_LEGACY, PREPARED_LEGACY, read_births
 from heftcast.plans.requests import accept_forms
-from heftcast.plans.training_run import RunSettings, TrainingRun
+from heftcast.plans.training_run import TUNING_GRIDS, RunSettings, TrainingRun
 from heftcast.session import in_parallel, small_table
 from heftcast.sources.tables import scan_table
 from heftcast.sources.workspace import Output, Workspace
@@ -53,7 +53,7 @@ def train_select_publish(
     attempt = TrainingRun(Workspace.open(spark, output), data_dir, run)
     records, decision = _compete(attempt)
     winner = decision.best_model
-    version = attempt.publish(winner, records, deploy=True) if decision.deploy else None
+    version = attempt.release(winner, records) if decision.deploy else None
     published = F.col("selected") & F.lit(decision.deploy)
     return _scoreboard(attempt, records, winner).withColumns(
         {"published": published, "version": F.when(published, version).cast("string")}
@@ -68,7 +68,7 @@ def train_select_deploy_legacy(
     records, decision = _compete(attempt)
     deploy = decision.deploy and decision.best_model == AUTOMATIC
     if deploy:
-        attempt.publish(AUTOMATIC, records, deploy=True)
+        attempt.release(AUTOMATIC, records)
     else:
         attempt.registry.ensure_endpoint(run.endpoint_name)
     scoreboard = _scoreboard(attempt, records, decision.best_model).drop("test_rmse", "test_r2")
@@ -147,7 +147,7 @@ def _compete(attempt: TrainingRun) -> tuple[DataFrame, Row]:
     """Train both candidates side by side. Gives their metric records and the decision."""
     settings = attempt.settings
     searches = [
-        (COMBINED, COMBINED_GRID, settings.tuning_budget, "validate_mae"),
+        (COMBINED, TUNING_GRIDS[settings.nonlinear_part], settings.tuning_budget, "validate_mae"),
         (AUTOMATIC, AUTOMATIC_SEARCH, settings.search_budget, "validate_rmse"),
     ]
     # Asking for the data runs the shared steps once, before both threads need them.

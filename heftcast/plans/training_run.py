@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heftcast.features import CURRENT, LABEL, TEST, VALIDATE, Generation
+from heftcast.models.network import WIDE_DEEP_GRID
 from heftcast.models.registry import Registry
-from heftcast.models.regressors import Recipe
+from heftcast.models.regressors import COMBINED_GRID, Recipe
 from heftcast.models.training_set import SPLIT, TrainingSet
 from heftcast.models.trials import Budget, search
 from heftcast.operators import metrics
@@ -30,6 +31,8 @@ from heftcast.sources.workspace import Stored, Workspace
 
 logger = logging.getLogger(__name__)
 
+TUNING_GRIDS = {"trees": COMBINED_GRID, "network": WIDE_DEEP_GRID}
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -40,6 +43,7 @@ class RunSettings:
         cap: The most births to prepare.
         split_hash: `md5` or `fingerprint`.
         feature_kinds: `categorical`, `numeric` or `auto` for any of the prepared feature columns.
+        nonlinear_part: What the combined candidate adds to its line, `trees` or a `network`.
         metric: The standard metric by which the winner is selected and gated.
         thresholds: What the winner has to beat, by metric.
         traffic_percentage: The share of the endpoint's traffic that a released model gets.
@@ -53,6 +57,7 @@ class RunSettings:
     cap: int | None = None
     split_hash: str = "md5"
     feature_kinds: Mapping[str, str] = field(default_factory=dict)
+    nonlinear_part: str = "trees"
     tuning_budget: Budget = Budget()
     search_budget: Budget = DEFAULT_SEARCH_BUDGET
     metric: str = MAE
@@ -69,6 +74,8 @@ class RunSettings:
             raise ValueError(f"missing settings: {', '.join(missing)}")
         if unknown := sorted({self.metric, *self.thresholds} - set(STANDARD_METRICS)):
             raise ValueError(f"unknown metrics {unknown}; choose from {list(STANDARD_METRICS)}")
+        if self.nonlinear_part not in TUNING_GRIDS:
+            raise ValueError(f"nonlinear_part must be one of {list(TUNING_GRIDS)}")
 
 
 class TrainingRun:
@@ -169,8 +176,8 @@ class TrainingRun:
         records = metrics.regression_metrics(scored, by).join(relative, by)
         return self.workspace.replace_table(self._table("metrics"), records)
 
-    def publish(self, candidate: str, records: DataFrame, *, deploy: bool) -> str:
-        """Register a trained candidate, deploy it if asked, and return its version."""
+    def release(self, candidate: str, records: DataFrame) -> str:
+        """Register and deploy a trained candidate, and return its version."""
         settings = self.settings
         tested = records.where((F.col("model") == candidate) & (F.col(SPLIT) == TEST))
         record = tested.select(*STANDARD_METRICS).first()
@@ -187,10 +194,9 @@ class TrainingRun:
                 "comparison_metric": settings.metric,
                 "thresholds_json": json.dumps(dict(settings.thresholds)),
             },
-            released_to=settings.endpoint_name if deploy else None,
+            released_to=settings.endpoint_name,
         )
-        if deploy:
-            self.registry.deploy_releases(settings.traffic_percentage)
+        self.registry.deploy_releases(settings.traffic_percentage)
         return version
 
     def _table(self, name: str) -> str:

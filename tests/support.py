@@ -54,7 +54,10 @@ def write_table(folder, table, rows):
     """Add one file with the rows, given as dicts, to an input table. Omitted columns are null."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    # A running stream must not see the file before it is complete.
+    draft = target / "_draft"
+    pq.write_table(_arrow(table, rows), draft)
+    draft.rename(target / f"part-{len(list(target.iterdir())):04d}.parquet")
 
 
 def table_of(spark, table, rows):

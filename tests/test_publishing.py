@@ -97,8 +97,10 @@ def test_a_second_release_shares_the_endpoint(spark, awkward_dir, workspace):
 
 
 def test_a_failed_gate_registers_and_deploys_nothing(spark, awkward_dir, workspace):
-    run = RunSettings(metric=R2, **ONE_TRIAL_EACH)
+    run = RunSettings(metric=R2, nonlinear_part="network", **ONE_TRIAL_EACH)
     result = publishing.train_select_publish(spark, awkward_dir, workspace, run=run).collect()
+    trials = workspace.read_table("training.current_combined_trials")
+    assert trials.first().model_kind == "wide_deep"
     assert sum(row.selected for row in result) == 1
     assert not any(row.published or row.version for row in result)
     assert not [name for name in workspace.written if name.startswith("registry")]
@@ -121,7 +123,7 @@ def test_a_run_without_births_selects_the_combined_model_and_stops(spark, empty_
 def test_the_legacy_run_deploys_only_the_automatic_model(
     spark, sample_dir, workspace, monkeypatch, combined, automatic, winner
 ):
-    monkeypatch.setattr(publishing, "COMBINED_GRID", [combined])
+    monkeypatch.setitem(publishing.TUNING_GRIDS, "trees", [combined])
     monkeypatch.setattr(publishing, "AUTOMATIC_SEARCH", [automatic])
     result = by_model(publishing.train_select_deploy_legacy(spark, sample_dir, workspace))
     assert [name for name, row in result.items() if row.selected] == [winner]

@@ -1,16 +1,19 @@
 """Continuous jobs under late rows, repeats, small batches, restarts and repeated batches."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from statistics import mean
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from heftcast.plans.monitoring_sql import DASHBOARD_SERIES, requests_in_windows
 from heftcast.plans.requests_sql import VALID_FORMS
 from heftcast.sources.workspace import Workspace
 from heftcast.streaming import latency, monitoring, scoring
-from heftcast.streaming.runtime import StreamSettings
+from heftcast.streaming.runtime import StreamJob, StreamSettings
 from tests import awkward_tables
 from tests.support import (
     assert_same_rows,
@@ -132,3 +135,38 @@ def test_a_job_leaves_the_session_as_it_found_it(spark, empty_dir):
     before = spark.conf.getAll
     assert monitoring.stream_monitoring_dashboard(spark, empty_dir).isEmpty()
     assert (spark.conf.getAll, spark.streams.active) == (before, [])
+
+
+def test_an_endless_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path, workspace):
+    def wait_for_alerts(count):
+        reader, deadline = Workspace(spark, workspace.root), time.monotonic() + 120
+        while not (reader.find(table) and reader.read_table(table).count() == count):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    table, endless = "live.error_alerts", StreamSettings(trigger_seconds=1)
+    write_table(tmp_path, "request_log", errors(0, 16))
+    with ThreadPoolExecutor(1) as pool:
+        job = monitoring.stream_error_alerts
+        running = pool.submit(job, spark, str(tmp_path), workspace, stream=endless)
+        try:
+            wait_for_alerts(1)
+            write_table(tmp_path, "request_log", errors(300, 16))
+            wait_for_alerts(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
+def test_a_failing_output_stops_the_others(spark, awkward_dir):
+    def lose_connection(_batch, _batch_id):
+        raise OSError("lost the connection")
+
+    job = StreamJob(spark, awkward_dir, None, StreamSettings(trigger_seconds=1))
+    job.add("live.healthy", job.read("endpoints").writeStream.format("noop"))
+    job.add("live.failing", job.read("endpoints").writeStream.foreachBatch(lose_connection))
+    with pytest.raises(StreamingQueryException, match="lost the connection"):
+        job.run()
+    assert spark.streams.active == []
