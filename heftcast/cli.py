@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import functools
 import inspect
 import json
 import logging
@@ -84,6 +85,7 @@ def _assignment(text: str) -> tuple[str, Any]:
         return name, value
 
 
+@functools.cache
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     add = shared.add_argument

@@ -90,7 +90,7 @@ class StoredModel(ServedModel):
 def predict_each(rows: DataFrame, weights: DataFrame, model_column: str = "model_id") -> DataFrame:
     """Add `prediction`, scoring each row with the model that its `model_column` names.
 
-    Weights that fit a broadcast are applied with NumPy to Arrow batches, which is about ten times
+    Weights that fit a broadcast are applied with NumPy to Arrow batches, which is several times
     as fast as Spark's interpreted array functions. Beyond that size, each row is joined with its
     model's units and those functions take over.
     """

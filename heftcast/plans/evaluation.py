@@ -21,7 +21,10 @@ _CANDIDATE_SPLIT = (*_CANDIDATE, "data_split")
 
 
 def band_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each prediction its band, status, message, other units and place in the normal range."""
+    """Give each prediction its band, status, message, other units and place in the normal range.
+
+    A prediction that is not finite keeps its row, with nulls.
+    """
     pounds, band = F.col("pounds"), F.col("band")
     return (
         _held_out(spark, data_dir)
@@ -40,7 +43,10 @@ def band_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute MAE, MSE, RMSE, R2 and the exact median error per run, candidate and split."""
+    """Compute MAE, MSE, RMSE, R2 and the exact median error per run, candidate and split.
+
+    Rows whose label or prediction is not finite are counted as skipped.
+    """
     return metrics.regression_metrics(_held_out(spark, data_dir), _CANDIDATE_SPLIT)
 
 
@@ -50,18 +56,27 @@ def relative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each candidate's median absolute error in one pass and bounded memory."""
+    """Estimate each candidate's median absolute error in one pass and bounded memory.
+
+    The estimate is a real error whose rank is within 0.1% of the middle.
+    """
     return metrics.estimated_median_error(_held_out(spark, data_dir), _CANDIDATE)
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each candidate errs: its errors for every value of every feature."""
+    """Find where each candidate errs: its errors for every value of every feature.
+
+    One row per run, candidate, feature and value. An unknown value is a segment of its own.
+    """
     source = scan_table(spark, data_dir, "natality")
     return metrics.errors_by_segment(_held_out(spark, data_dir), source, _CANDIDATE)
 
 
 def band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often the predicted weight band is the real one."""
+    """Measure how often the predicted weight band is the real one.
+
+    One row per run, candidate, real band and predicted band that occurs.
+    """
     return metrics.band_confusion(_held_out(spark, data_dir), _CANDIDATE)
 
 
@@ -72,7 +87,10 @@ def evaluate_and_gate(
     *,
     threshold: float = DEFAULT_THRESHOLDS[MAE],
 ) -> DataFrame:
-    """Decide every run from its raw predictions: select by MAE on VALIDATE, then gate on TEST."""
+    """Decide every run from its raw predictions: select by MAE on VALIDATE, then gate on TEST.
+
+    Stores `evaluation.holdout_decisions`, with one row per run.
+    """
     mae = comparable(metrics.mean_absolute(metrics.prediction_error()))
     records = _held_out(spark, data_dir).groupBy(*_CANDIDATE_SPLIT).agg(mae.alias(MAE))
     decisions = selection.decide_on_holdout(records, ["run_id"], MAE, threshold)
@@ -91,7 +109,10 @@ def best_model_per_state(
 
 
 def collect_eval_metrics(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Turn the trainers' differently named, textual entries into one record per run and model."""
+    """Turn the trainers' differently named, textual entries into one record per run and model.
+
+    Stores `evaluation.metric_records`. A metric that was never logged as a finite number is null.
+    """
     records = metrics.standardize_metrics(scan_table(spark, data_dir, "metric_log"))
     return Workspace.open(spark, output).replace_table("evaluation.metric_records", records)
 
@@ -105,7 +126,11 @@ def store_run_decisions(workspace: Workspace, data_dir: str) -> DataFrame:
 
 
 def select_best_models(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Pick each run's better candidate by its own metric, and gate it by its own thresholds."""
+    """Pick each run's better candidate by its own metric, and gate it by its own thresholds.
+
+    Stores `evaluation.run_decisions`. A run that names no standard metric is decided by MAE, and
+    one whose thresholds are not a JSON object gets the default thresholds.
+    """
     decided = store_run_decisions(Workspace.open(spark, output), data_dir)
     return decided.select("run_id", "metric", "best_model", "best_value", "threshold", "deploy")
 
@@ -120,7 +145,10 @@ def select_best_models_legacy(
 def evaluate_registered_models(
     spark: SparkSession, data_dir: str, *, threshold: float = DEFAULT_THRESHOLDS[MAE]
 ) -> DataFrame:
-    """Measure every registered version on today's TEST births: which pass, and which is best."""
+    """Measure every registered version on today's TEST births: which pass, and which is best.
+
+    One row per version. `is_best` marks the lowest MAE among the versions of each name.
+    """
     held_out = read_births(spark, data_dir).where(births.data_split() == TEST)
     errors = errors_of_all(
         held_out.select(LABEL, *FEATURES), scan_table(spark, data_dir, "model_weights")

@@ -33,6 +33,9 @@ def attribution_report(
 ) -> DataFrame:
     """Turn logged explanations into reports: baseline, ranked features with values, prediction.
 
+    Stores `explanation.call_reports`, with eight rows per call, and quarantines explanations that
+    lack a finite baseline or contribution.
+
     Args:
         section: Return only the `feature` or only the `summary` rows. Both are always stored.
     """
@@ -53,12 +56,18 @@ def attribution_report(
 
 
 def rank_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each explained call's features by signed contribution, in both directions."""
+    """Rank each explained call's features by signed contribution, in both directions.
+
+    Ties keep feature order in both, and a contribution that is not finite gets no rank.
+    """
     return attributions.rank_attributions(_logged(spark, data_dir), "call_id")
 
 
 def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each explained call's running total, from the baseline to the prediction."""
+    """Give each explained call's running total, from the baseline to the prediction.
+
+    Eight rows per complete explanation, each with the start and the end of its bar.
+    """
     complete, _ = attributions.sort_out(_logged(spark, data_dir))
     return attributions.attribution_waterfall(complete, "call_id")
 
@@ -66,19 +75,28 @@ def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_additivity_check(
     spark: SparkSession, data_dir: str, *, tolerance: float = attributions.ADDITIVITY_TOLERANCE
 ) -> DataFrame:
-    """Check that each logged explanation adds up to the prediction that the model gave."""
+    """Check that each logged explanation adds up to the prediction that the model gave.
+
+    One row per explained call, with the `gap` and a `status`.
+    """
     return attributions.check_additivity(_logged(spark, data_dir), "call_id", tolerance)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features for each deployed model by their logged contributions."""
+    """Rank the features for each deployed model by their logged contributions.
+
+    One row per deployment and feature. Calls that were never logged form a group with a null id.
+    """
     calls = scan_table(spark, data_dir, "predict_calls")
     placed = attributions.attach_call(_logged(spark, data_dir), calls, "deployed_model_id", "left")
     return attributions.feature_importance(placed, "deployed_model_id")
 
 
 def attribution_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each value of each feature does to the prediction, across all explained calls."""
+    """Show what each value of each feature does to the prediction, across all explained calls.
+
+    Values are compared as they were sent, so `39` and `39.0` are two rows.
+    """
     calls = scan_table(spark, data_dir, "predict_calls")
     paired = attributions.attach_call(_logged(spark, data_dir), calls, "instance", "inner")
     return attributions.contribution_by_value(attributions.with_inputs(paired))
@@ -92,7 +110,11 @@ def explain_form_requests(
     baseline: Mapping[str, int] = FORM_BASELINE,
     registry: str | None = None,
 ) -> DataFrame:
-    """Report for every form how its answers lead from the baseline to its prediction."""
+    """Report for every form how its answers lead from the baseline to its prediction.
+
+    Stores `explanation.form_reports`: eight rows per distinct request, with exact Shapley values.
+    The older form's wider limits apply, and requests beyond them are quarantined.
+    """
     workspace = Workspace.open(spark, output)
     model = newest_model(spark, data_dir, registry)
     submitted = scan_table(spark, data_dir, "form_requests")
@@ -109,7 +131,11 @@ def explain_call_instances(
     baseline: Mapping[str, int] = FORM_BASELINE,
     registry: str | None = None,
 ) -> DataFrame:
-    """Explain every client's JSON instance with the newest model, logged explanation or not."""
+    """Explain every client's JSON instance with the newest model, logged explanation or not.
+
+    Stores `explanation.instance_reports`, with eight rows per call. Calls whose sex, age, plurality
+    or weeks cannot be read are quarantined.
+    """
     workspace = Workspace.open(spark, output)
     calls = scan_table(spark, data_dir, "predict_calls")
     normalized = materialize(instances.normalize_instances(calls))
@@ -130,7 +156,10 @@ def sampled_shapley(
     baseline: Mapping[str, int] = FORM_BASELINE,
     registry: str | None = None,
 ) -> DataFrame:
-    """Estimate every valid form's contributions from a few sampled orders of the features."""
+    """Estimate every valid form's contributions from a few sampled orders of the features.
+
+    One row per distinct request and feature. The estimates add up to the prediction exactly.
+    """
     model = newest_model(spark, data_dir, registry)
     accepted, _ = forms.sort_out(scan_table(spark, data_dir, "form_requests"))
     requests = accepted.select("request_id", *FEATURES).where(F.lit(model.usable)).distinct()
@@ -144,7 +173,11 @@ def sampled_shapley(
 
 
 def explain_births(spark: SparkSession, data_dir: str, *, registry: str | None = None) -> DataFrame:
-    """Weigh each feature in the newest model over all births, against a typical training birth."""
+    """Weigh each feature in the newest model over all births, against a typical training birth.
+
+    The typical birth has each feature's TRAIN median. One row per feature, with the mean of its
+    exact Shapley values and of their sizes.
+    """
     model = newest_model(spark, data_dir, registry)
     profiles = materialize(
         read_births(spark, data_dir)

@@ -21,7 +21,10 @@ def monitoring_dashboard(
     period: int = MINUTE,
     service: str | None = None,
 ) -> DataFrame:
-    """Build the series of request rate, 4xx rate and p99 latency, for one service or for all."""
+    """Build the series of request rate, 4xx rate and p99 latency, for one service or for all.
+
+    Replaces `monitoring.dashboard`, with one row per service and window that has requests.
+    """
     requests = scan_table(spark, data_dir, "request_log", stored_as=log)
     if service is not None:
         requests = requests.where(F.col("service_name") == service)
@@ -37,7 +40,10 @@ def error_alerts(
     *,
     policy: AlertPolicy = AlertPolicy(),
 ) -> DataFrame:
-    """Check every window by its rate of 4xx responses, and store those that fire as alerts."""
+    """Check every window by its rate of 4xx responses, and store those that fire as alerts.
+
+    Returns all windows that have requests. The firing ones replace `monitoring.error_alerts`.
+    """
     counts = monitoring.count_windows(scan_table(spark, data_dir, "request_log"), policy.period)
     checked = monitoring.error_alerts(counts, policy)
     return _store_alerts(Workspace.open(spark, output), "error", checked)
@@ -50,7 +56,10 @@ def latency_alerts(
     *,
     policy: AlertPolicy = AlertPolicy(),
 ) -> DataFrame:
-    """Check every window by sustained tail latency, and store those that fire as alerts."""
+    """Check every window by sustained tail latency, and store those that fire as alerts.
+
+    Returns all windows that have requests. The firing ones replace `monitoring.latency_alerts`.
+    """
     checked = monitoring.latency_alerts(_windows(spark, data_dir, policy), policy).select(
         *SERVICE_WINDOW, "series_count", "mean_p99_ms", "breaching", "firing"
     )
@@ -60,7 +69,10 @@ def latency_alerts(
 def alert_incidents(
     spark: SparkSession, data_dir: str, *, policy: AlertPolicy = AlertPolicy()
 ) -> DataFrame:
-    """Merge the firing windows of both alerts into incidents with start, end and peak."""
+    """Merge the firing windows of both alerts into incidents with start, end and peak.
+
+    A quiet window, or one without requests, ends an incident.
+    """
     firing = monitoring.firing_windows(_windows(spark, data_dir, policy), policy)
     return monitoring.incidents(firing, policy.period)
 
@@ -73,7 +85,10 @@ def revision_health(
 
 
 def approx_latency_p99(spark: SparkSession, data_dir: str, *, period: int = HOUR) -> DataFrame:
-    """Estimate the p99 latency per series and hour, in one pass and bounded memory."""
+    """Estimate the p99 latency per series and hour, in one pass and bounded memory.
+
+    The estimate is a real latency whose rank is within 0.1% of the 99th percentile's.
+    """
     return monitoring.estimated_series(scan_table(spark, data_dir, "request_log"), period)
 
 

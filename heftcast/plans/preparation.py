@@ -49,7 +49,13 @@ def extract_births(
     target: str = EXTRACTED,
     after_year: int = CURRENT.after_year,
 ) -> DataFrame:
-    """Replace the staging table of usable births."""
+    """Replace the staging table of usable births.
+
+    A birth is usable if it is later than `after_year`, lasted at least 20 weeks, and has a
+    positive, finite weight, age and plurality. The source must have every needed column. The
+    target's namespace is created if it is absent, and the written table's name and folder are
+    logged and kept in `Workspace.written`. Returns the table as read back.
+    """
     usable = read_births(spark, data_dir, after_year, source)
     return Workspace.open(spark, output).replace_table(target, usable)
 
@@ -65,7 +71,11 @@ def prepare_births(
     cap: int | None = None,
     split_hash: str = "md5",
 ) -> DataFrame:
-    """Extract the births, then replace the training table: label, features and 80/10/10 split."""
+    """Extract the births, then replace the training table: label, features and 80/10/10 split.
+
+    One row per birth, stored in a partition per split so that trainers read only what they need. A
+    birth's split depends on nothing but its own time and place.
+    """
     workspace = Workspace.open(spark, output)
     extracted = extract_births(spark, data_dir, workspace, source=source, after_year=after_year)
     prepared = training_rows(extracted, CURRENT, cap, split_hash)
@@ -83,7 +93,10 @@ def prepare_births_legacy(
     cap: int | None = None,
     split_hash: str = "md5",
 ) -> DataFrame:
-    """Replace the older generation's training table, with its years, names and categories."""
+    """Replace the older generation's training table, with its years, names and categories.
+
+    Pluralities above five have no category there, so they become null.
+    """
     workspace = Workspace.open(spark, output)
     extracted = extract_births(
         spark, data_dir, workspace, source=source, target=EXTRACTED_LEGACY, after_year=after_year
@@ -112,7 +125,10 @@ def audit_staging_tables(
     tables: Sequence[str] = ("extracted", "prepared", "prepared_legacy"),
     prepare_first: bool = True,
 ) -> DataFrame:
-    """Prepare the births, then report which staging tables exist and how many rows they hold."""
+    """Prepare the births, then report which staging tables exist and how many rows they hold.
+
+    A table that was never written is reported with a null count rather than raised as an error.
+    """
     workspace = Workspace.open(spark, output)
     if prepare_first:
         prepare_births(spark, data_dir, workspace)
@@ -120,13 +136,19 @@ def audit_staging_tables(
 
 
 def cap_births(spark: SparkSession, data_dir: str, *, cap: int = 100_000) -> DataFrame:
-    """Choose at most `cap` births without bias, the same ones on every run and engine."""
+    """Choose at most `cap` births without bias, the same ones on every run and engine.
+
+    The cap applies after the filter and changes no birth's split. A smaller cap keeps a subset.
+    """
     usable = read_births(spark, data_dir).select("row_id", LABEL, *births.SPLIT_KEY_COLUMNS)
     return births.with_split(cap_rows(usable, cap)).select("row_id", "year", LABEL, "data_split")
 
 
 def split_births_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split by FarmHash fingerprint, which holds out the same births as a SQL warehouse does."""
+    """Split by FarmHash fingerprint, which holds out the same births as a SQL warehouse does.
+
+    One row per birth, with its split key, so that a migration can be compared key by key.
+    """
     return (
         read_births(spark, data_dir)
         .select("row_id", births.split_key().alias("split_key"))

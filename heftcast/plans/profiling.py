@@ -19,12 +19,18 @@ def split_plurality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_rejection_report(
     spark: SparkSession, data_dir: str, *, after_year: int = CURRENT.after_year
 ) -> DataFrame:
-    """Show per year how many source rows the extraction keeps, and which rules drop the rest."""
+    """Show per year how many source rows the extraction keeps, and which rules drop the rest.
+
+    A row counts under every rule that it fails, and a null fails its rule.
+    """
     return profiling.rejections_by_year(scan_table(spark, data_dir, "natality"), after_year)
 
 
 def split_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how close the split comes to 80/10/10, and how large or missing keys distort it."""
+    """Show how close the split comes to 80/10/10, and how large or missing keys distort it.
+
+    Births with one key always share a split, and all births without a month end up in TEST.
+    """
     return profiling.split_balance(read_births(spark, data_dir))
 
 
@@ -34,5 +40,8 @@ def feature_distribution_by_split(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def risk_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the app's risk factors against the weight bands of real births."""
+    """Test the app's risk factors against the weight bands of real births.
+
+    One row per combination of smoking, drinking, premature and multiple birth that occurs.
+    """
     return profiling.bands_by_risk(read_births(spark, data_dir))

@@ -49,7 +49,13 @@ _REPORTED_METRICS = {
 def train_select_publish(
     spark: SparkSession, data_dir: str, output: Output = None, *, run: RunSettings = RunSettings()
 ) -> DataFrame:
-    """Prepare births, train two candidates, and release the better one if it passes the gate."""
+    """Prepare births, train two candidates, and release the better one if it passes the gate.
+
+    The combined candidate is tuned and the automatic one searched, both on the same prepared table.
+    The winner on VALIDATE is gated on TEST. If it passes, it is registered with its metrics and
+    deployed to the endpoint, which is created if need be. If not, the registry is left alone.
+    Returns one row per candidate.
+    """
     attempt = TrainingRun(Workspace.open(spark, output), data_dir, run)
     records, decision = _compete(attempt)
     winner = decision.best_model
@@ -63,7 +69,10 @@ def train_select_publish(
 def train_select_deploy_legacy(
     spark: SparkSession, data_dir: str, output: Output = None, *, run: RunSettings = LEGACY_SETTINGS
 ) -> DataFrame:
-    """Run the older generation's training, which deploys only a winning automatic model."""
+    """Run the older generation's training, which deploys only a winning automatic model.
+
+    The endpoint is created whatever the outcome. Returns one row per candidate.
+    """
     attempt = TrainingRun(Workspace.open(spark, output), data_dir, run, LEGACY)
     records, decision = _compete(attempt)
     deploy = decision.deploy and decision.best_model == AUTOMATIC
@@ -110,7 +119,11 @@ def publish_and_score(
     aliases: Sequence[str] = RunSettings.aliases,
     recipe: Combined = Combined(),
 ) -> DataFrame:
-    """Train and publish one model, load it back from the registry and score the forms with it."""
+    """Train and publish one model, load it back from the registry and score the forms with it.
+
+    Stores `serving.published_model_forms`, with one row per distinct valid request, and quarantines
+    the other requests.
+    """
     workspace = Workspace.open(spark, output)
     submitted = scan_table(spark, data_dir, "form_requests")
     accepted = accept_forms(workspace, submitted, "published_model_forms")

@@ -16,7 +16,11 @@ from heftcast.sources.workspace import Output, Workspace
 
 
 def register_model_versions(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Register every training run's model as a version. Running this again adds nothing."""
+    """Register every training run's model as a version. Running this again adds nothing.
+
+    No gate applies here. Returns the whole of `registry.model_versions`, where `added` tells new
+    versions from those that were taken over.
+    """
     registry = Registry(Workspace.open(spark, output), start_from=data_dir)
     registry.register(releases.describe_runs(scan_table(spark, data_dir, "training_runs")))
     aliases = F.concat_ws(",", "aliases").alias("aliases")
@@ -24,7 +28,11 @@ def register_model_versions(spark: SparkSession, data_dir: str, output: Output =
 
 
 def get_or_create_endpoints(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Give every run its endpoint: the newest of that name, or one that is created just once."""
+    """Give every run its endpoint: the newest of that name, or one that is created just once.
+
+    Created endpoints are merged into `registry.endpoints`, so a rerun finds them under the same
+    ids. One row per run; `is_new_endpoint` marks the earliest run of a name that was missing.
+    """
     runs = scan_table(spark, data_dir, "training_runs")
     registry = Registry(Workspace.open(spark, output), start_from=data_dir)
     registry.ensure_endpoints(runs)
@@ -47,14 +55,22 @@ def get_or_create_endpoints(spark: SparkSession, data_dir: str, output: Output =
 
 
 def update_traffic_splits(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Store each endpoint's split: the asked share for its newest model, the rest spread evenly."""
+    """Store each endpoint's split: the asked share for its newest model, the rest spread evenly.
+
+    Replaces `registry.traffic_splits`, with one row per deployment.
+    """
     registry = Registry(Workspace.open(spark, output), start_from=data_dir)
     registry.update_traffic()
     return registry.traffic_splits().drop("in_force_since")
 
 
 def release_selected_models(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Select, gate, register and deploy every run, and report what is live on each endpoint."""
+    """Select, gate, register and deploy every run, and report what is live on each endpoint.
+
+    Each run that passes its gate becomes a version and a deployment, on an endpoint that is created
+    if need be. An endpoint's last release gets all its traffic. The job can be repeated or
+    restarted without releasing a run twice.
+    """
     workspace = Workspace.open(spark, output)
     registry = Registry(workspace, start_from=data_dir)
     passed = store_run_decisions(workspace, data_dir).where("deploy")
@@ -79,7 +95,10 @@ def release_selected_models(spark: SparkSession, data_dir: str, output: Output =
 
 
 def traffic_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that traffic updates took hold: planned shares against the calls really answered."""
+    """Check that traffic updates took hold: planned shares against the calls really answered.
+
+    One row per deployment. Only calls since the endpoint's newest deployment count.
+    """
     return usage.observed_traffic(
         scan_table(spark, data_dir, "deployments"), scan_table(spark, data_dir, "predict_calls")
     )

@@ -22,7 +22,10 @@ def accept_forms(
 
 
 def validate_form_requests(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Check every request against its own app's limits and set the bad ones aside, with reasons."""
+    """Check every request against its own app's limits and set the bad ones aside, with reasons.
+
+    Stores `serving.accepted_forms` and `quarantine.forms`, and returns the verdicts on both.
+    """
     workspace = Workspace.open(spark, output)
     checked = forms.validate_requests(scan_table(spark, data_dir, "form_requests"))
     is_valid = F.col("is_valid")
@@ -32,7 +35,10 @@ def validate_form_requests(spark: SparkSession, data_dir: str, output: Output =
 
 
 def encode_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn form answers into instances that are spelled exactly like the training table."""
+    """Turn form answers into instances that are spelled exactly like the training table.
+
+    One row per submitted form, with six strings and their JSON `instance`. Limits are not checked.
+    """
     return forms.encode_requests(scan_table(spark, data_dir, "form_requests"))
 
 
@@ -42,17 +48,28 @@ def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each request's risk factors in the app's order and words."""
+    """List each request's risk factors in the app's order and words.
+
+    One row per distinct request and risk. A request without risks has none.
+    """
     return forms.list_risks(scan_table(spark, data_dir, "form_requests"))
 
 
 def encode_instances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the clients' JSON instances, whatever their spelling, into one set of typed features."""
+    """Read the clients' JSON instances, whatever their spelling, into one set of typed features.
+
+    One row per logged call. What cannot be read becomes null, or `Unknown` for smoking and
+    drinking.
+    """
     return instances.normalize_instances(scan_table(spark, data_dir, "predict_calls"))
 
 
 def instance_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find category spellings that clients send but no model has seen in training."""
+    """Find category spellings that clients send but no model has seen in training.
+
+    A model treats `single(1)` as a new category rather than as `Single(1)`, and answers without
+    complaint. One row per feature and spelling that calls sent.
+    """
     calls = scan_table(spark, data_dir, "predict_calls")
     return instances.vocabulary_gaps(calls, births.prepare(read_births(spark, data_dir)))
 

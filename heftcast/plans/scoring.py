@@ -51,7 +51,10 @@ def serving_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def predict_births(
     spark: SparkSession, data_dir: str, output: Output = None, *, registry: str | None = None
 ) -> DataFrame:
-    """Score every birth with the newest stored model."""
+    """Score every birth with the newest stored model.
+
+    Stores `serving.scored_births`. An unusable model leaves the predictions null.
+    """
     model = newest_model(spark, data_dir, registry)
     scored = model.transform(read_births(spark, data_dir))
     return Workspace.open(spark, output).replace_table(
@@ -70,6 +73,9 @@ def score_form_requests(
 ) -> DataFrame:
     """Answer all valid forms as the app does: weight, units, band, range position and risks.
 
+    Stores `serving.scored_forms`, with one row per valid form, and quarantines the others with
+    their reasons. Without an endpoint, a deployment or a usable model, the weights are null.
+
     Args:
         requests: The table of submitted forms.
         keywords: The newest endpoint with one of these in its name answers, with its newest model.
@@ -89,7 +95,11 @@ def score_form_requests(
 def score_holdout_batch(
     spark: SparkSession, data_dir: str, output: Output = None, *, registry: str | None = None
 ) -> DataFrame:
-    """Export the TEST births as unlabelled JSON lines, then score those files."""
+    """Export the TEST births as unlabelled JSON lines, then score those files.
+
+    This takes the same way through text as a client's batch does. Stores
+    `serving.holdout_instances` and `serving.holdout_predictions`.
+    """
     workspace = Workspace.open(spark, output)
     holdout = births.holdout_requests(births.prepare(read_births(spark, data_dir)))
     exported = workspace.replace_table("serving.holdout_instances", holdout, file_format="json")
@@ -102,7 +112,11 @@ def score_holdout_batch(
 def validate_serving(
     spark: SparkSession, data_dir: str, output: Output = None, *, registry: str | None = None
 ) -> DataFrame:
-    """Probe the newest model with every instance that clients have sent, and say why any fails."""
+    """Probe the newest model with every instance that clients have sent, and say why any fails.
+
+    Stores `serving.probe_report`, with one row per distinct instance text. Its `status` is
+    `malformed`, `wrong_schema`, `bad_value`, `no_model` or `ok`.
+    """
     distinct = instances.count_instances(scan_table(spark, data_dir, "predict_calls"))
     model = newest_model(spark, data_dir, registry)
     report = model.transform(instances.check_instances(distinct)).select(
@@ -115,20 +129,31 @@ def validate_serving(
 
 
 def attach_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each request's endpoint name to its newest endpoint and that one's newest model."""
+    """Resolve each request's endpoint name to its newest endpoint and that one's newest model.
+
+    No request is dropped or multiplied. An unknown name gives nulls, and so does a newest endpoint
+    without deployments: an older one is not tried.
+    """
     requests = scan_table(spark, data_dir, "form_requests").select("request_id", "endpoint_name")
     return routing.attach_deployment(requests, *serving_tables(spark, data_dir))
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread each endpoint's requests over its deployments by the traffic split."""
+    """Spread each endpoint's requests over its deployments by the traffic split.
+
+    One row per distinct request, which goes the same way on every run.
+    """
     requests = scan_table(spark, data_dir, "form_requests").select("request_id", "endpoint_name")
     routed = routing.route_traffic(requests, *serving_tables(spark, data_dir))
     return routed.select("request_id", "endpoint_id", "deployed_model_id").distinct()
 
 
 def score_routed_requests(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Serve a gradual rollout: score each valid request with the model that it is routed to."""
+    """Serve a gradual rollout: score each valid request with the model that it is routed to.
+
+    Stores `serving.routed_forms`, with one row per distinct request, and quarantines invalid ones.
+    Without an endpoint, a deployment or a usable model, the prediction is null.
+    """
     workspace = Workspace.open(spark, output)
     accepted = accept_forms(workspace, scan_table(spark, data_dir, "form_requests"), "routed_forms")
     requests = accepted.select("request_id", "endpoint_name", *FEATURES).distinct()
@@ -145,7 +170,11 @@ def score_routed_requests(spark: SparkSession, data_dir: str, output: Output = N
 
 
 def compare_rollout_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each endpoint's newest model changes the predictions of the one before it."""
+    """Show how each endpoint's newest model changes the predictions of the one before it.
+
+    Both models score all valid requests to the endpoint, which tells what shifting or rolling back
+    its traffic would do. One row per endpoint with requests and at least two deployments.
+    """
     accepted, _ = forms.sort_out(scan_table(spark, data_dir, "form_requests"))
     rollout = ["endpoint_id", "new_model_id", "old_model_id"]
     # Equal answers get equal predictions, so each combination is scored once per endpoint.

@@ -21,6 +21,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, rather than a folder or nothing, at the path."""
+        return self._hadoop.isFile(self._path(path))
+
     def children(self, folder: str) -> list[str]:
         """Names of the entries of a folder; none if it does not exist."""
         if not self.exists(folder):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heftcast.features import FEATURES
+from heftcast.sources.files import FileSystem
 
 CATALOG_PREFIX = "catalog:"
 
@@ -96,8 +97,11 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     reader = reader.option("maxFileAge", "36500d")
     if data_dir.startswith(CATALOG_PREFIX):
         return reader.table(_catalog_name(data_dir, table))
-    # The file source takes only folders and patterns. This pattern also matches a single file.
-    return reader.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
+    path = f"{data_dir}/{table}.parquet"
+    if FileSystem(spark, path).is_file(path):
+        # The file source takes only folders and patterns, so a single file is given as a pattern.
+        path = f"{data_dir}/{{{table}}}.parquet"
+    return reader.schema(SCHEMAS[table]).parquet(path)
 
 
 def table_signature(spark: SparkSession, data_dir: str, name: str) -> str | None:

@@ -39,7 +39,10 @@ def stream_response_bands(
     period: int = HOUR,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Keep decoding failures, weight bands and the mean prediction per deployment and hour."""
+    """Keep decoding failures, weight bands and the mean prediction per deployment and hour.
+
+    `live.response_bands` holds one current row for each, which late calls correct.
+    """
     job = StreamJob(spark, data_dir, output, stream)
     decoded = responses.decode_responses(job.read("predict_calls"))
     calls = decoded.select("call_id", "ts", "deployed_model_id", "prediction")
@@ -66,7 +69,10 @@ def stream_monitoring_dashboard(
     period: int = MINUTE,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Feed the live dashboard with request rate, 4xx rate and estimated p99 latency."""
+    """Feed the live dashboard with request rate, 4xx rate and estimated p99 latency.
+
+    `live.dashboard` holds one current row per service and window. The rates are exact.
+    """
     job = StreamJob(spark, data_dir, output, stream)
     series = per_window(
         distinct_requests(job, *SERIES, monitoring.finite_latency()),
@@ -94,7 +100,10 @@ def stream_error_alerts(
     policy: AlertPolicy = AlertPolicy(),
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Store one alert per service and window as soon as it has too many 4xx responses."""
+    """Store one alert per service and window as soon as it has too many 4xx responses.
+
+    The alert's row in `live.error_alerts` keeps following the window's counts afterwards.
+    """
     job = StreamJob(spark, data_dir, output, stream)
     requests = distinct_requests(job, "response_code_class")
     counts = per_window(requests, ["service_name"], policy.period, *monitoring.request_counts())
@@ -114,7 +123,11 @@ def stream_late_requests(
     policy: AlertPolicy = AlertPolicy(),
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Set late requests aside, and show per window what a lateness limit would have missed."""
+    """Set late requests aside, and show per window what a lateness limit would have missed.
+
+    The late requests go to `live.late_requests` and the counts to `live.lateness`. `missed_alert`
+    marks windows whose error alert fires only with the late requests.
+    """
     job = StreamJob(spark, data_dir, output, stream)
     is_late = monitoring.is_late(limit_seconds)
     latecomers = job.without_repeats(job.read("request_log").where(is_late), "request_id")

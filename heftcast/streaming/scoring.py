@@ -23,7 +23,10 @@ def stream_prepare_births(
     after_year: int = CURRENT.after_year,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Append newly filed births to the training table. A birth's split never changes later."""
+    """Append newly filed births to the training table. A birth's split never changes later.
+
+    The table is `live.prepared_births`. This job keeps no state.
+    """
     job = StreamJob(spark, data_dir, output, stream)
     prepared = births.prepare(births.extract(job.read("natality"), after_year))
     table = AppendedTable(job, "live.prepared_births", prepared, [CURRENT.split_column])
@@ -60,7 +63,11 @@ def stream_score_across_releases(
     *,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Score each form once, with the model that was live on its endpoint when it was submitted."""
+    """Score each form once, with the model that was live on its endpoint when it was submitted.
+
+    Appends to `live.released_forms` and quarantines invalid forms. A late form still gets the model
+    of its own time.
+    """
     job = StreamJob(spark, data_dir, output, stream)
     accepted = _accepted_forms(job, "live_released_forms")
     requests = accepted.select("request_id", "ts", "endpoint_name", *FEATURES)
@@ -82,7 +89,10 @@ def stream_attribution_values(
     *,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Pair each feature's input value with its contribution, whichever of the two arrives first."""
+    """Pair each feature's input value with its contribution, whichever of the two arrives first.
+
+    Appends six rows to `live.attribution_values` for each call that has an explanation.
+    """
     job = StreamJob(spark, data_dir, output, stream)
     # Instances are parsed first, so that the state holds six short strings rather than raw text.
     calls = job.read("predict_calls").select("call_id", F.col("ts").alias("call_ts"), "instance")

@@ -5,10 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from heftcast.plans.preparation import prepare_births
+from heftcast.plans.preparation_sql import PREPARED_BIRTHS
 from heftcast.session import shared_folder
 from heftcast.sources.tables import scan_table, table_signature
 from heftcast.sources.workspace import Workspace
-from tests.support import table_of, write_table
+from heftcast.streaming.scoring import stream_prepare_births
+from tests.support import assert_same_rows, query_sql, rows_of, table_of, write_table
 
 
 def ids(rows):
@@ -88,6 +91,22 @@ def test_a_missing_column_is_an_error_rather_than_null(spark, tmp_path):
         scan_table(spark, str(tmp_path), "natality", stored_as="old")
 
 
+@pytest.mark.parametrize("through_catalog", [False, True])
+def test_partitioned_input_reads_as_a_batch_and_as_a_stream(
+    spark, awkward_dir, tmp_path, through_catalog
+):
+    writer = scan_table(spark, awkward_dir, "natality").write.partitionBy("year")
+    if through_catalog:
+        spark.sql("CREATE NAMESPACE filed")
+        writer.saveAsTable("filed.natality")
+    else:
+        writer.parquet(f"{tmp_path}/natality.parquet")
+    data_dir = "catalog:filed" if through_catalog else str(tmp_path)
+    for job in (prepare_births, stream_prepare_births):
+        assert_same_rows(rows_of(job(spark, data_dir)), query_sql(awkward_dir, PREPARED_BIRTHS))
+    assert table_signature(spark, data_dir, "natality")
+
+
 def test_the_signature_changes_only_with_the_files(spark, tmp_path):
     folder = tmp_path / "with space"
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from heftcast.plans.monitoring_sql import DASHBOARD_SERIES, requests_in_windows
 from heftcast.plans.requests_sql import VALID_FORMS
+from heftcast.session import in_parallel
 from heftcast.sources.workspace import Workspace
 from heftcast.streaming import latency, monitoring, scoring
 from heftcast.streaming.runtime import StreamJob, StreamSettings
@@ -30,6 +31,7 @@ from tests.support import (
 from tests.test_sql_definitions import DEFINITIONS
 
 STREAMED = ("natality", "form_requests", "predict_calls", "explanations", "request_log")
+EXACT_JOBS = [job for job in DEFINITIONS if job.__name__.startswith("stream_")]
 FILE_BY_FILE = StreamSettings(files_per_batch=1)
 
 
@@ -47,18 +49,23 @@ def run_with_a_crash(spark, job, folder):
     return rows_of(job(spark, data_dir, output, stream=FILE_BY_FILE)), data_dir
 
 
-@pytest.mark.parametrize(
-    "job",
-    [job for job in DEFINITIONS if job.__name__.startswith("stream_")],
-    ids=lambda job: job.__name__,
-)
-def test_batches_and_restarts_do_not_change_the_result(spark, tmp_path, job):
-    result, data_dir = run_with_a_crash(spark, job, tmp_path)
+@pytest.fixture(scope="module")
+def after_a_crash(spark, tmp_path_factory):
+    """For each job, its result and its data folder after `run_with_a_crash`."""
+    jobs = [*EXACT_JOBS, monitoring.stream_monitoring_dashboard]
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in jobs}
+    outcomes = in_parallel(spark, lambda job: run_with_a_crash(spark, job, folders[job]), jobs, 4)
+    return dict(zip(jobs, outcomes, strict=True))
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
+def test_batches_and_restarts_do_not_change_the_result(after_a_crash, job):
+    result, data_dir = after_a_crash[job]
     assert_same_rows(result, query_sql(data_dir, DEFINITIONS[job]))
 
 
-def test_the_live_dashboard_has_exact_rates_and_bounded_estimates(spark, tmp_path):
-    result, data_dir = run_with_a_crash(spark, monitoring.stream_monitoring_dashboard, tmp_path)
+def test_the_live_dashboard_has_exact_rates_and_bounded_estimates(after_a_crash):
+    result, data_dir = after_a_crash[monitoring.stream_monitoring_dashboard]
     bounds = defaultdict(list)
     series = f"""
         SELECT service_name, window_start, list(latency_ms) AS latencies
@@ -78,9 +85,10 @@ def test_the_live_dashboard_has_exact_rates_and_bounded_estimates(spark, tmp_pat
     assert_same_rows(result, query_sql(data_dir, rates))
 
 
-def test_invalid_forms_are_quarantined_once_with_their_reasons(spark, tmp_path):
-    _, data_dir = run_with_a_crash(spark, scoring.stream_score_requests, tmp_path)
-    quarantined = Workspace(spark, f"{tmp_path}/output").read_table("quarantine.live_scored_forms")
+def test_invalid_forms_are_quarantined_once_with_their_reasons(spark, after_a_crash):
+    _, data_dir = after_a_crash[scoring.stream_score_requests]
+    workspace = Workspace(spark, str(Path(data_dir).with_name("output")))
+    quarantined = workspace.read_table("quarantine.live_scored_forms")
     assert quarantined.where("reasons = ''").isEmpty()
     invalid = query_sql(data_dir, f"FROM form_requests EXCEPT ALL FROM {VALID_FORMS}")
     assert_same_rows(rows_of(quarantined.drop("reasons")), invalid)
