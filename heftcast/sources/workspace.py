@@ -56,7 +56,7 @@ class Workspace:
 
     Args:
         root: The folder. Namespaces and tables below it are created as they are needed.
-        catalog: Also register every written table, under its name, in the session's catalog.
+        catalog: Also register every replaced table, under its name, in the session's catalog.
 
     Attributes:
         written: The latest write under each name that was made through this object.
@@ -155,7 +155,9 @@ class Workspace:
 
     def _last_number(self, name: str) -> int:
         """The highest folder number. A writer counts on from its own rather than list them all."""
-        number = self._numbers_used.get(name) or max(self._version_numbers(name), default=0)
+        number = self._numbers_used.get(name)
+        if number is None or not self.files.exists(self._version_folder(name, number)):
+            return max(self._version_numbers(name), default=0)
         while self.files.exists(self._version_folder(name, number + 1)):
             number += 1
         return number

@@ -1,5 +1,6 @@
 """Reading input tables and storing results."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -32,6 +33,16 @@ def test_two_handles_take_turns_at_writing(spark, workspace):
     assert ids(other.read_table("numbers")) == [0, 1, 2]
 
 
+def test_a_write_after_old_folders_were_expired_is_the_newest(spark, workspace):
+    other = Workspace(spark, workspace.root)
+    for writer in (workspace, other, other):
+        writer.replace_table("numbers", spark.range(3))
+    for folder in other.superseded("numbers"):
+        shutil.rmtree(folder.removeprefix("file:"))
+    workspace.replace_table("numbers", spark.range(1))
+    assert ids(other.read_table("numbers")) == [0]
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, workspace):
     first = workspace.replace_table("numbers", spark.range(3))
     assert ids(workspace.replace_table("numbers", first.union(spark.range(1)))) == [0, 0, 1, 2]
