@@ -40,10 +40,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     rows = rows.withColumn("text", without_lines(F.col("row.text"), F.col("dropped")))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", length)
     untouched = F.isnull("dropped")
     rows = rows.where(untouched | F.col("text").rlike(r"\S"))
-    return rows.select(F.when(untouched, F.col("row")).otherwise(changed).alias("row")).select("row.*")
+    return rows.withColumn("row", F.when(~untouched, changed).otherwise(rows.row)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,5 +43,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a root takes part in no other edge."""
     roles = edges.select(F.posexplode(F.array("root", "node")).alias("points", "node"))
-    degrees = roles.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).count() == 0
+    tangled = (F.max("points") == 1) & (F.count("*") > 1)
+    return roles.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()

@@ -13,7 +13,7 @@ literally, with placeholders for numbers, units and pronouns, and with those for
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -144,7 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Give each document `contaminated`, `n_items`, and the `find_leaks` row of its longest leak."""
+    """Give each document `contaminated`, `n_items`, and the details of its longest leak."""
     longest = F.max(F.struct("matched_tokens", "coverage", "item_id", "reparameterized"))
     leaks = find_leaks(docs, benchmark, matching).groupBy("doc_id")
     leaks = leaks.agg(F.count("*").alias("n_items"), longest.alias("longest"))
@@ -194,43 +194,47 @@ def _windows(texts: DataFrame, widths: Sequence[int], sieve: Broadcast | None =
     def cut(batches: Batches) -> Batches:
         for batch in bounded(batches):
             tokens = _tokenize(batch["text"])
-            firsts = offsets_of(tokens.counts)
             for width in widths:
-                inside = over_windows(tokens.owners, width, np.maximum)
-                inside = inside == tokens.owners[: len(inside)]
-                earlier = None
-                for last_kind in (WORD, PRONOUN, NAME):
-                    replaced = (tokens.kinds != WORD) & (tokens.kinds <= last_kind)
-                    hashes = over_windows(np.where(replaced, tokens.kinds, tokens.values), width)
-                    starts = np.flatnonzero(inside if earlier is None else inside & (hashes != earlier))
-                    earlier = hashes
+                for starts, hashes, replaced in _readings(tokens, width):
                     if sieve is not None:
-                        bits = hashes[starts].astype(np.uint32) % _SIEVE_BITS
-                        starts = starts[sieve.value[bits >> 3] >> (bits & 7) & 1 == 1]
-                    owners, members = tokens.owners[starts], starts[:, None] + np.arange(width)
-                    fields = [tokens.kinds.view(np.int8), tokens.values.view(np.int64)]
-                    fields = [field[members.ravel()] for field in fields]
-                    yield pa.record_batch(
-                        {name: batch[name].take(owners) for name in carried.names}
-                        | {
-                            "n_tokens": tokens.counts[owners],
-                            "place": starts - firsts[owners],
-                            "hash": hashes[starts].view(np.int64),
-                            "placeholders": replaced[members].sum(axis=1),
-                            "tokens": list_column(
-                                pa.StructArray.from_arrays(fields, ["kind", "value"]),
-                                np.full(len(starts), width),
-                            ),
-                        }
-                    )
+                        bits = hashes.astype(np.uint32) % _SIEVE_BITS
+                        passed = sieve.value[bits >> 3] >> (bits & 7) & 1 == 1
+                        starts, hashes = starts[passed], hashes[passed]
+                    own = {name: batch[name].take(tokens.owners[starts]) for name in carried.names}
+                    own["hash"] = hashes.view(np.int64)
+                    yield pa.record_batch(own | _window_columns(tokens, starts, width, replaced))
 
     return texts.mapInArrow(
         cut,
-        f"""{carried.toDDL()}, n_tokens long, place long, hash long, placeholders long,
+        f"""{carried.toDDL()}, hash long, n_tokens long, place long, placeholders long,
         tokens array<struct<kind: byte, value: long>>""",
     )
 
 
+def _readings(tokens: _Tokens, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per reading: starts and hashes of the windows that it changes, and the tokens it replaces."""
+    lasts = tokens.owners[width - 1 :]
+    inside, earlier = lasts == tokens.owners[: len(lasts)], None
+    for last_kind in (WORD, PRONOUN, NAME):
+        replaced = (tokens.kinds != WORD) & (tokens.kinds <= last_kind)
+        hashes = over_windows(np.where(replaced, tokens.kinds, tokens.values), width)
+        starts = np.flatnonzero(inside if earlier is None else inside & (hashes != earlier))
+        yield starts, hashes[starts], replaced
+        earlier = hashes
+
+
+def _window_columns(tokens: _Tokens, starts: np.ndarray, width: int, replaced: np.ndarray) -> dict:
+    owners, members = tokens.owners[starts], starts[:, None] + np.arange(width)
+    kinds, values = tokens.kinds[members].view(np.int8), tokens.values[members].view(np.int64)
+    listed = pa.StructArray.from_arrays([kinds.ravel(), values.ravel()], ["kind", "value"])
+    return {
+        "n_tokens": tokens.counts[owners],
+        "place": starts - offsets_of(tokens.counts)[owners],
+        "placeholders": replaced[members].sum(axis=1),
+        "tokens": list_column(listed, np.full(len(starts), width)),
+    }
+
+
 def _tokenize(texts: pa.Array) -> _Tokens:
     """Split texts into runs of letters, numbers and unit signs, and give each its slot type."""
     words = split_words(texts)
@@ -244,7 +248,8 @@ def _tokenize(texts: pa.Array) -> _Tokens:
         return pc.is_in(lowered, pa.array(listed.split())).to_numpy(zero_copy_only=False)
 
     kinds = np.full(len(lowered), WORD, np.uint8)
-    kinds[pc.utf8_is_title(parts.vocabulary).to_numpy(zero_copy_only=False) & ~among(_OPENERS)] = NAME
+    capitalised = pc.utf8_is_title(parts.vocabulary).to_numpy(zero_copy_only=False)
+    kinds[capitalised & ~among(_OPENERS)] = NAME
     for kind, listed in _SLOT_WORDS.items():
         kinds[among(listed)] = kind
     numeric = pc.utf8_is_numeric(pc.utf8_slice_codeunits(lowered, 0, 1))

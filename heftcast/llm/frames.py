@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heftcast.operators.joins import fits_broadcast
 from heftcast.session import materialize, shared_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
+_ROW_GROUP_BYTES = 32 * 2**20
 
 
 def one_row_per_id(rows: DataFrame, key: str, greatest: str) -> DataFrame:
@@ -52,22 +56,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def with_position(rows: DataFrame, order: Sequence[str], size: Column) -> DataFrame:
-    """Add `position`: the total size of the rows before each one, in an order without ties.
-
-    The rows are range-sorted and summed within each range. Only one total per range meets in a
-    single task and is broadcast.
-    """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranges.groupBy("_range").agg(F.sum(size).alias("_size"))
-    starts = totals.select("_range", F.sum("_size").over(earlier.orderBy("_range")).alias("_start"))
-    within = F.sum(size).over(earlier.partitionBy("_range").orderBy(*order))
-    position = F.zeroifnull("_start") + F.zeroifnull(within)
-    placed = ranges.join(F.broadcast(starts), "_range").withColumn("position", position)
-    return placed.drop("_range", "_start")
-
-
 class Scratch:
     """Intermediate Parquet tables in a new folder of their own below `spark.checkpoint.dir`.
 
@@ -93,10 +81,21 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows, free the shuffle files that made them, and read them back."""
         location = f"{self._folder}/{uuid.uuid4().hex}"
-        before = self._spark.conf.get(_FREE_SHUFFLES)
-        self._spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
-            rows.write.option("parquet.block.size", 32 * 2**20).parquet(location, compression="zstd")
-        finally:
-            self._spark.conf.set(_FREE_SHUFFLES, before)
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        with _freeing_shuffles(self._spark):
+            writer.parquet(location, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries drop their shuffle files as they end, not at some later garbage collection."""
+    with _SETTING_LOCK:
+        switched = spark.conf.get(_FREE_SHUFFLES, None) is None
+        if switched:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if switched:
+            spark.conf.unset(_FREE_SHUFFLES)

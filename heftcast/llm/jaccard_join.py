@@ -107,7 +107,8 @@ def jaccard_classes(
         documents, sets, candidates = _survey(texts, similarity, scratch)
         members = scratch.keep(_shingled(join_by_id(texts, candidates), similarity, "copies"))
         members = join_by_id(members, _neighbourhoods(members, similarity, scratch))
-        found = scratch.keep(_join_regions(_divide(members, similarity, regions, scratch), similarity))
+        members = _divide(members, similarity, regions, scratch)
+        found = scratch.keep(_join_regions(members, similarity))
         roots = connected_components(found.select("doc_id", "root"), scratch).toDF("doc_id", "root")
         links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
         classes = sets.join(roots, "doc_id", "left").join(links, "doc_id", "left").select(
@@ -125,7 +126,9 @@ def jaccard_classes(
         )
 
 
-def _shingled(texts: DataFrame, similarity: Similarity, *carried: str, share: float = 1) -> DataFrame:
+def _shingled(
+    texts: DataFrame, similarity: Similarity, *carried: str, share: float = 1
+) -> DataFrame:
     """Each set's `size` and `digest`, and its `shingles` within a share of the hash range."""
     width, highest = similarity.shingle_words, np.uint64(min(int(share * 2**64), 2**64 - 1))
     kept = texts.select("doc_id", *carried).schema
@@ -140,7 +143,7 @@ def _shingled(texts: DataFrame, similarity: Similarity, *carried: str, share: fl
             stream[places] = hash_strings(words.vocabulary)[words.codes]
             hashes = over_windows(stream, width)
             stops = starts[:-1] + np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-            sets = [_distinct(hashes[start:stop]) for start, stop in zip(starts[:-1], stops, strict=True)]
+            sets = [_distinct(hashes[own]) for own in map(slice, starts, stops)]
             chosen = [each[: np.searchsorted(each, highest, "right")] for each in sets]
             sizes = [len(each) for each in chosen]
             yield pa.record_batch(
@@ -152,7 +155,8 @@ def _shingled(texts: DataFrame, similarity: Similarity, *carried: str, share: fl
                 }
             )
 
-    return texts.mapInArrow(shingle, f"{kept.toDDL()}, size long, digest binary, shingles array<long>")
+    schema = f"{kept.toDDL()}, size long, digest binary, shingles array<long>"
+    return texts.mapInArrow(shingle, schema)
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
@@ -301,11 +305,12 @@ def _join_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
         found = pa.table({"doc_id": ids, "links": links, "root": ids[_first_reached(linked)]})
         return found.filter(links > 0)
 
-    return members.groupBy("region", "tile").applyInArrow(join, "doc_id long, links long, root long")
+    schema = "doc_id long, links long, root long"
+    return members.groupBy("region", "tile").applyInArrow(join, schema)
 
 
 def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The product of the sets' incidence matrix with itself, a band of shared shingles at a time."""
+    """The sets' incidence matrix times its transpose, a band of shared shingles at a time."""
     order = np.argsort(shingles)
     holders = np.diff(run_bounds(shingles[order]))
     rows = np.repeat(np.arange(len(sizes)), sizes)[order][np.repeat(holders > 1, holders)]

@@ -100,13 +100,17 @@ def _with_tokens(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     content, words = F.col("content"), F.col("words")
     # Splitting at one fixed character needs no regular expression, and is several times faster.
     spaced = F.replace(F.replace(content, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    masked = F.transform(words, lambda word: F.when(word.rlike(_VARIABLE), WILDCARD).otherwise(word))
+    masked = F.transform(words, lambda word: _wildcard_if(word.rlike(_VARIABLE), word))
     lines = lines.withColumn("words", F.array_remove(F.split(spaced, " "), ""))
     lines = lines.withColumn("masked", F.when(content.rlike(_VARIABLE), masked))
     tokens = F.when(_constant_enough(F.col("masked"), tree), F.col("masked")).otherwise(words)
     return lines.withColumn("tokens", tokens).drop("content", "words", "masked")
 
 
+def _wildcard_if(variable: Column, token: Column) -> Column:
+    return F.when(variable, WILDCARD).otherwise(token)
+
+
 def _constant_enough(tokens: Column, tree: TemplateTree) -> Column:
     constants = F.array_size(F.array_remove(tokens, WILDCARD))
     return constants >= tree.constant_share * F.array_size(tokens)
@@ -118,7 +122,7 @@ def _shape_uses(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = _with_tokens(lines.where(F.col("content").rlike(r"\S")), tree)
     branches = F.transform(
         F.slice("tokens", 1, tree.leading_tokens),
-        lambda token, at: F.when((at > 0) & token.rlike(r"^\p{Lu}\p{Ll}"), WILDCARD).otherwise(token),
+        lambda token, at: _wildcard_if((at > 0) & token.rlike(r"^\p{Lu}\p{Ll}"), token),
     )
     leaf = F.xxhash64(F.size("tokens"), branches)
     return lines.select("doc_id", "line", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape"))
@@ -139,16 +143,17 @@ def _generalised(
         F.min_by("line", "doc_id").alias("line"),
     )
     shapes = scratch.keep(shapes)
-    leaves = shapes.groupBy("leaf").agg(F.count("*").alias("shapes"), F.sum("documents").alias("all"))
-    leaves = leaves.where((F.col("shapes") > 1) & (F.col("all") >= tree.min_documents))
-    example = F.struct("line", "leaf", "shape", "documents", "all")
-    wanted = shapes.join(leaves, "leaf").groupBy("doc_id").agg(F.collect_list(example).alias("wanted"))
+    leaves = shapes.groupBy("leaf").agg(F.count("*").alias("size"), F.sum("documents").alias("all"))
+    leaves = leaves.where((F.col("size") > 1) & (F.col("all") >= tree.min_documents))
+    listed = F.collect_list(F.struct("line", "leaf", "shape", "documents", "all")).alias("wanted")
+    wanted = shapes.join(leaves, "leaf").groupBy("doc_id").agg(listed)
     read = F.transform("wanted", lambda one: one.withField("content", F.col("lines")[one["line"]]))
     examples = scratch.keep(_with_tokens(join_by_id(texts, wanted).select(F.inline(read)), tree))
 
     fields = examples.select("*", F.size("tokens").alias("length"), F.posexplode("tokens"))
-    fields = fields.where(F.col("col") != WILDCARD).withColumn("field", F.xxhash64("leaf", "pos", "col"))
-    support = fields.groupBy("field").agg(F.sum("documents").alias("uses"), F.max("all").alias("all"))
+    fields = fields.where(F.col("col") != WILDCARD)
+    fields = fields.withColumn("field", F.xxhash64("leaf", "pos", "col"))
+    support = fields.groupBy("field", "all").agg(F.sum("documents").alias("uses"))
     needed = F.greatest(F.lit(tree.min_documents), tree.usual_share * F.col("all"))
     constants = fields.join(support.where(F.col("uses") >= needed), "field", "left_semi")
     # A field's hash covers leaf, position and token, so a set of them identifies a template.

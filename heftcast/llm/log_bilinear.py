@@ -96,7 +96,7 @@ class LogBilinear:
         by_predicted = np.zeros_like(predicted)
         for first_row, size in ((shape.symbols, 1), (2 * shape.symbols, shape.classes)):
             true_rows, noise_rows = first_row + targets // size, first_row + noise // size
-            true, false = self.weights.take(true_rows, axis=0), self.weights.take(noise_rows, axis=0)
+            true, false = (self.weights.take(rows, axis=0) for rows in (true_rows, noise_rows))
             true_scores = np.einsum("rtd,rtd->rt", predicted, true)[:, :, None]
             missed = (self._chance_of_data(true_scores) - 1) * real
             fooled = self._chance_of_data(predicted @ false.transpose(0, 2, 1)) * real

@@ -26,7 +26,8 @@ from heftcast.llm.batches import (
     run_bounds,
     split_words,
 )
-from heftcast.llm.frames import Scratch, join_by_id, quotient, texts_of, with_position
+from heftcast.llm.frames import Scratch, join_by_id, quotient, texts_of
+from heftcast.operators.ordering import with_position
 
 ID_TYPE = np.dtype("<u4")
 
@@ -83,7 +84,9 @@ def pack_documents(
     return _cut(join_by_id(tokens, order.select("doc_id", "position")), sequence_length)
 
 
-def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int = 4_096) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, *, pad_id: int, sequence_length: int = 4_096
+) -> DataFrame:
     """Join pieces to rows of `sequence_id`, `n_tokens`, `doc_ids`, `offsets` and padded `ids`.
 
     A sequence whose length is a power of two fits a smaller batch shape and is left unpadded.
@@ -92,14 +95,13 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int =
     rows = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered)
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(sequence_length - F.col("n_tokens"))
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), missing))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return rows.select(
         "sequence_id",
         "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
-        F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), padding).alias(
-            "ids"
-        ),
+        F.concat(joined, padding).alias("ids"),
     )
 
 

@@ -33,6 +33,7 @@ _ANNULUS_ROWS = 512
 _QUERIES_AT_ONCE = 512
 _WAVE_GROWTH = 16
 _LLOYD_STEPS = 8
+_CELL = ("ring", "part")
 _HITS = "query_id long, vec_id long, score long"
 
 
@@ -77,7 +78,8 @@ def build_index(
     centres = _cluster(sample, pivots) if total else np.zeros((1, width))
     nearest, distances = _nearest(sample, centres)
     stride = max(1, ring_rows * len(sample) // max(total, 1))
-    radii = [np.unique(np.sort(distances[nearest == n])[stride::stride]) for n in range(len(centres))]
+    around = (np.sort(distances[nearest == pivot]) for pivot in range(len(centres)))
+    radii = [np.unique(each[stride::stride]) for each in around]
 
     def key(batches: Batches) -> Batches:
         for batch in batches:
@@ -108,7 +110,9 @@ def build_index(
     return PivotIndex(entries, vectors.sparkSession.sparkContext.broadcast(directory))
 
 
-def search(index: PivotIndex, queries: DataFrame, k: int = 10, *, skip_own: bool = True) -> DataFrame:
+def search(
+    index: PivotIndex, queries: DataFrame, k: int = 10, *, skip_own: bool = True
+) -> DataFrame:
     """Give each query's `k` highest inner products, or all if fewer; ties go to the smaller id.
 
     Queries are rows of `vec_id` and `vector`, read by the rules of `build_index`. They visit their
@@ -130,10 +134,11 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10, *, skip_own: bool
         wave = slice(visited, max(1, visited * _WAVE_GROWTH))
         bars = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bar")
         visits = _route(queries.join(bars, "vec_id", "left"), index.directory, wave)
-        cells = index.entries.unionByName(visits, allowMissingColumns=True).repartition("ring", "part")
-        cells = cells.sortWithinPartitions("ring", "part", F.asc_nulls_last("distance"))
+        cells = index.entries.unionByName(visits, allowMissingColumns=True)
+        cells = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, F.asc_nulls_last("distance"))
         hits = best.drop("rank").union(_scan(cells, index.directory, k, skip_own))
-        best = materialize(hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+        ranked = hits.withColumn("rank", F.row_number().over(order))
+        best = materialize(ranked.where(F.col("rank") <= k))
         visited = wave.stop
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -151,9 +156,8 @@ def _route(queries: DataFrame, directory: Broadcast, wave: slice) -> DataFrame:
         rings = directory.value
         for batch in _in_blocks(batches):
             points = _matrix(batch["vector"], rings["pivots"].shape[1]).astype(np.float64)
-            bounds = _score_bounds(
-                points, rings["pivots"], rings["pivot"], rings["inner"], rings["outer"], rings["longest"]
-            )
+            shells = (rings[name] for name in ("pivots", "pivot", "inner", "outer", "longest"))
+            bounds = _score_bounds(points, *shells)
             due = np.argsort(-bounds, axis=1, kind="stable")[:, wave]
             bars = batch["bar"].fill_null(_NO_SCORE).to_numpy()
             rows, places = np.nonzero(np.take_along_axis(bounds, due, axis=1) >= bars[:, None])
@@ -163,11 +167,12 @@ def _route(queries: DataFrame, directory: Broadcast, wave: slice) -> DataFrame:
             visits = visits.append_column("ring", pa.array(np.repeat(rings["ring"][chosen], parts)))
             yield visits.append_column("part", pa.array(spread_ranges(np.zeros_like(parts), parts)))
 
-    return queries.mapInArrow(route, "vec_id long, vector array<long>, bar long, ring long, part long")
+    schema = "vec_id long, vector array<long>, bar long, ring long, part long"
+    return queries.mapInArrow(route, schema)
 
 
 def _scan(cells: DataFrame, directory: Broadcast, k: int, skip_own: bool) -> DataFrame:
-    """Hold each part's vectors, which arrive by distance, while its visiting queries stream past."""
+    """Hold each part's vectors, which arrive by distance, while its queries stream past."""
 
     def scan(batches: Batches) -> Batches:
         rings = directory.value

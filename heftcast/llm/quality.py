@@ -26,7 +26,8 @@ from heftcast.llm.batches import (
     split_words,
 )
 from heftcast.llm.descent import minimize
-from heftcast.llm.frames import join_by_id, one_row_per_id, texts_of, with_position
+from heftcast.llm.frames import join_by_id, one_row_per_id, texts_of
+from heftcast.operators.ordering import with_position
 
 # Kinds of byte whose shares describe a line. All others count as lower-case letters.
 _BYTE_KINDS = (
@@ -118,7 +119,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Lines end at a line feed and weigh their bytes plus one. An empty text is one empty line. Only
     the text enters a score, and nothing is shuffled.
     """
-    emissions, transitions = model.weights[:-4].reshape(_VIEWS, -1), model.weights[-4:].reshape(2, 2)
+    emissions = model.weights[:-4].reshape(_VIEWS, -1)
+    transitions = model.weights[-4:].reshape(2, 2)
 
     def score(batches: Batches) -> Batches:
         for batch in bounded(batches, size=2**19):

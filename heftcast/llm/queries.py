@@ -94,11 +94,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each piece of each document lies in the training sequences, with a checksum."""
-    pieces = pack(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = pack(read_table(spark, data_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -35,7 +35,8 @@ from heftcast.llm.batches import (
     run_bounds,
     spread_ranges,
 )
-from heftcast.llm.frames import Scratch, join_by_id, quotient, texts_of, with_position
+from heftcast.llm.frames import Scratch, join_by_id, quotient, texts_of
+from heftcast.operators.ordering import with_position
 
 # Equal pairs meet in tiles of this many ranks, which bounds the distinct runs in one group.
 _TILE = 128
@@ -150,8 +151,8 @@ def _discard_unique(pieces: DataFrame, plan: Doubling, scratch: Scratch) -> Data
         needed = _coverage(firsts, counts + window - 1, size + window)
         data = _bytes_of(texts["data"])[needed[_coverage(starts, lengths, size + window)]]
         firsts, counts = _true_runs(needed)
-        row = {"starts": [firsts], "lengths": [counts], "size": [len(data)], "data": [data.tobytes()]}
-        return pa.table({"block": [block]} | row)
+        row = {"block": [block], "starts": [firsts], "lengths": [counts], "size": [len(data)]}
+        return pa.table(row | {"data": [data.tobytes()]})
 
     counted = pieces.mapInArrow(anchors, "anchor long, span long").groupBy("anchor")
     counted = counted.agg(F.count("*").alias("uses"), F.min("span").alias("span"))
@@ -247,7 +248,8 @@ def _rank_pairs(ranks: DataFrame, offset: int, plan: Doubling) -> DataFrame:
 
     last = F.col("start") + F.col("length") - 1
     blocks = ranks.withColumn("block", _blocks(F.col("start") - offset, last, size))
-    return blocks.groupBy("block").applyInArrow(pair, "start long, length long, rank long, gap long")
+    schema = "start long, length long, rank long, gap long"
+    return blocks.groupBy("block").applyInArrow(pair, schema)
 
 
 def _rerank(pairs: DataFrame, offset: int) -> DataFrame:
@@ -322,6 +324,7 @@ def _cut_out(batches: Batches) -> Batches:
         data = _bytes_of(batch["data"])
         kept = data[~_coverage(starts - owners, stops - starts, len(data))]
         removed = np.bincount(owners, stops - starts, len(lengths)).astype(np.int64)
+        borders = np.cumsum(lengths - removed)[:-1]
         ends = [starts - origins[owners], stops - origins[owners]]
         yield pa.record_batch(
             {
@@ -331,7 +334,7 @@ def _cut_out(batches: Batches) -> Batches:
                     pa.StructArray.from_arrays(ends, ["start", "stop"]),
                     np.bincount(owners, minlength=len(lengths)),
                 ),
-                "kept": [each.tobytes() for each in np.split(kept, np.cumsum(lengths - removed)[:-1])],
+                "kept": [each.tobytes() for each in np.split(kept, borders)],
             }
         )
 

@@ -35,11 +35,15 @@ _NAME_GROUPS = [
 _GIVEN_NAMES = [name for names in _NAME_GROUPS for name in names]
 _NAME_WORD = r"\p{Lu}(?:\p{Ll}{0,3}['’]?\p{Lu})?\p{Ll}{1,30}"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_BEFORE_FULL_NAME = rf"(?=(?:{'|'.join(_GIVEN_NAMES)}) {_NAME_WORD})"
 _PERSON = (
-    rf"(?=\p{{Lu}}){WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?=(?:{'|'.join(_GIVEN_NAMES)}) {_NAME_WORD}))"
+    rf"(?=\p{{Lu}}){WORD_START}(?:(?:{_TITLE}){{1,3}}+|{_BEFORE_FULL_NAME})"
     rf"({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}){WORD_END}"
 )
-_SECRET = rf"{PREFIXED_SECRET}[\w-]{{16,200}}|(?<=[=:\"']|[=:] )(?<={SECRET_SETTING})[\w+/-]{{8,200}}"
+_SECRET = (
+    rf"{PREFIXED_SECRET}[\w-]{{16,}}"
+    rf"|(?<=[=:\"']|[=:] )(?<={SECRET_SETTING})[\w+/-]{{8,}}"
+)
 _IDENTIFIER = "|".join([*SHAPES.values(), _SECRET])
 # Every identifier has one of these, and most prose has none.
 _IDENTIFIER_HINT = r"[0-9@=:_-]|AKIA"
@@ -128,7 +132,8 @@ def _assign(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, assigned)
         drawn = scratch.keep(_draw(pending, key, attempt))
-        free = drawn.where(~F.col("surrogate").isin(_GIVEN_NAMES)).join(taken, "surrogate", "left_anti")
+        drawn = drawn.where(~F.col("surrogate").isin(_GIVEN_NAMES))
+        free = drawn.join(taken, "surrogate", "left_anti")
         won = free.groupBy("surrogate").agg(F.min(F.struct("kind", "entity")).alias("winner"))
         assigned.append(scratch.keep(won.select("winner.*", "surrogate")))
         taken = taken.union(assigned[-1].select("surrogate"))
@@ -208,7 +213,7 @@ def _invented_surname(surname: Column) -> Column:
     """Three syllables and a consonant in the surname's script, then its gendered ending if any."""
     choices = []
     for script in SCRIPTS:
-        letters = [_pick((script.consonants, script.vowels)[place % 2], place) for place in range(7)]
+        letters = [_pick(script.vowels if at % 2 else script.consonants, at) for at in range(7)]
         ending = F.regexp_extract(surname, f"(?:{'|'.join(script.surname_endings.split())})$", 0)
         invented = F.concat(F.upper(letters[0]), *letters[1:], ending)
         choices.append(F.when(surname.rlike(rf"^\p{{Is{script.name}}}"), invented))
@@ -217,7 +222,8 @@ def _invented_surname(surname: Column) -> Column:
 
 def _like_octet(octet: Column, place: Column) -> Column:
     """A number up to 254 with as many digits."""
-    lowest, choices = (F.element_at(F.lit(each), F.length(octet)) for each in ([1, 10, 100], [9, 90, 155]))
+    lowest = F.element_at(F.lit([1, 10, 100]), F.length(octet))
+    choices = F.element_at(F.lit([9, 90, 155]), F.length(octet))
     return (lowest + _random(place, choices)).cast("string")
 
 
@@ -247,8 +253,9 @@ def _laid_out() -> Column:
     mention, surrogate = F.col("mention"), F.col("surrogate")
     bare = F.regexp_replace(mention, "[^0-9A-Z]", "")
     characters = F.split(F.concat(F.left(bare, F.length(bare) - F.length("entity")), surrogate), "")
+    separators = F.split(mention, "[0-9A-Z]")
     return (
-        F.when(F.col("kind").isin(*_LAID_OUT), _interleaved(F.split(mention, "[0-9A-Z]"), characters))
+        F.when(F.col("kind").isin(*_LAID_OUT), _interleaved(separators, characters))
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(surrogate)
     )

@@ -37,6 +37,11 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule must say {ALLOW} or {BLOCK}, not {self.verdict!r}")
 
+    def fits(self) -> Column:
+        """Whether the rule applies to a row's `host` and `path`."""
+        within = F.concat(F.lit("."), "host").endswith(f".{self.host.lower()}")
+        return within & F.col("path").startswith(self.path)
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -69,8 +74,8 @@ def fit_url_model(
     Args:
         max_urls: Bound on the labelled rows that are used, which are drawn by hash.
     """
-    rows = labelled.select("url", F.col("blocked").cast("boolean").cast("double")).dropna().distinct()
-    rows = rows.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_urls)
+    rows = labelled.select("url", F.col("blocked").cast("boolean").cast("double")).dropna()
+    rows = rows.distinct().orderBy(F.xxhash64("url"), "url", "blocked").limit(max_urls)
     parts = rows.select("blocked", *split_url(F.col("url")))
     parts = parts.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     examples = materialize(parts.select("blocked", _features(buckets).alias("features")))
@@ -85,9 +90,10 @@ def fit_url_model(
         terms = judged.withColumn("scale", _scale()).withColumn(
             "bucket", F.explode(F.array_append("features", _INTERCEPT))
         )
-        slope = F.when(F.col("bucket") == _INTERCEPT, 1.0).otherwise(F.col("scale")) * F.col("error")
+        value = F.when(F.col("bucket") == _INTERCEPT, 1.0).otherwise(F.col("scale"))
+        sums = terms.groupBy("bucket").agg(F.sum(value * F.col("error")), F.sum("loss"))
         gradient, total = penalty * weights, penalty * (weights @ weights) / 2
-        for bucket, summed, losses in terms.groupBy("bucket").agg(F.sum(slope), F.sum("loss")).collect():
+        for bucket, summed, losses in sums.collect():
             gradient[bucket] += summed / size
             total += losses / size if bucket == _INTERCEPT else 0
         return total, gradient
@@ -106,12 +112,8 @@ def judge_urls(
         The key, `host`, `path`, `rule` (host and path of the winner, or null), `verdict` (the
         rule's, or else the model's) and the model's `block_probability`.
     """
-    host, path = F.col("host"), F.col("path")
     fitting = [
-        F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}") & path.startswith(rule.path),
-            F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
-        )
+        F.when(rule.fits(), F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)))
         for rule in sorted(rules, key=_precedence, reverse=True)
     ]
     parts = pages.select(F.col(key).alias("key"), *split_url(F.col("url")))
@@ -142,7 +144,8 @@ def _features(buckets: int) -> Column:
     def hashed(part: str) -> Column:
         marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
         # A look-ahead yields overlapping n-grams in one scan, however long the URL is.
-        grams = [F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in _GRAM_LENGTHS]
+        patterns = (F.lit(f"(?s)(?=(.{{{length}}}))") for length in _GRAM_LENGTHS)
+        grams = [F.regexp_extract_all(marked, pattern, 1) for pattern in patterns]
         return F.transform(
             F.concat(*grams), lambda gram: F.pmod(F.hash(F.lit(part), gram), F.lit(buckets)) + 1
         )
