@@ -25,13 +25,14 @@ def test_counts_and_unigram_scores_with_odd_rows(spark):
     training = {n: f"The end. {prose(n % 7, 40)} THE solo" for n in range(30)}
     docs, texts = with_odd_rows(spark, training)
     results = []
-    for broadcast_words in (0, 10_000):
-        model = fit_language_model(documents(spark, training), SMALL, broadcast_words=broadcast_words)
+    for bound in (0, 10_000):
+        model = fit_language_model(documents(spark, training), SMALL, broadcast_words=bound)
         results.append(by_id(score_documents(docs, model)))
     assert model.tokens == 30 * 45 and results[0].keys() == texts.keys()
     for doc_id, expected in brute_force.unigram_scores(training.values(), texts).items():
         joined, broadcast = (result[doc_id] for result in results)
-        assert (joined["n_tokens"], joined["n_known"], joined["base_score"]) == pytest.approx(expected)
+        counted = joined["n_tokens"], joined["n_known"], joined["base_score"]
+        assert counted == pytest.approx(expected)
         assert joined == pytest.approx(broadcast) and joined["score"] < 0
 
 

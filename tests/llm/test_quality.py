@@ -13,7 +13,8 @@ LABELS = "doc_id long, quality int"
 
 
 def good(seed):
-    return "\n".join(f"{prose(f'{seed} {n}', 8 + 7 * n).capitalize()}." for n in range(1 + seed % 4))
+    lines = (prose(f"{seed} {n}", 8 + 7 * n) for n in range(1 + seed % 4))
+    return "\n".join(f"{line.capitalize()}." for line in lines)
 
 
 def bad(seed):

@@ -1,4 +1,4 @@
-"""URL parts and rules by hand, and the model on sites that it has not seen. All URLs are made up."""
+"""URL parts and rules by hand, and the model on unseen sites. All URLs are made up."""
 
 import re
 
