@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import ClassVar
 
 import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heftcast.features import FEATURES, LABEL
-from heftcast.functions.categories import counted_features
+from heftcast.features import FEATURES, FLAGS, LABEL, TRAIN
+from heftcast.functions.categories import FLAG_LABELS, counted_features
+from heftcast.models.training_set import SPLIT, TARGET, WEIGHT, TrainingSet
 
 TERMS = ("intercept", *FEATURES)
 
@@ -26,6 +30,26 @@ class LinearFit:
     births: int
 
 
+@dataclass(frozen=True)
+class LeastSquares:
+    """The recipe for the line of `fit_least_squares` as a model that can be saved and served."""
+
+    kind: ClassVar[str] = "linear"
+
+    def fit(self, data: TrainingSet) -> PipelineModel:
+        """Fit on all TRAIN births."""
+        numbers = {name: _number_sql(name, data.generation.column(name)) for name in FEATURES}
+        profiles = data.profiles.where(F.col(SPLIT) == TRAIN).selectExpr(
+            *(f"{number} AS {name}" for name, number in numbers.items()),
+            f"{WEIGHT} AS births",
+            f"{WEIGHT} * {TARGET} AS pounds",
+        )
+        terms = _solve(profiles).coefficients.items()
+        line = " + ".join(f"double('{factor}') * {numbers.get(term, 1)}" for term, factor in terms)
+        statement = f"SELECT *, {line} AS prediction FROM __THIS__"
+        return data.with_encoder([SQLTransformer(statement=statement)])
+
+
 def fit_least_squares(births: DataFrame) -> LinearFit:
     """Fit the weight on the six plain features, exactly and in one pass.
 
@@ -33,12 +57,20 @@ def fit_least_squares(births: DataFrame) -> LinearFit:
     Where features are constant or collinear, this still gives an exact minimizer, whereas MLlib
     would switch to an iterative approximation.
     """
-    profiles = (
-        births.withColumns(counted_features())
-        .groupBy(*FEATURES)
-        .agg(F.count("*").alias("births"), F.sum(LABEL).alias("pounds"))
-        .withColumn("intercept", F.lit(1))
-    )
+    profiles = births.withColumns(counted_features()).groupBy(*FEATURES)
+    return _solve(profiles.agg(F.count("*").alias("births"), F.sum(LABEL).alias("pounds")))
+
+
+def _number_sql(feature: str, column: str) -> str:
+    """The number that a column of the training table counts as."""
+    if feature in FLAGS:
+        return f"int({column} <=> '{FLAG_LABELS[1]}')"
+    return f"bigint(regexp_substr(string({column}), '[0-9]+'))"
+
+
+def _solve(profiles: DataFrame) -> LinearFit:
+    """The fit from rows that each stand for some `births` that weigh so many `pounds` together."""
+    profiles = profiles.withColumn("intercept", F.lit(1))
     pairs = combinations_with_replacement(TERMS, 2)
     count, products, targets = profiles.selectExpr(
         "sum(births)",

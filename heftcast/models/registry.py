@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from heftcast.features import CURRENT, LEGACY
+from heftcast.features import CURRENT, LABEL, LEGACY
 from heftcast.models.served import TrainedModel
 from heftcast.operators import releases, routing
-from heftcast.session import empty_table, small_table
+from heftcast.session import empty_table, materialize, small_table
 from heftcast.sources.tables import SCHEMAS, scan_table
 from heftcast.sources.workspace import Stored, Workspace
 
@@ -103,39 +102,65 @@ class Registry:
 
     def ensure_endpoints(self, runs: DataFrame) -> None:
         """Create the endpoints that runs (`run_id`, `started_at`, `endpoint_name`) are missing."""
-        endpoints = self.endpoints()
-        # A deployment may still name an endpoint that is gone. A new one must not inherit it.
-        used = endpoints.select("endpoint_id").union(self.deployments().select("endpoint_id"))
-        last_id = used.agg(F.max("endpoint_id")).first()[0] or 0
-        self._merge("endpoints", endpoints, releases.new_endpoints(runs, endpoints, last_id))
+        self._add_endpoints(runs, self._highest().endpoint_id)
 
     def deploy_releases(self, traffic_percentage: int = routing.ALL_TRAFFIC) -> None:
-        """Deploy every released version that is not deployed yet, and shift traffic to the last."""
-        released = self.releases()
-        self.ensure_endpoints(released.withColumnRenamed("created_at", "started_at"))
+        """Deploy every released version that is not deployed yet, and shift traffic to the last.
+
+        An endpoint without a new deployment keeps its stored split, so a rollback stays in force.
+        """
+        released, highest = self.releases(), self._highest()
+        runs = released.withColumnRenamed("created_at", "started_at")
+        self._add_endpoints(runs, highest.endpoint_id)
 
         deployments = self.deployments()
-        last_id, last_micros = deployments.agg(
-            F.max("deployed_model_id"), F.max(F.unix_micros("deployed_at"))
-        ).first()
         added = releases.new_deployments(
             released,
             self.endpoints(),
             deployments,
-            last_id=last_id or 0,
-            at_micros=max(time.time_ns() // 1_000, (last_micros or 0) + 1),
+            last_id=highest.deployed_model_id,
+            last_micros=highest.micros,
             traffic_percentage=traffic_percentage,
         )
         self._merge("deployments", deployments, added)
-        self.update_traffic()
+        if not self._workspace.find(TRAFFIC_SPLITS):
+            self.update_traffic()
+            return
+        unsplit = self.deployments().join(self.traffic_splits(), "deployed_model_id", "left_anti")
+        changed = self.deployments().join(unsplit, "endpoint_id", "left_semi")
+        self._replace_splits(routing.traffic_splits(changed))
+
+    def shift_traffic(self, targets: DataFrame, percent: float = routing.ALL_TRAFFIC) -> None:
+        """Give each named deployment that share of its endpoint, and the others the rest evenly.
+
+        Other endpoints keep their splits, and the deployments themselves do not change.
+
+        Args:
+            targets: `endpoint_id` and `deployed_model_id`, one pair per endpoint.
+
+        Raises:
+            ValueError: If the percent or any target is impossible. Nothing is changed then.
+        """
+        if not 0 <= percent <= routing.ALL_TRAFFIC:
+            raise ValueError(f"percent must lie between 0 and 100, not {percent}")
+        pair, deployments = ["endpoint_id", "deployed_model_id"], self.deployments()
+        targets = materialize(targets.select(*pair).distinct())
+        if stray := targets.join(deployments, pair, "left_anti").first():
+            raise ValueError(f"deployment {stray[1]} is not on endpoint {stray[0]}")
+        if torn := targets.groupBy("endpoint_id").count().where("count > 1").first():
+            raise ValueError(f"endpoint {torn.endpoint_id} has more than one target")
+        asked = targets.toDF("endpoint_id", "target_id").withColumn("asked", F.lit(percent))
+        self._replace_splits(routing.traffic_splits(deployments, asked))
 
     def update_traffic(self) -> None:
         """Replace every endpoint's stored split by the one that its deployments ask for."""
         self._workspace.replace_table(TRAFFIC_SPLITS, routing.traffic_splits(self.deployments()))
 
     def traffic_splits(self) -> DataFrame:
-        """The splits that were stored last."""
-        return self._workspace.read_table(TRAFFIC_SPLITS)
+        """The splits that were stored last, or else those that the deployments ask for."""
+        if self._workspace.find(TRAFFIC_SPLITS):
+            return self._workspace.read_table(TRAFFIC_SPLITS)
+        return routing.traffic_splits(self.deployments())
 
     def load_model(self, name: str | None = None, version: str | None = None) -> TrainedModel:
         """The newest saved model, of that name and with that version or alias if they are given."""
@@ -152,13 +177,36 @@ class Registry:
         wanted = F.col("model_id") == F.lit(model_id)
         return endpoint_id, self._load_newest(wanted, f"on an endpoint named like {keywords}")
 
+    def load_models(self, rows: DataFrame, column: str = "model_id") -> Iterator[TrainedModel]:
+        """The saved models that a column names, one at a time."""
+        named = rows.select(F.col(column).alias("model_id")).distinct()
+        return map(_loaded, self._servable().join(named, "model_id").toLocalIterator())
+
+    def _servable(self) -> DataFrame:
+        """The versions that were saved and that predict a weight."""
+        label = F.coalesce(F.col("metadata")["label"], F.lit(LABEL))
+        return self.versions().where(F.isnotnull("artifact_path") & (label == LABEL))
+
     def _load_newest(self, wanted: Column, description: str) -> TrainedModel:
-        saved = self.versions().where(wanted & F.isnotnull("artifact_path"))
-        found = saved.orderBy(F.desc("created_at"), "model_id").first()
+        found = self._servable().where(wanted).orderBy(F.desc("created_at"), "model_id").first()
         if found is None:
-            raise LookupError(f"the registry holds no saved model {description}")
-        generation = LEGACY if found.metadata.get("generation") == LEGACY.name else CURRENT
-        return TrainedModel(found.model_id, PipelineModel.load(found.artifact_path), generation)
+            raise LookupError(f"the registry holds no saved weight model {description}")
+        return _loaded(found)
+
+    def _highest(self) -> Row:
+        """The highest ids in use, and the time of the newest deployment in microseconds."""
+        # A deployment may still name an endpoint that is gone. A new one must not inherit it.
+        both = self.deployments().unionByName(self.endpoints(), allowMissingColumns=True)
+        ids = [F.zeroifnull(F.max(key)).alias(key) for key in ("endpoint_id", "deployed_model_id")]
+        return both.agg(*ids, F.max(F.unix_micros("deployed_at")).alias("micros")).first()
+
+    def _add_endpoints(self, runs: DataFrame, last_id: int) -> None:
+        endpoints = self.endpoints()
+        self._merge("endpoints", endpoints, releases.new_endpoints(runs, endpoints, last_id))
+
+    def _replace_splits(self, splits: DataFrame) -> None:
+        others = self.traffic_splits().join(splits, "deployed_model_id", "left_anti")
+        self._workspace.replace_table(TRAFFIC_SPLITS, splits.unionByName(others))
 
     def _read(self, table: str) -> DataFrame:
         spark, name = self._workspace.spark, f"{NAMESPACE}.{table}"
@@ -171,5 +219,13 @@ class Registry:
         return empty.unionByName(taken_over, allowMissingColumns=True)
 
     def _merge(self, table: str, present: DataFrame, added: DataFrame) -> None:
+        name = f"{NAMESPACE}.{table}"
+        if self._workspace.find(name) and (added := materialize(added)).isEmpty():
+            return
         merged = present.unionByName(added, allowMissingColumns=True).select(*present.columns)
-        self._workspace.replace_table(f"{NAMESPACE}.{table}", merged)
+        self._workspace.replace_table(name, merged)
+
+
+def _loaded(version: Row) -> TrainedModel:
+    generation = LEGACY if version.metadata.get("generation") == LEGACY.name else CURRENT
+    return TrainedModel(version.model_id, PipelineModel.load(version.artifact_path), generation)

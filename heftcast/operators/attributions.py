@@ -92,8 +92,8 @@ def with_inputs(calls: DataFrame) -> DataFrame:
 
 def attach_call(explained: DataFrame, calls: DataFrame, column: str, how: str) -> DataFrame:
     """Add one column of the call that each explanation belongs to."""
-    distinct_calls = calls.select("call_id", column).dropDuplicates(["call_id"])
-    return explained.join(distinct_calls, "call_id", how)
+    # Copies agree in every column. Grouping by all of them hashes rows rather than sorting them.
+    return explained.join(calls.select("call_id", column).distinct(), "call_id", how)
 
 
 def attributed_total() -> Column:

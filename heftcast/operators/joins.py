@@ -59,6 +59,7 @@ def lookup(
     if where is not None:
         matches.append(where)
     if small is None:
+        table = materialize(table)
         small = fits_broadcast(table)
     if small:
         table = F.broadcast(table)
@@ -77,8 +78,7 @@ def once_per_combination(
     This pays when `compute` is costly and the combinations are few, as a form's answers are: its
     work then stops growing with the rows.
     """
-    computed = materialize(compute(rows.select(*columns).distinct()))
-    return lookup(rows, computed, columns, "inner")
+    return lookup(rows, compute(rows.select(*columns).distinct()), columns, "inner")
 
 
 def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:

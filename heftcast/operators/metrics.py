@@ -1,7 +1,7 @@
 """Regression metrics, computed from scored rows or collected from the trainers' log.
 
-A *scored* table has the label `weight_pounds` and a `prediction`. A row is usable if both are
-finite. A metric without usable rows is null, never 0, so that it cannot win a comparison.
+A *scored* table has a label, by default `weight_pounds`, and a `prediction`. A row is usable if
+both are finite. A metric without usable rows is null, never 0, so that it cannot win a comparison.
 """
 
 from __future__ import annotations
@@ -36,14 +36,14 @@ METRIC_ALIASES = {
 }
 
 
-def is_usable() -> Column:
+def is_usable(label: str = LABEL) -> Column:
     """Whether a scored row's label and prediction are both finite."""
-    return is_finite(LABEL) & is_finite("prediction")
+    return is_finite(label) & is_finite("prediction")
 
 
-def prediction_error() -> Column:
+def prediction_error(label: str = LABEL) -> Column:
     """Label minus prediction; null for a row that is not usable."""
-    return F.when(is_usable(), F.col(LABEL) - F.col("prediction"))
+    return F.when(is_usable(label), F.col(label) - F.col("prediction"))
 
 
 def mean_absolute(error: Column) -> Column:
@@ -56,15 +56,20 @@ def root_mean_squared(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def regression_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The five standard metrics per group, with an exact median, and the row counts."""
-    rows = scored.select(
-        *by, F.when(is_usable(), F.col(LABEL)).alias(LABEL), F.abs(prediction_error()).alias("miss")
-    )
-    miss = F.col("miss")
+def regression_metrics(
+    scored: DataFrame, by: Sequence[str], label: str = LABEL, *, relative: bool = False
+) -> DataFrame:
+    """The five standard metrics per group, with an exact median, and the row counts.
+
+    Args:
+        relative: Also give the `relative_metrics`, from the same aggregation.
+    """
+    usable_label = F.when(is_usable(label), F.col(label).cast("double")).alias(label)
+    error, miss = F.abs(prediction_error(label)), F.col("miss")
+    rows = scored.select(*by, usable_label, "prediction", error.alias("miss"))
     mse = F.avg(miss * miss)
     # The variance of equal labels need not come out as exactly 0, so their range is checked.
-    r2 = F.when(F.min(LABEL) < F.max(LABEL), 1 - F.try_divide(mse, F.var_pop(LABEL)))
+    r2 = F.when(F.min(label) < F.max(label), 1 - F.try_divide(mse, F.var_pop(label)))
     aggregates = [
         F.count(miss).alias("usable_rows"),
         F.count_if(miss.isNull()).alias("skipped_rows"),
@@ -72,28 +77,21 @@ def regression_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         mse.alias(MSE),
         F.sqrt(mse).alias(RMSE),
         r2.alias(R2),
+        *(_relative_errors(label) if relative else ()),
     ]
     return aggregate_with_quantile(
         rows, by, aggregates, value="miss", fraction=0.5, name=MEDIAN_ERROR
     )
 
 
-def relative_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def relative_metrics(scored: DataFrame, by: Sequence[str], label: str = LABEL) -> DataFrame:
     """Percentage and logarithmic errors per group.
 
     One negative label or prediction makes the logarithmic error null. Leaving such rows out
     would flatter the model.
     """
-    label, prediction = F.col(LABEL), F.col("prediction")
-    negative_rows = F.count_if(is_usable() & (F.least(label, prediction) < 0))
-    percentage = 100 * mean_absolute(F.try_divide(prediction_error(), label))
-    logarithmic = root_mean_squared(F.when(is_usable(), F.log1p(prediction) - F.log1p(label)))
-    return scored.groupBy(*by).agg(
-        F.count_if(is_usable()).alias("usable_rows"),
-        negative_rows.alias("negative_rows"),
-        percentage.alias("mean_absolute_percentage_error"),
-        F.when(negative_rows == 0, logarithmic).alias("root_mean_squared_log_error"),
-    )
+    usable_rows = F.count_if(is_usable(label)).alias("usable_rows")
+    return scored.groupBy(*by).agg(usable_rows, *_relative_errors(label))
 
 
 def estimated_median_error(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -146,12 +144,10 @@ def standardize_metrics(metric_log: DataFrame) -> DataFrame:
     A missing MSE or RMSE is derived from the other.
     """
     names = {metric: metric for metric in STANDARD_METRICS} | METRIC_ALIASES
-    entries = metric_log.select(
-        "run_id", "model", label_codes(F.col("name"), names).alias("metric"), _timed_number()
-    )
+    entries = _numbers(metric_log).withColumn("metric", label_codes(F.col("name"), names))
     records = entries.groupBy("run_id", "model").agg(
         *(
-            F.min(F.when(F.col("metric") == metric, F.col("entry")))["number"].alias(metric)
+            F.min_by("number", F.when(F.col("metric") == metric, F.col("turn"))).alias(metric)
             for metric in STANDARD_METRICS
         )
     )
@@ -166,11 +162,11 @@ def standardize_metrics(metric_log: DataFrame) -> DataFrame:
 
 def last_logged_maes(metric_log: DataFrame, models: Sequence[str]) -> DataFrame:
     """Per run, `<model>_mae` as the older generation reads it: the last entry of the best name."""
-    entries = metric_log.select("run_id", "model", "name", _timed_number())
+    entries = _numbers(metric_log)
 
     def last(model: str, name: str) -> Column:
         chosen = (F.col("model") == model) & (F.col("name") == name)
-        return F.max(F.when(chosen, F.col("entry")))["number"]
+        return F.max_by("number", F.when(chosen, F.col("turn")))
 
     names = ("mae", MAE, "meanAbsoluteError")
     return entries.groupBy("run_id").agg(
@@ -181,8 +177,21 @@ def last_logged_maes(metric_log: DataFrame, models: Sequence[str]) -> DataFrame:
     )
 
 
-def _timed_number() -> Column:
-    """`entry`: a log row's number in a struct that sorts in logging order; null without one."""
-    value = F.col("value")
-    entry = F.struct("logged_at", "entry_id", value.try_cast("double").alias("number"))
-    return F.when(parse_decimal(value).isNotNull(), entry).alias("entry")
+def _relative_errors(label: str) -> list[Column]:
+    actual, prediction, usable = F.col(label), F.col("prediction"), is_usable(label)
+    negative_rows = F.count_if(usable & (F.least(actual, prediction) < 0))
+    percentage = 100 * mean_absolute(F.try_divide(prediction_error(label), actual))
+    logarithmic = root_mean_squared(F.when(usable, F.log1p(prediction) - F.log1p(actual)))
+    return [
+        negative_rows.alias("negative_rows"),
+        percentage.alias("mean_absolute_percentage_error"),
+        F.when(negative_rows == 0, logarithmic).alias("root_mean_squared_log_error"),
+    ]
+
+
+def _numbers(metric_log: DataFrame) -> DataFrame:
+    """Add each entry's `number` and, if it has one, its `turn` in the order of logging."""
+    # Time and id as one decimal. Unlike a struct, that can be aggregated without sorting the log.
+    turn = F.expr(f"CAST(unix_micros(logged_at) AS DECIMAL(18)) * {2**64} + entry_id")
+    numbered = metric_log.withColumn("number", parse_decimal(F.col("value")))
+    return numbered.withColumn("turn", F.when(F.isnotnull("number"), turn))

@@ -198,55 +198,35 @@ def incidents(firing: DataFrame, period: int) -> DataFrame:
     )
 
 
-def advance_alerts(
-    open_alerts: DataFrame, recent: DataFrame, settled_until: int, period: int
-) -> DataFrame:
-    """Merge recent incidents into the alerts that were announced as open.
-
-    Gives the alerts that can be spoken of now: `announced` says that one's opening is known, and
-    `over` that the window after it is settled and quiet. A later incident waits until the one
-    before it is over, because late rows may yet join the two. Openings and closings of a service's
-    policy therefore alternate.
-
-    Args:
-        open_alerts: At most one incident per service and policy.
-        settled_until: Windows that end by this many seconds after the epoch no longer change.
+def alert_notices(firing: DataFrame, period: int, grace_seconds: int) -> DataFrame:
+    """An `open` and a `close` notice per run of firing windows, with `event_time` and `due_at`.
+
+    Errors only add up, so their alert is due at once. A percentile can still fall, so the latency
+    alert waits for its window's end. A close waits until the next window has been over for the
+    grace period, and no notice overtakes an earlier one. `value` is that of the adjoining window.
     """
-    alert = ["service_name", "policy"]
-    spans = open_alerts.withColumn("announced", F.lit(True)).unionByName(
-        recent.select(*open_alerts.columns, F.lit(False).alias("announced"))
+    start, end = F.col("window_start"), add_seconds("window_start", period)
+    alert = Window.partitionBy("service_name", "policy")
+    in_time = alert.orderBy(start)
+
+    def notice(kind: str, continued: Column, time: Column, due: Column) -> Column:
+        fields = [F.lit(kind).alias("notice"), time.alias("event_time"), due.alias("due_at")]
+        return F.when(~continued, F.struct(*fields))
+
+    follows = F.lag(end).over(in_time).eqNullSafe(start)
+    goes_on = F.lead(start).over(in_time).eqNullSafe(end)
+    known_at = F.when(F.col("policy") == "error", start).otherwise(end)
+    both = F.array(
+        notice("open", follows, start, known_at),
+        notice("close", goes_on, end, add_seconds(end, period + grace_seconds)),
     )
-    in_turn = Window.partitionBy(*alert).orderBy(F.desc("announced"), "opened_at")
-    reached = F.max("closed_at").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    as_announced = F.min(F.when(F.col("announced"), F.col("opened_at")))
     return (
-        spans.withColumn("_apart", F.col("opened_at") > reached)
-        .withColumn("_run", F.count_if("_apart").over(in_turn))
-        .groupBy(*alert, "_run")
-        .agg(
-            F.coalesce(as_announced, F.min("opened_at")).alias("opened_at"),
-            F.max("closed_at").alias("closed_at"),
-            F.max("peak_value").alias("peak_value"),
-            F.bool_or("announced").alias("announced"),
-        )
-        .withColumn("over", F.unix_seconds("closed_at") + period <= settled_until)
-        .withColumn("_due", F.lag("over", 1, True).over(Window.partitionBy(*alert).orderBy("_run")))
-        .where("_due")
-        .drop("_run", "_due")
+        firing.withColumn("notices", both)
+        .select("service_name", "policy", F.inline(F.array_compact("notices")), "value")
+        .withColumn("due_at", F.max("due_at").over(alert.orderBy("event_time")))
     )
 
 
-def alert_notices(alerts: DataFrame) -> DataFrame:
-    """The `open` and `close` notices that advanced alerts call for, each with its `event_time`."""
-    times = {
-        "open": F.when(~F.col("announced"), F.col("opened_at")),
-        "close": F.when(F.col("over"), F.col("closed_at")),
-    }
-    about = ["service_name", "policy", "opened_at", "peak_value"]
-    notices = alerts.withColumns(times).unpivot(about, list(times), "notice", "event_time")
-    return notices.where(F.isnotnull("event_time"))
-
-
 def revision_health(log: DataFrame, slow_ms: float) -> DataFrame:
     """Traffic, error shares and the exact p99 over all classes, per service and revision."""
     keys = ["service_name", "revision"]

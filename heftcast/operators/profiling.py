@@ -9,8 +9,11 @@ from heftcast.features import FEATURES, LABEL, USES
 from heftcast.functions.categories import fill_unknown
 from heftcast.functions.hashing import md5_draw
 from heftcast.functions.risks import risk_flags
+from heftcast.functions.times import window_start
 from heftcast.functions.weights import band_counts
 from heftcast.operators.births import assign_split, extraction_rules, is_usable, split_key
+from heftcast.operators.joins import lookup
+from heftcast.session import materialize
 
 
 def weight_summary(births: DataFrame, *by: str) -> DataFrame:
@@ -79,6 +82,34 @@ def feature_distribution(births: DataFrame) -> DataFrame:
     ).drop("pounds")
 
 
+def feature_drift(requests: DataFrame, births: DataFrame, period: int) -> DataFrame:
+    """Per endpoint name, window and feature, how far distinct requests lie from the births.
+
+    `distance` is the total variation between the two distributions of the feature's values, and is
+    null without births. `unseen_requests` have a value that no birth has.
+    """
+    group = ["endpoint_name", "window_start"]
+    learnt = materialize(_value_counts(births, [], "births"))
+    total = learnt.where(F.col("feature") == FEATURES[0]).agg(F.sum("births")).first()[0]
+    windowed = requests.withColumn("window_start", window_start("ts", period))
+    distinct = windowed.select("request_id", *group, *FEATURES).distinct()
+    asked = lookup(_value_counts(distinct, group, "requests"), learnt, ["feature", "value"])
+
+    size = F.col("requests")
+    share = size / F.sum(size).over(Window.partitionBy(*group, "feature"))
+    # Both sides' shares add up to one, so the requests' surplus is half of all differences.
+    surplus = F.greatest(share - F.zeroifnull("births") / total, F.lit(0.0))
+    return (
+        asked.withColumn("surplus", surplus if total else F.lit(None).cast("double"))
+        .groupBy(*group, "feature")
+        .agg(
+            F.sum(size).alias("requests"),
+            F.sum(F.when(F.isnull("births"), size).otherwise(0)).alias("unseen_requests"),
+            F.sum("surplus").alias("distance"),
+        )
+    )
+
+
 def bands_by_risk(births: DataFrame) -> DataFrame:
     """How real weights fall into the bands, for each combination of risk factors."""
     return (
@@ -88,5 +119,11 @@ def bands_by_risk(births: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+    numbers = rows.select(*by, *(F.col(feature).cast("long") for feature in FEATURES))
+    values = numbers.unpivot(by, list(FEATURES), "feature", "value")
+    return values.groupBy(*by, "feature", "value").agg(F.count("*").alias(name))
+
+
 def _count_and_mean() -> list[Column]:
     return [F.count("*").alias("births"), F.avg(LABEL).alias("mean_weight")]

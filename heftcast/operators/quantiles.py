@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,16 +29,6 @@ def estimated_quantile(value: Column | str, fraction: float) -> Column:
     return F.percentile_approx(value, fraction, SKETCH_ACCURACY)
 
 
-def rounded_quantile(value: Column, fraction: float) -> Column:
-    """An aggregate for the interpolated quantile of the values rounded to 11 significant bits.
-
-    It is within 0.05% of the exact quantile even for a handful of values, and needs at most 1,024
-    counters for each doubling in the values' range.
-    """
-    unit = F.pow(2, F.floor(F.log2(F.abs(value))) - 10)
-    return F.percentile(F.coalesce(F.rint(F.try_divide(value, unit)) * unit, value), fraction)
-
-
 def aggregate_with_quantile(
     rows: DataFrame,
     keys: Sequence[str],
@@ -48,6 +38,7 @@ def aggregate_with_quantile(
     fraction: float,
     name: str,
     distinct: bool = False,
+    total: str | None = None,
 ) -> DataFrame:
     """`rows.groupBy(keys).agg(*aggregates)` plus an exact, linearly interpolated quantile.
 
@@ -60,20 +51,30 @@ def aggregate_with_quantile(
         fraction: Which quantile, from 0 to 1.
         name: The quantile's column in the result.
         distinct: Count rows that are equal in all columns once.
+        total: A key with the group's full number of values, if the rows hold only the highest of
+            them. The quantile is null where it lies below those.
     """
+
+    def position(count: Column) -> Column:
+        """Where the quantile lies among so many sorted values, counted from 0."""
+        if total is None:
+            return (count - 1) * float(fraction)
+        place = (F.col(total) - 1) * float(fraction) - (F.col(total) - count)
+        return F.when(place >= 0, place)
+
     sizes = rows.groupBy(*keys).count()
     crowded = materialize(sizes.where(F.col("count") > SORTED_GROUP_LIMIT).drop("count"))
     if crowded.isEmpty():
-        return _by_sorting(rows, keys, aggregates, value, fraction, name, distinct)
+        return _by_sorting(rows, keys, aggregates, value, position, name, distinct)
 
     small = fits_broadcast(crowded)
     light = lookup(rows, crowded, keys, "left_anti", small=small)
     heavy = lookup(rows, crowded, keys, "left_semi", small=small)
     if distinct:
         heavy = heavy.distinct()
-    quantiles = _by_histograms(heavy, keys, value, fraction, name, small)
+    quantiles = _by_histograms(heavy, keys, value, position, name, small)
     totals = heavy.groupBy(*keys).agg(*aggregates) if aggregates else crowded
-    return _by_sorting(light, keys, aggregates, value, fraction, name, distinct).unionByName(
+    return _by_sorting(light, keys, aggregates, value, position, name, distinct).unionByName(
         lookup(totals, quantiles, keys, small=small)
     )
 
@@ -101,7 +102,7 @@ def _by_sorting(
     keys: Sequence[str],
     aggregates: Sequence[Column],
     value: str,
-    fraction: float,
+    locate: Callable[[Column], Column],
     name: str,
     distinct: bool,
 ) -> DataFrame:
@@ -109,20 +110,25 @@ def _by_sorting(
         # Copies share their group, so one shuffle serves both the removal and the aggregation.
         rows = rows.repartition(*keys).distinct()
     groups = rows.groupBy(*keys).agg(*aggregates, F.sort_array(F.collect_list(value)).alias("_all"))
-    position = _position(F.size("_all"), fraction)
+    position = locate(F.size("_all"))
     below = F.get("_all", F.floor(position).cast("int"))
     above = F.get("_all", F.ceil(position).cast("int"))
     return groups.withColumn(name, _interpolate(below, above, position)).drop("_all")
 
 
 def _by_histograms(
-    rows: DataFrame, keys: Sequence[str], value: str, fraction: float, name: str, small: bool
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    locate: Callable[[Column], Column],
+    name: str,
+    small: bool,
 ) -> DataFrame:
     """Narrow each group down to at most two coarse buckets, then fine buckets, then values."""
     rows = rows.select(*keys, value, _bucket(value, _COARSE_STEPS).alias("_coarse"))
     histogram = rows.groupBy(*keys, "_coarse").agg(F.count(value).alias("_size"))
     total = F.sum("_size").over(Window.partitionBy(*keys))
-    start = {"_position": _position(total, fraction), "_before": F.lit(0)}
+    start = {"_position": locate(total), "_before": F.lit(0)}
     coarse = _around_position(histogram.withColumns(start), keys, "_coarse")
 
     tally = (
@@ -163,9 +169,5 @@ def _bucket(value: str, steps: int) -> Column:
     return F.coalesce(F.signum(value).cast("long") * magnitude, F.lit(0))
 
 
-def _position(count: Column, fraction: float) -> Column:
-    return (count - 1) * float(fraction)
-
-
 def _interpolate(below: Column, above: Column, position: Column) -> Column:
     return below + (above - below) * (position - F.floor(position))

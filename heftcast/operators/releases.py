@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heftcast.functions.times import utc_stamp
-from heftcast.operators.joins import lookup
+from heftcast.operators.ordering import with_position
 from heftcast.operators.routing import deployed_model, newest_endpoints
 
 FIRST_VERSION = "1"
@@ -80,29 +80,27 @@ def new_deployments(
     deployments: DataFrame,
     *,
     last_id: int,
-    at_micros: int,
+    last_micros: int | None,
     traffic_percentage: int,
 ) -> DataFrame:
     """One deployment for each released version that has none, on the endpoint that it names.
 
-    They are dated `at_micros`, except that each endpoint's last release is a microsecond younger.
-    That makes it the newest deployment, and so the target of the endpoint's traffic.
+    Ids and times both rise in the order of release and follow all that are there. A deployment is
+    dated when its version was created, or just after `last_micros` if that is later, plus one
+    microsecond for each release before it.
     """
-    deployed = deployments.select(deployed_model()).distinct()
-    waiting = releases.join(deployed, "model_id", "left_anti")
-    per_endpoint = (
-        waiting.groupBy("endpoint_name")
-        .agg(F.max(F.struct("created_at", "run_id"))["run_id"].alias("last_run_id"))
-        .join(newest_endpoints(endpoints), "endpoint_name")
-    )
-    is_last = (F.col("run_id") == F.col("last_run_id")).cast("long")
-    placed = lookup(waiting, per_endpoint, ["endpoint_name"], "inner").select(
+    deployed = deployments.select(deployed_model())
+    waiting = releases.select("model_id", "run_id", "created_at", "endpoint_name")
+    waiting = waiting.join(deployed, "model_id", "left_anti")
+    in_order = with_position(waiting, ["created_at", "run_id"], F.lit(1))
+    earliest = F.greatest(F.unix_micros("created_at"), F.lit(last_micros).cast("long") + 1)
+    return in_order.join(newest_endpoints(endpoints), "endpoint_name").select(
+        (F.col("position") + (last_id + 1)).alias("deployed_model_id"),
         "endpoint_id",
         F.concat(F.lit("models/"), "model_id").alias("model_path"),
-        F.timestamp_micros(is_last + at_micros).alias("deployed_at"),
+        F.timestamp_micros(earliest + F.col("position")).alias("deployed_at"),
         F.lit(traffic_percentage).cast("long").alias("traffic_percentage"),
     )
-    return _numbered(placed, "model_path", "deployed_model_id", last_id)
 
 
 def live_releases(releases: DataFrame, splits: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ ENDPOINT_KEYWORDS = ("weight", "natality")
 
 ALL_TRAFFIC = 100
 _TICKETS_PER_PERCENT = 10_000
+_RANGE = ("_from", "_until")
 
 
 def deployed_model() -> Column:
@@ -75,35 +76,40 @@ def find_live_model(
     return (found.endpoint_id, found.model_id) if found else (None, None)
 
 
-def traffic_splits(deployments: DataFrame) -> DataFrame:
-    """Every deployment's `traffic_percent`, and since when the endpoint's split is in force.
+def traffic_splits(deployments: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Every deployment's `traffic_percent`, and when its endpoint last got a deployment.
 
-    The newest deployment, the target, gets the share that was asked for it. The others divide the
-    rest evenly. A lone deployment gets everything, so that the shares always add up to 100.
+    An endpoint's target gets the share that was asked for it, and the others divide the rest
+    evenly. A lone deployment gets everything, so that the shares always add up to 100.
+
+    Args:
+        targets: `endpoint_id`, `target_id` and the percent `asked`, for the endpoints to split.
+            Without them, every endpoint's target is its newest deployment.
     """
     # The complement of the id makes the greatest struct the newest deployment.
-    target = F.max(
+    newest = F.max(
         F.struct(
             "deployed_at",
             F.bitwise_not("deployed_model_id").alias("tie_breaker"),
             "deployed_model_id",
-            "traffic_percentage",
+            _asked_percent(),
         )
     )
-    asked = F.coalesce(target["traffic_percentage"], F.lit(ALL_TRAFFIC))
     per_endpoint = deployments.groupBy("endpoint_id").agg(
-        target["deployed_model_id"].alias("target_id"),
-        target["deployed_at"].alias("in_force_since"),
-        clamp(asked, 0, ALL_TRAFFIC).alias("asked"),
+        newest["deployed_model_id"].alias("target_id"),
+        newest["asked"].alias("asked"),
+        newest["deployed_at"].alias("in_force_since"),
         (F.count("*") - 1).alias("others"),
     )
+    if targets is not None:
+        per_endpoint = per_endpoint.drop("target_id", "asked").join(targets, "endpoint_id")
     is_target = F.col("deployed_model_id") == F.col("target_id")
     percent = (
         F.when(F.col("others") == 0, ALL_TRAFFIC)
         .when(is_target, F.col("asked"))
         .otherwise((ALL_TRAFFIC - F.col("asked")) / F.col("others"))
     )
-    return lookup(deployments, per_endpoint, ["endpoint_id"], "inner").select(
+    return deployments.join(per_endpoint, "endpoint_id").select(
         "deployed_model_id",
         "endpoint_id",
         deployed_model(),
@@ -113,6 +119,12 @@ def traffic_splits(deployments: DataFrame) -> DataFrame:
     )
 
 
+def previous_deployments(deployments: DataFrame) -> DataFrame:
+    """`endpoint_id` and `deployed_model_id` of each endpoint's second newest deployment."""
+    second = newest_deployments(deployments, 2).where(F.col("recency") == 2)
+    return second.select("endpoint_id", "deployed_model_id")
+
+
 def attach_deployment(
     requests: DataFrame, endpoints: DataFrame, deployments: DataFrame
 ) -> DataFrame:
@@ -137,7 +149,7 @@ def attach_deployment_at_time(
     periods = starts.withColumn(
         "_until", F.lead("_from").over(Window.partitionBy("endpoint_id").orderBy("_from"))
     )
-    return _look_up_range(requests, _by_name(endpoints, periods), F.col("ts"))
+    return _look_up_range(requests, _by_name(endpoints, periods), "ts")
 
 
 def attach_rollout(requests: DataFrame, endpoints: DataFrame, deployments: DataFrame) -> DataFrame:
@@ -157,7 +169,7 @@ def attach_rollout(requests: DataFrame, endpoints: DataFrame, deployments: DataF
     return lookup(requests, _by_name(endpoints, pairs, "inner"), ["endpoint_name"], "inner")
 
 
-def route_traffic(requests: DataFrame, endpoints: DataFrame, deployments: DataFrame) -> DataFrame:
+def route_traffic(requests: DataFrame, endpoints: DataFrame, splits: DataFrame) -> DataFrame:
     """Add each request's endpoint and the deployment that the endpoint's traffic split gives it.
 
     Each deployment owns a range of tickets as wide as its share. A request's ticket is a hash of
@@ -166,15 +178,60 @@ def route_traffic(requests: DataFrame, endpoints: DataFrame, deployments: DataFr
     in_turn = Window.partitionBy("endpoint_id").orderBy(F.desc("is_target"), "deployed_model_id")
     tickets_so_far = F.round(F.sum("traffic_percent").over(in_turn) * _TICKETS_PER_PERCENT)
     ranges = (
-        traffic_splits(deployments)
-        .where(F.col("traffic_percent") > 0)
+        splits.where(F.col("traffic_percent") > 0)
         .withColumn("_until", tickets_so_far)
         .withColumn("_from", F.lag("_until").over(in_turn))
-        .select("endpoint_id", "deployed_model_id", "model_id", "_from", "_until")
+        .drop("is_target", "in_force_since")
     )
+    routed = _look_up_range(_ticketed(requests), _by_name(endpoints, ranges), "_ticket")
+    return routed.drop("_ticket")
+
+
+def route_at_time(requests: DataFrame, endpoints: DataFrame, deployments: DataFrame) -> DataFrame:
+    """Route each request by the endpoints and deployments that there were at its `ts`.
+
+    Adds `endpoint_id`, `release_id` (the newest deployment of that time), `deployed_model_id` and
+    `model_id`. What has no time has always been there. The deployments that a request sees are its
+    endpoint's oldest n, so its ticket picks one by number and no past split is ever written out.
+    """
+    reigns = _periods(endpoints, "display_name", "created_at", "endpoint_id").where("ever_newest")
+    reigns = reigns.select(F.col("display_name").alias("endpoint_name"), "endpoint_id", *_RANGE)
+    history = _periods(deployments, "endpoint_id", "deployed_at", "deployed_model_id")
+    release = F.col("deployed_model_id").alias("release_id")
+    releases = history.where("ever_newest")
+    releases = releases.select("endpoint_id", release, "number", _asked_percent(), *_RANGE)
+    placed = _look_up_range(_look_up_range(requests, reigns, "ts"), releases, "ts", "endpoint_id")
+
+    others, own = F.col("number") - 1, F.col("asked") * _TICKETS_PER_PERCENT
+    share = F.try_divide(F.col("_ticket") - own, ALL_TRAFFIC * _TICKETS_PER_PERCENT - own)
+    older = F.when((others > 0) & (share >= 0), F.floor(share * others) + 1)
+    chosen = _ticketed(placed).withColumn("number", F.coalesce(older, "number"))
+    numbered = history.select("endpoint_id", "number", "deployed_model_id", deployed_model())
+    return lookup(chosen, numbered, ["endpoint_id", "number"]).drop("number", "asked", "_ticket")
+
+
+def _periods(rows: DataFrame, group: str, time: str, key: str) -> DataFrame:
+    """Add each row's `number` by age in its group, and the period in which it was the newest."""
+    by_age = Window.partitionBy(group).orderBy(F.asc_nulls_first(time), F.desc(key))
+    until, last = F.lead(time).over(by_age), F.lead(key).over(by_age).isNull()
+    return rows.withColumns(
+        {
+            "number": F.row_number().over(by_age).cast("long"),
+            "_from": F.col(time),
+            "_until": until,
+            "ever_newest": last | ~until.eqNullSafe(F.col(time)),
+        }
+    )
+
+
+def _asked_percent() -> Column:
+    asked = F.coalesce("traffic_percentage", F.lit(ALL_TRAFFIC))
+    return clamp(asked, 0, ALL_TRAFFIC).alias("asked")
+
+
+def _ticketed(requests: DataFrame) -> DataFrame:
     ticket = draw_for("route", F.col("request_id")) % (ALL_TRAFFIC * _TICKETS_PER_PERCENT)
-    ticketed = requests.withColumn("_ticket", ticket)
-    return _look_up_range(ticketed, _by_name(endpoints, ranges), F.col("_ticket")).drop("_ticket")
+    return requests.withColumn("_ticket", ticket)
 
 
 def _by_name(endpoints: DataFrame, per_endpoint: DataFrame, how: str = "left") -> DataFrame:
@@ -183,11 +240,13 @@ def _by_name(endpoints: DataFrame, per_endpoint: DataFrame, how: str = "left") -
     return reachable.join(per_endpoint, "endpoint_id", how)
 
 
-def _look_up_range(requests: DataFrame, ranges: DataFrame, point: Column) -> DataFrame:
+def _look_up_range(
+    requests: DataFrame, ranges: DataFrame, point: str, key: str = "endpoint_name"
+) -> DataFrame:
     """Join each request with its endpoint's range that holds the point. Null bounds are open."""
-    start, end = F.col("_from"), F.col("_until")
-    inside = (start.isNull() | (start <= point)) & (end.isNull() | (point < end))
-    return lookup(requests, ranges, ["endpoint_name"], where=inside).drop("_from", "_until")
+    start, end = map(F.col, _RANGE)
+    inside = (start.isNull() | (start <= F.col(point))) & (end.isNull() | (F.col(point) < end))
+    return lookup(requests, ranges, [key], where=inside).drop(*_RANGE)
 
 
 def _newest_endpoint_first() -> list[Column]:

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from heftcast.features import FEATURES, LABEL, TEST
 from heftcast.functions import weights
 from heftcast.functions.numbers import comparable, finite
+from heftcast.models.registry import Registry
 from heftcast.models.stored import errors_of_all
 from heftcast.operators import births, metrics, selection
+from heftcast.operators.joins import once_per_combination
 from heftcast.operators.metrics import MAE
 from heftcast.operators.selection import DEFAULT_THRESHOLDS, LEGACY_THRESHOLDS
 from heftcast.plans.preparation import read_births
+from heftcast.session import empty_table
 from heftcast.sources.tables import scan_table
 from heftcast.sources.workspace import Output, Workspace
 
@@ -143,21 +146,31 @@ def select_best_models_legacy(
 
 
 def evaluate_registered_models(
-    spark: SparkSession, data_dir: str, *, threshold: float = DEFAULT_THRESHOLDS[MAE]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = DEFAULT_THRESHOLDS[MAE],
+    registry: str | None = None,
 ) -> DataFrame:
     """Measure every registered version on today's TEST births: which pass, and which is best.
 
     One row per version. `is_best` marks the lowest MAE among the versions of each name.
+
+    Args:
+        registry: The output folder of a training run, to measure its versions instead.
     """
     held_out = read_births(spark, data_dir).where(births.data_split() == TEST)
-    errors = errors_of_all(
-        held_out.select(LABEL, *FEATURES), scan_table(spark, data_dir, "model_weights")
-    )
+    held_out = held_out.select(LABEL, *FEATURES)
+    if registry:
+        trained = Registry(Workspace(spark, registry))
+        versions, errors = trained.versions(), _errors_of_saved(held_out, trained)
+    else:
+        versions = scan_table(spark, data_dir, "model_versions")
+        errors = errors_of_all(held_out, scan_table(spark, data_dir, "model_weights"))
     mae = F.col("mae")
     rivals = Window.partitionBy("name").orderBy(mae.asc_nulls_last(), "model_id")
     return (
-        scan_table(spark, data_dir, "model_versions")
-        .join(errors, "model_id", "left")
+        versions.join(errors, "model_id", "left")
         .select(
             "model_id",
             "name",
@@ -171,5 +184,15 @@ def evaluate_registered_models(
     )
 
 
+def _errors_of_saved(held_out: DataFrame, registry: Registry) -> DataFrame:
+    schema = "model_id string, births bigint, mae double, rmse double"
+    errors, error = empty_table(held_out.sparkSession, schema), metrics.prediction_error()
+    for model in registry.load_models(registry.versions()):
+        scored = once_per_combination(held_out, FEATURES, model.transform)
+        measures = metrics.mean_absolute(error), metrics.root_mean_squared(error)
+        errors = errors.union(scored.agg(model.id_column(), F.count(error), *measures))
+    return errors
+
+
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "eval_predictions")

@@ -40,7 +40,7 @@ def attribution_report(
         section: Return only the `feature` or only the `summary` rows. Both are always stored.
     """
     workspace = Workspace.open(spark, output)
-    complete, incomplete = attributions.sort_out(_logged(spark, data_dir))
+    complete, incomplete = attributions.sort_out(materialize(_logged(spark, data_dir)))
     workspace.replace_table("quarantine.explanations", incomplete)
 
     # The last row shows what the rows above it add up to, whatever output was logged.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heftcast.features import CURRENT
-from heftcast.operators import births, profiling
+from heftcast.features import CURRENT, TRAIN
+from heftcast.functions.times import DAY
+from heftcast.operators import births, forms, profiling
 from heftcast.plans.preparation import read_births
 from heftcast.sources.tables import scan_table
 
@@ -45,3 +46,14 @@ def risk_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per combination of smoking, drinking, premature and multiple birth that occurs.
     """
     return profiling.bands_by_risk(read_births(spark, data_dir))
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str, *, period: int = DAY) -> DataFrame:
+    """Show per endpoint and day how far the submitted answers lie from the TRAIN births.
+
+    One row per feature, with a `distance` from 0 for equal shares to 1 for no common value. Only
+    requests that their own app's form accepts count.
+    """
+    checked = forms.validate_requests(scan_table(spark, data_dir, "form_requests"))
+    train = read_births(spark, data_dir).where(births.data_split() == TRAIN)
+    return profiling.feature_drift(checked.where("is_valid"), train, period)

@@ -1,6 +1,7 @@
 """The results of the profiling reports as DuckDB SQL."""
 
 from heftcast.plans.preparation_sql import BIRTHS, PREPARED_BIRTHS
+from heftcast.plans.requests_sql import FORM_VERDICTS
 
 SPLIT_PLURALITY_SUMMARY = f"""
 SELECT data_split, plurality_category, count(*) AS births, avg(weight_pounds) AS mean_weight
@@ -61,3 +62,34 @@ SELECT cigarette_use IS TRUE AS smoking, alcohol_use IS TRUE AS drinking,
 FROM {BIRTHS}
 GROUP BY ALL
 """
+
+_FEATURE_VALUES = """
+    unnest(['is_male', 'mother_age', 'plurality', 'gestation_weeks', 'cigarette_use',
+        'alcohol_use']) AS feature,
+    unnest([is_male::BIGINT, mother_age, plurality, gestation_weeks, cigarette_use::BIGINT,
+        alcohol_use::BIGINT]) AS value"""
+
+REQUEST_DRIFT = f"""
+WITH asked AS (
+    SELECT endpoint_name, date_trunc('day', ts) AS window_start, {_FEATURE_VALUES}
+    FROM (SELECT DISTINCT * FROM form_requests)
+    SEMI JOIN (FROM ({FORM_VERDICTS}) WHERE is_valid) USING (request_id)
+), learnt AS (
+    SELECT feature, value, count(*) AS births
+    FROM (SELECT {_FEATURE_VALUES} FROM {BIRTHS} WHERE data_split = 'TRAIN') GROUP BY ALL
+), either AS (
+    SELECT endpoint_name, window_start, feature, value, sum(asks) AS asks, sum(births) AS births
+    FROM (
+        SELECT *, 1 AS asks, 0 AS births FROM asked
+        UNION ALL
+        SELECT endpoint_name, window_start, feature, value, 0, births
+        FROM (SELECT DISTINCT * EXCLUDE (value) FROM asked) JOIN learnt USING (feature)
+    ) GROUP BY ALL
+), gaps AS (
+    SELECT *, abs(asks / sum(asks) OVER own - births / nullif(sum(births) OVER own, 0)) AS gap
+    FROM either WINDOW own AS (PARTITION BY endpoint_name, window_start, feature)
+)
+SELECT endpoint_name, window_start, feature, sum(asks)::BIGINT AS requests,
+    sum(if(births = 0, asks, 0))::BIGINT AS unseen_requests, sum(gap) / 2 AS distance
+FROM gaps GROUP BY ALL
+"""

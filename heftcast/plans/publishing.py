@@ -9,19 +9,31 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from heftcast.features import AUTOMATIC, CANDIDATES, COMBINED, FEATURES, LEGACY, TEST, VALIDATE
+from heftcast.features import (
+    AUTOMATIC,
+    CANDIDATES,
+    COMBINED,
+    CURRENT,
+    FEATURES,
+    LABEL,
+    LEGACY,
+    TEST,
+    VALIDATE,
+)
 from heftcast.models.encoding import CATEGORICAL, NUMERIC
+from heftcast.models.linear import LeastSquares
 from heftcast.models.registry import Registry
 from heftcast.models.regressors import AUTOMATIC_SEARCH, Combined, Linear
 from heftcast.models.training_set import SPLIT, TrainingSet
 from heftcast.models.trials import Budget, search
-from heftcast.operators import births
-from heftcast.operators.joins import once_per_combination
-from heftcast.operators.metrics import MAE, R2, RMSE
+from heftcast.operators import births, routing
+from heftcast.operators.joins import lookup, once_per_combination
+from heftcast.operators.metrics import MAE, MSE, R2, RMSE
 from heftcast.operators.releases import FIRST_VERSION
-from heftcast.operators.selection import LEGACY_THRESHOLDS, decide_on_holdout
+from heftcast.operators.selection import LEGACY_THRESHOLDS, decide_on_holdout, quality_gate
 from heftcast.plans.preparation import EXTRACTED_LEGACY, PREPARED_LEGACY, read_births
 from heftcast.plans.requests import accept_forms
+from heftcast.plans.scoring import open_serving
 from heftcast.plans.training_run import TUNING_GRIDS, RunSettings, TrainingRun
 from heftcast.session import in_parallel, small_table
 from heftcast.sources.tables import scan_table
@@ -38,6 +50,16 @@ LEGACY_SETTINGS = RunSettings(
     endpoint_name="birth-weight-legacy-endpoint",
 )
 
+ROLLOUT_SETTINGS = RunSettings(traffic_percentage=30)
+
+GESTATION_SETTINGS = RunSettings(
+    label="gestation_weeks",
+    features=(LABEL, *(name for name in CURRENT.feature_columns if name != "gestation_weeks")),
+    metric=R2,
+    thresholds={R2: 0.35},
+    model_name="gestation-weeks",
+)
+
 _REPORTED_METRICS = {
     "validate_mae": (VALIDATE, MAE),
     "test_mae": (TEST, MAE),
@@ -84,6 +106,77 @@ def train_select_deploy_legacy(
     return scoreboard.withColumn("deployed", F.col("selected") & F.lit(deploy))
 
 
+def train_chosen_label(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    run: RunSettings = GESTATION_SETTINGS,
+) -> DataFrame:
+    """Train both candidates for any numeric label, by default the weeks of gestation.
+
+    The winner on VALIDATE is registered, with its label and encoding, if it passes the gate on
+    TEST. It is not deployed, because endpoints answer with weights. Returns one row per held-out
+    birth, with both candidates' predictions.
+    """
+    attempt = TrainingRun(Workspace.open(spark, output), data_dir, run)
+    records, decision = _compete(attempt)
+    if decision.deploy:
+        attempt.register(decision.best_model, records)
+    models = attempt.models
+    predictions = {name: F.col(name) if models else F.lit(None) for name in CANDIDATES}
+    return attempt.data.side_by_side(models, [VALIDATE, TEST]).select(
+        "row_id",
+        SPLIT,
+        F.col(run.label).cast("double").alias("label"),
+        *(value.cast("double").alias(f"{name}_prediction") for name, value in predictions.items()),
+        F.lit(decision.best_model).alias("best_model"),
+        F.lit(decision.deploy).alias("published"),
+    )
+
+
+def serve_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    run: RunSettings = ROLLOUT_SETTINGS,
+) -> DataFrame:
+    """Release a linear and then a combined model to one endpoint, and answer the forms through it.
+
+    Each model that passes the gate on TEST is registered and deployed. The combined one gets the
+    run's share of the traffic, and earlier releases keep the rest. Serving starts from the stored
+    endpoint, split and models. Stores `serving.trained_model_forms`, with one row per distinct
+    valid request, and quarantines the others. Without a release the answers are null.
+    """
+    workspace = Workspace.open(spark, output)
+    attempt = TrainingRun(workspace, data_dir, run)
+    shares = {LeastSquares(): routing.ALL_TRAFFIC, Combined(): run.traffic_percentage}
+    for recipe in shares:
+        attempt.fit(recipe.kind, recipe)
+    records = attempt.evaluate()
+    gate = quality_gate(F.col(run.metric), run.thresholds.get(run.metric), run.metric)
+    passed = {row.model for row in records.where((F.col(SPLIT) == TEST) & gate).collect()}
+    for recipe, percent in shares.items():
+        if recipe.kind in passed:
+            attempt.release(recipe.kind, records, percent)
+
+    submitted = scan_table(spark, data_dir, "form_requests")
+    accepted = accept_forms(workspace, submitted, "trained_model_forms")
+    requests = accepted.select("request_id", *FEATURES).distinct()
+    serving = open_serving(spark, data_dir, workspace.root)
+    addressed = requests.withColumn("endpoint_name", F.lit(run.endpoint_name))
+    routed = routing.route_traffic(addressed, serving.endpoints, serving.splits)
+    versions = attempt.registry.versions().select(
+        "model_id", F.col("framework").alias("model"), F.col("metrics")[MAE].alias("test_mae")
+    )
+    answers = lookup(serving.predict_each(routed), versions, ["model_id"])
+    return workspace.replace_table(
+        "serving.trained_model_forms",
+        answers.select("request_id", "model", "traffic_percent", "test_mae", "prediction"),
+    )
+
+
 def resume_training_run(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Rehearse a restart: stop after preparing, finish, run again, then change the year bound.
 
@@ -159,8 +252,9 @@ def publish_and_score(
 def _compete(attempt: TrainingRun) -> tuple[DataFrame, Row]:
     """Train both candidates side by side. Gives their metric records and the decision."""
     settings = attempt.settings
+    tuned_by = "validate_rmse" if settings.metric in (MSE, RMSE, R2) else "validate_mae"
     searches = [
-        (COMBINED, TUNING_GRIDS[settings.nonlinear_part], settings.tuning_budget, "validate_mae"),
+        (COMBINED, TUNING_GRIDS[settings.nonlinear_part], settings.tuning_budget, tuned_by),
         (AUTOMATIC, AUTOMATIC_SEARCH, settings.search_budget, "validate_rmse"),
     ]
     # Asking for the data runs the shared steps once, before both threads need them.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from heftcast.models.registry import Registry
 from heftcast.operators import releases, routing, usage
 from heftcast.operators.joins import lookup
 from heftcast.plans.evaluation import store_run_decisions
+from heftcast.session import materialize, small_table
 from heftcast.sources.tables import scan_table
 from heftcast.sources.workspace import Output, Workspace
 
@@ -64,6 +66,75 @@ def update_traffic_splits(spark: SparkSession, data_dir: str, output: Output = N
     return registry.traffic_splits().drop("in_force_since")
 
 
+def shift_traffic(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    targets: Mapping[int, int] | None = None,
+    percent: float = routing.ALL_TRAFFIC,
+) -> DataFrame:
+    """Give named deployments a share of their endpoints' traffic, for instance to roll back.
+
+    The other deployments of these endpoints divide the rest evenly. An impossible target or percent
+    is refused and changes nothing. Returns the whole of `registry.traffic_splits`.
+
+    Args:
+        targets: The `deployed_model_id` for each `endpoint_id` that is to change.
+    """
+    if not targets:
+        raise ValueError("name at least one endpoint and its target")
+    registry = Registry(Workspace.open(spark, output), start_from=data_dir)
+    pairs = [(int(endpoint_id), int(target)) for endpoint_id, target in targets.items()]
+    named = small_table(spark, pairs, "endpoint_id bigint, deployed_model_id bigint")
+    registry.shift_traffic(named, percent)
+    return registry.traffic_splits().drop("in_force_since")
+
+
+def roll_back_traffic(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    percents: Sequence[float] = (70, routing.ALL_TRAFFIC),
+) -> DataFrame:
+    """Roll every endpoint back to its previous deployment in stages, and count where requests go.
+
+    Stage 0 is the split that the deployments ask for, and each percent makes one more stage. Every
+    stage is stored in `registry.traffic_splits`, read back, and used to route all distinct
+    requests. One row per stage and deployment.
+    """
+    registry = Registry(Workspace.open(spark, output), start_from=data_dir)
+    targets = routing.previous_deployments(registry.deployments())
+    submitted = scan_table(spark, data_dir, "form_requests")
+    requests = materialize(submitted.select("request_id", "endpoint_name").distinct())
+
+    def outcome(stage: int) -> DataFrame:
+        splits = registry.traffic_splits()
+        routed = routing.route_traffic(requests, registry.endpoints(), splits)
+        counts = routed.groupBy("deployed_model_id").count()
+        return splits.join(counts, "deployed_model_id", "left").withColumn("stage", F.lit(stage))
+
+    registry.update_traffic()
+    stages = [outcome(0)]
+    for percent in percents:
+        registry.shift_traffic(targets, percent)
+        stages.append(outcome(len(stages)))
+    marked = targets.select("deployed_model_id", F.lit(True).alias("marked"))
+    return (
+        reduce(DataFrame.union, stages)
+        .join(marked, "deployed_model_id", "left")
+        .select(
+            "stage",
+            "deployed_model_id",
+            "endpoint_id",
+            F.isnotnull("marked").alias("is_rollback_target"),
+            "traffic_percent",
+            F.zeroifnull("count").alias("requests"),
+        )
+    )
+
+
 def release_selected_models(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Select, gate, register and deploy every run, and report what is live on each endpoint.
 

@@ -1,7 +1,7 @@
 """The results of the release jobs as DuckDB SQL."""
 
 from heftcast.plans.evaluation_sql import RUN_DECISIONS
-from heftcast.plans.scoring_sql import NEWEST_ENDPOINTS, RANKED_DEPLOYMENTS
+from heftcast.plans.scoring_sql import NEWEST_ENDPOINTS, RANKED_DEPLOYMENTS, routed
 
 
 def versioned(runs: str) -> str:
@@ -15,6 +15,21 @@ def versioned(runs: str) -> str:
 )"""
 
 
+def rollback_stage(stage: int, percent: int | None) -> str:
+    """One stage's shares and requests, with that percent for the second newest deployments."""
+    share = f"""CASE WHEN rest = 0 THEN 100 WHEN recency = 2 THEN {percent}
+        ELSE (100 - {percent}) / rest END"""
+    shifted = f"(SELECT * REPLACE ({share} AS traffic_percent) FROM {RANKED_DEPLOYMENTS})"
+    splits, target = (RANKED_DEPLOYMENTS, 1) if percent is None else (shifted, 2)
+    return f"""
+    SELECT {stage} AS stage, deployed_model_id, s.endpoint_id, recency = 2 AS is_rollback_target,
+        traffic_percent, count(request_id) AS requests
+    FROM {splits} s LEFT JOIN {routed('form_requests', splits, target)} USING (deployed_model_id)
+    GROUP BY ALL"""
+
+
+ROLLBACK_STAGES = " UNION ALL ".join(map(rollback_stage, range(3), (None, 70, 100)))
+
 REGISTERED_VERSIONS = f"""
 SELECT name, version, run_id, coalesce(list_aggregate(aliases, 'string_agg', ','), '') AS aliases,
     created_at, false AS added

@@ -1,12 +1,14 @@
 """Jobs that route requests and score them, or births, with the published models.
 
 By default the models are those of the data location's `model_weights`. Where a job takes
-`registry`, naming the output folder of a training run makes it use that run's model instead.
+`registry`, naming the output folder of a training run makes it use that run's releases instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,42 @@ from heftcast.models.registry import Registry
 from heftcast.models.served import ServedModel
 from heftcast.models.stored import StoredModel, predict_each
 from heftcast.operators import births, forms, instances, routing
+from heftcast.operators.joins import lookup
 from heftcast.plans.preparation import read_births
 from heftcast.plans.requests import accept_forms
+from heftcast.session import materialize
 from heftcast.sources.tables import scan_table
 from heftcast.sources.workspace import Output, Workspace
 
 
+@dataclass(frozen=True)
+class Serving:
+    """What it takes to answer requests through endpoints.
+
+    Attributes:
+        predict_each: Adds `prediction` to rows, by the model that their `model_column` names.
+    """
+
+    endpoints: DataFrame
+    deployments: DataFrame
+    splits: DataFrame
+    predict_each: Callable[..., DataFrame]
+
+
+def open_serving(spark: SparkSession, data_dir: str, registry: str | None = None) -> Serving:
+    """The data location's serving tables and weights, or all that a training run has released."""
+    if registry:
+        stored = Registry(Workspace(spark, registry))
+        predict = partial(_predict_with_saved, stored)
+        return Serving(stored.endpoints(), stored.deployments(), stored.traffic_splits(), predict)
+    endpoints, deployments = serving_tables(spark, data_dir)
+
+    def predict(rows: DataFrame, model_column: str = "model_id") -> DataFrame:
+        return predict_each(rows, scan_table(spark, data_dir, "model_weights"), model_column)
+
+    return Serving(endpoints, deployments, routing.traffic_splits(deployments), predict)
+
+
 def newest_model(spark: SparkSession, data_dir: str, registry: str | None = None) -> ServedModel:
     """The model that was registered last."""
     if registry:
@@ -128,27 +160,33 @@ def validate_serving(
     return Workspace.open(spark, output).replace_table("serving.probe_report", report)
 
 
-def attach_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_deployments(
+    spark: SparkSession, data_dir: str, *, registry: str | None = None
+) -> DataFrame:
     """Resolve each request's endpoint name to its newest endpoint and that one's newest model.
 
     No request is dropped or multiplied. An unknown name gives nulls, and so does a newest endpoint
     without deployments: an older one is not tried.
     """
     requests = scan_table(spark, data_dir, "form_requests").select("request_id", "endpoint_name")
-    return routing.attach_deployment(requests, *serving_tables(spark, data_dir))
+    serving = open_serving(spark, data_dir, registry)
+    return routing.attach_deployment(requests, serving.endpoints, serving.deployments)
 
 
-def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_requests(spark: SparkSession, data_dir: str, *, registry: str | None = None) -> DataFrame:
     """Spread each endpoint's requests over its deployments by the traffic split.
 
     One row per distinct request, which goes the same way on every run.
     """
     requests = scan_table(spark, data_dir, "form_requests").select("request_id", "endpoint_name")
-    routed = routing.route_traffic(requests, *serving_tables(spark, data_dir))
+    serving = open_serving(spark, data_dir, registry)
+    routed = routing.route_traffic(requests, serving.endpoints, serving.splits)
     return routed.select("request_id", "endpoint_id", "deployed_model_id").distinct()
 
 
-def score_routed_requests(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def score_routed_requests(
+    spark: SparkSession, data_dir: str, output: Output = None, *, registry: str | None = None
+) -> DataFrame:
     """Serve a gradual rollout: score each valid request with the model that it is routed to.
 
     Stores `serving.routed_forms`, with one row per distinct request, and quarantines invalid ones.
@@ -157,8 +195,9 @@ def score_routed_requests(spark: SparkSession, data_dir: str, output: Output = N
     workspace = Workspace.open(spark, output)
     accepted = accept_forms(workspace, scan_table(spark, data_dir, "form_requests"), "routed_forms")
     requests = accepted.select("request_id", "endpoint_name", *FEATURES).distinct()
-    routed = routing.route_traffic(requests, *serving_tables(spark, data_dir))
-    scored = predict_each(routed, scan_table(spark, data_dir, "model_weights")).select(
+    serving = open_serving(spark, data_dir, registry)
+    routed = routing.route_traffic(requests, serving.endpoints, serving.splits)
+    scored = serving.predict_each(routed).select(
         "request_id",
         "endpoint_id",
         "deployed_model_id",
@@ -169,7 +208,9 @@ def score_routed_requests(spark: SparkSession, data_dir: str, output: Output = N
     return workspace.replace_table("serving.routed_forms", scored)
 
 
-def compare_rollout_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_rollout_models(
+    spark: SparkSession, data_dir: str, *, registry: str | None = None
+) -> DataFrame:
     """Show how each endpoint's newest model changes the predictions of the one before it.
 
     Both models score all valid requests to the endpoint, which tells what shifting or rolling back
@@ -181,10 +222,10 @@ def compare_rollout_models(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = accepted.groupBy("endpoint_name", *FEATURES).agg(
         F.count_distinct("request_id").alias("requests")
     )
-    scored = routing.attach_rollout(answers, *serving_tables(spark, data_dir))
-    weights = scan_table(spark, data_dir, "model_weights")
+    serving = open_serving(spark, data_dir, registry)
+    scored = routing.attach_rollout(answers, serving.endpoints, serving.deployments)
     for side in ("new", "old"):
-        scored = predict_each(scored, weights, f"{side}_model_id")
+        scored = serving.predict_each(scored, f"{side}_model_id")
         scored = scored.withColumnRenamed("prediction", side)
 
     requests, change = F.col("requests"), F.col("new") - F.col("old")
@@ -195,3 +236,15 @@ def compare_rollout_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.abs(change)).alias("max_abs_change"),
         F.sum(band_changed.cast("long") * requests).alias("band_changes"),
     )
+
+
+def _predict_with_saved(
+    registry: Registry, rows: DataFrame, model_column: str = "model_id"
+) -> DataFrame:
+    """Run each named model once per combination of answers. Unsaved models predict null."""
+    key = [model_column, *FEATURES]
+    asked = materialize(rows.select(*key).distinct())
+    answers = asked.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+    for model in registry.load_models(asked, model_column):
+        answers = answers.union(model.transform(asked.where(F.col(model_column) == model.model_id)))
+    return lookup(rows, answers, key)

@@ -66,16 +66,21 @@ def scored_by_newest(rows: str) -> str:
     return scored(f"(SELECT *, {NEWEST_MODEL_ID} AS model_id FROM {rows})")
 
 
-def routed(requests: str) -> str:
-    """A subquery that adds an endpoint and a deployment to each distinct request."""
+def routed(requests: str, splits: str = RANKED_DEPLOYMENTS, target: int = 1) -> str:
+    """A subquery that adds an endpoint and a deployment to each distinct request.
+
+    Args:
+        target: The `recency` of the deployment that owns the first tickets.
+    """
     return f"""(
     SELECT r.*, e.endpoint_id, d.deployed_model_id, d.model_id
     FROM (SELECT DISTINCT * FROM {requests}) r
     LEFT JOIN {NEWEST_ENDPOINTS} e USING (endpoint_name)
     LEFT JOIN (
         SELECT *, round(10000 * sum(traffic_percent) OVER (
-            PARTITION BY endpoint_id ORDER BY recency > 1, deployed_model_id)) AS tickets_so_far
-        FROM {RANKED_DEPLOYMENTS} WHERE traffic_percent > 0
+            PARTITION BY endpoint_id ORDER BY recency <> {target}, deployed_model_id
+        )) AS tickets_so_far
+        FROM {splits} WHERE traffic_percent > 0
     ) d ON d.endpoint_id = e.endpoint_id
         AND {draw("'route:' || request_id")} % 1000000 < tickets_so_far
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY tickets_so_far) = 1

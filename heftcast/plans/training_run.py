@@ -17,9 +17,9 @@ from heftcast.features import CURRENT, LABEL, TEST, VALIDATE, Generation
 from heftcast.models.network import WIDE_DEEP_GRID
 from heftcast.models.registry import Registry
 from heftcast.models.regressors import COMBINED_GRID, Recipe
-from heftcast.models.training_set import SPLIT, TrainingSet
+from heftcast.models.training_set import SPLIT, TrainingSet, check_label
 from heftcast.models.trials import Budget, search
-from heftcast.operators import metrics
+from heftcast.operators import births, metrics
 from heftcast.operators.metrics import MAE, STANDARD_METRICS
 from heftcast.operators.routing import ALL_TRAFFIC
 from heftcast.operators.selection import DEFAULT_THRESHOLDS
@@ -42,6 +42,8 @@ class RunSettings:
         source: The table of filed births.
         cap: The most births to prepare.
         split_hash: `md5` or `fingerprint`.
+        label: The numeric column of the prepared table to learn.
+        features: The columns to learn it from; if there are none, the usual six.
         feature_kinds: `categorical`, `numeric` or `auto` for any of the prepared feature columns.
         nonlinear_part: What the combined candidate adds to its line, `trees` or a `network`.
         metric: The standard metric by which the winner is selected and gated.
@@ -56,6 +58,8 @@ class RunSettings:
     after_year: int = CURRENT.after_year
     cap: int | None = None
     split_hash: str = "md5"
+    label: str = LABEL
+    features: Sequence[str] = ()
     feature_kinds: Mapping[str, str] = field(default_factory=dict)
     nonlinear_part: str = "trees"
     tuning_budget: Budget = Budget()
@@ -141,8 +145,22 @@ class TrainingRun:
     @cached_property
     def data(self) -> TrainingSet:
         """The prepared table, condensed once for all candidates."""
+        settings, generation = self.settings, self._generation
+        # An impossible label is refused before any table is written.
+        source = read_births(self.workspace.spark, self._data_dir, source=settings.source)
+        features = settings.features or generation.feature_columns
+        check_label(births.prepare(source, generation), settings.label, features)
         prepared = self.workspace.read_table(self.prepared.name)
-        return TrainingSet(prepared, self._generation, self.settings.feature_kinds)
+        return TrainingSet(prepared, generation, settings.feature_kinds, settings.label, features)
+
+    @property
+    def models(self) -> dict[str, PipelineModel]:
+        """The candidates that were trained, by this attempt or an earlier one."""
+        return {
+            candidate: self._fitted.get(candidate) or self.workspace.load_model(saved.name)
+            for candidate, saved in self._saved.items()
+            if saved.notes["train_births"]
+        }
 
     def fit(self, candidate: str, recipe: Recipe) -> Stored:
         """The step `train <candidate>`, by fitting one recipe."""
@@ -161,43 +179,48 @@ class TrainingRun:
 
     def evaluate(self) -> DataFrame:
         """Store each trained candidate's standard and relative metrics on VALIDATE and TEST."""
-        models = {
-            candidate: self._fitted.get(candidate) or self.workspace.load_model(saved.name)
-            for candidate, saved in self._saved.items()
-            if saved.notes["train_births"]
-        }
-        by = ["model", SPLIT]
-        if models:
+        label = self.settings.label
+        if models := self.models:
             scored = self.data.score(models, [VALIDATE, TEST])
         else:
-            schema = f"model string, {SPLIT} string, {LABEL} double, prediction double"
+            schema = f"model string, {SPLIT} string, {label} double, prediction double"
             scored = empty_table(self.workspace.spark, schema)
-        relative = metrics.relative_metrics(scored, by).drop("usable_rows")
-        records = metrics.regression_metrics(scored, by).join(relative, by)
+        records = metrics.regression_metrics(scored, ["model", SPLIT], label, relative=True)
         return self.workspace.replace_table(self._table("metrics"), records)
 
-    def release(self, candidate: str, records: DataFrame) -> str:
-        """Register and deploy a trained candidate, and return its version."""
+    def release(self, candidate: str, records: DataFrame, percent: int | None = None) -> str:
+        """Register and deploy a trained candidate, and return its version.
+
+        Args:
+            percent: Its share of the endpoint's traffic, if not that of the settings.
+        """
+        version = self.register(candidate, records, self.settings.endpoint_name)
+        share = self.settings.traffic_percentage if percent is None else percent
+        self.registry.deploy_releases(share)
+        return version
+
+    def register(self, candidate: str, records: DataFrame, endpoint: str | None = None) -> str:
+        """Register a trained candidate with its TEST metrics, and return its version."""
         settings = self.settings
         tested = records.where((F.col("model") == candidate) & (F.col(SPLIT) == TEST))
         record = tested.select(*STANDARD_METRICS).first()
-        version = self.registry.publish(
+        return self.registry.publish(
             self._saved[candidate],
             settings.model_name,
             framework=candidate,
             aliases=settings.aliases,
             metrics=record.asDict() if record else {},
             metadata={
+                "label": settings.label,
+                "feature_kinds": json.dumps(self.data.kinds),
                 "metrics_split": TEST,
                 "generation": self._generation.name,
                 "prepared_table": self.prepared.location,
                 "comparison_metric": settings.metric,
                 "thresholds_json": json.dumps(dict(settings.thresholds)),
             },
-            released_to=settings.endpoint_name,
+            released_to=endpoint,
         )
-        self.registry.deploy_releases(settings.traffic_percentage)
-        return version
 
     def _table(self, name: str) -> str:
         return f"training.{self._generation.name}_{name}"
@@ -215,7 +238,11 @@ class TrainingRun:
                 save = self._fitted[candidate].save
             self.workspace.store(name, save, train_births=self.data.train_births, **notes)
 
-        settings["feature_kinds"] = dict(self.settings.feature_kinds)
+        settings |= {
+            "label": self.settings.label,
+            "features": list(self.settings.features),
+            "feature_kinds": dict(self.settings.feature_kinds),
+        }
         saved = self._step(f"train {candidate}", name, train, self.prepared.location, **settings)
         self._saved[candidate] = saved
         return saved

@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,13 +16,14 @@ from heftcast.models.training_set import TrainingSet
 from heftcast.models.trials import Budget
 from heftcast.operators import births
 from heftcast.operators.metrics import MAE, R2, STANDARD_METRICS
-from heftcast.plans import explanation, publishing, scoring
+from heftcast.plans import evaluation, explanation, publishing, scoring
 from heftcast.plans.preparation import read_births
+from heftcast.plans.preparation_sql import BIRTHS
 from heftcast.plans.requests_sql import VALID_FORMS
 from heftcast.plans.training_run import RunSettings, TrainingRun
 from heftcast.sources.tables import scan_table
 from heftcast.sources.workspace import Workspace
-from heftcast.streaming.scoring import stream_score_requests
+from heftcast.streaming.scoring import stream_score_across_releases, stream_score_requests
 from tests.least_squares import design, linear_mae
 from tests.support import assert_same_rows, query_sql, rows_of, write_table
 
@@ -32,6 +34,18 @@ def by_model(result):
     return {row.model: row for row in result.collect()}
 
 
+def miss_of_common_answers(data_dir, predictions):
+    """How far predictions lie, on average, from the mean weight of 30 or more equal births."""
+    same = " AND ".join(f"f.{name} IS NOT DISTINCT FROM b.{name}::BIGINT" for name in FEATURES)
+    common = f"""
+        SELECT request_id, avg(weight_pounds) AS weight
+        FROM (SELECT DISTINCT * FROM {VALID_FORMS}) f JOIN {BIRTHS} b ON {same}
+        WHERE data_split = 'TRAIN' GROUP BY request_id HAVING count(*) >= 30"""
+    rows = [row for row in query_sql(data_dir, common) if row["request_id"] in predictions]
+    assert len(rows) >= 100
+    return np.mean([abs(predictions[row["request_id"]] - row["weight"]) for row in rows])
+
+
 @pytest.fixture(scope="module")
 def released(spark, sample_dir, tmp_path_factory):
     """The workspace and the result of a run with the default settings."""
@@ -189,3 +203,100 @@ def test_steps_are_redone_when_input_or_settings_change(spark, awkward_dir, tmp_
     assert reused(replace(resuming, reuse=False)) == (False, False)
     write_table(tmp_path, "natality", source[300:])
     assert reused(resuming) == (False, False)
+
+
+def test_a_published_model_is_close_to_the_weights_of_common_births(spark, sample_dir):
+    predictions = dict(publishing.publish_and_score(spark, sample_dir).drop("version").collect())
+    assert miss_of_common_answers(sample_dir, predictions) <= 0.3
+
+
+def test_both_legacy_candidates_match_the_line_with_their_real_grids(spark, sample_dir):
+    bound = 1.02 * linear_mae(sample_dir, "VALIDATE", after_year=2003)
+    candidates = publishing.train_select_deploy_legacy(spark, sample_dir).collect()
+    assert len(candidates) == 2 and all(row.validate_mae <= bound for row in candidates)
+
+
+@pytest.fixture(scope="module")
+def rollout(spark, sample_dir, tmp_path_factory):
+    """The workspace and the answers after two models were released to one endpoint."""
+    workspace = Workspace(spark, str(tmp_path_factory.mktemp("rollout")))
+    return workspace, publishing.serve_trained_model(spark, sample_dir, workspace).collect()
+
+
+def test_each_form_is_answered_by_the_release_that_it_is_routed_to(sample_dir, rollout):
+    forms = {row["request_id"]: row for row in query_sql(sample_dir, f"FROM {VALID_FORMS}")}
+    answers = rollout[1]
+    assert sorted(row.request_id for row in answers) == sorted(forms)
+    shares = {(row.model, row.traffic_percent) for row in answers}
+    assert shares == {("linear", 70), ("combined", 30)}
+
+    combined = {row.request_id: row.prediction for row in answers if row.model == "combined"}
+    assert abs(len(combined) - 0.3 * len(forms)) <= 5 * math.sqrt(0.21 * len(forms))
+    assert miss_of_common_answers(sample_dir, combined) <= 0.3
+    line = np.linalg.lstsq(*design(sample_dir, "TRAIN"))[0]
+    test_mae = linear_mae(sample_dir, "TEST")
+    for row in (row for row in answers if row.model == "linear"):
+        inputs = [1, *(forms[row.request_id][feature] or 0 for feature in FEATURES)]
+        assert (row.prediction, row.test_mae) == pytest.approx((line @ inputs, test_mae))
+
+
+def test_the_routing_jobs_serve_from_a_training_run(spark, sample_dir, tmp_path, rollout):
+    served, answers = {"registry": rollout[0].root}, rollout[1]
+    addressed = f"SELECT * REPLACE ('{RunSettings.endpoint_name}' AS endpoint_name)"
+    write_table(tmp_path, "form_requests", query_sql(sample_dir, f"{addressed} FROM form_requests"))
+
+    routed = scoring.score_routed_requests(spark, str(tmp_path), **served)
+    expected = {row.request_id: row.prediction for row in answers}
+    assert dict(routed["request_id", "prediction"].collect()) == expected
+    (change,) = scoring.compare_rollout_models(spark, str(tmp_path), **served).collect()
+    assert change.requests == len(answers) and change.max_abs_change > 0
+    streamed = stream_score_across_releases(spark, str(tmp_path), **served)
+    assert streamed.where("endpoint_id IS NOT NULL").count() == len(answers)
+    measured = evaluation.evaluate_registered_models(spark, sample_dir, **served).collect()
+    registered = sorted({row.test_mae for row in answers})
+    assert sorted(row.mae for row in measured) == pytest.approx(registered)
+
+
+def test_forms_stay_unanswered_when_no_model_passes_the_gate(spark, awkward_dir, workspace):
+    strict = RunSettings(thresholds={MAE: 0.0})
+    answers = publishing.serve_trained_model(spark, awkward_dir, workspace, run=strict).collect()
+    assert answers and {row[1:] for row in answers} == {(None,) * 4}
+    assert not [name for name in workspace.written if name.startswith("registry")]
+
+
+def test_weeks_of_gestation_are_learnt_as_well_as_by_a_line(spark, sample_dir, workspace):
+    def weeks_design(*splits):
+        inputs, weights = design(sample_dir, *splits)
+        place = 1 + FEATURES.index("gestation_weeks")
+        return np.column_stack([np.delete(inputs, place, axis=1), weights]), inputs[:, place]
+
+    lenient = replace(publishing.GESTATION_SETTINGS, thresholds={R2: 0.0})
+    result = publishing.train_chosen_label(spark, sample_dir, workspace, run=lenient)
+    scored = result.orderBy("row_id").toPandas()
+    inputs, weeks = weeks_design("VALIDATE", "TEST")
+    line_miss = np.linalg.norm(weeks - inputs @ np.linalg.lstsq(*weeks_design("TRAIN"))[0])
+    assert (scored["label"] == weeks).all()
+    misses = {name: weeks - scored[f"{name}_prediction"] for name in ("combined", "automatic")}
+    assert all(np.linalg.norm(miss) <= 1.02 * line_miss for miss in misses.values())
+
+    validate = scored["data_split"] == "VALIDATE"
+    winner = min(misses, key=lambda name: np.linalg.norm(misses[name][validate]))
+    assert (set(scored["best_model"]), set(scored["published"])) == ({winner}, {True})
+    (version,) = Registry(workspace).versions().collect()
+    assert (version.framework, version.metadata["label"]) == (winner, "gestation_weeks")
+    with pytest.raises(LookupError):
+        Registry(workspace).load_model()
+
+
+@pytest.mark.parametrize("label", ["height", "plurality_category", "mother_age"])
+def test_an_impossible_label_is_refused(spark, awkward_dir, workspace, label):
+    with pytest.raises(ValueError, match=label):
+        publishing.train_chosen_label(spark, awkward_dir, workspace, run=RunSettings(label=label))
+    assert not workspace.written
+
+
+def test_a_chosen_label_stays_unpredicted_without_train_births(spark, awkward_dir, tmp_path):
+    held_out = query_sql(awkward_dir, f"FROM {BIRTHS} WHERE data_split <> 'TRAIN'")
+    write_table(tmp_path, "natality", held_out)
+    result = publishing.train_chosen_label(spark, str(tmp_path)).collect()
+    assert [row[3:] for row in result] == [(None, None, "combined", False)] * len(held_out)

@@ -62,13 +62,16 @@ def test_exact_quantile(spark, monkeypatch, groups, fraction, group_limit, broad
             assert quantile is None
 
 
-def test_rounded_quantile_is_within_its_relative_error(spark, groups):
-    rows = [(key, value) for key, values in groups.items() for value in values]
-    table = small_table(spark, rows, "key string, value double")
-    estimate = quantiles.rounded_quantile(F.col("value"), 0.99)
-    for key, quantile in table.groupBy("key").agg(estimate).collect():
-        known = [value for value in groups[key] if value is not None]
-        assert quantile == (pytest.approx(np.quantile(known, 0.99), 5e-4) if known else None)
+@pytest.mark.parametrize("group_limit", [10_000, 2], ids=["sorted", "histograms"])
+def test_a_quantile_from_the_highest_values_alone(spark, monkeypatch, groups, group_limit):
+    monkeypatch.setattr(quantiles, "SORTED_GROUP_LIMIT", group_limit)
+    values = sorted(groups["spread"])
+    rows = [(kept, len(values), value) for kept in (30, 31, 400) for value in values[-kept:]]
+    table = small_table(spark, rows, "kept int, size long, value double")
+    settings = {"value": "value", "fraction": 0.99, "name": "p99", "total": "size"}
+    found = quantiles.aggregate_with_quantile(table, ["kept", "size"], [], **settings)
+    exact = pytest.approx(np.quantile(values, 0.99), rel=1e-15)
+    assert dict(found.drop("size").collect()) == {30: None, 31: exact, 400: exact}
 
 
 def test_lower_medians_take_the_lower_middle_value(spark):

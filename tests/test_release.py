@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from heftcast.models.registry import Registry
+from heftcast.operators.routing import deployed_model
 from heftcast.plans import release
 from heftcast.plans.release_sql import LIVE_RELEASES, REGISTERED_VERSIONS
 from heftcast.plans.scoring_sql import NEWEST_ENDPOINTS
-from tests.support import assert_same_rows, query_sql, rows_of
+from heftcast.sources.workspace import Workspace
+from tests.support import assert_same_rows, at, query_sql, rows_of, write_table
 
 
 def test_registering_again_adds_nothing(spark, awkward_dir, workspace):
@@ -60,7 +62,7 @@ def test_an_interrupted_release_is_finished_and_never_repeated(
         raise OSError("lost the connection")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Registry, "ensure_endpoints", lose_connection)
+        patch.setattr("heftcast.operators.releases.new_endpoints", lose_connection)
         release.release_selected_models(spark, awkward_dir, workspace)
 
     expected = query_sql(awkward_dir, LIVE_RELEASES)
@@ -80,3 +82,52 @@ def test_an_interrupted_release_is_finished_and_never_repeated(
         row["live_run_id"]: 100 for row in expected
     }
     assert all(any(value is not None for value in row.metrics.values()) for row in with_traffic)
+
+
+def test_deployments_are_stored_in_the_order_of_release(spark, sample_dir, tmp_path):
+    first, second = (Workspace(spark, str(tmp_path / name)) for name in ("first", "second"))
+    for workspace in (first, second):
+        release.release_selected_models(spark, sample_dir, workspace)
+    registry = Registry(first)
+    assert_same_rows(rows_of(registry.deployments()), rows_of(Registry(second).deployments()))
+
+    deployed = registry.deployments().select("*", deployed_model())
+    rows = rows_of(deployed.join(registry.releases(), "model_id", "left"))
+    for endpoint_id in {row["endpoint_id"] for row in rows}:
+        own = [row for row in rows if row["endpoint_id"] == endpoint_id and row["deployed_at"]]
+        own.sort(key=lambda row: (row["deployed_at"], -row["deployed_model_id"]))
+        turns = [(row["created_at"], row["run_id"]) if row["run_id"] else () for row in own]
+        assert turns == sorted(turns)
+
+
+@pytest.fixture
+def two_endpoints(tmp_path):
+    ids = (10, 11, 12, 20, 21)
+    rows = [{"endpoint_id": n // 10, "deployed_model_id": n, "deployed_at": at(n)} for n in ids]
+    write_table(tmp_path, "deployments", rows)
+    write_table(tmp_path, "endpoints", [])
+    write_table(tmp_path, "model_versions", [])
+    return str(tmp_path)
+
+
+def shares(workspace):
+    splits = Registry(workspace).traffic_splits()
+    return dict(splits.select("deployed_model_id", "traffic_percent").collect())
+
+
+def test_a_shift_changes_only_its_endpoint_and_stays_in_force(spark, two_endpoints, workspace):
+    release.shift_traffic(spark, two_endpoints, workspace, targets={"1": 10}, percent=70)
+    assert shares(workspace) == {10: 70, 11: 15, 12: 15, 20: 0, 21: 100}
+    release.shift_traffic(spark, two_endpoints, workspace, targets={2: 20})
+    Registry(workspace, two_endpoints).deploy_releases()
+    assert shares(workspace) == {10: 70, 11: 15, 12: 15, 20: 100, 21: 0}
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{"targets": {1: 20}}, {"targets": {1: 11, 3: 99}}, {"targets": {1: 10}, "percent": 101}, {}],
+)
+def test_an_impossible_shift_is_refused(spark, two_endpoints, workspace, settings):
+    with pytest.raises(ValueError):
+        release.shift_traffic(spark, two_endpoints, workspace, **settings)
+    assert not workspace.written

@@ -33,7 +33,9 @@ def test_every_way_of_scoring_gives_the_very_same_doubles(spark, awkward_dir, mo
     inlined = rows_of(model.transform(forms))
     assert_same_rows(rows_of(predict_each(forms, weights)), inlined, tolerance=0)
     monkeypatch.setattr("heftcast.models.stored.MAX_INLINED_UNITS", 0)
-    assert_same_rows(rows_of(model.transform(forms)), inlined, tolerance=0)
+    reloaded = StoredModel.load(weights, "m5")
+    assert model.formula and not reloaded.formula
+    assert_same_rows(rows_of(reloaded.transform(forms)), inlined, tolerance=0)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     assert_same_rows(rows_of(predict_each(forms, weights)), inlined, tolerance=0)
 
@@ -84,7 +86,7 @@ def test_requests_follow_the_traffic_split(spark, asked, shares):
     )
     total = 20_000
     requests = spark.range(total).selectExpr("id AS request_id", "'weight' AS endpoint_name")
-    routed = routing.route_traffic(requests, endpoints, deployments)
+    routed = routing.route_traffic(requests, endpoints, routing.traffic_splits(deployments))
     counts = Counter(row.deployed_model_id for row in routed.collect())
     assert counts.total() == total
     for deployed_model_id, share in enumerate(shares):
