@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("--settings", metavar="FILE", help="JSON object of settings; --set takes precedence")
     add("--save-as", metavar="TABLE", help="also store the job's result under this name")
-    add("--catalog", action="store_true", help="register stored batch tables in the catalog")
+    add("--catalog", action="store_true", help="register the stored tables in the catalog")
     add("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     add("--master", help="Spark master, if spark-submit does not give one")
 

@@ -41,10 +41,13 @@ STAGES: dict[str, tuple[Job, ...]] = {
         profiling.split_key_audit,
         profiling.feature_distribution_by_split,
         profiling.risk_band_summary,
+        profiling.request_feature_drift,
     ),
     "Train": (
         publishing.train_select_publish,
         publishing.train_select_deploy_legacy,
+        publishing.train_chosen_label,
+        publishing.serve_trained_model,
         publishing.resume_training_run,
         publishing.publish_and_score,
         training.encode_features,
@@ -73,6 +76,8 @@ STAGES: dict[str, tuple[Job, ...]] = {
         release.register_model_versions,
         release.get_or_create_endpoints,
         release.update_traffic_splits,
+        release.shift_traffic,
+        release.roll_back_traffic,
         release.traffic_split_audit,
         release.model_version_usage,
         release.list_serving_endpoints,
@@ -98,6 +103,7 @@ STAGES: dict[str, tuple[Job, ...]] = {
         evaluation.band_predictions,
         live_scoring.stream_score_requests,
         live_scoring.stream_score_across_releases,
+        live_scoring.stream_score_live_rollout,
     ),
     "Explain": (
         explanation.explain_form_requests,

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,17 +92,26 @@ def scan_table(
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Read an input table as a stream of the files that arrive in it."""
+    """Read an input table as a stream of the files that arrive in it.
+
+    If files are there already, their columns are checked as for a batch.
+    """
+    try:
+        scan_table(spark, data_dir, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
+    schema = StructType.fromDDL(SCHEMAS[table])
     if data_dir.startswith(CATALOG_PREFIX):
-        return reader.table(_catalog_name(data_dir, table))
+        return reader.table(_catalog_name(data_dir, table)).to(schema)
     path = f"{data_dir}/{table}.parquet"
     if FileSystem(spark, path).is_file(path):
         # The file source takes only folders and patterns, so a single file is given as a pattern.
         path = f"{data_dir}/{{{table}}}.parquet"
-    return reader.schema(SCHEMAS[table]).parquet(path)
+    return reader.schema(schema).parquet(path)
 
 
 def table_signature(spark: SparkSession, data_dir: str, name: str) -> str | None:

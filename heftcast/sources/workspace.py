@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heftcast.session import empty_table, shared_folder
@@ -40,23 +41,30 @@ class Stored:
     location: str
     notes: Mapping[str, Any]
 
-    @property
-    def folders(self) -> Mapping[str, str]:
-        """Where a table's rows lie, by part. Only the tables of streams name other folders."""
-        return self.notes.get("folders", {"all": self.location})
-
 
 def table_notes(schema: StructType, file_format: str = "parquet") -> dict[str, Any]:
     """The notes that make a write readable as a table."""
     return {"schema": schema.jsonValue(), "file_format": file_format}
 
 
+def with_change_columns(schema: StructType) -> StructType:
+    """The schema of a keyed table's changes."""
+    return schema.toNullable().add("batch_id", "long").add("withdrawn", "boolean")
+
+
+def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's latest change, unless that withdrew the row."""
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
+    latest = changes.withColumn("_recency", recency).where("_recency = 1 AND NOT withdrawn")
+    return latest.drop("_recency", "batch_id", "withdrawn")
+
+
 class Workspace:
     """Where jobs keep their results.
 
     Args:
         root: The folder. Namespaces and tables below it are created as they are needed.
-        catalog: Also register every replaced table, under its name, in the session's catalog.
+        catalog: Also register every table, under its name, in the session's catalog.
 
     Attributes:
         written: The latest write under each name that was made through this object.
@@ -69,6 +77,7 @@ class Workspace:
         self.catalog = catalog
         self.written: dict[str, Stored] = {}
         self._numbers_used: dict[str, int] = {}
+        self._awaiting_view: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, output: Output) -> Workspace:
@@ -133,6 +142,25 @@ class Workspace:
             self._register(stored, partition_by)
         return self._load(stored)
 
+    def growing_table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> str:
+        """Declare a table that a stream appends to, and give the folder for its Parquet files.
+
+        Args:
+            keys: If given, the files hold changes, and the table is their `current_rows`.
+        """
+        folder = f"{self.folder(name)}/rows"
+        self.store(name, None, **table_notes(schema), rows=folder, keys=list(keys))
+        if self.catalog:
+            self._awaiting_view.add(name)
+        return folder
+
+    def register_growing_tables(self) -> None:
+        """If the catalog is wanted, give each growing table a view there once it has a file."""
+        for name in sorted(self._awaiting_view):
+            if self.read_table(name).inputFiles():
+                self._register_view(self.written[name])
+                self._awaiting_view.remove(name)
+
     def read_table(self, name: str) -> DataFrame:
         """The table's current rows, with the schema that they were written with."""
         return self._load(self.get(name))
@@ -147,11 +175,8 @@ class Workspace:
 
     def superseded(self, table: str) -> list[str]:
         """The folders of a table that its current content no longer needs, for a retention job."""
-        current = self.get(table)
-        needed = "\n".join(current.folders.values())
         folders = [self._version_folder(table, n) for n in sorted(self._version_numbers(table))]
-        older = folders[: folders.index(current.location)]
-        return [folder for folder in older if folder not in needed]
+        return folders[: folders.index(self.get(table).location)]
 
     def _last_number(self, name: str) -> int:
         """The highest folder number. A writer counts on from its own rather than list them all."""
@@ -171,19 +196,35 @@ class Workspace:
 
     def _load(self, stored: Stored) -> DataFrame:
         schema = StructType.fromJson(stored.notes["schema"])
-        if not stored.folders:
+        folder, keys = stored.notes.get("rows", stored.location), stored.notes.get("keys")
+        if not self.files.exists(folder):
             return empty_table(self.spark, schema)
-        rows = self.spark.read.load([*stored.folders.values()], stored.notes["file_format"], schema)
-        return rows.select(*schema.names)
+        stored_schema = with_change_columns(schema) if keys else schema
+        rows = self.spark.read.load(folder, stored.notes["file_format"], stored_schema)
+        return (current_rows(rows, keys) if keys else rows).select(*schema.names)
+
+    def _create_namespace(self, name: str) -> None:
+        namespace, _, _ = name.rpartition(".")
+        if namespace:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+
+    def _register_view(self, stored: Stored) -> None:
+        name, notes = stored.name, stored.notes
+        source = f"parquet.`{notes['rows'].replace('`', '``')}`"
+        if notes["keys"]:
+            latest = f"PARTITION BY {', '.join(notes['keys'])} ORDER BY batch_id DESC"
+            source = f"(SELECT *, row_number() OVER ({latest}) AS recency FROM {source})"
+            source += " WHERE recency = 1 AND NOT withdrawn"
+        columns = ", ".join(StructType.fromJson(notes["schema"]).names)
+        self._create_namespace(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {source}")
 
     def _register(self, stored: Stored, partition_by: Sequence[str]) -> None:
         """Point the catalog's external table of that name at the new folder."""
         name, catalog = stored.name, self.spark.catalog
         if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table, so replacing it could delete data")
-        namespace, _, _ = name.rpartition(".")
-        if namespace:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        self._create_namespace(name)
         columns = StructType.fromJson(stored.notes["schema"]).toNullable().toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")

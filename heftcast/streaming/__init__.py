@@ -3,4 +3,7 @@
 By default a job works through the files that have arrived, stops, and returns what it has stored.
 Called again with the same `output`, it resumes from its checkpoint. `StreamSettings` makes it run
 endlessly instead.
+
+A row counts however late it arrives, and yet no job keeps anything in Spark's state store. What it
+has to remember lies in journals, of which a micro-batch reads only the times that it touches.
 """

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from heftcast.functions.times import DAY, HOUR, window_number, window_start
 from heftcast.operators import monitoring
 from heftcast.operators.monitoring import SERVICE_WINDOW, AlertPolicy
-from heftcast.sources.workspace import Output, Workspace
+from heftcast.sources.workspace import Output
 from heftcast.streaming.runtime import StreamJob, StreamSettings
-from heftcast.streaming.sinks import DailyTable
+from heftcast.streaming.sinks import Journal
+from heftcast.streaming.windows import LiveWindows, shifted
 
-_WINDOW_SCHEMA = "service_name string, window_start timestamp, mean_p99_ms double"
-_ALERT_SCHEMA = f"{_WINDOW_SCHEMA}, previous_mean_p99_ms double"
+_ALERTS = "live.latency_alerts"
+_ALERT_SCHEMA = """
+    service_name string, window_start timestamp, mean_p99_ms double, previous_mean_p99_ms double"""
 
 
 def stream_latency_alerts(
@@ -28,51 +26,22 @@ def stream_latency_alerts(
 ) -> DataFrame:
     """Keep one alert per service and window whose exact p99 latency has stayed too high.
 
-    An exact percentile needs all of a series' latencies, which are too many for a row of streaming
-    state. The job therefore keeps no state. It files requests by hour and measures anew only the
-    times that a batch touches, so a late row can raise an alert or take one back.
+    A batch reviews the windows that it changed and those that look back at them, so a late row can
+    raise an alert in `live.latency_alerts` or take one back.
     """
     job = StreamJob(spark, data_dir, output, stream)
-    watch = _LatencyWatch(job.workspace, policy)
-    log = job.read("request_log").drop("received_at")
-    requests = log.withColumn("window_start", window_start("ts", policy.period))
-    job.add(watch.alerts.name, requests.writeStream.foreachBatch(watch.absorb))
+    windows = LiveWindows(job, _ALERTS, policy.period)
+    alerts = Journal(job.workspace, _ALERTS, _ALERT_SCHEMA, SERVICE_WINDOW, windows.filing)
+    reach = max(policy.earlier_breaches, 1)
+
+    def review(requests: DataFrame, batch_id: int) -> None:
+        changed = windows.absorb(requests, batch_id)
+        affected = shifted(alerts.slots_of(changed), range(reach + 1))
+        history = windows.history(changed, batch_id, shifted(affected, range(-reach, 1)))
+        firing = monitoring.latency_alerts(history, policy).where("firing")
+        firing = firing.withColumn("mean_p99_ms", monitoring.settled_latency())
+        alerts.reconcile(firing, batch_id, affected)
+
+    windows.follow(review)
     job.run()
-    return watch.alerts.read()
-
-
-class _LatencyWatch:
-    """The filed requests, the windows measured from them, and the alerts on those windows."""
-
-    def __init__(self, workspace: Workspace, policy: AlertPolicy) -> None:
-        self.alerts = DailyTable(workspace, "live.latency_alerts", _ALERT_SCHEMA, SERVICE_WINDOW)
-        self._windows = DailyTable(workspace, "live.latencies", _WINDOW_SCHEMA, SERVICE_WINDOW)
-        self._filed = f"{workspace.folder('live.latency_requests')}/rows"
-        self._spark = workspace.spark
-        self._policy = policy
-
-    def absorb(self, requests: DataFrame, _batch_id: int) -> None:
-        """Take in a batch. One that is filed twice after a failure only adds harmless repeats."""
-        start = F.unix_seconds("window_start")
-        by_hour = requests.withColumn("hour", window_number("window_start", HOUR))
-        hours, first, last = by_hour.agg(F.collect_set("hour"), F.min(start), F.max(start)).first()
-        if not hours:
-            return
-        by_hour.write.mode("append").partitionBy("hour").parquet(self._filed)
-        folders = [f"{self._filed}/hour={hour}" for hour in hours]
-        known = self._spark.read.schema(requests.schema).parquet(*folders)
-        self._review(self._measure(known.where(start.between(first, last))))
-
-    def _measure(self, requests: DataFrame) -> set[int]:
-        windows = monitoring.combine_series(monitoring.exact_series(requests, self._policy.period))
-        latency = monitoring.settled_latency().alias("mean_p99_ms")
-        return self._windows.upsert(windows.select(*SERVICE_WINDOW, latency))
-
-    def _review(self, changed_days: set[int]) -> None:
-        """Redo the alerts of those days, and of the later days whose alerts look back at them."""
-        look_back = max(self._policy.earlier_breaches, 1) * self._policy.period
-        reach = range(math.ceil(look_back / DAY) + 1)
-        affected = {day + offset for day in changed_days for offset in reach}
-        history = self._windows.read({day - offset for day in affected for offset in reach})
-        firing = monitoring.latency_alerts(history, self._policy).where("firing")
-        self.alerts.replace_days(firing.drop("breaching", "firing"), affected)
+    return alerts.read()

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heftcast.functions.times import HOUR, MINUTE
+from heftcast.functions.times import HOUR, MINUTE, window_start
 from heftcast.functions.weights import band_counts
 from heftcast.operators import monitoring, responses
-from heftcast.operators.monitoring import SERIES, SERVICE_WINDOW, TAIL, AlertPolicy
-from heftcast.operators.quantiles import estimated_quantile
+from heftcast.operators.monitoring import SERVICE_WINDOW, AlertPolicy
+from heftcast.sources.tables import SCHEMAS
 from heftcast.sources.workspace import Output
 from heftcast.streaming.runtime import StreamJob, StreamSettings
-from heftcast.streaming.sinks import AppendedTable, DailyTable
-
-_DASHBOARD_SCHEMA = """
-    service_name string, window_start timestamp, request_rate double, error_rate double,
-    mean_p99_ms double"""
+from heftcast.streaming.sinks import Filing, Journal, for_new_rows
+from heftcast.streaming.windows import LiveWindows
 
-
-def per_window(rows: DataFrame, keys: Sequence[str], period: int, *aggregates: Column) -> DataFrame:
-    """Aggregate a stream by keys and `window_start`. Tasks combine rows before the shuffle."""
-    return (
-        rows.groupBy(*keys, F.window("ts", f"{period} seconds"))
-        .agg(*aggregates)
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "window_start")
-    )
+_BANDS_SCHEMA = """
+    deployed_model_id bigint, window_start timestamp, calls bigint, failed_calls bigint,
+    low_calls bigint, normal_calls bigint, high_calls bigint, prediction_sum double,
+    mean_prediction double"""
+_DASHBOARD_COLUMNS = "request_rate double, error_rate double, mean_p99_ms double"
+_COUNT_COLUMNS = "requests bigint, errors_4xx bigint"
+_ALERT_COLUMNS = f"{_COUNT_COLUMNS}, error_rate double, error_ratio double"
+_LATENESS_COLUMNS = """
+    on_time_requests bigint, late_requests bigint, on_time_4xx bigint, late_4xx bigint,
+    missed_alert boolean"""
 
 
 def stream_response_bands(
@@ -44,21 +40,24 @@ def stream_response_bands(
     `live.response_bands` holds one current row for each, which late calls correct.
     """
     job = StreamJob(spark, data_dir, output, stream)
+    keys, filing = ["deployed_model_id", "window_start"], Filing.by_time("window_start", period)
+    bands = Journal(job.workspace, "live.response_bands", _BANDS_SCHEMA, keys, filing)
+
+    def count(calls: DataFrame, batch_id: int) -> None:
+        sums = calls.groupBy(keys[0], window_start("ts", period).alias("window_start")).agg(
+            F.count("*").alias("calls"),
+            F.count_if(F.isnull("prediction")).alias("failed_calls"),
+            *band_counts(F.col("prediction"), "calls"),
+            F.sum("prediction").alias("prediction_sum"),
+        )
+        mean = F.try_divide("prediction_sum", F.col("calls") - F.col("failed_calls"))
+        bands.append(bands.added_to(sums, batch_id).withColumn("mean_prediction", mean), batch_id)
+
     decoded = responses.decode_responses(job.read("predict_calls"))
     calls = decoded.select("call_id", "ts", "deployed_model_id", "prediction")
-    hours = per_window(
-        job.without_repeats(calls, "call_id"),
-        ["deployed_model_id"],
-        period,
-        F.count("*").alias("calls"),
-        F.count_if(F.isnull("prediction")).alias("failed_calls"),
-        *band_counts(F.col("prediction"), "calls"),
-        F.avg("prediction").alias("mean_prediction"),
-    )
-    keys = ["deployed_model_id", "window_start"]
-    table = DailyTable.fed_by(job, "live.response_bands", hours, keys)
+    for_new_rows(job, bands.name, calls, "call_id", "ts", count)
     job.run()
-    return table.read()
+    return bands.read().drop("prediction_sum")
 
 
 def stream_monitoring_dashboard(
@@ -69,25 +68,18 @@ def stream_monitoring_dashboard(
     period: int = MINUTE,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Feed the live dashboard with request rate, 4xx rate and estimated p99 latency.
+    """Feed the live dashboard with request rate, 4xx rate and p99 latency.
 
-    `live.dashboard` holds one current row per service and window. The rates are exact.
+    `live.dashboard` holds one current row per service and window. All three values are exact.
     """
     job = StreamJob(spark, data_dir, output, stream)
-    series = per_window(
-        distinct_requests(job, *SERIES, monitoring.finite_latency()),
-        ["service_name", *SERIES],
-        period,
-        F.count("*").alias("requests"),
-        estimated_quantile("latency_ms", TAIL).alias("p99_ms"),
-    )
-    board = DailyTable(job.workspace, "live.dashboard", _DASHBOARD_SCHEMA, SERVICE_WINDOW)
-
-    def roll_up(stored: DailyTable, days: set[int], _batch_id: int) -> None:
-        windows = monitoring.combine_series(stored.read(days))
-        board.replace_days(monitoring.dashboard(windows, period), days)
-
-    DailyTable.fed_by(job, "live.dashboard_series", series, [*SERVICE_WINDOW, *SERIES], roll_up)
+    board = _per_service(job, "live.dashboard", _DASHBOARD_COLUMNS, period)
+    windows = LiveWindows(job, board.name, period)
+
+    def chart(requests: DataFrame, batch_id: int) -> None:
+        board.append(monitoring.dashboard(windows.absorb(requests, batch_id), period), batch_id)
+
+    windows.follow(chart)
     job.run()
     return board.read()
 
@@ -105,13 +97,20 @@ def stream_error_alerts(
     The alert's row in `live.error_alerts` keeps following the window's counts afterwards.
     """
     job = StreamJob(spark, data_dir, output, stream)
-    requests = distinct_requests(job, "response_code_class")
-    counts = per_window(requests, ["service_name"], policy.period, *monitoring.request_counts())
-    # Counts only grow, so an alert is updated but never has to be taken back.
-    firing = monitoring.error_alerts(counts, policy).where("firing").drop("firing")
-    table = DailyTable.fed_by(job, "live.error_alerts", firing, SERVICE_WINDOW)
+    counts = _per_service(job, "live.request_counts", _COUNT_COLUMNS, policy.period)
+    alerts = _per_service(job, "live.error_alerts", _ALERT_COLUMNS, policy.period)
+
+    def count(requests: DataFrame, batch_id: int) -> None:
+        sums = requests.groupBy(*SERVICE_WINDOW).agg(*monitoring.request_counts())
+        totals = counts.added_to(sums, batch_id)
+        counts.append(totals, batch_id)
+        # Counts only grow, so an alert is updated but never has to be taken back.
+        alerts.append(monitoring.error_alerts(totals, policy).where("firing"), batch_id)
+
+    log = _windowed_log(job, policy.period).drop("ts", "revision", "latency_ms")
+    for_new_rows(job, alerts.name, log, "request_id", "received_at", count)
     job.run()
-    return table.read()
+    return alerts.read()
 
 
 def stream_late_requests(
@@ -129,29 +128,35 @@ def stream_late_requests(
     marks windows whose error alert fires only with the late requests.
     """
     job = StreamJob(spark, data_dir, output, stream)
-    is_late = monitoring.is_late(limit_seconds)
-    latecomers = job.without_repeats(job.read("request_log").where(is_late), "request_id")
-    AppendedTable(job, "live.late_requests", latecomers)
-
-    late, is_error = F.col("late"), monitoring.has_class("4xx")
-    counts = per_window(
-        distinct_requests(job, "response_code_class", is_late.alias("late")),
-        ["service_name"],
-        policy.period,
-        F.count_if(~late).alias("on_time_requests"),
-        F.count_if(late).alias("late_requests"),
-        F.count_if(~late & is_error).alias("on_time_4xx"),
-        F.count_if(late & is_error).alias("late_4xx"),
-    )
-    fired = policy.too_many_errors(F.col("on_time_4xx"))
-    should_have = policy.too_many_errors(F.col("on_time_4xx") + F.col("late_4xx"))
-    windows = counts.withColumn("missed_alert", should_have & ~fired)
-    table = DailyTable.fed_by(job, "live.lateness", windows, SERVICE_WINDOW)
+    lateness = _per_service(job, "live.lateness", _LATENESS_COLUMNS, policy.period)
+    schema, filing = SCHEMAS["request_log"], Filing.by_time("received_at")
+    latecomers = Journal(job.workspace, "live.late_requests", schema, ["request_id"], filing)
+    late, is_error = monitoring.is_late(limit_seconds), monitoring.has_class("4xx")
+
+    def count(requests: DataFrame, batch_id: int) -> None:
+        latecomers.append(requests.where(late), batch_id)
+        sums = requests.groupBy(*SERVICE_WINDOW).agg(
+            F.count_if(~late).alias("on_time_requests"),
+            F.count_if(late).alias("late_requests"),
+            F.count_if(~late & is_error).alias("on_time_4xx"),
+            F.count_if(late & is_error).alias("late_4xx"),
+        )
+        fired = policy.too_many_errors(F.col("on_time_4xx"))
+        should_have = policy.too_many_errors(F.col("on_time_4xx") + F.col("late_4xx"))
+        totals = lateness.added_to(sums, batch_id)
+        lateness.append(totals.withColumn("missed_alert", should_have & ~fired), batch_id)
+
+    log = _windowed_log(job, policy.period)
+    for_new_rows(job, lateness.name, log, "request_id", "received_at", count)
     job.run()
-    return table.read()
+    return lateness.read()
+
+
+def _windowed_log(job: StreamJob, period: int) -> DataFrame:
+    return job.read("request_log").withColumn("window_start", window_start("ts", period))
 
 
-def distinct_requests(job: StreamJob, *columns: Column | str) -> DataFrame:
-    """The request log as a stream without repeats, with id, time, service and the given columns."""
-    log = job.read("request_log").select("request_id", "ts", "service_name", *columns)
-    return job.without_repeats(log, "request_id")
+def _per_service(job: StreamJob, name: str, columns: str, period: int) -> Journal:
+    schema = f"service_name string, window_start timestamp, {columns}"
+    filing = Filing.by_time("window_start", period)
+    return Journal(job.workspace, name, schema, SERVICE_WINDOW, filing)

@@ -1,30 +1,26 @@
-"""Open and close notices for the error and the latency alert, from a job with bounded state."""
+"""Open and close notices for the error and the latency alert, which late rows can correct."""
 
 from __future__ import annotations
 
-import sys
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heftcast.functions.times import DAY, MINUTE
+from heftcast.functions.times import MINUTE, add_seconds
 from heftcast.operators import monitoring
-from heftcast.operators.monitoring import SERIES, SERVICE_WINDOW, TAIL, AlertPolicy
-from heftcast.operators.quantiles import rounded_quantile
-from heftcast.session import empty_table
-from heftcast.sources.workspace import Output, Stored, Workspace
-from heftcast.streaming.monitoring import distinct_requests, per_window
+from heftcast.operators.monitoring import AlertPolicy
+from heftcast.sources.workspace import Output, Workspace
 from heftcast.streaming.runtime import StreamJob, StreamSettings
-from heftcast.streaming.sinks import DailyTable
+from heftcast.streaming.sinks import AppendedTable, Filing, Journal
+from heftcast.streaming.windows import LiveWindows, shifted
 
-_ALERTS = "live.current_alerts"
-_OPEN_ALERT_SCHEMA = """
-    service_name string, policy string, opened_at timestamp, closed_at timestamp,
-    peak_value double"""
-_NOTICE_KEY = ("service_name", "policy", "notice", "event_time")
+_NOTICES = "live.alert_notices"
+_CLOCK = "live.alert_clock"
+_NOTICE_KEY = ["service_name", "policy", "notice", "event_time"]
 _NOTICE_SCHEMA = """
-    service_name string, policy string, notice string, event_time timestamp, opened_at timestamp,
-    peak_value double"""
+    service_name string, policy string, notice string, event_time timestamp, value double,
+    sent_at timestamp"""
 
 
 def stream_alert_notifications(
@@ -33,72 +29,75 @@ def stream_alert_notifications(
     output: Output = None,
     *,
     policy: AlertPolicy = AlertPolicy(),
-    stream: StreamSettings = StreamSettings(max_lateness_seconds=10 * MINUTE),
+    grace_seconds: int = 10 * MINUTE,
+    stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Write a notice when an alert opens and when it closes, as soon as the data warrants it.
 
     The error alert opens with the batch that brings one error too many, even in mid-window. The
     latency alert opens once its last breaching window has ended. Either closes when the window
-    after its last firing one is beyond the lateness limit and did not fire, which also covers a
-    service that has fallen silent. The newest event time of any service is the clock.
+    after its last firing one has been over for the grace period and did not fire, which also covers
+    a service that has fallen silent.
 
-    Spark's state holds only the ids and series within the lateness limit.
+    No row is too late. One that changes an old window causes a late notice or withdraws one, so the
+    notices that stand in `live.alert_notices` are those of the batch job's incidents. The journal's
+    changes are the messages to deliver. The clock is the newest `received_at`, so a request that is
+    dated in the future holds nothing up; it is also listed in `quarantine.postdated_requests`.
+
+    Returns the standing notices, each with its incident's `opened_at` and `peak_value`.
     """
-    if stream.max_lateness_seconds is None:
-        raise ValueError("notifications need max_lateness_seconds, or no alert could ever close")
+    if grace_seconds < 0:
+        raise ValueError("grace_seconds must not be negative")
     job = StreamJob(spark, data_dir, output, stream)
-    series = per_window(
-        distinct_requests(job, *SERIES, monitoring.finite_latency()),
-        ["service_name", *SERIES],
-        policy.period,
-        F.count("*").alias("requests"),
-        rounded_quantile(F.col("latency_ms"), TAIL).alias("p99_ms"),
-        F.max(F.unix_seconds("ts")).alias("last_second"),
-    )
-    notifier = _Notifier(job.workspace, policy, stream.max_lateness_seconds)
-    DailyTable.fed_by(job, "live.alert_series", series, [*SERVICE_WINDOW, *SERIES], notifier.review)
-    job.run()
-    return notifier.notices.read()
+    postdated = F.col("ts") > add_seconds("received_at", grace_seconds)
+    AppendedTable(job, "quarantine.postdated_requests", job.read("request_log").where(postdated))
 
+    period = policy.period
+    windows = LiveWindows(job, _NOTICES, period)
+    filing = Filing.by_time("event_time", period)
+    notices = Journal(job.workspace, _NOTICES, _NOTICE_SCHEMA, _NOTICE_KEY, filing)
+    # A window bears on this many later ones: by a breach, a close, and an opening that awaits it.
+    reach = policy.earlier_breaches + 2 + math.ceil(grace_seconds / period)
 
-class _Notifier:
-    """Compares the unsettled windows with what has been announced, after each batch."""
+    def review(requests: DataFrame, batch_id: int) -> None:
+        newest = requests.agg(F.max(F.unix_seconds("received_at"))).first()[0]
+        if newest is None:
+            return
+        before, now = _advance_clock(job.workspace, batch_id, newest)
+        changed = windows.absorb(requests, batch_id)
+        passed = range(before // period - reach, now // period + 1)
+        ripening = {slot for slot in windows.journal.filled_slots() if slot in passed}
+        affected = shifted(windows.journal.slots_of(changed) | ripening, range(reach + 1))
+        history = windows.history(changed, batch_id, shifted(affected, range(-reach, 1)))
 
-    def __init__(self, workspace: Workspace, policy: AlertPolicy, lateness_seconds: int) -> None:
-        self._workspace = workspace
-        self._policy = policy
-        self._lateness_seconds = lateness_seconds
-        self.notices = DailyTable(
-            workspace, "live.alert_notices", _NOTICE_SCHEMA, _NOTICE_KEY, "event_time"
+        clock = F.timestamp_seconds(F.lit(now))
+        firing = monitoring.firing_windows(history, policy)
+        due = monitoring.alert_notices(firing, period, grace_seconds)
+        due = due.where(F.col("due_at") <= clock)
+        sent = notices.before(batch_id, affected).withColumnRenamed("value", "sent_value")
+        standing = due.join(sent, _NOTICE_KEY, "left").withColumns(
+            {"value": F.coalesce("sent_value", "value"), "sent_at": F.coalesce("sent_at", clock)}
         )
+        notices.reconcile(standing, batch_id, affected)
+
+    windows.follow(review)
+    job.run()
+    firing = monitoring.firing_windows(windows.journal.read(), policy)
+    ends = monitoring.incidents(firing, period).select(
+        "service_name",
+        "policy",
+        F.explode(F.array("opened_at", "closed_at")).alias("event_time"),
+        "opened_at",
+        "peak_value",
+    )
+    return notices.read().join(ends, ["service_name", "policy", "event_time"], "left")
+
 
-    def review(self, series: DailyTable, _days: set[int], batch_id: int) -> None:
-        """Store a batch's verdict, then its notices. A repeated batch keeps its first verdict."""
-        verdict = self._workspace.find(_ALERTS)
-        if verdict is None or verdict.notes["batch_id"] != batch_id:
-            alerts, settled_until = self._advance(series, verdict)
-            notes = {"batch_id": batch_id, "settled_until": settled_until}
-            self._workspace.replace_table(_ALERTS, alerts, **notes)
-        self.notices.upsert(monitoring.alert_notices(self._workspace.read_table(_ALERTS)))
-
-    def _advance(self, series: DailyTable, verdict: Stored | None) -> tuple[DataFrame, int]:
-        """The alerts after the windows that the last verdict left unsettled, and the new limit."""
-        period, start = self._policy.period, F.unix_seconds("window_start")
-        if verdict is None:
-            recent, unsettled = series.read(), F.lit(True)
-            still_open = empty_table(self._workspace.spark, _OPEN_ALERT_SCHEMA)
-        else:
-            since = verdict.notes["settled_until"]
-            look_back = since - self._policy.earlier_breaches * period
-            recent = series.read(range(look_back // DAY, sys.maxsize)).where(start >= look_back)
-            unsettled = start >= since
-            earlier = self._workspace.read_table(_ALERTS)
-            still_open = earlier.where(~F.col("over")).drop("announced", "over")
-
-        clock = recent.agg(F.max("last_second")).first()[0]
-        settled_until = (clock - self._lateness_seconds) // period * period
-        ripe = (F.col("policy") == "error") | (start + period <= clock)
-        firing = monitoring.firing_windows(monitoring.combine_series(recent), self._policy)
-        incidents = monitoring.incidents(firing.where(unsettled & ripe), period)
-        alerts = monitoring.advance_alerts(still_open, incidents, settled_until, period)
-        return alerts, settled_until
+def _advance_clock(workspace: Workspace, batch_id: int, newest: int) -> tuple[int, int]:
+    """The clock before and after a batch, in seconds. It never goes back."""
+    stored = workspace.find(_CLOCK)
+    if stored is None or stored.notes["batch_id"] != batch_id:
+        before = stored.notes["now"] if stored else newest
+        now = max(before, newest)
+        stored = workspace.store(_CLOCK, None, batch_id=batch_id, before=before, now=now)
+    return stored.notes["before"], stored.notes["now"]

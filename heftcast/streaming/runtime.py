@@ -1,29 +1,18 @@
-"""Reading, deduplicating, checkpointing and running streams."""
+"""Reading, checkpointing and running streams."""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from heftcast.sources.tables import stream_table
 from heftcast.sources.workspace import Output, Workspace
 
-# State belongs on the executors' disks rather than their heaps, and only its changes are uploaded.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_SETTINGS_LOCK = threading.Lock()
+BatchHandler = Callable[[DataFrame, int], None]
+
 _POLL_SECONDS = 1
 
 
@@ -35,14 +24,10 @@ class StreamSettings:
         trigger_seconds: Run endlessly and look for new files this often. Without it, the job
             stops once it has caught up.
         files_per_batch: The most input files in a micro-batch, which bounds a backlog's batches.
-        max_lateness_seconds: Forget ids and windows that lie this far behind the newest event,
-            and ignore rows that old. This bounds the state. Without it, a row counts however late
-            it arrives.
     """
 
     trigger_seconds: int | None = None
     files_per_batch: int = 1_000
-    max_lateness_seconds: int | None = None
 
 
 class StreamJob:
@@ -61,22 +46,6 @@ class StreamJob:
         files_per_batch = self._settings.files_per_batch
         return stream_table(self.workspace.spark, self._data_dir, table, files_per_batch)
 
-    def without_repeats(
-        self, rows: DataFrame, id_column: str, time_column: str = "ts"
-    ) -> DataFrame:
-        """Each id once, across batches and restarts. Rows with the same id must be copies."""
-
-        # Spark sends all copies of a row to one task without combining them first. Thinning out
-        # each Arrow batch keeps a row that was logged a billion times from swamping that task.
-        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-        rows = rows.mapInArrow(thin_out, rows.schema)
-        if self._settings.max_lateness_seconds is not None:
-            rows = rows.withWatermark(time_column, f"{self._settings.max_lateness_seconds} seconds")
-        return rows.dropDuplicates([id_column, time_column])
-
     def add(self, name: str, writer: DataStreamWriter) -> None:
         """Have `run` start the writer, with a checkpoint that belongs to the table of that name."""
         writer = writer.option("checkpointLocation", f"{self.workspace.folder(name)}/_checkpoint")
@@ -86,37 +55,19 @@ class StreamJob:
         else:
             self._writers.append(writer.trigger(processingTime=f"{seconds} seconds"))
 
+    def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
+        """Have `run` call `handle` with each micro-batch and its id, again after a failure."""
+        self.add(name, rows.writeStream.foreachBatch(handle))
+
     def run(self) -> None:
         """Run all outputs until they have caught up. If one fails, stop the others and raise."""
-        spark, queries = self.workspace.spark, []
+        queries = []
         try:
-            with _defaults(spark, _STATE_SETTINGS | _local_settings(spark)):
-                queries.extend(writer.start() for writer in self._writers)
+            queries.extend(writer.start() for writer in self._writers)
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                self.workspace.register_growing_tables()
         finally:
             for query in queries:
                 query.stop()
-
-
-def _local_settings(spark: SparkSession) -> dict[str, str]:
-    """Every shuffle partition has its own state stores, and one machine needs only one per core."""
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply settings that the session leaves open. A query copies them as it starts."""
-    with _SETTINGS_LOCK:
-        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in open_keys:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in open_keys:
-                spark.conf.unset(key)

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heftcast.features import CURRENT, FEATURES
+from heftcast.functions.times import HOUR, window_number
 from heftcast.models.stored import predict_each
 from heftcast.operators import attributions, births, forms, routing
-from heftcast.plans.scoring import newest_model, serving_tables
-from heftcast.sources.tables import scan_table
-from heftcast.sources.workspace import Output
+from heftcast.operators.joins import lookup
+from heftcast.plans.scoring import newest_model, open_serving
+from heftcast.session import in_parallel, materialize
+from heftcast.sources.tables import SCHEMAS, scan_table
+from heftcast.sources.workspace import Output, Workspace
 from heftcast.streaming.runtime import StreamJob, StreamSettings
-from heftcast.streaming.sinks import AppendedTable
+from heftcast.streaming.sinks import AppendedTable, Filing, Journal
+
+_REQUEST = ["request_id", "ts", "endpoint_name", *FEATURES]
+_ANSWER_SCHEMA = "deployed_model_id bigint, model_id string, prediction double"
+_PAIR_SCHEMA = """
+    call_id bigint, feature string, call_ts timestamp, value string, contribution double"""
+_SERVING_KEYS = {"endpoints": "endpoint_id", "deployments": "deployed_model_id"}
 
 
 def stream_prepare_births(
@@ -61,25 +72,54 @@ def stream_score_across_releases(
     data_dir: str,
     output: Output = None,
     *,
+    registry: str | None = None,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Score each form once, with the model that was live on its endpoint when it was submitted.
 
-    Appends to `live.released_forms` and quarantines invalid forms. A late form still gets the model
-    of its own time.
+    Adds to `live.released_forms` and quarantines invalid forms. A late form still gets the model of
+    its own time. The serving tables are those of the start.
+
+    Args:
+        registry: The output folder of a training run, to use its releases instead of stored ones.
     """
     job = StreamJob(spark, data_dir, output, stream)
+    serving = open_serving(spark, data_dir, registry)
+    schema = f"request_id bigint, ts timestamp, endpoint_id bigint, {_ANSWER_SCHEMA}"
+    filing = Filing.by_time("ts")
+    results = Journal(job.workspace, "live.released_forms", schema, ["request_id"], filing)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        new = results.unseen(batch, batch_id)
+        placed = routing.attach_deployment_at_time(new, serving.endpoints, serving.deployments)
+        results.append(materialize(serving.predict_each(placed)), batch_id)
+
     accepted = _accepted_forms(job, "live_released_forms")
-    requests = accepted.select("request_id", "ts", "endpoint_name", *FEATURES)
-    placed = routing.attach_deployment_at_time(
-        job.without_repeats(requests, "request_id"), *serving_tables(spark, data_dir)
-    )
-    scored = predict_each(placed, scan_table(spark, data_dir, "model_weights")).select(
-        "request_id", "endpoint_id", "deployed_model_id", "model_id", "prediction"
-    )
-    table = AppendedTable(job, "live.released_forms", scored)
+    job.for_each_batch(results.name, accepted.select(*_REQUEST), answer)
     job.run()
-    return table.read()
+    return results.read().drop("ts")
+
+
+def stream_score_live_rollout(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    stream: StreamSettings = StreamSettings(),
+) -> DataFrame:
+    """Answer forms by the traffic split of their time, picking up releases without a restart.
+
+    Endpoints and deployments arrive as streams too, and every batch reads the models' weights anew.
+    A release that arrives late corrects the stored answers of the forms that came after it.
+    `live.rollout_forms` holds one current row per valid form, and the others are quarantined.
+    """
+    job = StreamJob(spark, data_dir, output, stream)
+    requests = _accepted_forms(job, "live_rollout_forms").select(*_REQUEST)
+    rollout = _Rollout(job.workspace, data_dir, requests.schema.toDDL())
+    arrivals = _side_by_side(forms=requests, **{table: job.read(table) for table in _SERVING_KEYS})
+    job.for_each_batch(rollout.results.name, arrivals, rollout.absorb)
+    job.run()
+    return rollout.results.read().drop(*_REQUEST[1:])
 
 
 def stream_attribution_values(
@@ -91,31 +131,94 @@ def stream_attribution_values(
 ) -> DataFrame:
     """Pair each feature's input value with its contribution, whichever of the two arrives first.
 
-    Appends six rows to `live.attribution_values` for each call that has an explanation.
+    Adds six rows to `live.attribution_values` for each call that has an explanation. Either half
+    waits in `live.attribution_halves` for as long as it takes. The two need not be close in time,
+    so they are filed by their id.
     """
     job = StreamJob(spark, data_dir, output, stream)
-    # Instances are parsed first, so that the state holds six short strings rather than raw text.
+    # Instances are parsed first, so that six short strings are filed rather than raw text.
     calls = job.read("predict_calls").select("call_id", F.col("ts").alias("call_ts"), "instance")
-    calls = job.without_repeats(attributions.with_inputs(calls), "call_id", "call_ts")
-    explained = attributions.as_explained(job.read("explanations")).select(
-        F.col("call_id").alias("explained_id"), "ts", "attributions"
-    )
-    explained = job.without_repeats(explained, "explained_id")
-
-    belong_together = F.col("call_id") == F.col("explained_id")
-    if stream.max_lateness_seconds is not None:
-        # Spark lets go of a waiting row only if the join says how far its partner can be.
-        reach = F.expr(f"INTERVAL {stream.max_lateness_seconds:d} SECONDS")
-        belong_together &= F.col("ts").between(F.col("call_ts") - reach, F.col("call_ts") + reach)
-    matched = calls.join(explained, belong_together)
-    pairs = attributions.attribution_values(matched, ["call_id", "call_ts"])
-    table = AppendedTable(
-        job,
-        "live.attribution_values",
-        pairs.select("call_id", "feature", "call_ts", "value", "contribution"),
-    )
+    explained = attributions.as_explained(job.read("explanations"))
+    explained = explained.select("call_id", "attributions")
+    arrivals = attributions.with_inputs(calls).unionByName(explained, allowMissingColumns=True)
+    arrivals = arrivals.withColumn("is_call", F.isnull("attributions"))
+
+    def journal(name: str, schema: str, second_key: str) -> Journal:
+        filing = Filing.by_id("call_id")
+        return Journal(job.workspace, name, schema, ["call_id", second_key], filing)
+
+    halves = journal("live.attribution_halves", arrivals.schema.toDDL(), "is_call")
+    pairs = journal("live.attribution_values", _PAIR_SCHEMA, "feature")
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        new = halves.unseen(batch, batch_id)
+        known = new.unionByName(halves.matching(new, batch_id, ["call_id"]))
+        call_halves = known.where("is_call").drop("attributions")
+        matched = call_halves.join(known.where("NOT is_call").select(*explained.columns), "call_id")
+        values = attributions.attribution_values(matched, ["call_id", "call_ts"])
+        pairs.append(materialize(values), batch_id)
+        halves.append(new, batch_id)
+
+    job.for_each_batch(pairs.name, arrivals, pair)
     job.run()
-    return table.read()
+    return pairs.read()
+
+
+class _Rollout:
+    """The endpoints and deployments that have arrived, and the answers given by them."""
+
+    def __init__(self, workspace: Workspace, data_dir: str, request_schema: str) -> None:
+        self._spark, self._data_dir = workspace.spark, data_dir
+        schema = f"{request_schema}, endpoint_id bigint, release_id bigint, {_ANSWER_SCHEMA}"
+        filing, together = Filing.by_time("ts", HOUR), Filing(F.lit(0).cast("long"), 1)
+        self.results = Journal(workspace, "live.rollout_forms", schema, ["request_id"], filing)
+        self._serving = {
+            table: Journal(workspace, f"live.rollout_{table}", SCHEMAS[table], [key], together)
+            for table, key in _SERVING_KEYS.items()
+        }
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Answer the new forms, and again the old ones that see a new endpoint or deployment."""
+
+        def arrived(table: str) -> DataFrame:
+            return batch.where(F.isnotnull(table)).select(f"{table}.*")
+
+        def take_in(table: str) -> DataFrame:
+            journal, new = self._serving[table], arrived(table).withColumn("new", F.lit(True))
+            old = journal.before(batch_id, [0]).withColumn("new", F.lit(False))
+            known = materialize(old.unionByName(new))
+            journal.append(known.where("new"), batch_id)
+            return known
+
+        endpoints, deployments = in_parallel(self._spark, take_in, _SERVING_KEYS, 2)
+        stale = self._stale(endpoints, deployments, batch_id)
+        requests = self.results.unseen(arrived("forms"), batch_id).union(stale.select(*_REQUEST))
+        routed = routing.route_at_time(requests, endpoints, deployments)
+        answers = predict_each(routed, scan_table(self._spark, self._data_dir, "model_weights"))
+        self.results.append(materialize(answers.select(*stale.columns).subtract(stale)), batch_id)
+
+    def _stale(self, endpoints: DataFrame, deployments: DataFrame, batch_id: int) -> DataFrame:
+        """The stored answers to forms that were submitted after a change to their endpoint name."""
+        deployed = deployments.where("new").join(endpoints, "endpoint_id")
+        changes = endpoints.where("new").select("display_name", "created_at")
+        changes = changes.union(deployed.select("display_name", "deployed_at"))
+        # An unknown time sorts first within a struct, and means that the change was always there.
+        since = F.min(F.struct("created_at"))["created_at"].alias("since")
+        changes = changes.groupBy(F.col("display_name").alias("endpoint_name")).agg(since)
+        slots = self.results.filled_slots()
+        first = slots and changes.orderBy("since").select(window_number("since", HOUR)).first()
+        if not first:
+            return self.results.before(batch_id, [])
+        later = [slot for slot in slots if first[0] is None or slot >= first[0]]
+        sees = F.isnull("since") | (F.col("since") <= F.col("ts"))
+        stored = self.results.before(batch_id, later)
+        return materialize(lookup(stored, changes, ["endpoint_name"], "left_semi", where=sees))
+
+
+def _side_by_side(**streams: DataFrame) -> DataFrame:
+    """One stream with a struct column for each of several, so that a batch sees them together."""
+    wrapped = [rows.select(F.struct("*").alias(name)) for name, rows in streams.items()]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
 
 
 def _accepted_forms(job: StreamJob, name: str) -> DataFrame:

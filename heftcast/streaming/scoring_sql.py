@@ -1,6 +1,7 @@
 """What the continuous scoring jobs have stored once all rows have arrived, as DuckDB SQL."""
 
 from heftcast.plans.explanation_sql import CONTRIBUTIONS_WITH_CALLS
+from heftcast.plans.preparation_sql import draw
 from heftcast.plans.requests_sql import VALID_FORMS
 from heftcast.plans.scoring_sql import (
     NEWEST_ENDPOINTS,
@@ -26,6 +27,32 @@ WITH placed AS (
 SELECT request_id, endpoint_id, deployed_model_id, model_id, prediction FROM {scored('placed')}
 """
 
+SCORED_BY_THEIR_SPLIT = f"""
+WITH placed AS (
+    SELECT r.*, e.endpoint_id, {draw("'route:' || request_id")} % 1000000 AS ticket
+    FROM {VALID_FORMS} r
+    LEFT JOIN endpoints e ON display_name = endpoint_name AND coalesce(created_at <= ts, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id ORDER BY created_at DESC NULLS LAST, endpoint_id) = 1
+), seen AS (
+    SELECT p.*, d.deployed_model_id, d.model_id,
+        first_value(deployed_model_id) OVER newest_first AS release_id,
+        10000 * least(greatest(coalesce(first_value(traffic_percentage) OVER newest_first, 100), 0),
+            100) AS own,
+        count(*) OVER (PARTITION BY request_id) - 1 AS older,
+        older + 1 - row_number() OVER newest_first AS age
+    FROM placed p
+    LEFT JOIN {RANKED_DEPLOYMENTS} d
+        ON d.endpoint_id = p.endpoint_id AND coalesce(deployed_at <= ts, true)
+    WINDOW newest_first AS (PARTITION BY request_id ORDER BY recency)
+), chosen AS (
+    FROM seen WHERE age = if(
+        older = 0 OR ticket < own, older, floor((ticket - own) / (1000000 - own) * older))
+)
+SELECT request_id, endpoint_id, release_id, deployed_model_id, model_id, prediction
+FROM {scored('chosen')}
+"""
+
 ATTRIBUTION_VALUES = f"""
 SELECT call_id, feature, call_ts, value, contribution
 FROM {CONTRIBUTIONS_WITH_CALLS} WHERE call_ts IS NOT NULL

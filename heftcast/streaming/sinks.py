@@ -5,18 +5,20 @@ Other applications read either kind by its name, with `Workspace.read_table`.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Container, Iterator, Sequence
-from contextlib import contextmanager
-from typing import Any
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heftcast.functions.times import DAY, window_number
-from heftcast.session import empty_table
-from heftcast.sources.workspace import Workspace, table_notes
-from heftcast.streaming.runtime import StreamJob
+from heftcast.functions.times import HOUR, MINUTE, window_number
+from heftcast.session import empty_table, in_parallel, materialize
+from heftcast.sources.workspace import Workspace, current_rows, with_change_columns
+from heftcast.streaming.runtime import BatchHandler, StreamJob
+
+_ROWS_PER_FILE = 2_000_000
+_FOLDERS_PER_TASK = 8
 
 
 class AppendedTable:
@@ -27,23 +29,41 @@ class AppendedTable:
     ) -> None:
         self._workspace = job.workspace
         self._name = name
-        location = f"{job.workspace.folder(name)}/rows"
-        job.workspace.store(name, None, **table_notes(rows.schema), folders={"all": location})
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        job.add(name, writer.option("path", location))
+        job.add(name, writer.option("path", job.workspace.growing_table(name, rows.schema)))
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
         return self._workspace.read_table(self._name)
 
 
-class DailyTable:
-    """One current row per key, in a table that is rewritten only for the days that change.
+@dataclass(frozen=True)
+class Filing:
+    """Where a journal keeps a row: its `slot`, with so many adjacent slots to a folder."""
+
+    slot: Column
+    slots_per_folder: int
+
+    @classmethod
+    def by_time(cls, column: str, period: int = 5 * MINUTE) -> Filing:
+        """One slot per window of time, and a folder for about an hour."""
+        return cls(window_number(column, period), max(1, HOUR // period))
+
+    @classmethod
+    def by_id(cls, column: str) -> Filing:
+        """Neighbouring ids together, in a bounded number of slots whatever the ids are."""
+        return cls(F.pmod(F.shiftright(column, 12), F.lit(2**16)), 2**8)
+
+
+class Journal:
+    """A keyed table that is kept as an append-only Parquet folder of its changes.
 
-    Each write holds some whole days. Its marker also says where all the other days are.
+    Each change carries its `batch_id` and whether the row was `withdrawn`, and a key's latest
+    change counts. A batch looks only at earlier batches' changes, so repeating it appends the same
+    ones again, which is harmless.
 
     Args:
-        keys: The columns that identify a row. They include the `time_column`.
+        filing: It must give all versions of a key the same slot.
     """
 
     def __init__(
@@ -52,86 +72,117 @@ class DailyTable:
         name: str,
         schema: StructType | str,
         keys: Sequence[str],
-        time_column: str = "window_start",
+        filing: Filing,
     ) -> None:
-        self.name = name
-        self._workspace = workspace
+        self.name, self.keys = name, list(keys)
+        self._workspace, self._filing = workspace, filing
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._keys = keys
-        self._day = window_number(time_column, DAY)
+        self._location = workspace.growing_table(name, self._schema, keys)
 
-    @classmethod
-    def fed_by(
-        cls,
-        job: StreamJob,
-        name: str,
-        aggregated: DataFrame,
-        keys: Sequence[str],
-        then: Callable[[DailyTable, set[int], int], None] | None = None,
-    ) -> DailyTable:
-        """A table that the job keeps equal to a streaming aggregation, late corrections included.
-
-        Args:
-            then: Called after each change with the table, the changed days and the batch id.
-        """
-        table = cls(job.workspace, name, aggregated.schema, keys)
-
-        def absorb(updates: DataFrame, batch_id: int) -> None:
-            days = table.upsert(updates)
-            if days and then:
-                then(table, days, batch_id)
-
-        job.add(name, aggregated.writeStream.outputMode("update").foreachBatch(absorb))
-        return table
-
-    def read(self, days: Container[int] | None = None) -> DataFrame:
-        """The current rows of all days, or of some, counted from the epoch."""
-        spark = self._workspace.spark
-        folders = [path for day, path in self._folders().items() if days is None or day in days]
+    def read(self) -> DataFrame:
+        """All current rows."""
+        return self._workspace.read_table(self.name)
+
+    def slots_of(self, rows: DataFrame) -> set[int]:
+        """The slots that the rows belong in."""
+        return {slot for (slot,) in rows.select(self._filing.slot).distinct().collect()}
+
+    def filled_slots(self) -> list[int]:
+        """All slots that may hold a row."""
+        size = self._filing.slots_per_folder
+        return [folder * size + place for folder in self._folders() for place in range(size)]
+
+    def before(self, batch_id: int, slots: Collection[int]) -> DataFrame:
+        """The rows of some slots as the batch found them. No other folder is opened."""
+        return current_rows(self._changes(batch_id, slots), self.keys)
+
+    def matching(self, rows: DataFrame, batch_id: int, on: Sequence[str] = ()) -> DataFrame:
+        """The rows that the batch found with the same keys, or columns `on`, as the given ones."""
+        nearby = self._changes_near(rows, batch_id)
+        return current_rows(keyed_join(nearby, rows, on or self.keys, "left_semi"), self.keys)
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Of rows that may repeat, one for each key that no earlier batch has written."""
+        nearby = self._changes_near(rows, batch_id)
+        return materialize(keyed_join(rows.distinct(), nearby, self.keys, "left_anti"))
+
+    def added_to(self, sums: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's sums per key, plus those of the same keys so far."""
+        if not self._folders():
+            return materialize(sums)
+        both = sums.unionByName(self.matching(sums, batch_id).select(*sums.columns))
+        totals = [F.sum(name).alias(name) for name in sums.columns if name not in self.keys]
+        return materialize(both.groupBy(*self.keys).agg(*totals))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows current. They are read twice, so they should be materialized."""
+        folder = F.floor(F.col("slot") / self._filing.slots_per_folder)
+        withdrawn = F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
+        changes = rows.withColumns({"batch_id": F.lit(batch_id), "withdrawn": withdrawn})
+        changes = changes.to(with_change_columns(self._schema))
+        changes = changes.withColumn("slot", self._filing.slot).withColumn("folder", folder)
+        sizes = [size for _, size in changes.groupBy("folder").count().collect()]
+        if not sizes:
+            return
+        tasks = sum(sizes) // _ROWS_PER_FILE + len(sizes) // _FOLDERS_PER_TASK + 1
+        file_number = F.pmod(F.xxhash64(*self.keys), F.lit(max(sizes) // _ROWS_PER_FILE + 1))
+        files = changes.repartition(tasks, "folder", file_number)
+        files = files.sortWithinPartitions("folder", "slot", *self.keys)
+        files.write.mode("append").partitionBy("folder").parquet(self._location)
+
+    def reconcile(self, wanted: DataFrame, batch_id: int, slots: Collection[int]) -> None:
+        """Make the wanted rows the whole content of the slots, by appending only what differs."""
+        wanted = materialize(self.within(wanted, slots).select(*self._schema.names))
+        present = self.before(batch_id, slots)
+        gone = keyed_join(present, wanted, self.keys, "left_anti")
+        changes = wanted.subtract(present).withColumn("withdrawn", F.lit(False))
+        self.append(materialize(changes.union(gone.withColumn("withdrawn", F.lit(True)))), batch_id)
+
+    def within(self, rows: DataFrame, slots: Collection[int]) -> DataFrame:
+        """Those of the rows that belong in the slots."""
+        return rows.withColumn("slot", self._filing.slot).where(_among(slots)).drop("slot")
+
+    def _changes_near(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return self._changes(batch_id, self.slots_of(rows) if self._folders() else ())
+
+    def _changes(self, batch_id: int, slots: Collection[int]) -> DataFrame:
+        spark, schema = self._workspace.spark, with_change_columns(self._schema)
+        folders = {slot // self._filing.slots_per_folder for slot in slots} & self._folders()
         if not folders:
-            return empty_table(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(*folders)
-
-    def upsert(self, rows: DataFrame) -> set[int]:
-        """Add the rows in place of those with the same keys. Returns the days that changed."""
-        with _held(rows):
-            days = {day for (day,) in rows.select(self._day).distinct().collect()}
-            if days & self._folders().keys():
-                key = F.struct(*self._keys)
-                stored = self.read(days).withColumn("_key", key)
-                untouched = stored.join(rows.select(key.alias("_key")), "_key", "left_anti")
-                self.replace_days(rows.unionByName(untouched.drop("_key")), days)
-            else:
-                self.replace_days(rows, days)
-        return days
-
-    def replace_days(self, rows: DataFrame, days: Collection[int]) -> None:
-        """Make those of the rows that fall on the days the whole content of these days."""
-        kept = {str(day): path for day, path in self._folders().items() if day not in days}
-
-        def write(location: str) -> dict[str, Any]:
-            dated = rows.withColumn("day", self._day).where(F.col("day").isin(*days))
-            dated.write.partitionBy("day").parquet(location)
-            written = {
-                child.removeprefix("day="): f"{location}/{child}"
-                for child in self._workspace.files.children(location)
-                if child.startswith("day=")
-            }
-            return {"folders": kept | written}
-
-        if days:
-            self._workspace.store(self.name, write, **table_notes(self._schema))
-
-    def _folders(self) -> dict[int, str]:
-        stored = self._workspace.find(self.name)
-        return {int(day): path for day, path in stored.folders.items()} if stored else {}
-
-
-@contextmanager
-def _held(batch: DataFrame) -> Iterator[None]:
-    """Keep a micro-batch while it is used twice, so that its stateful part runs only once."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
+            return empty_table(spark, schema)
+        paths = [f"{self._location}/folder={folder}" for folder in sorted(folders)]
+        changes = spark.read.schema(schema.add("slot", "long")).parquet(*paths)
+        return changes.where((F.col("batch_id") < batch_id) & _among(slots)).drop("slot")
+
+    def _folders(self) -> set[int]:
+        names = self._workspace.files.children(self._location)
+        return {int(name.removeprefix("folder=")) for name in names if name.startswith("folder=")}
+
+
+def for_new_rows(
+    job: StreamJob, name: str, rows: DataFrame, key: str, time_column: str, handle: BatchHandler
+) -> None:
+    """Have the job handle each id exactly once, however late and often it arrives.
+
+    Rows that share an id must be copies. They therefore share their time too, and a batch has to
+    look for its ids only among those that `<name>_ids` holds for the same times.
+    """
+    schema = rows.select(key, time_column).schema
+    seen = Journal(job.workspace, f"{name}_ids", schema, [key], Filing.by_time(time_column))
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        new = seen.unseen(batch, batch_id)
+        in_parallel(new.sparkSession, lambda step: step(new, batch_id), [handle, seen.append], 2)
+
+    job.for_each_batch(name, rows, absorb)
+
+
+def keyed_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys that may be null. The result has the keys once."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(others.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def _among(slots: Collection[int]) -> Column:
+    return F.expr(f"slot IN ({', '.join(map(str, sorted(slots))) or 'NULL'})")

@@ -60,6 +60,13 @@ def write_table(folder, table, rows):
     draft.rename(target / f"part-{len(list(target.iterdir())):04d}.parquet")
 
 
+def write_in_parts(folder, table, rows, parts):
+    """Add the rows, in their order, as so many files of about equal size."""
+    size = math.ceil(len(rows) / parts)
+    for start in range(0, len(rows), size):
+        write_table(folder, table, rows[start : start + size])
+
+
 def table_of(spark, table, rows):
     """Rows, given as dicts, as a DataFrame with an input table's schema."""
     return spark.createDataFrame(_arrow(table, rows))

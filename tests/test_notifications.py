@@ -3,23 +3,28 @@
 import pytest
 
 from heftcast.plans.monitoring_sql import INCIDENTS
+from heftcast.sources.workspace import Workspace
 from heftcast.streaming.notifications import stream_alert_notifications
 from heftcast.streaming.runtime import StreamSettings
 from tests.support import (
     START,
+    at,
     errors,
     query_sql,
     rows_of,
     slow_request,
     undo_last_commit,
     web_requests,
+    write_in_parts,
     write_table,
 )
 
+YEAR = 365 * 86_400
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds a file of requests, restarts the job and returns the notices that are new."""
+    """Adds a file of requests, restarts the job and returns the notices that came or went."""
     known = []
 
     def run(requests):
@@ -29,9 +34,10 @@ def deliver(spark, tmp_path):
             (row["policy"], row["notice"], (row["event_time"] - START).total_seconds())
             for row in rows_of(stored.orderBy("event_time"))
         ]
-        assert notices[: len(known)] == known
-        fresh, known[:] = notices[len(known) :], notices
-        return fresh
+        changes = [("withdrawn", *notice[1:]) for notice in known if notice not in notices]
+        changes += [notice for notice in notices if notice not in known]
+        known[:] = notices
+        return changes
 
     return run
 
@@ -52,16 +58,38 @@ def test_the_error_alert_opens_at_once_and_closes_after_a_settled_quiet_window(d
 
 
 def test_the_latency_alert_opens_when_its_second_window_has_ended(deliver):
-    assert deliver(slow_request(300) + slow_request(600)) == []
+    just_too_slow = web_requests(300, latency_ms=2_000.4) + web_requests(600, latency_ms=2_000.4)
+    assert deliver(just_too_slow) == []
     assert deliver(elsewhere(900)) == [("latency", "open", 600)]
     assert deliver(errors(3_000, 16)) == [("latency", "close", 900), ("error", "open", 3_000)]
 
 
-def test_a_backlog_gives_the_incidents_of_the_batch_job(spark, sample_dir, tmp_path):
+def test_rows_five_hours_late_send_and_withdraw_notices(deliver):
+    first = errors(0, 15) + slow_request(3_000) + slow_request(3_300) + elsewhere(9_000)
+    assert deliver(first) == [("latency", "open", 3_300), ("latency", "close", 3_600)]
+    late = [row | {"received_at": at(21_600)} for row in errors(1, 1) + slow_request(3_600)]
+    assert deliver(late) == [
+        ("withdrawn", "close", 3_600),
+        ("error", "open", 0),
+        ("error", "close", 300),
+        ("latency", "close", 3_900),
+    ]
+
+
+@pytest.mark.parametrize("received", [0, YEAR], ids=["the app's clock", "the log's clock too"])
+def test_a_row_from_the_future_silences_nothing(spark, deliver, tmp_path, received):
+    assert deliver([row | {"received_at": at(received)} for row in elsewhere(YEAR)]) == []
+    assert deliver(errors(10, 500))[0] == ("error", "open", 0)
+    aside = Workspace(spark, f"{tmp_path}/output").read_table("quarantine.postdated_requests")
+    assert aside.count() == (received == 0)
+
+
+def test_a_replay_in_many_batches_gives_the_incidents_of_the_batch_job(spark, sample_dir, tmp_path):
     log = query_sql(sample_dir, "FROM request_log")
     well_after = (max(row["ts"] for row in log) - START).total_seconds() + 3_600
-    write_table(tmp_path, "request_log", log + elsewhere(well_after))
-    notices = rows_of(stream_alert_notifications(spark, str(tmp_path)))
+    write_in_parts(tmp_path, "request_log", log + elsewhere(well_after), 16)
+    output, stream = tmp_path / "output", StreamSettings(files_per_batch=1)
+    notices = rows_of(stream_alert_notifications(spark, str(tmp_path), str(output), stream=stream))
 
     def alert(row):
         return row["service_name"], row["policy"], row["opened_at"]
@@ -73,13 +101,10 @@ def test_a_backlog_gives_the_incidents_of_the_batch_job(spark, sample_dir, tmp_p
         incident = incidents[alert(notice)]
         moment = "opened_at" if notice["notice"] == "open" else "closed_at"
         assert notice["event_time"] == incident[moment]
-        assert notice["peak_value"] == pytest.approx(incident["peak_value"], rel=5e-4)
+        assert notice["peak_value"] == pytest.approx(incident["peak_value"], rel=1e-9)
+    assert len({notice["sent_at"] for notice in notices}) > 8
+    assert not list(output.glob("**/_checkpoint/state"))
 
 
 def test_an_empty_log_gives_no_notices(spark, empty_dir):
     assert stream_alert_notifications(spark, empty_dir).isEmpty()
-
-
-def test_unbounded_state_is_refused(spark, empty_dir):
-    with pytest.raises(ValueError, match="max_lateness_seconds"):
-        stream_alert_notifications(spark, empty_dir, stream=StreamSettings())

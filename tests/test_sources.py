@@ -102,6 +102,17 @@ def test_a_missing_column_is_an_error_rather_than_null(spark, tmp_path):
         scan_table(spark, str(tmp_path), "natality", stored_as="old")
 
 
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    table_of(spark, "natality", []).drop("month").write.parquet(f"{tmp_path}/natality.parquet")
+    with pytest.raises(ValueError, match="table natality lacks the columns month"):
+        stream_prepare_births(spark, str(tmp_path))
+
+
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "natality.parquet").mkdir()
+    assert stream_prepare_births(spark, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize("through_catalog", [False, True])
 def test_partitioned_input_reads_as_a_batch_and_as_a_stream(
     spark, awkward_dir, tmp_path, through_catalog

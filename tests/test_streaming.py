@@ -1,15 +1,12 @@
 """Continuous jobs under late rows, repeats, small batches, restarts and repeated batches."""
 
 import time
-from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from statistics import mean
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from heftcast.plans.monitoring_sql import DASHBOARD_SERIES, requests_in_windows
 from heftcast.plans.requests_sql import VALID_FORMS
 from heftcast.session import in_parallel
 from heftcast.sources.workspace import Workspace
@@ -21,11 +18,11 @@ from tests.support import (
     at,
     errors,
     query_sql,
-    rank_bounds,
     rows_of,
     slow_request,
     undo_last_commit,
     web_requests,
+    write_in_parts,
     write_table,
 )
 from tests.test_sql_definitions import DEFINITIONS
@@ -39,12 +36,14 @@ def run_with_a_crash(spark, job, folder):
     """Deliver shuffled rows in three batches. The job dies just before it commits the first."""
     tables = awkward_tables.build(seed=3)
     data_dir, output = str(folder / "data"), str(folder / "output")
+    follows_releases = job is scoring.stream_score_live_rollout
+    streamed = (*STREAMED, "endpoints", "deployments") if follows_releases else STREAMED
     for table, rows in tables.items():
-        write_table(data_dir, table, rows[::3] if table in STREAMED else rows)
+        write_table(data_dir, table, rows[::3] if table in streamed else rows)
     job(spark, data_dir, output, stream=FILE_BY_FILE)
     undo_last_commit(output)
     for part in (1, 2):
-        for table in STREAMED:
+        for table in streamed:
             write_table(data_dir, table, tables[table][part::3])
     return rows_of(job(spark, data_dir, output, stream=FILE_BY_FILE)), data_dir
 
@@ -52,7 +51,7 @@ def run_with_a_crash(spark, job, folder):
 @pytest.fixture(scope="module")
 def after_a_crash(spark, tmp_path_factory):
     """For each job, its result and its data folder after `run_with_a_crash`."""
-    jobs = [*EXACT_JOBS, monitoring.stream_monitoring_dashboard]
+    jobs = EXACT_JOBS
     folders = {job: tmp_path_factory.mktemp(job.__name__) for job in jobs}
     outcomes = in_parallel(spark, lambda job: run_with_a_crash(spark, job, folders[job]), jobs, 4)
     return dict(zip(jobs, outcomes, strict=True))
@@ -62,27 +61,70 @@ def after_a_crash(spark, tmp_path_factory):
 def test_batches_and_restarts_do_not_change_the_result(after_a_crash, job):
     result, data_dir = after_a_crash[job]
     assert_same_rows(result, query_sql(data_dir, DEFINITIONS[job]))
+    assert not list(Path(data_dir).parent.glob("**/_checkpoint/state"))
 
 
-def test_the_live_dashboard_has_exact_rates_and_bounded_estimates(after_a_crash):
-    result, data_dir = after_a_crash[monitoring.stream_monitoring_dashboard]
-    bounds = defaultdict(list)
-    series = f"""
-        SELECT service_name, window_start, list(latency_ms) AS latencies
-        FROM {requests_in_windows(60)} WHERE latency_ms IS NOT NULL
-        GROUP BY service_name, window_start, revision, response_code_class"""
-    for row in query_sql(data_dir, series):
-        bounds[row["service_name"], row["window_start"]].append(rank_bounds(row["latencies"], 0.99))
+def changes(workspace, table):
+    """All that was ever written to a journal."""
+    return workspace.spark.read.parquet(f"{workspace.folder(table)}/rows")
 
-    for row in result:
-        estimate, own = row.pop("mean_p99_ms"), bounds[row["service_name"], row["window_start"]]
-        if own:
-            low, high = map(mean, zip(*own, strict=True))
-            assert low - 1e-9 <= estimate <= high + 1e-9
-        else:
-            assert estimate is None
-    rates = f"SELECT * EXCLUDE (mean_p99_ms) FROM ({DASHBOARD_SERIES})"
-    assert_same_rows(result, query_sql(data_dir, rates))
+
+def test_what_a_replay_writes_follows_its_batches(spark, sample_dir, tmp_path, workspace):
+    job, log = monitoring.stream_monitoring_dashboard, query_sql(sample_dir, "FROM request_log")
+    write_in_parts(tmp_path, "request_log", log, 12)
+    result = rows_of(job(spark, str(tmp_path), workspace, stream=FILE_BY_FILE))
+    assert_same_rows(result, query_sql(sample_dir, DEFINITIONS[job]))
+    assert changes(workspace, "live.dashboard").count() < 1.2 * len(result)
+
+    touched = f"""
+        SELECT DISTINCT filename, service_name, date_trunc('minute', ts), revision,
+            response_code_class
+        FROM read_parquet('{tmp_path}/request_log.parquet/*', filename = true)"""
+    assert changes(workspace, "live.dashboard_series").count() <= len(query_sql(tmp_path, touched))
+
+
+def test_a_busy_series_stays_exact_when_its_percentile_sinks(spark, tmp_path, workspace):
+    def deliver(latencies):
+        requests = [web_requests(5, latency_ms=float(ms))[0] for ms in latencies]
+        write_table(tmp_path, "request_log", requests + web_requests(5, revision="quiet"))
+        job = monitoring.stream_monitoring_dashboard
+        result = rows_of(job(spark, str(tmp_path), workspace))
+        assert_same_rows(result, query_sql(tmp_path, DEFINITIONS[job]))
+        return workspace.read_table("live.dashboard_tails").where("revision IS NULL").count()
+
+    assert deliver(range(100, 500)) < 30
+    assert deliver(range(90, 490)) < 60
+    assert deliver([1] * 5_000) == 5_800
+    undo_last_commit(tmp_path / "workspace")
+    assert deliver(range(300)) < 5_830
+
+
+def test_a_row_five_hours_late_and_its_later_copy_count_once(spark, tmp_path, workspace):
+    late = [row | {"received_at": at(18_000)} for row in errors(1, 1)]
+    for arrivals in (errors(0, 15), errors(17_000, 16), late, errors(90_000, 1) + late):
+        write_table(tmp_path, "request_log", arrivals)
+    alerts = monitoring.stream_error_alerts(spark, str(tmp_path), workspace, stream=FILE_BY_FILE)
+    assert [row.errors_4xx for row in alerts.collect()] == [16, 16]
+    assert changes(workspace, "live.error_alerts").count() == 2
+    read_elsewhere = Workspace(spark, workspace.root).read_table("live.error_alerts")
+    assert_same_rows(rows_of(read_elsewhere), rows_of(alerts))
+
+
+def test_an_explanation_finds_its_call_however_far_apart_they_are(spark, tmp_path):
+    write_table(tmp_path, "predict_calls", [{"call_id": -1, "ts": at(0)}])
+    write_table(tmp_path, "explanations", [{"call_id": 2**62, "ts": at(0)}])
+    write_table(tmp_path, "predict_calls", [{"call_id": 2**62, "ts": at(10**8)}])
+    write_table(tmp_path, "explanations", [{"call_id": -1, "ts": at(10**8)}])
+    pairs = scoring.stream_attribution_values(spark, str(tmp_path), stream=FILE_BY_FILE)
+    assert dict(pairs.groupBy("call_id").count().collect()) == {-1: 6, 2**62: 6}
+
+
+def test_stream_tables_reach_the_catalog(spark, awkward_dir, tmp_path):
+    workspace = Workspace(spark, str(tmp_path / "with space"), catalog=True)
+    result = scoring.stream_score_across_releases(spark, awkward_dir, workspace)
+    assert_same_rows(rows_of(spark.table("live.released_forms").drop("ts")), rows_of(result))
+    aside = "quarantine.live_released_forms"
+    assert_same_rows(rows_of(spark.table(aside)), rows_of(workspace.read_table(aside)))
 
 
 def test_invalid_forms_are_quarantined_once_with_their_reasons(spark, after_a_crash):
@@ -112,33 +154,6 @@ def test_a_late_row_takes_back_a_latency_alert_on_the_next_day(spark, tmp_path):
     assert alerts_after(web_requests(301, latency_ms=100.0, revision="fast")) == []
 
 
-def test_only_the_days_that_change_are_rewritten(spark, tmp_path, workspace):
-    for second in (0, 86_400, 1):
-        write_table(tmp_path, "request_log", errors(second, 16))
-    alerts = monitoring.stream_error_alerts(spark, str(tmp_path), workspace, stream=FILE_BY_FILE)
-    assert sorted(row.errors_4xx for row in alerts.collect()) == [16, 32]
-    read_elsewhere = Workspace(spark, workspace.root).read_table("live.error_alerts")
-    assert_same_rows(rows_of(read_elsewhere), rows_of(alerts))
-    assert len(list(tmp_path.glob("workspace/live/error_alerts/v*/day=*"))) == 3
-    assert [Path(path).name for path in workspace.superseded("live.error_alerts")] == ["v000001"]
-
-
-def test_a_lateness_limit_ignores_older_rows(spark, tmp_path):
-    bounded = StreamSettings(max_lateness_seconds=600)
-    for arrivals in (errors(7_200, 16), errors(0, 16) + errors(6_900, 16)):
-        write_table(tmp_path, "request_log", arrivals)
-        alerts = monitoring.stream_error_alerts(
-            spark, str(tmp_path), f"{tmp_path}/output", stream=bounded
-        )
-    assert sorted(row["window_start"] for row in rows_of(alerts)) == [at(6_900), at(7_200)]
-
-
-def test_a_wide_lateness_limit_loses_no_pairs(spark, awkward_dir):
-    job = scoring.stream_attribution_values
-    result = job(spark, awkward_dir, stream=StreamSettings(max_lateness_seconds=86_400))
-    assert_same_rows(rows_of(result), query_sql(awkward_dir, DEFINITIONS[job]))
-
-
 def test_a_job_leaves_the_session_as_it_found_it(spark, empty_dir):
     before = spark.conf.getAll
     assert monitoring.stream_monitoring_dashboard(spark, empty_dir).isEmpty()
