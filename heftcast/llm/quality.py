@@ -22,6 +22,7 @@ from heftcast.llm.batches import (
     bounded,
     list_column,
     offsets_of,
+    over_windows,
     run_bounds,
     split_words,
 )
@@ -38,9 +39,10 @@ _BYTE_KINDS = (
     "!?",
     "#$%&*+/<=>@[\\]^_`{|}~",
 )
-_FEATURES = len(_BYTE_KINDS) + 9
+_SHORT_WORD_BYTES, _LONG_WORD_BYTES, _TELLING_LINE_BYTES = 3, 16, 40
+_FEW_WORDS = (8, 40)
+_FEATURES = 7 + len(_FEW_WORDS) + len(_BYTE_KINDS)
 _VIEWS = 4
-_SHORT_WORD_BYTES = 3
 _DOCUMENTS_PER_CHAIN = 4
 _STRONGEST_EVIDENCE = 200.0
 
@@ -89,28 +91,7 @@ def fit_quality_model(
     )
     placed = with_position(described.where(F.col("lines") <= max_lines), ["draw"], F.col("lines"))
     sample = placed.where(F.col("position") + F.col("lines") <= max_lines).toArrow().sort_by("draw")
-
-    size = _VIEWS * _FEATURES + 4
-    if not sample.num_rows:
-        return QualityModel(np.zeros(size))
-    counts = sample["lines"].to_numpy()
-    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _FEATURES)
-    design = np.hstack(list(_views(features, counts)), dtype=np.float64)
-    good = np.repeat(sample["quality"].to_numpy(), counts)
-    chains = np.add.reduceat(counts, np.arange(0, len(counts), _DOCUMENTS_PER_CHAIN))
-    follows = np.flatnonzero(~_first_lines(chains))
-    seen_pairs = np.bincount(2 * good[follows - 1] + good[follows], minlength=4)
-    observed = np.concatenate([good @ design, seen_pairs])
-
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        marginals, pairs, log_partition = forward_backward(
-            design @ weights[:-4], weights[-4:].reshape(2, 2), chains
-        )
-        expected = np.concatenate([marginals @ design, pairs.ravel()])
-        loss = log_partition - observed @ weights + penalty * (weights @ weights) / 2
-        return loss, expected - observed + penalty * weights
-
-    return QualityModel(minimize(objective, size, evaluations=120, tolerance=1e-5))
+    return _fit(sample, penalty)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -169,6 +150,30 @@ def forward_backward(
     return joint[:, 1].sum(axis=0), joint @ ~first, log_partition
 
 
+def _fit(sample: pa.Table, penalty: float) -> QualityModel:
+    size = _VIEWS * _FEATURES + 4
+    if not sample.num_rows:
+        return QualityModel(np.zeros(size))
+    counts = sample["lines"].to_numpy()
+    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _FEATURES)
+    design = np.hstack(list(_views(features, counts)), dtype=np.float64)
+    good = np.repeat(sample["quality"].to_numpy(), counts)
+    chains = np.add.reduceat(counts, np.arange(0, len(counts), _DOCUMENTS_PER_CHAIN))
+    follows = np.flatnonzero(~_first_lines(chains))
+    seen_pairs = np.bincount(2 * good[follows - 1] + good[follows], minlength=4)
+    observed = np.concatenate([good @ design, seen_pairs])
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        marginals, pairs, log_partition = forward_backward(
+            design @ weights[:-4], weights[-4:].reshape(2, 2), chains
+        )
+        expected = np.concatenate([marginals @ design, pairs.ravel()])
+        loss = log_partition - observed @ weights + penalty * (weights @ weights) / 2
+        return loss, expected - observed + penalty * weights
+
+    return QualityModel(minimize(objective, size, evaluations=120, tolerance=1e-5))
+
+
 def _running_products(steps: np.ndarray, reach: int) -> np.ndarray:
     """The state distribution after each 2 x 2 step, by a scan whose span doubles up to `reach`."""
     products, span = steps.copy(), 1
@@ -209,7 +214,10 @@ def _describe_examples(batches: Batches) -> Batches:
 
 
 def _describe_lines(texts: pa.Array) -> _Lines:
-    """Features that need no word list, so that one model serves all languages."""
+    """Features that need no word list, so that one model serves all languages.
+
+    All are bounded, so a line longer than any in the training sample is judged like a long one.
+    """
     split = pc.split_pattern(texts, "\n")
     lines, counts = split.flatten(), pc.list_value_length(split).to_numpy().astype(np.int64)
     lengths = pc.binary_length(lines).to_numpy()
@@ -218,28 +226,33 @@ def _describe_lines(texts: pa.Array) -> _Lines:
     words = split_words(lines)
     per_word = 1 / np.maximum(words.counts, 1)
     short = pc.binary_length(words.vocabulary).to_numpy()[words.codes] <= _SHORT_WORD_BYTES
-    uses = np.sort(words.owners << 32 | words.codes)
-    distinct = np.bincount(uses[run_bounds(uses)[:-1]] >> 32, minlength=len(lines))
-    contents = documents << 32 | lines.dictionary_encode().indices.to_numpy()
-    _, content, copies = np.unique(contents, return_inverse=True, return_counts=True)
+    uses = documents[words.owners] << 32 | words.codes
+    repetitions = [_in_repeated_pair(uses), np.diff(uses, prepend=-1) == 0]
     last_byte = pc.binary_slice(pc.ascii_rtrim_whitespace(lines).cast(pa.binary()), -1, 2**30)
     document_words = np.bincount(documents, words.counts)[documents]
 
     features = [
         np.ones(len(lines)),
-        np.log1p(lengths) / 2 - 2,
-        np.log1p(lengths * per_word) - 2,
-        2 * np.bincount(words.owners, short, len(lines)) * per_word,
-        2 * (words.counts - distinct) * per_word,
-        (copies[content] > 1) & (words.counts > 0),
+        lengths / (lengths + _TELLING_LINE_BYTES),
+        np.tanh(lengths * per_word / _LONG_WORD_BYTES),
+        np.bincount(words.owners, short, len(lines)) * per_word,
+        *(2 * np.bincount(words.owners, each, len(lines)) * per_word for each in repetitions),
         pc.is_in(last_byte, pa.array([b".", b"?", b'"'])).to_numpy(zero_copy_only=False),
-        np.log1p(document_words) / 2 - 2,
-        4 / np.sqrt(1 + document_words),
+        *(2 * np.exp(-document_words / few) for few in _FEW_WORDS),
         *(2 * np.sqrt(_byte_kind_counts(lines, lengths) / np.maximum(lengths, 1))),
     ]
     return _Lines(np.stack(features, axis=1, dtype=np.float32), lengths, counts)
 
 
+def _in_repeated_pair(uses: np.ndarray) -> np.ndarray:
+    """Whether each word and the next also stand together elsewhere in their document."""
+    pairs = over_windows(uses.view(np.uint64), 2)
+    order, repeated = np.argsort(pairs), np.zeros(len(uses), bool)
+    copies = np.diff(run_bounds(pairs[order]))
+    repeated[order] = np.repeat(copies > 1, copies)
+    return repeated
+
+
 def _byte_kind_counts(lines: pa.Array, lengths: np.ndarray) -> np.ndarray:
     kinds, width = np.zeros(256, np.uint8), len(_BYTE_KINDS) + 1
     for kind, members in enumerate(_BYTE_KINDS, start=1):
