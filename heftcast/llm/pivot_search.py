@@ -26,9 +26,8 @@ from heftcast.llm.batches import Batches, equal_runs, spread_ranges
 from heftcast.llm.frames import one_row_per_id
 from heftcast.session import empty_table, materialize
 
-_LARGEST_SQUARED_NORM = 2.0**62
-_EXACT_IN_DOUBLES = 2.0**52
-_NO_SCORE = np.iinfo(np.int64).min
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**52, 2.0**62
+_NO_SCORE, _HIGHEST_SCORE = -(2**63), 2**63 - 1
 _ANNULUS_ROWS = 512
 _QUERIES_AT_ONCE = 512
 _WAVE_GROWTH = 16
@@ -52,9 +51,9 @@ class PivotIndex:
 
 
 def quantize(vector: Column, scale: int = 1_024) -> Column:
-    """Turn each component x into floor(scale * x); null if any is null, not finite or too large."""
+    """Make each component floor(scale * x); null if any is null, not finite or beyond a long."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: F.abs(x) < 2.0**31)
+    usable = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
     return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
 
 
@@ -63,8 +62,8 @@ def build_index(
 ) -> PivotIndex:
     """Index every row of `vec_id` and `vector`, an array of integers.
 
-    Rows with a null id, vector or component take no part, nor do vectors so long that a score
-    could overflow. Of rows with one id the greatest vector counts. Short vectors end in zeros.
+    Rows with a null id, vector or component take no part. Of rows with one id the greatest vector
+    counts. Short vectors end in zeros.
 
     Args:
         sample_rows: Bound on the rows, drawn by hash, that place the pivots and the rings' radii.
@@ -116,7 +115,8 @@ def search(
     """Give each query's `k` highest inner products, or all if fewer; ties go to the smaller id.
 
     Queries are rows of `vec_id` and `vector`, read by the rules of `build_index`. They visit their
-    best ring, then in waves of growing size the next ones whose bound still allows a hit.
+    best ring, then in waves of growing size the next ones whose bound still allows a hit. A score
+    beyond the range of a long is held at that range's end.
 
     Args:
         skip_own: Leave out the indexed vector that has the query's id.
@@ -145,8 +145,7 @@ def search(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return one_row_per_id(rows, "vec_id", "vector").where(squared_norm < _LARGEST_SQUARED_NORM)
+    return one_row_per_id(rows, "vec_id", "vector").where(F.forall("vector", F.isnotnull))
 
 
 def _route(queries: DataFrame, directory: Broadcast, wave: slice) -> DataFrame:
@@ -206,13 +205,12 @@ class _Annuli:
         bars = queries["bar"].fill_null(_NO_SCORE).to_numpy().copy()
         reals = points.astype(np.float64)
         bounds = _score_bounds(reals, self.pivot[None], [0], self.inner, self.outer, self.longest)
-        if np.linalg.norm(reals, axis=1).max() * self.longest.max() < _EXACT_IN_DOUBLES:
-            points = reals
+        largest = np.linalg.norm(reals, axis=1).max() * self.longest
         hits = np.empty((3, 0), np.int64)
         for annulus in np.argsort(-bounds.mean(axis=0)):
             active = np.flatnonzero(bounds[:, annulus] >= bars)
             rows = slice(self.starts[annulus], self.starts[annulus] + _ANNULUS_ROWS)
-            scores = (points[active] @ self.vectors[rows].T.astype(points.dtype)).astype(np.int64)
+            scores = _exact_products(points[active], self.vectors[rows], largest[annulus])
             if skip_own:
                 scores[own[active, None] == self.ids[rows]] = _NO_SCORE
             if scores.shape[1] >= k:
@@ -226,6 +224,16 @@ class _Annuli:
         return pa.record_batch({"query_id": own[hits[0]], "vec_id": hits[1], "score": hits[2]})
 
 
+def _exact_products(queries: np.ndarray, vectors: np.ndarray, largest: float) -> np.ndarray:
+    """All inner products, in the fastest arithmetic that is exact up to the largest of them."""
+    if largest < _EXACT_IN_DOUBLES:
+        return (queries.astype(np.float64) @ vectors.T.astype(np.float64)).astype(np.int64)
+    if largest < _EXACT_IN_LONGS:
+        return queries @ vectors.T
+    unbounded = queries.astype(object) @ vectors.T.astype(object)
+    return unbounded.clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
+
+
 def _score_bounds(
     queries: np.ndarray,
     pivots: np.ndarray,

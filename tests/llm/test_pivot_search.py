@@ -45,11 +45,12 @@ def test_ties_copies_lengths_and_odd_rows(spark):
     vectors = {n: (draw.integers(-2, 3, 4) * (1 + n % 5)).tolist() for n in range(150)}
     vectors |= dict.fromkeys(range(200, 300), [9, 9, 9, 9])
     vectors |= {400: [], 401: [7], 402: [1, 1, 1, 1, 50], 403: [2**30, 1], 404: [2**30, 2]}
-    odd = [(None, [1]), (500, None), (501, [1, None]), (502, [2**40]), (401, [7]), (401, [-7])]
+    vectors[405] = [0, 0, 2**58 + 1]
+    odd = [(None, [1]), (500, None), (501, [1, None]), (401, [7]), (401, [-7])]
     rows = table(spark, [*vectors.items(), *odd]).selectExpr("*", "1 AS ring", "2 AS score")
     asking = [0, 7, 250, 400, 401, 402, 403]
     index = build_index(rows, pivots=5, ring_rows=8)
-    queries = rows.where(rows.vec_id.isin(*asking, 500, 501, 502))
+    queries = rows.where(rows.vec_id.isin(*asking, 500, 501))
     assert found(index, queries, 10) == brute_force.top_products(vectors, asking, 10)
 
 
