@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heftcast.functions.strict_json import evaluated_once
 from heftcast.llm.frames import Scratch, join_by_id, texts_of
 from heftcast.session import materialize
 
@@ -90,9 +91,7 @@ def without_lines(text: Column, dropped: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    # As a lambda's argument the text is split once, not again for every line that is looked up.
-    rewritten = F.transform(F.array(F.split(text, "\n")), remaining)[0]
-    return F.when(F.isnull(dropped), text).otherwise(rewritten)
+    return F.when(F.isnull(dropped), text).otherwise(evaluated_once(F.split(text, "\n"), remaining))
 
 
 def _with_tokens(lines: DataFrame, tree: TemplateTree) -> DataFrame:
