@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import cache, partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
@@ -42,6 +43,7 @@ class Registry:
     def __init__(self, workspace: Workspace, start_from: str | None = None) -> None:
         self._workspace = workspace
         self._start_from = start_from
+        self._taken_over = cache(partial(scan_table, workspace.spark, start_from))
 
     def versions(self) -> DataFrame:
         """All registered model versions."""
@@ -215,8 +217,7 @@ class Registry:
         empty = empty_table(spark, _SCHEMAS[table])
         if self._start_from is None:
             return empty
-        taken_over = scan_table(spark, self._start_from, table)
-        return empty.unionByName(taken_over, allowMissingColumns=True)
+        return empty.unionByName(self._taken_over(table), allowMissingColumns=True)
 
     def _merge(self, table: str, present: DataFrame, added: DataFrame) -> None:
         name = f"{NAMESPACE}.{table}"

@@ -70,6 +70,17 @@ def lookup(
     return joined.drop("_salt", "_table_salt", *table_keys.values())
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate over the same keys, so that Spark can split a hot key's rows.
+
+    It splits a skewed join only if both sides come straight from a shuffle. Left alone, the
+    aggregation would share the join's stage and prevent that.
+    """
+    return rows.join(summary.hint("rebalance"), on, how)
+
+
 def once_per_combination(
     rows: DataFrame, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heftcast.functions.times import utc_stamp
+from heftcast.operators.joins import join_summary
 from heftcast.operators.ordering import with_position
 from heftcast.operators.routing import deployed_model, newest_endpoints
 
@@ -43,12 +44,8 @@ def new_versions(models: DataFrame, registered: DataFrame) -> DataFrame:
     """
     # Versions without a run would all meet under the null key.
     unseen = models.join(registered.select("run_id").dropna(), "run_id", "left_anti")
-    founders = (
-        unseen.groupBy("name")
-        .agg(F.min(F.struct("created_at", "run_id"))["run_id"].alias("run_id"))
-        .join(registered.select("name").distinct(), "name", "left_anti")
-        .select("run_id", F.lit(FIRST_VERSION).alias("version"))
-    )
+    founders = _first_of_new(unseen.select("name", "created_at", "run_id"), registered, "name")
+    founders = founders.select("run_id", F.lit(FIRST_VERSION).alias("version"))
     return unseen.join(founders, "run_id", "left").withColumns(
         {
             "version": F.coalesce("version", utc_stamp("created_at")),
@@ -65,12 +62,9 @@ def first_runs(runs: DataFrame) -> DataFrame:
 
 def new_endpoints(runs: DataFrame, endpoints: DataFrame, last_id: int) -> DataFrame:
     """One endpoint, with an id above `last_id`, for each name that runs ask for in vain."""
-    missing = (
-        first_runs(runs)
-        .withColumnsRenamed({"endpoint_name": "display_name", "started_at": "created_at"})
-        .drop("run_id")
-        .join(endpoints.select("display_name").distinct(), "display_name", "left_anti")
-    )
+    asked = runs.select("endpoint_name", "started_at", "run_id")
+    asked = asked.toDF("display_name", "created_at", "run_id")
+    missing = _first_of_new(asked, endpoints, "display_name").drop("run_id")
     return _numbered(missing, "display_name", "endpoint_id", last_id)
 
 
@@ -94,7 +88,7 @@ def new_deployments(
     waiting = waiting.join(deployed, "model_id", "left_anti")
     in_order = with_position(waiting, ["created_at", "run_id"], F.lit(1))
     earliest = F.greatest(F.unix_micros("created_at"), F.lit(last_micros).cast("long") + 1)
-    return in_order.join(newest_endpoints(endpoints), "endpoint_name").select(
+    return join_summary(in_order, newest_endpoints(endpoints), "endpoint_name").select(
         (F.col("position") + (last_id + 1)).alias("deployed_model_id"),
         "endpoint_id",
         F.concat(F.lit("models/"), "model_id").alias("model_path"),
@@ -127,6 +121,14 @@ def live_releases(releases: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def _first_of_new(runs: DataFrame, known: DataFrame, name: str) -> DataFrame:
+    """The earliest `created_at` and `run_id` under each name that is not known yet."""
+    # A known name joins in with nulls, which come first, so one aggregation settles both questions.
+    both = runs.unionByName(known.select(name), allowMissingColumns=True)
+    firsts = both.groupBy(name).agg(F.min(F.struct("created_at", "run_id")).alias("first"))
+    return firsts.select(name, "first.*").where(F.isnotnull("run_id"))
+
+
 def _numbered(rows: DataFrame, key: str, id_column: str, last_id: int) -> DataFrame:
     """Give rows with a unique key distinct ids above `last_id`, the same ones on every attempt."""
     sequence = F.col("_sequence")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from heftcast.functions.hashing import draw_for
 from heftcast.functions.numbers import clamp
-from heftcast.operators.joins import lookup
+from heftcast.operators.joins import join_summary, lookup
 
 # The app recognizes its endpoints by these words in their names.
 ENDPOINT_KEYWORDS = ("weight", "natality")
@@ -109,7 +109,7 @@ def traffic_splits(deployments: DataFrame, targets: DataFrame | None = None) ->
         .when(is_target, F.col("asked"))
         .otherwise((ALL_TRAFFIC - F.col("asked")) / F.col("others"))
     )
-    return deployments.join(per_endpoint, "endpoint_id").select(
+    return join_summary(deployments, per_endpoint, "endpoint_id").select(
         "deployed_model_id",
         "endpoint_id",
         deployed_model(),
