@@ -7,15 +7,17 @@ and cut into sequences, so only the very last sequence needs padding.
 
 from __future__ import annotations
 
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from heftcast.functions.strict_json import evaluated_once
 from heftcast.llm.batches import (
     Batches,
     Words,
@@ -32,8 +34,9 @@ from heftcast.operators.ordering import with_position
 ID_TYPE = np.dtype("<u4")
 
 _HASH_BUCKETS = 2**16
-_REMEMBERED_WORDS = 2**19
-_WORDS_PER_CALL = 4_096
+_REMEMBERED_BYTES = 48 * 2**20
+# Few enough for the tokenizer's work on them to stay in the processor's cache.
+_WORDS_PER_CALL = 96
 _SPACING_PROBE = " It's  one\tline,\nand 23 more. "
 
 
@@ -60,19 +63,22 @@ def pack_documents(
     if sequence_length < 1 or not 2 <= dimensions <= 16:
         raise ValueError("sequence_length must be positive, and dimensions from 2 to 16")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Batches) -> Batches:
-        encoder = None
         for batch in bounded(batches, size=2**22):
-            encoder = encoder or _Encoder(Tokenizer.from_str(definition.value))
+            # A worker keeps a broadcast between its tasks, and so the encoder with what it learnt.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(Tokenizer.from_str(shared.value["definition"]))
             words = split_words(batch["text"])
-            encoded = encoder.encode(batch["text"], words)
+            hashes = hash_strings(words.vocabulary)
+            encoded = shared.value["encoder"].encode(batch["text"], words, hashes)
             ids = [np.append(each, end_id).astype(ID_TYPE) for each in encoded]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "curve_key": _curve_keys(words, dimensions),
+                    "curve_key": _curve_keys(words, hashes, dimensions),
                     "doc_tokens": [len(each) for each in ids],
                     "ids": [each.tobytes() for each in ids],
                 }
@@ -126,9 +132,9 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-def _curve_keys(words: Words, dimensions: int) -> np.ndarray:
+def _curve_keys(words: Words, hashes: np.ndarray, dimensions: int) -> np.ndarray:
     """Project unit vectors of square-rooted word counts at random, and key the points."""
-    buckets = (hash_strings(pc.ascii_lower(words.vocabulary)) % _HASH_BUCKETS).astype(np.int64)
+    buckets = (hashes % _HASH_BUCKETS).astype(np.int64)
     uses = np.sort(words.owners * _HASH_BUCKETS + buckets[words.codes])
     bounds = run_bounds(uses)
     owners, used = np.divmod(uses[bounds[:-1]], _HASH_BUCKETS)
@@ -146,20 +152,24 @@ def _cut(placed: DataFrame, sequence_length: int) -> DataFrame:
     position, width = F.col("position"), ID_TYPE.itemsize
     end = position + F.col("doc_tokens")
 
-    def piece(sequence):
+    def piece(ids: Column, sequence: Column) -> Column:
         first = F.greatest(position, sequence * sequence_length)
         length = F.least(end, (sequence + 1) * sequence_length) - first
         return F.struct(
             (first - position).alias("start"),
             length.alias("length"),
-            F.substring("ids", (first - position) * width + 1, length * width).alias("ids"),
+            F.substring(ids, (first - position) * width + 1, length * width).alias("ids"),
             "doc_tokens",
             sequence.alias("sequence_id"),
             (first % sequence_length).alias("offset"),
         )
 
     sequences = F.sequence(quotient(position, sequence_length), quotient(end - 1, sequence_length))
-    return placed.select("doc_id", F.inline(F.transform(sequences, piece)), "curve_key")
+    # Reading a binary column copies it, which must not happen once per piece of a long document.
+    pieces = evaluated_once(
+        F.col("ids"), lambda ids: F.transform(sequences, lambda sequence: piece(ids, sequence))
+    )
+    return placed.select("doc_id", F.inline(pieces), "curve_key")
 
 
 class _Encoder:
@@ -170,36 +180,48 @@ class _Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._forget()
-        by_word = self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
+        by_word = self._encode_words(pa.array(_SPACING_PROBE.split())).flatten().to_pylist()
         self._by_word = by_word == tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids
 
-    def encode(self, texts: pa.Array, words: Words) -> list[np.ndarray]:
-        """The ids of each text, given also as its words."""
+    def encode(self, texts: pa.Array, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
+        """The ids of each text, given also as its words with the hashes of their vocabulary."""
         if not self._by_word:
             encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return [np.array(each.ids, ID_TYPE) for each in encoded]
-        ids = self._look_up(words.vocabulary).take(words.codes)
+        ids = self._look_up(words.vocabulary.cast(pa.string()), hashes).take(words.codes)
         ends = ids.offsets.to_numpy()[offsets_of(words.counts)]
         return np.split(ids.flatten().to_numpy(), ends[1:-1])
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        """Keep only the empty word, under a hash that ends every search."""
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.array([0])
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self._words) > _REMEMBERED_WORDS:
+    def _look_up(self, vocabulary: pa.Array, hashes: np.ndarray) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        vocabulary = vocabulary.cast(pa.string())
-        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
-        learnt = [self._encode_words(words.to_pylist()) for words in calls]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *learnt])
-        return self._ids.take(places)
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return list_column(np.array(encoded.ids, np.uint32), counts)
+        order = np.argsort(hashes)
+        words, hashes = vocabulary.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        places[new] = len(self._words) + np.arange(new.sum())
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        self._words = pa.concat_arrays([self._words, words.filter(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.filter(new))])
+        return self._ids.take(places[np.argsort(order)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode the words as lines of text, and tell from each token's offset whose it is."""
+        listed, ids, starts, sizes = words.to_numpy(zero_copy_only=False), [], [], []
+        for first in range(0, len(listed), _WORDS_PER_CALL):
+            line = " ".join(listed[first : first + _WORDS_PER_CALL])
+            encoded = self._tokenizer.encode(line, add_special_tokens=False)
+            ids += encoded.ids
+            starts += map(itemgetter(0), encoded.offsets)
+            sizes.append(len(encoded))
+        bounds = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        line_starts = np.repeat(bounds[:-1:_WORDS_PER_CALL], sizes)
+        owners = np.searchsorted(bounds, line_starts + np.array(starts, np.int64), "right") - 1
+        return list_column(np.array(ids, np.uint32), np.bincount(owners, minlength=len(words)))
