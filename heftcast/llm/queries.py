@@ -1,8 +1,8 @@
 """Each corpus operator applied to a whole stored table, with its production settings.
 
 A data folder holds the Parquet tables `documents` (`doc_id`, `text`), `labels` (`doc_id`,
-`quality`), `benchmark` (`item_id`, `text`), `embeddings` (`vec_id`, `embedding`) and `pages`
-(`page_id`, `url`).
+`quality`), `benchmark` (`item_id`, `text`), `embeddings` (`vec_id`, `embedding`), `pages`
+(`page_id`, `url`) and `url_labels` (`url`, `blocked`).
 """
 
 from __future__ import annotations
@@ -61,6 +61,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, learning from the folder's labelled URLs."""
+    return url_verdicts(*(read_table(spark, data_dir, name) for name in ("pages", "url_labels")))
+
+
 def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """Judge all pages by the crawl's rules, and by a model of the labelled URLs where none fits."""
     return judge_urls(pages, fit_url_model(labelled), URL_RULES)

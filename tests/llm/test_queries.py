@@ -5,6 +5,7 @@ import zlib
 
 import pytest
 
+from heftcast.llm import __main__ as command_line
 from heftcast.llm import queries
 from heftcast.llm.queries_sql import NEAREST_EMBEDDINGS
 from tests.llm import brute_force
@@ -44,8 +45,12 @@ def test_quality_is_recognized_on_held_out_documents(spark, sample_dir):
         assert sum(row["predicted"] == label for row in own) >= 0.9 * len(own)
 
 
-def test_nearest_embeddings_match_their_sql(spark, sample_dir):
-    found = rows_of(queries.nearest_embeddings(spark, sample_dir))
+def test_nearest_embeddings_from_the_command_line_match_their_sql(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["nearest_embeddings", sample_dir, f"{tmp_path}/found"])
+    found = rows_of(spark.read.parquet(f"{tmp_path}/found"))
     assert_same_rows(found, query_sql(sample_dir, NEAREST_EMBEDDINGS))
 
 
