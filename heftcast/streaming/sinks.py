@@ -99,7 +99,8 @@ class Journal:
     def matching(self, rows: DataFrame, batch_id: int, on: Sequence[str] = ()) -> DataFrame:
         """The rows that the batch found with the same keys, or columns `on`, as the given ones."""
         nearby = self._changes_near(rows, batch_id)
-        return current_rows(keyed_join(nearby, rows, on or self.keys, "left_semi"), self.keys)
+        wanted = rows.select(*(on or self.keys)).distinct()
+        return current_rows(keyed_join(nearby, wanted, wanted.columns, "left_semi"), self.keys)
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Of rows that may repeat, one for each key that no earlier batch has written."""
