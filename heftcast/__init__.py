@@ -1,3 +1,3 @@
 """Spark jobs that train, release, serve, explain and monitor a birth weight model."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
