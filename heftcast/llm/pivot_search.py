@@ -22,8 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heftcast.llm.batches import Batches, equal_runs, spread_ranges
+from heftcast.llm.batches import Batches, equal_runs, list_column, spread_ranges
 from heftcast.llm.frames import one_row_per_id
+from heftcast.operators.sampling import cap_rows
 from heftcast.session import empty_table, materialize
 
 _EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**52, 2.0**62
@@ -72,7 +73,7 @@ def build_index(
     """
     rows = _usable(vectors)
     total, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    drawn = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow().sort_by("vec_id")
+    drawn = cap_rows(rows, sample_rows, "vec_id").toArrow().sort_by("vec_id")
     sample = _matrix(drawn["vector"].combine_chunks(), width).astype(np.float64)
     centres = _cluster(sample, pivots) if total else np.zeros((1, width))
     nearest, distances = _nearest(sample, centres)
@@ -159,15 +160,15 @@ def _route(queries: DataFrame, directory: Broadcast, wave: slice) -> DataFrame:
             bounds = _score_bounds(points, *shells)
             due = np.argsort(-bounds, axis=1, kind="stable")[:, wave]
             bars = batch["bar"].fill_null(_NO_SCORE).to_numpy()
-            rows, places = np.nonzero(np.take_along_axis(bounds, due, axis=1) >= bars[:, None])
-            chosen = due[rows, places]
-            parts = rings["parts"][chosen]
-            visits = batch.take(np.repeat(rows, parts))
-            visits = visits.append_column("ring", pa.array(np.repeat(rings["ring"][chosen], parts)))
-            yield visits.append_column("part", pa.array(spread_ranges(np.zeros_like(parts), parts)))
-
-    schema = "vec_id long, vector array<long>, bar long, ring long, part long"
-    return queries.mapInArrow(route, schema)
+            promising = np.take_along_axis(bounds, due, axis=1) >= bars[:, None]
+            chosen = {name: rings[name][due[promising]] for name in ("ring", "parts")}
+            listed = list_column(pa.record_batch(chosen).to_struct_array(), promising.sum(axis=1))
+            yield batch.append_column("rings", listed)
+
+    schema = "vec_id long, vector array<long>, bar long, rings array<struct<ring:long, parts:long>>"
+    visits = queries.mapInArrow(route, schema).select(*queries.columns, F.inline("rings"))
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return visits.withColumn("part", part).drop("parts")
 
 
 def _scan(cells: DataFrame, directory: Broadcast, k: int, skip_own: bool) -> DataFrame:

@@ -29,6 +29,7 @@ from heftcast.llm.batches import (
 from heftcast.llm.descent import minimize
 from heftcast.llm.frames import join_by_id, one_row_per_id, texts_of
 from heftcast.operators.ordering import with_position
+from heftcast.operators.sampling import cap_rows
 
 # Kinds of byte whose shares describe a line. All others count as lower-case letters.
 _BYTE_KINDS = (
@@ -85,7 +86,7 @@ def fit_quality_model(
     texts = texts_of(docs)
     marks = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
     marks = one_row_per_id(marks, "doc_id", "quality").join(texts, "doc_id", "left_semi")
-    drawn = marks.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_documents)
+    drawn = cap_rows(marks, max_documents, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
     described = join_by_id(texts, drawn).mapInArrow(
         _describe_examples, "draw long, quality int, lines long, features array<float>"
     )

@@ -43,7 +43,7 @@ def test_copies_near_copies_the_threshold_and_odd_rows(spark):
     assert result[9_001] == (0, 9_001, 0)
 
 
-def test_recursion_and_tiles_count_every_link_once(spark, monkeypatch):
+def test_recursion_and_tiles_count_every_link_once(spark, nothing_broadcast, monkeypatch):
     drifting, original = prose(1, 700).split(), prose(2, 150)
     texts = {n: " ".join(drifting[3 * n : 3 * n + 300]) for n in range(110)}
     texts |= {200 + n: edited(original, n % 35, 1 + n % 2) for n in range(50)}

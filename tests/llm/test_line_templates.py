@@ -59,7 +59,7 @@ def test_all_other_lines_and_odd_rows_stay(cleaned):
         assert (rows[doc_id]["text"], rows[doc_id]["n_dropped"]) == (texts[doc_id] or "", 0)
 
 
-def test_the_first_can_go_too_and_no_python_runs(spark):
+def test_the_first_can_go_too_and_no_python_runs(spark, nothing_broadcast):
     tree = TemplateTree(min_documents=2, keep_first=False)
     result = drop_template_lines(documents(spark, {1: "menu\nmenu", 2: "menu\nstory"}), tree)
     assert sorted(map(tuple, result.collect())) == [(1, "", 2), (2, "story", 1)]

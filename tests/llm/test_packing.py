@@ -44,7 +44,7 @@ def test_pieces_give_back_every_document_and_fill_their_sequences(spark, name):
         assert ids_of([sequence]) == ids_of(own) + [7] * (500 - sequence["n_tokens"])
 
 
-def test_similar_documents_become_neighbours_however_the_input_is_partitioned(spark):
+def test_similar_documents_become_neighbours_in_any_partitioning(spark, nothing_broadcast):
     texts = {n: edited(prose(n % 6, 400), n, 2) for n in range(90)}
     packed = [
         rows_of(pack_documents(documents(spark, texts, partitions), tokenizer_file(), end_id=2))

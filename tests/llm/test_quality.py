@@ -28,7 +28,7 @@ def model(spark):
     docs, _ = with_odd_rows(spark, {n: good(n) if n % 5 else bad(n) for n in range(200)})
     odd_labels = [(None, 1), (9_000, None), (9_003, 7), (1, 1), (777_777, 0)]
     labels = [(n, int(n % 5 > 0)) for n in range(200)] + odd_labels
-    return fit_quality_model(docs, small_table(spark, labels, LABELS))
+    return fit_quality_model(docs, small_table(spark, labels, LABELS), max_documents=190)
 
 
 def test_marginals_equal_those_of_all_labellings():

@@ -42,7 +42,7 @@ def test_copies_passages_borders_and_odd_rows(spark):
     [Doubling(13, 2, 64, waves=2), Doubling(40, 15, 97, waves=1)],
     ids=["three doublings", "uneven last offset"],
 )
-def test_tangled_repeats_across_many_blocks(spark, plan):
+def test_tangled_repeats_across_many_blocks(spark, nothing_broadcast, plan):
     draw = random.Random(plan.min_length)
     parts = ["".join(draw.choices("aäb", k=draw.randint(1, plan.min_length))) for _ in range(25)]
     texts = {doc_id: "".join(draw.choices(parts, k=draw.randint(0, 14))) for doc_id in range(60)}
