@@ -3,7 +3,8 @@
 The name `staging.prepared` stands for the folders `<root>/staging/prepared/v000001`, `v000002`
 and so on. Each write goes to a new folder and ends by leaving a marker in it, and readers take the
 newest folder with a marker. A failed job therefore leaves the earlier table in place, a job may
-replace a table that it reads, and nothing is ever deleted.
+replace a table that it reads, and nothing is ever deleted. A table that a stream appends to has
+its files in one folder, `rows`, which its marker names.
 
 Each name may have one writer at a time.
 """
