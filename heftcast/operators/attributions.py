@@ -92,8 +92,9 @@ def with_inputs(calls: DataFrame) -> DataFrame:
 
 def attach_call(explained: DataFrame, calls: DataFrame, column: str, how: str) -> DataFrame:
     """Add one column of the call that each explanation belongs to."""
-    # Copies agree in every column. Grouping by all of them hashes rows rather than sorting them.
-    return explained.join(calls.select("call_id", column).distinct(), "call_id", how)
+    # Most calls have no explanation, and go before their repeats are sorted out.
+    wanted = calls.select("call_id", column).join(explained, "call_id", "left_semi")
+    return explained.join(wanted.distinct(), "call_id", how)
 
 
 def attributed_total() -> Column:
