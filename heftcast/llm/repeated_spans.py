@@ -7,7 +7,7 @@ unique or the threshold is reached. A position that is not its own rank then sta
 
 A row per byte would shuffle many times the corpus in every round. Three exact measures avoid that:
 
-- Stretches that are proven to occur only once are discarded before ranking.
+- Equal documents are ranked as one, and stretches that are proven to occur only once not at all.
 - The first doublings, up to `seed_length`, name pairs by 64-bit hashes within a task. Only the
   resulting seeds are sorted across the cluster.
 - Inside a repeat, rank and position rise together. Ranks are therefore stored as runs of `length`
@@ -77,11 +77,14 @@ def remove_repeated_spans(docs: DataFrame, plan: Doubling = Doubling()) -> DataF
         the remaining bytes. A cut may fall inside a character; `make_valid_utf8` mends that.
     """
     corpus = texts_of(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
-    sizes = corpus.select("doc_id", F.length("data").cast("long").alias("n_bytes"))
+    n_bytes, digest = F.length("data").cast("long"), F.unhex(F.sha2("data", 256))
+    sizes = corpus.select("doc_id", n_bytes.alias("n_bytes"), digest.alias("digest"))
     with Scratch(docs.sparkSession) as scratch:
         sizes = scratch.keep(sizes.where(F.col("n_bytes") >= plan.min_length))
+        firsts = sizes.groupBy("digest", "n_bytes").agg(F.min("doc_id").alias("doc_id"))
         # The unused position after each document has a rank of its own, which ends every match.
-        extents = scratch.keep(with_position(sizes, ["doc_id"], F.col("n_bytes") + 1))
+        extents = with_position(firsts.drop("digest"), ["doc_id"], F.col("n_bytes") + 1)
+        extents = scratch.keep(extents)
         pieces = _pieces(join_by_id(corpus, extents.drop("n_bytes")), plan)
         ranks = _seed_ranks(scratch.keep(_discard_unique(pieces, plan, scratch)), plan, scratch)
         length = plan.seed_length
@@ -89,7 +92,9 @@ def remove_repeated_spans(docs: DataFrame, plan: Doubling = Doubling()) -> DataF
             offset = min(length, plan.min_length - length)
             ranks = scratch.keep(_rerank(scratch.keep(_rank_pairs(ranks, offset, plan)), offset))
             length += offset
-        marked = join_by_id(corpus, _covered_spans(ranks, extents, plan), "left")
+        whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_bytes").alias("stop")))
+        copies = sizes.join(extents, "doc_id", "left_anti").select("doc_id", whole)
+        marked = join_by_id(corpus, _covered_spans(ranks, extents, plan).union(copies), "left")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
     return marked.mapInArrow(_cut_out, schema)
 
@@ -117,7 +122,7 @@ def _pieces(placed: DataFrame, plan: Doubling) -> DataFrame:
 def _discard_unique(pieces: DataFrame, plan: Doubling, scratch: Scratch) -> DataFrame:
     """One row per block with the stretches in which a window may still occur twice.
 
-    Every window is anchored at its substring of about half its length with the smallest hash.
+    Every window is anchored at its substring of two fifths its length with the smallest hash.
     Equal windows have equal anchors, so the windows of an anchor that occurs once are unique.
     """
     window, size = plan.min_length, plan.block_bytes
