@@ -36,6 +36,7 @@ from heftcast.llm.batches import (
     spread_ranges,
 )
 from heftcast.llm.frames import Scratch, join_by_id, quotient, texts_of
+from heftcast.operators.joins import join_summary
 from heftcast.operators.ordering import with_position
 
 # Equal pairs meet in tiles of this many ranks, which bounds the distinct runs in one group.
@@ -292,7 +293,7 @@ def _rerank(pairs: DataFrame, offset: int) -> DataFrame:
 
     firsts = groups.select("gap", "tile", F.inline(F.transform("cuts", stretch)))
     low, high = F.greatest("low", "since"), F.least("high", "until")
-    met = tiled.join(firsts.hint("merge"), ["gap", "tile"])
+    met = join_summary(tiled, firsts.hint("merge"), ["gap", "tile"])
     later = met.where((low < high) & (F.col("lead") > F.col("least")))
     reranked = later.select(low + F.col("lead"), high - low, F.col("lead") - F.col("least"))
     return settled.union(reranked).toDF("start", "length", "shift")
