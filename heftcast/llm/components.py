@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heftcast.llm.frames import Scratch
+from heftcast.operators.joins import join_summary
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -30,13 +31,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
+    return join_summary(edges, least, "node").select(moved, "least").toDF("node", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    relinked = edges.join(least, "root", "left")
+    relinked = join_summary(edges, least, "root", "left")
     return relinked.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 

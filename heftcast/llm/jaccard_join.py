@@ -37,6 +37,7 @@ from heftcast.llm.batches import (
 )
 from heftcast.llm.components import connected_components
 from heftcast.llm.frames import Scratch, join_by_id, quotient, texts_of
+from heftcast.operators.joins import join_summary
 from heftcast.session import materialize
 
 # A division must leave at most this share of a region's pairs to be worth its replicas.
@@ -104,7 +105,7 @@ def jaccard_classes(
     """
     texts = texts_of(docs)
     with Scratch(docs.sparkSession) as scratch:
-        documents, sets, candidates = _survey(texts, similarity, scratch)
+        documents, sets, candidates = _screen(texts, similarity, scratch)
         members = scratch.keep(_shingled(join_by_id(texts, candidates), similarity, "copies"))
         members = join_by_id(members, _neighbourhoods(members, similarity, scratch))
         members = _divide(members, similarity, regions, scratch)
@@ -164,7 +165,7 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
 
-def _survey(
+def _screen(
     texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's digest, each distinct set's first document, and the sets that may link.
@@ -203,7 +204,8 @@ def _neighbourhoods(members: DataFrame, similarity: Similarity, scratch: Scratch
         rarest = F.explode(F.slice("shared.shingle", 1, length)).alias("shingle")
         rarest = counting.keep(sets.select("doc_id", rarest))
         firsts = rarest.groupBy("shingle").agg(F.min("doc_id").alias("first"))
-        stars = connected_components(rarest.join(firsts, "shingle").drop("shingle"), scratch)
+        ties = join_summary(rarest, firsts, "shingle").drop("shingle")
+        stars = connected_components(ties, scratch)
     return stars.union(stars.select("root", "root").distinct()).toDF("doc_id", "region")
 
 
@@ -246,7 +248,7 @@ def _locate(members: DataFrame, similarity: Similarity, regions: Regions, level:
         union = F.size(F.array_union("shingles", pivot))
         return 2 - (F.col("size") + F.size(pivot)) / union
 
-    measured = members.join(pivots.hint("merge"), "region")
+    measured = join_summary(members, pivots.hint("merge"), "region")
     measured = measured.withColumn("distances", F.transform("pivots", distance))
     nearest = F.array_min("distances")
     window = nearest + 2 * (1 - similarity.threshold) + _ROUNDING_SLACK
