@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from heftcast.llm.batches import (
@@ -39,6 +39,7 @@ from heftcast.session import materialize
 SMOOTHING = 0.5
 
 _BEGINNING_BYTES = 3
+_LEVELS_PER_LOG = 64
 _FIRST_SHARED = END + 1
 
 
@@ -103,8 +104,11 @@ def fit_language_model(
     partial = texts.select("text").mapInArrow(count_words, "word long, symbol long, count long")
     counts = partial.groupBy("word", "symbol").agg(F.sum("count").alias("count"))
     counts = Scratch(docs.sparkSession).keep(counts)
-    top = counts.orderBy(F.desc("count"), "word").limit(max(broadcast_words, len(own_symbols)))
-    top = top.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    levels = counts.groupBy(F.floor(F.log("count") * _LEVELS_PER_LOG).alias("level"))
+    levels = levels.agg(F.count("*").alias("words"), F.min("count").alias("least")).collect()
+    least = _least_count(levels, max(broadcast_words, len(own_symbols)))
+    top = counts.where(F.col("count") >= least).toArrow()
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
     hashes, symbols, frequencies = (column.to_numpy().copy() for column in top.columns)
     totals = counts.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect()
     documents = texts.count()
@@ -114,7 +118,7 @@ def fit_language_model(
     masses[END] += documents
     for symbol, tokens, words in totals:
         masses[symbol] += tokens + SMOOTHING * words
-    promoted = min(len(own_symbols), len(hashes))
+    promoted = np.count_nonzero(frequencies >= _least_count(levels, len(own_symbols)))
     np.subtract.at(masses, symbols[:promoted], frequencies[:promoted] + SMOOTHING)
     symbols[:promoted] = own_symbols[:promoted]
     masses[symbols[:promoted]] = frequencies[:promoted] + SMOOTHING
@@ -218,6 +222,17 @@ def _averaged_pass(
     return averaged["weight"].to_numpy().astype(np.float32).reshape(weights.shape)
 
 
+def _least_count(levels: list[Row], limit: int) -> float:
+    """A count that at most `limit` words reach, from a histogram rather than a sort of them all."""
+    least = math.inf
+    for level in sorted(levels, reverse=True):
+        limit -= level.words
+        if limit < 0:
+            break
+        least = level.least
+    return least
+
+
 def _shared_symbols(shape: Architecture) -> int:
     return shape.symbols // 4
 
