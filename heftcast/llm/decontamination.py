@@ -8,6 +8,8 @@ value in the document, and different people must stay different.
 
 Capitals reveal a name only if case was preserved, so every text is matched in three readings:
 literally, with placeholders for numbers, units and pronouns, and with those for names as well.
+A slot may also be filled by more or fewer tokens, as "$5" by "two hundred euros", which shifts all
+that follows. So the templates are matched once more with each quantity and name *joined* into one.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +34,7 @@ from heftcast.llm.batches import (
     list_column,
     offsets_of,
     over_windows,
+    run_bounds,
     split_words,
     spread_ranges,
 )
@@ -84,10 +88,20 @@ class Matching:
 
 
 class _Tokens(NamedTuple):
-    """Hash, slot type and text number of each token, and the number of tokens in each text."""
+    """The tokens of several texts, in order.
+
+    Attributes:
+        values: For every token its hash, and in `kinds` its slot type.
+        lengths: For every token, how many were joined into it.
+        phrases: For every token, a number that rises at each punctuation mark.
+        owners: For every token, the number of its text.
+        counts: For every text, its number of tokens.
+    """
 
     values: np.ndarray
     kinds: np.ndarray
+    lengths: np.ndarray
+    phrases: np.ndarray
     owners: np.ndarray
     counts: np.ndarray
 
@@ -100,7 +114,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Returns:
         `doc_id`, `item_id`, `matched_tokens` and `coverage` of the item, and `reparameterized`,
-        which says whether any slot holds another value than in the item.
+        which says whether any slot holds another value than in the item. If slots changed their
+        length, each counts as one token.
     """
     items = benchmark.groupBy(F.make_valid_utf8("text").alias("text"))
     items = items.agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
@@ -113,24 +128,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     widths = [row.width for row in wanted.select("width").distinct().collect()]
     seen = _windows(texts_of(docs), widths, _sieve(wanted))
-    seen = seen.select("doc_id", "hash", F.col("place").alias("at"), F.col("tokens").alias("found"))
-    matches = seen.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "hash")
+    key = ["hash", "joined"]
+    seen = seen.select("doc_id", *key, F.col("place").alias("at"), F.col("tokens").alias("found"))
+    matches = seen.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, key)
+    pair, found = ["doc_id", "item", "item_id", "joined", "n_tokens"], F.col("found")[F.col("step")]
     aligned = matches.select("*", F.posexplode("tokens").alias("step", "token")).select(
-        "doc_id",
-        "item",
-        "item_id",
-        "n_tokens",
+        *pair,
         (F.col("at") - F.col("place")).alias("alignment"),
         (F.col("place") + F.col("step")).alias("place"),
         "token.kind",
         F.col("token.value").alias("expected"),
-        F.col("found")[F.col("step")]["value"].alias("filled"),
+        found["value"].alias("filled"),
+        (found["length"] != F.col("token.length")).alias("resized"),
     )
 
-    pair = ["doc_id", "item", "item_id", "n_tokens"]
-    consistent = _alignments(aligned, pair).where(
-        F.col("conflicts") <= matching.conflict_share * F.col("slots")
-    )
+    # Where no slot changed its length, single tokens show more conflicts, and they alone decide.
+    alignments = _alignments(aligned, pair).where(~F.col("joined") | F.col("resized"))
+    consistent = alignments.where(F.col("conflicts") <= matching.conflict_share * F.col("slots"))
     covered = consistent.select(*pair, "changed", F.explode("places").alias("place")).groupBy(*pair)
     covered = covered.agg(
         F.size(F.collect_set("place")).cast("long").alias("matched_tokens"),
@@ -138,7 +152,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
     matched, coverage = F.col("matched_tokens"), F.col("matched_tokens") / F.col("n_tokens")
     leaks = covered.where((matched >= matching.enough_tokens) | (coverage >= matching.enough_share))
-    return leaks.select("doc_id", "item_id", matched, coverage.alias("coverage"), "reparameterized")
+    details = F.struct(matched, coverage.alias("coverage"), "reparameterized")
+    fullest = F.max_by(details, F.struct(coverage, ~F.col("joined"))).alias("fullest")
+    leaks = leaks.groupBy("doc_id", "item", "item_id").agg(fullest)
+    return leaks.select("doc_id", "item_id", "fullest.*")
 
 
 def flag_contaminated(
@@ -174,6 +191,7 @@ def _alignments(aligned: DataFrame, pair: Sequence[str]) -> DataFrame:
         distinct(slot, "place").alias("slots"),
         (split_values + merged_names).alias("conflicts"),
         F.bool_or(F.col("expected") != F.col("filled")).alias("changed"),
+        F.bool_or("resized").alias("resized"),
     )
 
 
@@ -193,29 +211,30 @@ def _windows(texts: DataFrame, widths: Sequence[int], sieve: Broadcast | None =
 
     def cut(batches: Batches) -> Batches:
         for batch in bounded(batches):
-            tokens = _tokenize(batch["text"])
-            for width in widths:
-                for starts, hashes, replaced in _readings(tokens, width):
+            single = _tokenize(batch["text"])
+            streams = [(False, single), (True, _join_slots(single))]
+            for (joined, tokens), width in product(streams, widths):
+                for starts, hashes, replaced in _readings(tokens, width, literal=not joined):
                     if sieve is not None:
                         bits = hashes.astype(np.uint32) % _SIEVE_BITS
                         passed = sieve.value[bits >> 3] >> (bits & 7) & 1 == 1
                         starts, hashes = starts[passed], hashes[passed]
                     own = {name: batch[name].take(tokens.owners[starts]) for name in carried.names}
-                    own["hash"] = hashes.view(np.int64)
+                    own |= {"hash": hashes.view(np.int64), "joined": np.full(len(starts), joined)}
                     yield pa.record_batch(own | _window_columns(tokens, starts, width, replaced))
 
     return texts.mapInArrow(
         cut,
-        f"""{carried.toDDL()}, hash long, n_tokens long, place long, placeholders long,
-        tokens array<struct<kind: byte, value: long>>""",
+        f"""{carried.toDDL()}, hash long, joined boolean, n_tokens long, place long,
+        placeholders long, tokens array<struct<kind: byte, value: long, length: int>>""",
     )
 
 
-def _readings(tokens: _Tokens, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _readings(tokens: _Tokens, width: int, *, literal: bool) -> Iterator[tuple[np.ndarray, ...]]:
     """Per reading: starts and hashes of the windows that it changes, and the tokens it replaces."""
     lasts = tokens.owners[width - 1 :]
     inside, earlier = lasts == tokens.owners[: len(lasts)], None
-    for last_kind in (WORD, PRONOUN, NAME):
+    for last_kind in (WORD, PRONOUN, NAME) if literal else (PRONOUN, NAME):
         replaced = (tokens.kinds != WORD) & (tokens.kinds <= last_kind)
         hashes = over_windows(np.where(replaced, tokens.kinds, tokens.values), width)
         starts = np.flatnonzero(inside if earlier is None else inside & (hashes != earlier))
@@ -225,8 +244,10 @@ def _readings(tokens: _Tokens, width: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 def _window_columns(tokens: _Tokens, starts: np.ndarray, width: int, replaced: np.ndarray) -> dict:
     owners, members = tokens.owners[starts], starts[:, None] + np.arange(width)
-    kinds, values = tokens.kinds[members].view(np.int8), tokens.values[members].view(np.int64)
-    listed = pa.StructArray.from_arrays([kinds.ravel(), values.ravel()], ["kind", "value"])
+    fields = tokens.kinds.view(np.int8), tokens.values.view(np.int64), tokens.lengths
+    listed = pa.StructArray.from_arrays(
+        [field[members].ravel() for field in fields], ["kind", "value", "length"]
+    )
     return {
         "n_tokens": tokens.counts[owners],
         "place": starts - offsets_of(tokens.counts)[owners],
@@ -259,4 +280,21 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     codes = parts.codes[spread_ranges(offsets_of(parts.counts)[words.codes], per_word)]
     owners = np.repeat(words.owners, per_word)
     counts = np.bincount(owners, minlength=len(texts))
-    return _Tokens(hash_strings(lowered)[codes], kinds[codes], owners, counts)
+    closing = pc.not_equal(pc.ascii_rtrim(words.vocabulary, _OUTER_PUNCTUATION), words.vocabulary)
+    closes = closing.to_numpy(zero_copy_only=False)[words.codes]
+    phrases = np.repeat(np.cumsum(closes) - closes, per_word)
+    lengths = np.ones(len(codes), np.int32)
+    return _Tokens(hash_strings(lowered)[codes], kinds[codes], lengths, phrases, owners, counts)
+
+
+def _join_slots(tokens: _Tokens) -> _Tokens:
+    """Make one token of each run of numbers and units, or of names, that no punctuation cuts."""
+    kinds = np.where(tokens.kinds == UNIT, NUMBER, tokens.kinds)
+    bounds = run_bounds(tokens.owners, tokens.phrases, kinds, np.cumsum(kinds == WORD))
+    starts, lengths = bounds[:-1], np.diff(bounds).astype(np.int32)
+    # Each place in a run has an odd factor of its own, so that the order of its tokens counts.
+    factors = 2 * spread_ranges(np.zeros_like(starts), lengths).astype(np.uint64) + 1
+    values = np.add.reduceat(tokens.values * factors, starts)
+    owners = tokens.owners[starts]
+    counts = np.bincount(owners, minlength=len(tokens.counts))
+    return _Tokens(values, kinds[starts], lengths, tokens.phrases[starts], owners, counts)

@@ -14,6 +14,10 @@ ORIGINAL = QUESTION.format("Tom", "Ann", 3, 12, "miles", "Tom", "Tom")
 PASSAGE, SHORT = prose("passage", 60), prose("short", 6)
 TABLE = "Oslo 12 Lima 7 Cairo 9 Perth 4 Quito 8 Hanoi 3 Accra 5"
 ITEMS = [(1, ORIGINAL), (2, PASSAGE), (3, PASSAGE), (4, SHORT), (5, TABLE), (6, None), (7, "solo")]
+# No eight tokens in a row are free of slots, so a slot of another length shifts every window.
+DENSE = "{0} buys {2} pens for {3} and sells {1} some for {4} apiece. Does {5} owe {1} money?"
+ITEMS.append((8, DENSE.format("Tom", "Ann Lee", 25, "$5", "$2", "Tom")))
+LONGER = ("twenty-two", "two hundred euros", "3.5 million yen")
 
 
 def benchmark(spark, items):
@@ -29,6 +33,9 @@ def verdicts(spark):
         "a name split up": QUESTION.format("Mei", "Omar", 7, 9, "km", "Joe", "Sue"),
         "names merged": QUESTION.format("Mei", "Mei", 7, 9, "km", "Mei", "Mei"),
         "two variants": " ".join(QUESTION.format(n, "Bo", 1, 2, "km", n, n) for n in ("Al", "Cy")),
+        "other lengths": DENSE.format("Mary Jane", "Bo", *LONGER, "Mary Jane"),
+        "a long name split up": DENSE.format("Mary Jane", "Bo", *LONGER, "Jane Mary"),
+        "long names merged": DENSE.format("Li Na Wu", "Li Na Wu", *LONGER, "Li Na Wu"),
         "two items": f"{ORIGINAL} {PASSAGE}",
         "excerpt": " ".join(PASSAGE.split()[20:33]),
         "phrase": " ".join(PASSAGE.split()[20:32]),
@@ -50,6 +57,7 @@ def verdicts(spark):
         ("reformatted", 1, False),
         ("new values", 1, True),
         ("two variants", 1, True),
+        ("other lengths", 8, True),
         ("short item", 4, False),
         ("same table", 5, False),
     ],
@@ -57,10 +65,20 @@ def verdicts(spark):
 def test_whole_items_are_found(verdicts, case, item_id, reparameterized):
     row = verdicts[case]
     assert (row["contaminated"], row["item_id"], row["coverage"]) == (True, item_id, 1)
-    assert row["reparameterized"] == reparameterized
+    assert (row["reparameterized"], row["n_items"]) == (reparameterized, 1)
 
 
-@pytest.mark.parametrize("case", ["a name split up", "names merged", "phrase", "other table"])
+@pytest.mark.parametrize(
+    "case",
+    [
+        "a name split up",
+        "names merged",
+        "a long name split up",
+        "long names merged",
+        "phrase",
+        "other table",
+    ],
+)
 def test_lookalikes_are_left_alone(verdicts, case):
     assert not verdicts[case]["contaminated"]
 
