@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-WORD_START = r"(?<![\p{L}\p{N}])"
-WORD_END = r"(?![\p{L}\p{N}])"
+# Thai, Lao, Chinese, Japanese and Korean prose runs right up to a number or an address.
+_UNSPACED = r"\u0E00-\u0EFF\u3041-\uD7AF"
+_WORD_CHARACTER = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+
+WORD_START = rf"(?<!{_WORD_CHARACTER})"
+WORD_END = rf"(?!{_WORD_CHARACTER})"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
+_MAILBOX = (
+    rf"(?:{_WORD_CHARACTER}[{_WORD_CHARACTER}._%+-]{{0,63}}+"
+    rf"|(?<!\p{{L}})[{_UNSPACED}][{_UNSPACED}._-]{{0,63}}+)"
+)
+_LABEL = rf"(?:[-{_WORD_CHARACTER}]{{1,63}}+|[{_UNSPACED}]{{1,63}}+)"
+_TOP_LABEL = rf"(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2,24}})"
 
 # Identifiers that their shape alone gives away. Where two shapes fit, the earlier one counts.
 SHAPES = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}+"
-    r"(?:\.[\p{L}\p{N}-]{1,63}+){0,6}\.\p{L}{2,24}",
+    "email": rf"{_MAILBOX}@{_LABEL}(?:\.{_LABEL}){{0,6}}\.{_TOP_LABEL}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
@@ -30,17 +39,46 @@ SECRET_SETTING = r"(?i:token|secret|password|passwd|api[_-]?key)[\"']? ?[=:] ?[\
 
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
+# Small words inside a name, and phrases that a name follows.
+PARTICLES = "al bin da de del della der di dos du la le van von".split()
+INTRODUCTIONS = (
+    "my name is",
+    "first name:",
+    "full name:",
+    "last name:",
+    "surname:",
+    "ich heiße",
+    "mein name ist",
+    "je m'appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
+
+# Common letters of the scripts that have no capitals.
+CASELESS_LETTERS = {
+    "Arabic": "ابتجحدرسشعفقكلمنهوي",
+    "Devanagari": "कगचजतदनपबमयरलवसह",
+    "Han": "明华文山水林天安平永春海金云",
+    "Hangul": "가나다라마바사아자하민서준지",
+    "Hebrew": "אבגדהוזחטילמנסערשת",
+    "Hiragana": "あかきさしたちなにはまみやらり",
+    "Katakana": "アカキサシタチナニハマミヤラリ",
+    "Thai": "กขคงจชดตทนบปพมยรลวสห",
+}
+
 
 @dataclass(frozen=True)
 class Script:
-    """A writing system: its letters, common given names, and the endings that mark a surname."""
+    """A writing system: its letters, common given names, and endings that show a gender."""
 
     name: str
     consonants: str
     vowels: str
     female_names: str
     male_names: str
-    surname_endings: str
+    gendered_endings: str
 
 
 SCRIPTS = (
@@ -50,7 +88,7 @@ SCRIPTS = (
         vowels="аеиоу",
         female_names="Анна Елена Екатерина Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
         male_names="Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-        surname_endings="ова ева ина ская ов ев ин ский",
+        gendered_endings="ова ева ина ская овна евна а я ов ев ин ский ович евич ей ий",
     ),
     Script(
         "Greek",
@@ -58,7 +96,7 @@ SCRIPTS = (
         vowels="αεηιο",
         female_names="Αγγελική Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία",
         male_names="Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος",
-        surname_endings="όπουλος οπούλου ίδης ίδου άκης άκη ος ης ας ου η α",
+        gendered_endings="όπουλος οπούλου ίδης ίδου άκης άκη ος ης ας ου η α",
     ),
     Script(
         "Latin",
@@ -74,6 +112,6 @@ SCRIPTS = (
             George Hans Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Manuel
             Matthew Michael Miguel Mohammed Nicolas Omar Paul Pedro Peter Pierre Raj Richard
             Robert Stefan Thomas William""",
-        surname_endings="ova ová ska ski dóttir son",
+        gendered_endings="ova ová ska dóttir elle ette ine a ski son o us",
     ),
 )

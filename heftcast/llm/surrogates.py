@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from heftcast.llm.frames import Scratch, join_by_id, texts_of
 from heftcast.llm.personal_data import (
+    CASELESS_LETTERS,
+    INTRODUCTIONS,
+    PARTICLES,
     PREFIXED_SECRET,
     SCRIPTS,
     SECRET_SETTING,
@@ -34,11 +37,14 @@ _NAME_GROUPS = [
 ]
 _GIVEN_NAMES = [name for names in _NAME_GROUPS for name in names]
 _NAME_WORD = r"\p{Lu}(?:\p{Ll}{0,3}['’]?\p{Lu})?\p{Ll}{1,30}"
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-_BEFORE_FULL_NAME = rf"(?=(?:{'|'.join(_GIVEN_NAMES)}) {_NAME_WORD})"
+_INITIALS_AND_PARTICLES = rf"(?:\p{{Lu}}\. ?){{0,3}}+(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_NEXT_NAME_WORD = rf"(?:-| {_INITIALS_AND_PARTICLES}){_NAME_WORD}"
+_TITLES = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+{_INITIALS_AND_PARTICLES}"
+_BEFORE_FULL_NAME = rf"(?=(?:{'|'.join(_GIVEN_NAMES)}){_NEXT_NAME_WORD})"
+_AFTER_INTRODUCTION = rf"(?<=[\p{{Ll}}:] )(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
 _PERSON = (
-    rf"(?=\p{{Lu}}){WORD_START}(?:(?:{_TITLE}){{1,3}}+|{_BEFORE_FULL_NAME})"
-    rf"({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}){WORD_END}"
+    rf"(?=\p{{Lu}}){WORD_START}(?:{_TITLES}|{_BEFORE_FULL_NAME}|{_AFTER_INTRODUCTION})"
+    rf"({_NAME_WORD}(?:{_NEXT_NAME_WORD}){{0,2}}){WORD_END}"
 )
 _SECRET = (
     rf"{PREFIXED_SECRET}[\w-]{{16,}}"
@@ -56,11 +62,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Give `doc_id`, `text` with surrogates, `n_mentions`, and the sorted `kinds` that were found.
 
     Found are e-mail and IP addresses, phone, card, account and social security numbers, secrets,
-    and people named by a title or by a common given name and a surname. The words of such a name
-    are replaced wherever they stand in the same document. Texts without any stay as they are.
+    and people named after a title or an introduction, or by a common given name and a surname. The
+    words of such a name are replaced wherever they stand in the same document, also in capitals;
+    initials and particles such as "von" stay. Texts without any of these stay as they are.
 
-    Given names keep gender and script, and surnames keep script and gendered ending. Numbers keep
-    their layout and get valid check digits. Should a format run out of values, they grow longer.
+    Common given names keep gender and script, and other names keep script and gendered ending.
+    Numbers keep their layout and get valid check digits. Should a format run out of values, they
+    grow longer.
 
     Args:
         key: The secret that decides the surrogates. It appears in query plans, so protect the logs.
@@ -91,7 +99,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 def _detect(texts: DataFrame) -> DataFrame:
     """Each document's `names`, joined by bars, and its `mentions` in order."""
     people = F.regexp_extract_all("text", F.lit(_PERSON), 1)
-    words = F.array_distinct(F.split(F.array_join(people, " "), "[ -]"))
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME_WORD), 0))
     named = texts.withColumn("names", F.array_join(words, "|"))
     mentions = F.regexp_extract_all("text", _mention_pattern(F.col("names")), 0)
     worth_a_search = (F.col("names") != "") | F.col("text").rlike(_IDENTIFIER_HINT)
@@ -99,8 +107,9 @@ def _detect(texts: DataFrame) -> DataFrame:
 
 
 def _mention_pattern(names: Column) -> Column:
-    """Any identifier, or any word of the names in this document."""
-    alternatives = F.concat_ws("|", F.lit(_IDENTIFIER), F.nullif(names, F.lit("")))
+    """Any identifier, or any word of the names in this document, as it was found or in capitals."""
+    listed = F.nullif(names, F.lit(""))
+    alternatives = F.concat_ws("|", F.lit(_IDENTIFIER), listed, F.upper(listed))
     return F.concat(F.lit(f"{WORD_START}(?:"), alternatives, F.lit(f"){WORD_END}"))
 
 
@@ -108,18 +117,22 @@ def _identify(found: DataFrame) -> DataFrame:
     """One row per mention, with its `number` in the document, its `kind` and its `entity`."""
     mention, kind = F.col("mention"), F.col("kind")
     shapes = [F.when(mention.rlike(f"^(?:{shape})$"), name) for name, shape in SHAPES.items()]
-    given = F.when(mention.isin(_GIVEN_NAMES), "given_name")
-    surname = F.when(mention.rlike(f"^{_NAME_WORD}$"), "surname")
+    as_name = F.initcap(F.upper(mention))
+    role = F.when(as_name.isin(_GIVEN_NAMES), "given_name").otherwise("surname")
+    person = F.when(F.array_contains("capitals", F.upper(mention)), role)
     bare = F.regexp_replace(mention, "[^0-9A-Z]", "")
     entity = (
         F.when(kind == "phone", F.right(bare, F.lit(_NATIONAL_DIGITS)))
         .when(kind.isin(*_LAID_OUT), bare)
         .when(kind.isin("email", "ipv6"), F.lower(mention))
+        .when(kind.isin("given_name", "surname"), as_name)
         .otherwise(mention)
     )
-    mentions = found.select("doc_id", F.posexplode("mentions").alias("number", "mention"))
-    mentions = mentions.withColumn("kind", F.coalesce(*shapes, given, surname, F.lit("secret")))
-    return mentions.withColumn("entity", entity)
+    mentions = found.withColumn("capitals", F.split(F.upper("names"), r"\|")).select(
+        "doc_id", "capitals", F.posexplode("mentions").alias("number", "mention")
+    )
+    mentions = mentions.withColumn("kind", F.coalesce(*shapes, person, F.lit("secret")))
+    return mentions.withColumn("entity", entity).drop("capitals")
 
 
 def _assign(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -197,6 +210,10 @@ def _scrambled(value: Column) -> Column:
         letter = F.coalesce(
             F.when(hexadecimal, _pick("abcdef", place)),
             *by_script,
+            *(
+                F.when(character.rlike(rf"\p{{Is{script}}}"), _pick(letters, place))
+                for script, letters in CASELESS_LETTERS.items()
+            ),
             _pick(string.ascii_lowercase, place),
         )
         return (
@@ -214,7 +231,7 @@ def _invented_surname(surname: Column) -> Column:
     choices = []
     for script in SCRIPTS:
         letters = [_pick(script.vowels if at % 2 else script.consonants, at) for at in range(7)]
-        ending = F.regexp_extract(surname, f"(?:{'|'.join(script.surname_endings.split())})$", 0)
+        ending = F.regexp_extract(surname, f"(?:{'|'.join(script.gendered_endings.split())})$", 0)
         invented = F.concat(F.upper(letters[0]), *letters[1:], ending)
         choices.append(F.when(surname.rlike(rf"^\p{{Is{script.name}}}"), invented))
     return F.coalesce(*choices, F.col("scrambled"))
