@@ -116,8 +116,9 @@ def search(
     """Give each query's `k` highest inner products, or all if fewer; ties go to the smaller id.
 
     Queries are rows of `vec_id` and `vector`, read by the rules of `build_index`. They visit their
-    best ring, then in waves of growing size the next ones whose bound still allows a hit. A score
-    beyond the range of a long is held at that range's end.
+    best ring, then in waves of growing size the next ones whose bound still allows a hit. Only the
+    rings that a wave visits are shuffled, and the first wave without a visit ends the search. A
+    score beyond the range of a long is held at that range's end.
 
     Args:
         skip_own: Leave out the indexed vector that has the query's id.
@@ -135,7 +136,12 @@ def search(
         wave = slice(visited, max(1, visited * _WAVE_GROWTH))
         bars = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bar")
         visits = _route(queries.join(bars, "vec_id", "left"), index.directory, wave)
-        cells = index.entries.unionByName(visits, allowMissingColumns=True)
+        # These are at most the rings of the directory, which the sample bounds.
+        opened = materialize(visits.select("ring").distinct())
+        if opened.isEmpty():
+            break
+        entries = index.entries.join(F.broadcast(opened), "ring", "left_semi")
+        cells = entries.unionByName(visits, allowMissingColumns=True)
         cells = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, F.asc_nulls_last("distance"))
         hits = best.drop("rank").union(_scan(cells, index.directory, k, skip_own))
         ranked = hits.withColumn("rank", F.row_number().over(order))
@@ -166,7 +172,8 @@ def _route(queries: DataFrame, directory: Broadcast, wave: slice) -> DataFrame:
             yield batch.append_column("rings", listed)
 
     schema = "vec_id long, vector array<long>, bar long, rings array<struct<ring:long, parts:long>>"
-    visits = queries.mapInArrow(route, schema).select(*queries.columns, F.inline("rings"))
+    routed = materialize(queries.mapInArrow(route, schema))
+    visits = routed.select(*queries.columns, F.inline("rings"))
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return visits.withColumn("part", part).drop("parts")
 

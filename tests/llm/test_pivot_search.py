@@ -40,6 +40,20 @@ def test_clustered_vectors_are_searched_exactly_and_far_rings_are_skipped(spark,
     assert sum(wave.count() for wave in visits) < 20 * len(index.directory.value["ring"]) / 2
 
 
+def test_rings_that_no_query_visits_are_not_shuffled(spark, monkeypatch):
+    vectors = {n: [1_000 if n % 2 else -1_000, n] for n in range(100)}
+    shuffled, scan = [], pivot_search._scan
+
+    def counting(cells, *arguments):
+        shuffled.append(cells.where("distance IS NOT NULL").count())
+        return scan(cells, *arguments)
+
+    monkeypatch.setattr(pivot_search, "_scan", counting)
+    rows = table(spark, vectors.items())
+    hits = found(build_index(rows, pivots=2), rows.where("vec_id = 7"), 10)
+    assert (hits, shuffled) == (brute_force.top_products(vectors, [7], 10), [50])
+
+
 def test_ties_copies_lengths_and_odd_rows(spark):
     draw = np.random.default_rng(1)
     vectors = {n: (draw.integers(-2, 3, 4) * (1 + n % 5)).tolist() for n in range(150)}
