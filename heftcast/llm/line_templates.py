@@ -7,6 +7,9 @@ built from counts so that it does not depend on the order of the lines:
 2. A shape's *leaf* is chosen by its number of tokens and then by its leading tokens.
 3. Within a leaf, a token that is not usual at its position becomes a wildcard too. That gives the
    *template*, so "Posted by Ann on Monday" and "Posted by Raj on Friday" are the same line.
+4. Shapes that got no recurring template are regrouped by the rarer tokens that they share, and step
+   3 is repeated in each group until none is left. So a leaf holds any number of templates, and its
+   frequent lines do not hide the others.
 
 Everything here is a built-in Spark expression, and only hashes of lines are shuffled.
 """
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from heftcast.functions.strict_json import evaluated_once
 from heftcast.llm.frames import Scratch, join_by_id, texts_of
-from heftcast.session import materialize
+from heftcast.session import empty_table, materialize
 
 WILDCARD = "<*>"
 
@@ -35,7 +38,7 @@ class TemplateTree:
         leading_tokens: The tree's depth below the token count. A capitalised token after the first
             is likely a name, and takes the wildcard branch.
         min_documents: A template recurs if it is in this many documents. A usual token is too.
-        usual_share: The share of a leaf's uses in which a usual token stands at its position.
+        usual_share: The share of a group's uses in which a usual token stands at its position.
         constant_share: The share of a line's tokens that must survive a generalisation. Otherwise
             the line stays as it was, so rows of numbers do not all become one template.
         keep_first: Leave a template's lines in the document with the smallest id that has it, so
@@ -130,7 +133,7 @@ def _shape_uses(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 def _generalised(
     texts: DataFrame, uses: DataFrame, tree: TemplateTree, scratch: Scratch
 ) -> DataFrame:
-    """The `template` of every shape that has a more general one.
+    """The `template` of every shape that has a more general one which recurs.
 
     That takes several shapes and enough documents in one leaf, which prose hardly ever has. Only
     for such leaves are tokens read again, from one line per shape, and counted.
@@ -147,17 +150,85 @@ def _generalised(
     listed = F.collect_list(F.struct("line", "leaf", "shape", "documents", "all")).alias("wanted")
     wanted = shapes.join(leaves, "leaf").groupBy("doc_id").agg(listed)
     read = F.transform("wanted", lambda one: one.withField("content", F.col("lines")[one["line"]]))
-    examples = scratch.keep(_with_tokens(join_by_id(texts, wanted).select(F.inline(read)), tree))
-
-    fields = examples.select("*", F.size("tokens").alias("length"), F.posexplode("tokens"))
-    fields = fields.where(F.col("col") != WILDCARD)
-    fields = fields.withColumn("field", F.xxhash64("leaf", "pos", "col"))
-    support = fields.groupBy("field", "all").agg(F.sum("documents").alias("uses"))
-    needed = F.greatest(F.lit(tree.min_documents), tree.usual_share * F.col("all"))
-    constants = fields.join(support.where(F.col("uses") >= needed), "field", "left_semi")
+    examples = _with_tokens(join_by_id(texts, wanted).select(F.inline(read)), tree)
+
     # A field's hash covers leaf, position and token, so a set of them identifies a template.
-    templates = constants.groupBy("shape", "length").agg(
-        F.bit_xor("field").alias("template"), F.count("*").alias("constants")
+    fields = F.transform(
+        "tokens", lambda token, at: F.when(token != WILDCARD, F.xxhash64("leaf", at, token))
+    )
+    members = examples.select(
+        F.col("leaf").alias("group"),
+        "all",
+        "shape",
+        "documents",
+        F.ceil(tree.constant_share * F.size("tokens")).cast("int").alias("needed"),
+        F.array_compact(fields).alias("fields"),
+    )
+    members = scratch.keep(members)
+    holders = scratch.keep(uses.select("shape", "doc_id").join(members, "shape", "left_semi"))
+    templates = empty_table(texts.sparkSession, "shape long, template long")
+    while not members.isEmpty():
+        votes = scratch.keep(_votes(members, tree))
+        settled = scratch.keep(_settled(votes, holders, tree))
+        templates = templates.unionByName(settled)
+        members = scratch.keep(_subgroups(votes.join(settled, "shape", "left_anti"), tree))
+    return templates
+
+
+def _votes(members: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Give each shape its `template` in each of its groups, if it has the `needed` usual fields.
+
+    Its `fields` shrink to those that recur in the group, rarest first, and the last `constants` of
+    them are usual. A shape with too few of them fits no template of the group, and is left out.
+    """
+    fields = members.withColumn("field", F.explode("fields")).drop("fields")
+    support = fields.groupBy("group", "field").agg(F.sum("documents").alias("uses"))
+    fields = fields.join(support.where(F.col("uses") >= tree.min_documents), ["group", "field"])
+    usual = F.col("uses") >= tree.usual_share * F.col("all")
+    votes = fields.groupBy("group", "all", "shape", "documents", "needed").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "field")))["field"].alias("fields"),
+        F.count_if(usual).cast("int").alias("constants"),
+        F.bit_xor(F.when(usual, F.col("field"))).alias("template"),
+    )
+    template = F.when(F.col("constants") >= F.col("needed"), F.col("template"))
+    return votes.where(F.size("fields") >= F.col("needed")).withColumn("template", template)
+
+
+def _settled(votes: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `shape` with the most used of its templates, if enough documents end up with that."""
+    offers = votes.where(F.isnotnull("template"))
+    offers = offers.select("shape", "documents", "template", "constants").distinct()
+    support = offers.groupBy("template").agg(F.sum("documents").alias("uses"))
+    best = F.max(F.struct("uses", "constants", "template"))["template"].alias("template")
+    chosen = offers.join(support, "template").groupBy("shape").agg(best)
+    spread = holders.join(chosen, "shape").groupBy("template")
+    spread = spread.agg(F.count_distinct("doc_id").alias("documents"))
+    recurring = spread.where(F.col("documents") >= tree.min_documents)
+    return chosen.join(recurring, "template", "left_semi")
+
+
+def _subgroups(votes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Regroup shapes by each unusual field that could be the rarest constant of a template.
+
+    Thus all shapes of a template meet in one subgroup, whatever else they share with other lines.
+    Shapes with enough usual fields also vote again among themselves. Every subgroup is smaller than
+    its group, so the regrouping ends.
+    """
+    spare = F.size("fields") - F.greatest(F.col("needed") - 1, F.col("constants"))
+    anchors = F.slice("fields", 1, spare)
+    anchors = F.when(F.isnull("template"), anchors).otherwise(F.array_append(anchors, votes.group))
+    members = votes.withColumn("anchor", F.explode(anchors))
+    # Named after its shapes, a subgroup that several fields lead to is counted once.
+    subgroups = members.groupBy("group", "anchor", F.col("all").alias("before")).agg(
+        F.bit_xor("shape").alias("subgroup"),
+        F.count("*").alias("size"),
+        F.sum("documents").alias("all"),
+    )
+    smaller = F.col("all").between(tree.min_documents, F.col("before") - 1)
+    subgroups = subgroups.where((F.col("size") > 1) & smaller)
+    members = members.drop("all").join(subgroups, ["group", "anchor"])
+    members = members.groupBy(
+        F.col("subgroup").alias("group"), "all", "shape", "documents", "needed"
     )
-    general = templates.where(F.col("constants") >= tree.constant_share * F.col("length"))
-    return general.select("shape", "template")
+    # Any copy will do: each has all the fields that recur in the subgroup.
+    return members.agg(F.first("fields").alias("fields"))

@@ -68,3 +68,59 @@ def test_the_first_can_go_too_and_no_python_runs(spark, nothing_broadcast):
 
 def test_an_empty_corpus(spark):
     assert drop_template_lines(documents(spark, [])).isEmpty()
+
+
+def posted(opening, words, names):
+    """Lines of one template. Those with the same opening share a leaf."""
+    first, second, third = words.split()
+    return [
+        f"{opening} by {name} {first} {prose(f'{words} {n}', 1)} {second} {third}"
+        for n, name in enumerate(names)
+    ]
+
+
+NAMES = [prose(f"name {n}", 1).title() for n in range(8)]
+# Each gives the lines of one leaf, listed by template.
+BUSY = {
+    "beside a hot line": [
+        posted("Posted", "in with comments", [*NAMES, "Staff"]),
+        ["Posted by Staff on our main site"] * 40,
+    ],
+    "five templates": [posted("Sent", prose(n, 3), NAMES) for n in range(5)],
+    "fields that recur too": [
+        posted("Drawn", "in with comments", NAMES[:6] * 5 + NAMES[6:]),
+        ["Drawn by Staff on our main site"] * 200,
+    ],
+    "names more common than templates": [posted("Read", prose(n, 3), NAMES) for n in range(30)],
+    "split by a hot line's token": [
+        posted("Filed", "in with comments", NAMES[:4] + ["Staff"] * 4),
+        ["Filed by Staff in news with comments"] * 40,
+    ],
+    "each token in another hot line": [
+        posted("Made", "in with comments", NAMES),
+        ["Made by Us in our main site"] * 40,
+        ["Made by Them on paper with ink"] * 40,
+        ["Made by You for all their comments"] * 40,
+        ["Made by Staff at the head office"] * 400,
+    ],
+    "lines without a template": [
+        ["Told by Staff on our main site"] * 40,
+        *([f"Told by {NAMES[n % 2]} {prose(n, 4)}"] for n in range(20)),
+        *([line] for line in posted("Told", "in with comments", NAMES[:4])),
+    ],
+}
+
+
+@pytest.fixture(scope="module")
+def busy_leaves(spark):
+    lines = [(case, line) for case in BUSY for template in BUSY[case] for line in template]
+    texts = {doc_id: line for doc_id, (_, line) in enumerate(lines)}
+    rows, kept = by_id(drop_template_lines(documents(spark, texts))), {case: [] for case in BUSY}
+    for doc_id, (case, _) in enumerate(lines):
+        kept[case] += rows[doc_id]["text"].splitlines()
+    return kept
+
+
+@pytest.mark.parametrize("case", BUSY)
+def test_each_template_of_a_busy_leaf_stays_once(busy_leaves, case):
+    assert busy_leaves[case] == [template[0] for template in BUSY[case]]
