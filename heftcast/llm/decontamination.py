@@ -10,6 +10,7 @@ Capitals reveal a name only if case was preserved, so every text is matched in t
 literally, with placeholders for numbers, units and pronouns, and with those for names as well.
 A slot may also be filled by more or fewer tokens, as "$5" by "two hundred euros", which shifts all
 that follows. So the templates are matched once more with each quantity and name *joined* into one.
+That also finds short questions whose single tokens are mostly slots.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heftcast.llm.batches import (
@@ -114,8 +115,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Returns:
         `doc_id`, `item_id`, `matched_tokens` and `coverage` of the item, and `reparameterized`,
-        which says whether any slot holds another value than in the item. If slots changed their
-        length, each counts as one token.
+        which says whether any slot holds another value than in the item. Where the joined
+        reading covers most of the item, each quantity and name counts as one token.
     """
     items = benchmark.groupBy(F.make_valid_utf8("text").alias("text"))
     items = items.agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
@@ -123,18 +124,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
     wanted = _windows(items, widths).withColumn("width", F.size("tokens"))
     wanted = wanted.where(F.col("width") == F.least("n_tokens", F.lit(matching.window)))
-    # A window that is mostly placeholders would fit any table of names and numbers.
-    wanted = materialize(wanted.where(2 * F.col("placeholders") <= F.col("width")))
+    # A window of nothing but placeholders says nothing about where an item is.
+    wanted = materialize(wanted.where(F.col("placeholders") < F.col("width")))
 
     widths = [row.width for row in wanted.select("width").distinct().collect()]
     seen = _windows(texts_of(docs), widths, _sieve(wanted))
     key = ["hash", "joined"]
-    seen = seen.select("doc_id", *key, F.col("place").alias("at"), F.col("tokens").alias("found"))
+    seen = seen.selectExpr("doc_id", *key, "place AS at", "origin AS found_at", "tokens AS found")
     matches = seen.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, key)
     pair, found = ["doc_id", "item", "item_id", "joined", "n_tokens"], F.col("found")[F.col("step")]
     aligned = matches.select("*", F.posexplode("tokens").alias("step", "token")).select(
         *pair,
         (F.col("at") - F.col("place")).alias("alignment"),
+        (F.col("found_at") - F.col("origin")).alias("shift"),
+        (2 * F.col("placeholders") > F.col("width")).alias("dense"),
         (F.col("place") + F.col("step")).alias("place"),
         "token.kind",
         F.col("token.value").alias("expected"),
@@ -142,14 +145,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         (found["length"] != F.col("token.length")).alias("resized"),
     )
 
-    # Where no slot changed its length, single tokens show more conflicts, and they alone decide.
-    alignments = _alignments(aligned, pair).where(~F.col("joined") | F.col("resized"))
-    consistent = alignments.where(F.col("conflicts") <= matching.conflict_share * F.col("slots"))
+    consistent = _consistent(_alignments(aligned, pair), matching)
     covered = consistent.select(*pair, "changed", F.explode("places").alias("place")).groupBy(*pair)
     covered = covered.agg(
         F.size(F.collect_set("place")).cast("long").alias("matched_tokens"),
         F.bool_or("changed").alias("reparameterized"),
     )
+    # A verbatim copy is measured in single tokens.
+    covered = covered.where(~F.col("joined") | F.col("reparameterized"))
     matched, coverage = F.col("matched_tokens"), F.col("matched_tokens") / F.col("n_tokens")
     leaks = covered.where((matched >= matching.enough_tokens) | (coverage >= matching.enough_share))
     details = F.struct(matched, coverage.alias("coverage"), "reparameterized")
@@ -178,7 +181,10 @@ def flag_contaminated(
 
 
 def _alignments(aligned: DataFrame, pair: Sequence[str]) -> DataFrame:
-    """Count each alignment's slots and conflicts. Its sets are bounded by the item's length."""
+    """Count each alignment's slots and conflicts. Its sets are bounded by the item's length.
+
+    Each is given twice: `whole`, and without its dense windows, those of mostly placeholders.
+    """
     slot, name = F.col("kind").isin(NUMBER, UNIT, NAME), F.col("kind") == NAME
 
     def distinct(condition, *columns):
@@ -186,8 +192,12 @@ def _alignments(aligned: DataFrame, pair: Sequence[str]) -> DataFrame:
 
     split_values = distinct(slot, "expected", "filled") - distinct(slot, "expected")
     merged_names = distinct(name, "expected", "filled") - distinct(name, "filled")
-    return aligned.groupBy(*pair, "alignment").agg(
+    versions = F.when(F.col("dense"), F.lit([True])).otherwise(F.lit([True, False]))
+    alignments = aligned.withColumn("whole", F.explode(versions))
+    return alignments.groupBy(*pair, "alignment", "whole").agg(
         F.collect_set("place").alias("places"),
+        F.min("shift").alias("shift"),
+        distinct(F.col("expected") == F.col("filled"), "place").alias("unchanged"),
         distinct(slot, "place").alias("slots"),
         (split_values + merged_names).alias("conflicts"),
         F.bool_or(F.col("expected") != F.col("filled")).alias("changed"),
@@ -195,6 +205,20 @@ def _alignments(aligned: DataFrame, pair: Sequence[str]) -> DataFrame:
     )
 
 
+def _consistent(alignments: DataFrame, matching: Matching) -> DataFrame:
+    """The alignments that have enough of the item's own words and few enough conflicts."""
+    conflicting = F.col("conflicts") > matching.conflict_share * F.col("slots")
+    # Where no slot changed its length, single and joined tokens each show conflicts that the others
+    # hide. A match that rests on joined tokens or dense windows has to hold in both readings.
+    compared = (F.col("joined") | F.col("whole")) & ~F.col("resized")
+    same_place = Window.partitionBy("doc_id", "item", "shift")
+    refuted = F.bool_or(compared & F.col("whole") & conflicting).over(same_place)
+    alignments = alignments.withColumn("refuted", compared & refuted)
+    # Dense windows alone would fit any table of names and numbers.
+    specific = ~F.col("whole") | (2 * F.col("unchanged") >= F.size("places"))
+    return alignments.where(specific & ~conflicting & ~F.col("refuted"))
+
+
 def _sieve(windows: DataFrame) -> Broadcast:
     """A bitmap of fixed size that lets all of these windows' hashes pass, and few others."""
     bit = F.col("hash").bitwiseAND(_SIEVE_BITS - 1)
@@ -225,7 +249,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], sieve: Broadcast | None =
 
     return texts.mapInArrow(
         cut,
-        f"""{carried.toDDL()}, hash long, joined boolean, n_tokens long, place long,
+        f"""{carried.toDDL()}, hash long, joined boolean, n_tokens long, place long, origin long,
         placeholders long, tokens array<struct<kind: byte, value: long, length: int>>""",
     )
 
@@ -248,9 +272,12 @@ def _window_columns(tokens: _Tokens, starts: np.ndarray, width: int, replaced: n
     listed = pa.StructArray.from_arrays(
         [field[members].ravel() for field in fields], ["kind", "value", "length"]
     )
+    firsts, singles = offsets_of(tokens.counts)[owners], offsets_of(tokens.lengths)
     return {
         "n_tokens": tokens.counts[owners],
-        "place": starts - offsets_of(tokens.counts)[owners],
+        "place": starts - firsts,
+        # The place counted in single tokens, by which the readings can be compared.
+        "origin": singles[starts] - singles[firsts],
         "placeholders": replaced[members].sum(axis=1),
         "tokens": list_column(listed, np.full(len(starts), width)),
     }

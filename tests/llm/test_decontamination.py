@@ -18,6 +18,14 @@ ITEMS = [(1, ORIGINAL), (2, PASSAGE), (3, PASSAGE), (4, SHORT), (5, TABLE), (6,
 DENSE = "{0} buys {2} pens for {3} and sells {1} some for {4} apiece. Does {5} owe {1} money?"
 ITEMS.append((8, DENSE.format("Tom", "Ann Lee", 25, "$5", "$2", "Tom")))
 LONGER = ("twenty-two", "two hundred euros", "3.5 million yen")
+# More than half of the tokens are slots.
+RACE = "{} drives {} in {} hours and {} drives {} in {} hours. Who is faster?"
+ITEMS.append((9, RACE.format("Tom", "60 miles", 2, "Ann", "90 miles", 3)))
+# The first windows are mostly slots even when those are joined.
+SHARES = "{} has {}, {} has {}, {} has {}. Who has the most?"
+ITEMS.append((10, SHARES.format("Tom", 3, "Ann", 5, "Bob", 7)))
+NEW_RACE = RACE.format("Mei", "80 km", 4, "Omar", "70 km", 5)
+MIXED_RACE = NEW_RACE.replace("70 km in 5 hours", "70 yards in 5 days")
 
 
 def benchmark(spark, items):
@@ -36,6 +44,13 @@ def verdicts(spark):
         "other lengths": DENSE.format("Mary Jane", "Bo", *LONGER, "Mary Jane"),
         "a long name split up": DENSE.format("Mary Jane", "Bo", *LONGER, "Jane Mary"),
         "long names merged": DENSE.format("Li Na Wu", "Li Na Wu", *LONGER, "Li Na Wu"),
+        "mostly slots": NEW_RACE,
+        "mostly slots, one in ten off": NEW_RACE.replace("4 hours", "1 hour"),
+        "mostly slots, units split up": MIXED_RACE,
+        "mostly slots, names merged": RACE.format("Mei", "80 km", 4, "Mei", "70 km", 5),
+        "mostly slots, beside a lookalike": f"{MIXED_RACE} {NEW_RACE}",
+        "dense opening": SHARES.format("Mei", 4, "Omar", 9, "Sue", 2),
+        "dense opening alone": "Mei has 4, Omar has 9, Sue has 2.",
         "two items": f"{ORIGINAL} {PASSAGE}",
         "excerpt": " ".join(PASSAGE.split()[20:33]),
         "phrase": " ".join(PASSAGE.split()[20:32]),
@@ -58,6 +73,10 @@ def verdicts(spark):
         ("new values", 1, True),
         ("two variants", 1, True),
         ("other lengths", 8, True),
+        ("mostly slots", 9, True),
+        ("mostly slots, one in ten off", 9, True),
+        ("mostly slots, beside a lookalike", 9, True),
+        ("dense opening", 10, True),
         ("short item", 4, False),
         ("same table", 5, False),
     ],
@@ -75,6 +94,9 @@ def test_whole_items_are_found(verdicts, case, item_id, reparameterized):
         "names merged",
         "a long name split up",
         "long names merged",
+        "mostly slots, units split up",
+        "mostly slots, names merged",
+        "dense opening alone",
         "phrase",
         "other table",
     ],
