@@ -66,7 +66,11 @@ _OPENERS = """
     a an the this that these those i it we you they there if when while after before then how what
     which who why where in on at for from to of by with and but or each every all some no is are was
     were do does did can find given let suppose calculate compute"""
-_TOKEN = r"(\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+|[$€£¥%°])|."
+_NUMBER = r"\p{N}+(?:[.,]\p{N}+)*"
+_TOKEN = rf"({_NUMBER}|[\p{{L}}\p{{M}}]+|[$€£¥%°])|."
+# Scripts that put no spaces between words. Each letter is a token, together with its marks.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}ー]"
+_SET_APART = rf"({_NUMBER}|{_UNSPACED}\p{{M}}*)"
 _OUTER_PUNCTUATION = string.punctuation.replace("$", "").replace("%", "")
 _SIEVE_BITS = 2**26
 
@@ -284,9 +288,13 @@ def _window_columns(tokens: _Tokens, starts: np.ndarray, width: int, replaced: n
 
 
 def _tokenize(texts: pa.Array) -> _Tokens:
-    """Split texts into runs of letters, numbers and unit signs, and give each its slot type."""
+    """Split texts into runs of letters, numbers and unit signs, and give each its slot type.
+
+    In scripts without spaces a run of letters is a whole clause, so there each letter is a token.
+    """
     words = split_words(texts)
     spelled = pc.ascii_trim(words.vocabulary, _OUTER_PUNCTUATION)
+    spelled = pc.replace_substring_regex(spelled, _SET_APART, r" \1 ")
     mixed = pc.invert(pc.utf8_is_alpha(spelled))
     spaced = pc.replace_substring_regex(spelled.filter(mixed), _TOKEN, r"\1 ")
     parts = split_words(pc.replace_with_mask(spelled, mixed, spaced))

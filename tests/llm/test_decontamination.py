@@ -26,6 +26,13 @@ SHARES = "{} has {}, {} has {}, {} has {}. Who has the most?"
 ITEMS.append((10, SHARES.format("Tom", 3, "Ann", 5, "Bob", 7)))
 NEW_RACE = RACE.format("Mei", "80 km", 4, "Omar", "70 km", 5)
 MIXED_RACE = NEW_RACE.replace("70 km in 5 hours", "70 yards in 5 days")
+CHINESE = "小明有{}个苹果，吃掉一些以后还剩{}个，他吃了几个？"
+UNSPACED = {
+    11: "世界上最长的河流是哪一条，它流经哪些国家？",
+    12: "コーヒーをいちばん多く作っている国はどこですか。",
+    13: "แม่น้ำสายใดยาวที่สุดในโลก",
+}
+ITEMS += [*UNSPACED.items(), (14, CHINESE.format(12, 5)), (15, "你好")]
 
 
 def benchmark(spark, items):
@@ -51,6 +58,12 @@ def verdicts(spark):
         "mostly slots, beside a lookalike": f"{MIXED_RACE} {NEW_RACE}",
         "dense opening": SHARES.format("Mei", 4, "Omar", 9, "Sue", 2),
         "dense opening alone": "Mei has 4, Omar has 9, Sue has 2.",
+        "chinese": f"请回答{UNSPACED[11]}答案如下",
+        "japanese": f"では{UNSPACED[12][:9]}\n{UNSPACED[12][9:]}",
+        "thai": f"คำถาม{UNSPACED[13]}ครับ",
+        "chinese, new values": f"例题{CHINESE.format(30, '7.5')}",
+        "other chinese": "世界上最长的桥梁在哪里，它是什么时候建成的？",
+        "short chinese": "你好",
         "two items": f"{ORIGINAL} {PASSAGE}",
         "excerpt": " ".join(PASSAGE.split()[20:33]),
         "phrase": " ".join(PASSAGE.split()[20:32]),
@@ -77,6 +90,10 @@ def verdicts(spark):
         ("mostly slots, one in ten off", 9, True),
         ("mostly slots, beside a lookalike", 9, True),
         ("dense opening", 10, True),
+        ("chinese", 11, False),
+        ("japanese", 12, False),
+        ("thai", 13, False),
+        ("chinese, new values", 14, True),
         ("short item", 4, False),
         ("same table", 5, False),
     ],
@@ -97,6 +114,8 @@ def test_whole_items_are_found(verdicts, case, item_id, reparameterized):
         "mostly slots, units split up",
         "mostly slots, names merged",
         "dense opening alone",
+        "other chinese",
+        "short chinese",
         "phrase",
         "other table",
     ],
