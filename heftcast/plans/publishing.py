@@ -125,7 +125,7 @@ def train_chosen_label(
         attempt.register(decision.best_model, records)
     models = attempt.models
     predictions = {name: F.col(name) if models else F.lit(None) for name in CANDIDATES}
-    return attempt.data.side_by_side(models, [VALIDATE, TEST]).select(
+    return attempt.held_out.select(
         "row_id",
         SPLIT,
         F.col(run.label).cast("double").alias("label"),

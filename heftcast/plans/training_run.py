@@ -25,7 +25,7 @@ from heftcast.operators.routing import ALL_TRAFFIC
 from heftcast.operators.selection import DEFAULT_THRESHOLDS
 from heftcast.plans.preparation import EXTRACTED, PREPARED, read_births, training_rows
 from heftcast.plans.training import DEFAULT_SEARCH_BUDGET
-from heftcast.session import empty_table
+from heftcast.session import empty_table, materialize
 from heftcast.sources.tables import table_signature
 from heftcast.sources.workspace import Stored, Workspace
 
@@ -108,6 +108,7 @@ class TrainingRun:
         self._generation = generation
         self._saved: dict[str, Stored] = {}
         self._fitted: dict[str, PipelineModel] = {}
+        self._held_out: DataFrame | None = None
 
     @cached_property
     def extracted(self) -> Stored:
@@ -162,6 +163,16 @@ class TrainingRun:
             if saved.notes["train_births"]
         }
 
+    @property
+    def held_out(self) -> DataFrame:
+        """The VALIDATE and TEST births with a column of predictions per candidate.
+
+        They are scored once, because the exact median of a large split reads them several times.
+        """
+        if self._held_out is None:
+            self._held_out = materialize(self.data.side_by_side(self.models, [VALIDATE, TEST]))
+        return self._held_out
+
     def fit(self, candidate: str, recipe: Recipe) -> Stored:
         """The step `train <candidate>`, by fitting one recipe."""
         return self._train(candidate, recipe.fit, recipe=_described(recipe))
@@ -180,8 +191,8 @@ class TrainingRun:
     def evaluate(self) -> DataFrame:
         """Store each trained candidate's standard and relative metrics on VALIDATE and TEST."""
         label = self.settings.label
-        if models := self.models:
-            scored = self.data.score(models, [VALIDATE, TEST])
+        if any(saved.notes["train_births"] for saved in self._saved.values()):
+            scored = self.data.by_model(self.held_out)
         else:
             schema = f"model string, {SPLIT} string, {label} double, prediction double"
             scored = empty_table(self.workspace.spark, schema)
@@ -244,7 +255,7 @@ class TrainingRun:
             "feature_kinds": dict(self.settings.feature_kinds),
         }
         saved = self._step(f"train {candidate}", name, train, self.prepared.location, **settings)
-        self._saved[candidate] = saved
+        self._saved[candidate], self._held_out = saved, None
         return saved
 
     def _step(
